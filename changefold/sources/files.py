@@ -1,0 +1,45 @@
+"""Folder operations on any file system that the session can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path, resolved through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def absolute(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The folder's entries, without those that Spark's readers ignore; none if it is absent."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def make_folder(self) -> None:
+        if not self._fs.mkdirs(self._path):
+            raise OSError(f"could not create {self._path}")
+
+    def rename(self, path: str) -> None:
+        if not self._fs.rename(self._path, self._to_path(path)):
+            raise OSError(f"could not rename {self._path} to {path}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

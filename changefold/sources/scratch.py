@@ -1,0 +1,44 @@
+"""Intermediate results: kept where every executor can read them, so losing one loses nothing."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="changefold-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/changefold/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch table, and return that table."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once and hold them until the block ends. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
