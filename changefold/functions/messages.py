@@ -28,11 +28,11 @@ def key_json(entity: Entity, image: str) -> str:
     return f"to_json(named_struct({listed(members)}))" if members else "CAST(NULL AS STRING)"
 
 
-def labelled_line(label: str, columns: Sequence[str], row_kind: str = "row_kind") -> str:
+def labelled_line(label: str, columns: Sequence[str]) -> str:
     """A row as one line of text, such as ``Payments> +I[5, 120, 1704067200000]``.
 
     Backslashes and line breaks are escaped so that a value cannot start a new line.
     """
     values = listed(f"coalesce(CAST({column} AS STRING), 'null')" for column in columns)
     escaped = rf"replace(replace(replace(concat_ws(', ', {values}), '\\', '\\\\'), '\n', '\\n'), '\r', '\\r')"
-    return f"concat({quoted(f'{label}> ')}, {row_kind}, '[', {escaped}, ']')"
+    return f"concat({quoted(f'{label}> ')}, row_kind, '[', {escaped}, ']')"

@@ -145,3 +145,20 @@ def assign_positions(messages: DataFrame, partitions: int, earlier: DataFrame |
         .where("seq IS NOT NULL")
         .selectExpr(*placed.columns, "running_taken - 1 AS log_offset")
     )
+
+
+def with_send_order(records: DataFrame) -> DataFrame:
+    """Add ``sent_micros``: ``logged_at``, raised where needed so that it never falls along a partition."""
+    stamped = records.selectExpr("*", "unix_micros(logged_at) AS micros")
+    ordered = running(stamped, PARTITION, ["log_offset"], {"micros": "max"})
+    return ordered.selectExpr(*records.columns, "running_micros AS sent_micros")
+
+
+def number_arrivals(ordered: DataFrame, after: int) -> DataFrame:
+    """Merge the partitions from ``with_send_order`` into one sequence, whose ``seq`` counts on from ``after``.
+
+    The order of offsets within a partition is kept, and the senders' clocks decide between partitions.
+    """
+    counted = ordered.selectExpr("*", "1L AS records", "true AS _all")
+    numbered = running(counted, ["_all"], ["sent_micros", *POSITION], {"records": "sum"})
+    return numbered.selectExpr(f"{after}L + running_records AS seq", *ordered.columns).drop("sent_micros")

@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.entity import Entity
-from changefold.functions.messages import labelled_line
-from changefold.model import COMPANIES, ENTITIES
-from changefold.operators.changes import BEFORE_FIRST, is_usable
+from changefold.model import COMPANIES, ENTITIES, PAYMENTS
+from changefold.operators.changes import is_usable
 from changefold.operators.encoding import SUBJECT, as_differences, as_inserts, as_updates, encode
 from changefold.operators.inspection import image_rows
 from changefold.operators.offsets import assign_positions
-from changefold.sources.exports import DUMPS, EXPORTS, read_export
+from changefold.sources.exports import DUMPS, read_export
 from changefold.sources.tables import output_folder
-from changefold.sources.topics import (
-    DEFAULT_PARTITIONS,
-    per_topic,
-    publish,
-    read_changes,
-    read_decoded,
-    read_envelopes,
-    write_topics,
-)
+from changefold.sources.topics import DEFAULT_PARTITIONS, per_topic, publish, read_decoded, read_envelopes, write_topics
 
 
 def publish_inserts_job(
@@ -32,7 +23,7 @@ def publish_inserts_job(
     ``output_dir`` can then serve as any other job's ``source_dir``. Returns the messages as read back.
     """
     output = output_folder(spark, output_dir)
-    inserts = {entity: as_inserts(read_export(spark, source_dir, name), entity) for name, entity in DUMPS.items()}
+    inserts = dumps_as_inserts(spark, source_dir)
     publish(spark, inserts, output, partitions)
 
     def read_back(entity: Entity) -> DataFrame:
@@ -50,8 +41,7 @@ def publish_updates_job(
     Each event carries its row as both images. Returns both images of this run's messages as read back.
     """
     output = output_folder(spark, output_dir)
-    changed = ("company_extract", "payment_dump")
-    updates = {EXPORTS[name]: as_updates(read_export(spark, source_dir, name), EXPORTS[name]) for name in changed}
+    updates = changed_rows_as_updates(spark, source_dir)
     first_seq = publish(spark, updates, output, partitions)
 
     def read_back(entity: Entity) -> DataFrame:
@@ -91,14 +81,12 @@ def republish_clean_topics(
     return clean.selectExpr("topic", "seq", "msg_key", "CAST(msg_value AS STRING) AS msg_text")
 
 
-def labelled_change_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the table job's input as text for people to read: one folder per label, one line per record."""
-    output = output_folder(spark, output_dir)
+def dumps_as_inserts(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]:
+    """The insert envelopes that start the topics."""
+    return {entity: as_inserts(read_export(spark, folder, name), entity) for name, entity in DUMPS.items()}
 
-    def one_topic(entity: Entity) -> DataFrame:
-        path = f"{output}/{entity.label}"
-        changes = read_changes(spark, source_dir, entity, reading=BEFORE_FIRST)
-        changes.selectExpr(f"{labelled_line(entity.label, entity.columns)} AS line").write.text(path)
-        return spark.read.text(path, lineSep="\n").selectExpr(f"'{entity.label}' AS label", "value AS line")
 
-    return per_topic(spark, ENTITIES, one_topic)
+def changed_rows_as_updates(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]:
+    """The update envelopes of the company extract and the payment dump."""
+    changed = {"company_extract": COMPANIES, "payment_dump": PAYMENTS}
+    return {entity: as_updates(read_export(spark, folder, name), entity) for name, entity in changed.items()}
