@@ -41,7 +41,9 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     most_slices = _SLICES_PER_TASK * tasks
     fewest_rows = _setting(spark, MIN_HOT_ROWS)
-    key_hash = f"xxhash64({listed(key)})"
+    # The casts keep the condition valid for a table whose key has a narrower or wider type.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({listed(f'TRY_CAST({column} AS {types[column]})' for column in key)})"
     largest = (
         aggregate(rows, [f"{key_hash} AS key_hash"], "count(*) AS size")
         .where(f"size > {fewest_rows}")

@@ -92,11 +92,16 @@ def portfolio_state_job(
 
 
 def keyed_state_export(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    *,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Let the state job catch up and stop, then export what it holds for every client."""
     output_dir, state_dir = job_folders(spark, output_dir, state_dir)
-    portfolio_state_job(spark, source_dir, output_dir, state_dir)
+    portfolio_state_job(spark, source_dir, output_dir, state_dir, pace=pace)
     return read_portfolio_state(spark, state_dir)
 
 

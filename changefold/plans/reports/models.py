@@ -36,15 +36,15 @@ def client_payment_segments(spark: SparkSession, source_dir: str, *, segments: i
             "ln(sum(copies * CAST(amount AS DOUBLE)) / sum(copies)) AS log_mean",
         )
     )
-    centres = [(0.0, 0.0)]
-    if not clients.isEmpty():
+    # With no more distinct points than segments, each point is its own centre.
+    centres = clients.select("log_count", "log_mean").distinct().take(segments + 1) or [(0.0, 0.0)]
+    if len(centres) > segments:
         points = VectorAssembler(inputCols=["log_count", "log_mean"], outputCol="features").transform(clients)
-        model = KMeans(k=segments, maxIter=100, tol=0.01, seed=_SEED).fit(points)
-        centres = sorted(model.clusterCenters(), key=lambda centre: centre[1])
+        centres = KMeans(k=segments, maxIter=100, tol=0.01, seed=_SEED).fit(points).clusterCenters()
     choices = listed(
         f"named_struct('distance', hypot(log_count - {count}D, log_mean - {mean}D), 'segment', {number},"
         f" 'centre_log_count', {count}D, 'centre_log_mean', {mean}D)"
-        for number, (count, mean) in enumerate(centres)
+        for number, (count, mean) in enumerate(sorted(centres, key=lambda centre: centre[1]))
     )
     nearest = clients.selectExpr("*", f"array_min(array({choices})) AS nearest")
     return nearest.selectExpr(*clients.columns, "nearest.*").drop("distance")

@@ -42,4 +42,4 @@ def _as_lines(changes: DataFrame) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("line string, label string").text(path, lineSep="\n").select("label", "line")
+    return spark.read.text(path, lineSep="\n").selectExpr("substring_index(value, '> ', 1) AS label", "value AS line")

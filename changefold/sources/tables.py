@@ -9,6 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.sources.files import Location
 from changefold.sources.scratch import new_folder
 
 Result = TypeVar("Result")
@@ -30,11 +31,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def job_folders(spark: SparkSession, output_dir: str | None, state_dir: str | None) -> tuple[str, str]:
-    """The output and saved-state folders of a restartable job. By default the state hides in the output."""
+    """The output and saved-state folders of a restartable job. By default the state hides in the output.
+
+    A job without saved state numbers its batches from the start, so it refuses to add to earlier output.
+    """
     if state_dir and not output_dir:
         raise ValueError("a saved-state folder needs the output folder that it belongs to")
     output = output_folder(spark, output_dir)
-    return output, state_dir.rstrip("/") if state_dir else f"{output}/_state"
+    state = state_dir.rstrip("/") if state_dir else f"{output}/_state"
+    started = Location(spark, f"{state}/started")
+    if not started.exists():
+        if Location(spark, output).names():
+            raise FileExistsError(f"{output} is not empty, but {state} holds no state to continue from")
+        started.make_folder()
+    return output, state
 
 
 def write_table(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:

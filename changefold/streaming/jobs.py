@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,7 +14,6 @@ from changefold.entity import Entity
 from changefold.operators.changes import Reading, interpret, skipped, used
 from changefold.operators.decoding import decode
 from changefold.sources.batches import BatchFolder
-from changefold.sources.files import Location
 from changefold.sources.scratch import cached
 from changefold.sources.tables import job_folders, side_by_side
 from changefold.sources.topics import QUARANTINE_SCHEMA, fill_cores, per_topic, stream_topic
@@ -25,6 +25,8 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Jobs that share a session must not see each other's temporary settings.
+_STARTING = threading.Lock()
 
 BatchHandler = Callable[[int, DataFrame], None]
 
@@ -69,12 +71,6 @@ class StreamJob:
         self.source_dir = source_dir
         self.output_dir, self.state_dir = job_folders(spark, output_dir, state_dir)
         self.pace = pace
-        self.checkpoint_dir = f"{self.state_dir}/checkpoint"
-        checkpoint = Location(spark, self.checkpoint_dir)
-        if not checkpoint.exists():
-            if Location(spark, self.output_dir).names() or Location(spark, self.state_dir).names():
-                raise FileExistsError(f"a first run needs empty folders: {self.output_dir}, {self.state_dir}")
-            checkpoint.make_folder()
 
     def records(self, entity: Entity) -> DataFrame:
         """The raw records of one topic."""
@@ -118,8 +114,8 @@ class StreamJob:
     def start(self, writer: DataStreamWriter) -> None:
         """Run a prepared stream writer at the job's pace, and wait until it ends."""
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        with _session_defaults(self.spark, _STATE_STORE_DEFAULTS):
-            query = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
+        with _STARTING, _session_defaults(self.spark, _STATE_STORE_DEFAULTS):
+            query = writer.option("checkpointLocation", f"{self.state_dir}/checkpoint").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -1,0 +1,5 @@
+"""Tests of changefold."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

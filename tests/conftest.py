@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from changefold.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 from changefold.session import open_session
 from tests.feeds import rough_exports, rough_records, write_source
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -54,7 +53,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for large data: keys with a few rows are hot, and nothing is broadcast."""
-    large = {MIN_HOT_ROWS[0]: "3", MAX_BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    """Take the paths meant for large data."""
+    with settings(spark, AS_IF_HUGE):
         yield

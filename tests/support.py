@@ -5,17 +5,51 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.cli import find_jobs
 from changefold.entity import Entity, Field
+from changefold.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 from changefold.plans.expected import expected_sql, with_definitions
+from changefold.plans.tables import declared
+
+JOBS = find_jobs()
+# Settings under which keys with a few rows count as hot and nothing is broadcast.
+AS_IF_HUGE = {MIN_HOT_ROWS[0]: "3", MAX_BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def started_together(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``work`` for the ``name`` of every selected test that uses the requesting fixture.
+
+    On tiny data a job mostly waits for planning, so running several at once shortens the suite.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {name: pool.submit(work, name) for name in dict.fromkeys(names)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def session_for(spark: SparkSession, name: str) -> SparkSession:
+    """A session of its own for a job that registers SQL names, so that concurrent jobs do not clash."""
+    if JOBS[name].__module__ != declared.__name__:
+        return spark
+    session = spark.newSession()
+    for setting in AS_IF_HUGE:
+        if (value := spark.conf.get(setting, None)) is not None:
+            session.conf.set(setting, value)
+    return session
 
 
 @contextmanager
