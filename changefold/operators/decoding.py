@@ -14,9 +14,9 @@ from changefold.functions.json_values import is_present, let, parse_strictly, ty
 SIDES = ("before", "after")
 
 # JSON values that need neither unescaping nor a range check. A string is captured with its opening
-# quote, which tells empty text from a null.
+# quote, which tells empty text from a null. Invalid UTF-8 shows as U+FFFD and is left to the parser.
 _PLAIN_VALUES = {
-    "string": r'("[^"\\\x00-\x1f]*)"',
+    "string": r'("[^"\\\x00-\x1f�]*)"',
     "int": r"(0|-?[1-9][0-9]{0,8})",
     "bigint": r"(0|-?[1-9][0-9]{0,17})",
     "double": r"(-?[1-9][0-9]{0,14}(?:\.[0-9]{1,17})?|0(?:\.[0-9]{1,17})?)",
@@ -37,10 +37,10 @@ def decode(records: DataFrame, entity: Entity) -> DataFrame:
     """
     kept = [f"`{name}`" for name in records.columns]
     contents = [f"CASE WHEN _parsed.reason IS NULL THEN _parsed.{part} END" for part in ("op", *SIDES)]
+    unread = f"CASE WHEN _cells[0] = '' THEN {utf8_text('msg_value')} END AS _text"
     return (
-        records.selectExpr("*", f"{utf8_text('msg_value')} AS _text")
-        .selectExpr("*", f"{_plain_cells(entity)} AS _cells")
-        .selectExpr(*kept, f"{_plain_envelope(entity)} AS _plain", "IF(_cells[0] = '', _text, NULL) AS _text")
+        records.selectExpr("*", f"{_plain_cells(entity)} AS _cells")
+        .selectExpr(*kept, f"{_plain_envelope(entity)} AS _plain", unread)
         .selectExpr(*kept, f"coalesce(_plain, {_any_envelope(entity)}) AS _parsed")
         # Filters cannot be pushed through a generator, where each of them would repeat the parsing.
         .selectExpr(*kept, f"inline(array({_envelope('_parsed.reason', *contents)}))")
@@ -49,21 +49,29 @@ def decode(records: DataFrame, entity: Entity) -> DataFrame:
 
 def _plain_cells(entity: Entity) -> str:
     """The op and every field of both images as an array of text; all empty for any other spelling."""
+    text = "CAST(msg_value AS STRING)"
+    op_group = 2 * len(entity.fields) + 1
+    cells = _SEPARATOR.join(f"${group}" for group in (op_group, *range(1, op_group)))
+    compact, spaced = (
+        rf"regexp_replace({text}, r'\A(?:{_plain_pattern(entity, space)}\z|(?s:.*))', '{cells}')" for space in ("", _SPACE)
+    )
+    # Allowing white space between all tokens slows matching by half, so it is only done where some is seen.
+    looks_compact = f"""endswith({text}, '"}}') AND contains({text}, ',"op":"')"""
+    return f"split(IF({looks_compact}, {compact}, {spaced}), '{_SEPARATOR}')"
 
-    def member(field: Field) -> str:
-        value = _PLAIN_VALUES[field.type]
-        return _SPACE.join([f'"{field.member}"', ":", value if field.required else f"(?:null|{value})"])
 
-    def braces(members: list[str]) -> str:
-        return _SPACE.join([r"\{", f"{_SPACE},{_SPACE}".join(members), r"\}"])
+def _plain_pattern(entity: Entity, space: str) -> str:
+    """An envelope with exactly the declared members, in order. It captures the fields and then the op."""
 
-    image = braces([member(field) for field in entity.fields])
-    images = [_SPACE.join([f'"{side}"', ":", f"(?:null|{image})"]) for side in SIDES]
-    envelope = braces([*images, _SPACE.join(['"op"', ":", '"([a-z])"'])])
-    op_group = 2 * len(entity.fields) + 1
-    cells = _SEPARATOR.join(f"${group}" for group in (op_group, *range(1, op_group)))
-    pattern = rf"\A(?:{_SPACE}{envelope}{_SPACE}\z|(?s:.*))"
-    return f"split(regexp_replace(_text, r'{pattern}', '{cells}'), '{_SEPARATOR}')"
+    def braces(members: dict[str, str]) -> str:
+        pairs = (f'{space}"{name}"{space}:{space}{value}{space}' for name, value in members.items())
+        return r"\{" + ",".join(pairs) + r"\}"
+
+    def value(field: Field) -> str:
+        return _PLAIN_VALUES[field.type] if field.required else f"(?:null|{_PLAIN_VALUES[field.type]})"
+
+    image = f"(?:null|{braces({field.member: value(field) for field in entity.fields})})"
+    return space + braces({"before": image, "after": image, "op": '"([a-z])"'}) + space
 
 
 def _plain_envelope(entity: Entity) -> str:

@@ -33,7 +33,7 @@ def join_snapshots(tables: Iterable[DataFrame], join: KeyJoin) -> DataFrame:
 
 
 def join_inputs(changes: DataFrame, join: KeyJoin, *keep: str) -> DataFrame:
-    """The columns of unioned change rows that the join needs. Prune to them before storing or caching."""
+    """The columns of unioned change rows that the join needs. Prune to them before storing the rows."""
     return changes.selectExpr(*ARRIVAL_ORDER, *join.key, *join.columns, *keep)
 
 
@@ -87,7 +87,7 @@ def replay(slots: DataFrame, join: KeyJoin, start: DataFrame | None = None) -> D
 
     Every row gains ``previous_`` and ``running_`` versions of each slot, and the join's ``old_row``
     and ``new_row``. ``start`` holds the ``latest_slots`` of earlier changes. A change older than the
-    slot found there does not replace it. Pass stored or cached frames.
+    slot found there does not replace it. Pass stored frames.
     """
     if start is not None:
         slots = slots.unionByName(start, allowMissingColumns=True)

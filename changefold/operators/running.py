@@ -29,7 +29,7 @@ def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Ma
     maximum of a struct that starts with ``seq`` carries the latest such struct forward.
 
     The first order column must be numeric and rarely tie within a key, because slices are ranges of
-    it. The rows are read several times, so pass a stored or cached frame.
+    it. The rows are read several times, so pass a stored frame.
     """
     hot = find_hot_keys(rows, key)
     if hot is None:

@@ -1,6 +1,6 @@
 """Keeping hot keys out of single tasks, and broadcasting only what has been measured.
 
-These functions run small jobs to size their inputs, so pass them stored or cached frames.
+These functions run small jobs to size their inputs, so pass them stored frames.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from changefold.functions.columns import listed
 from changefold.operators.snapshots import aggregate
 
 # Session settings and their defaults: no key with fewer rows is split, and nothing larger is broadcast.
-MIN_HOT_ROWS = ("spark.changefold.minHotRows", 20_000)
+MIN_HOT_ROWS = ("spark.changefold.minHotRows", 50_000)
 MAX_BROADCAST_BYTES = ("spark.changefold.maxBroadcastBytes", 64 << 20)
 
 _SLICES_PER_TASK = 4

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from typing import Literal
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.functions.columns import LOG_DATE, listed, utc_midnight
 from changefold.model import CLIENTS, COMPANIES, ENTITIES, PAYMENTS, PORTFOLIO
 from changefold.operators.changelogs import upsert_changes
-from changefold.operators.changes import Upserts, skipped, used
+from changefold.operators.changes import Reading, Upserts, skipped, used
 from changefold.operators.key_joins import (
     is_complete,
     join_changelog,
@@ -21,12 +21,13 @@ from changefold.operators.key_joins import (
     join_snapshots,
     last_seq,
     latest_slots,
+    replay,
     replay_changes,
     replay_periods,
     to_slots,
 )
 from changefold.operators.snapshots import aggregate, current_rows
-from changefold.sources.scratch import cached
+from changefold.sources.scratch import staged
 from changefold.sources.tables import output_folder, side_by_side, write_table
 from changefold.sources.topics import read_changes, read_interpreted
 
@@ -40,8 +41,7 @@ def portfolio_current(spark: SparkSession, source_dir: str, output_dir: str | No
     to arrive. Writes ``Portfolio``, and ``quarantine`` with the reason for each record left unused.
     """
     output = output_folder(spark, output_dir)
-    rows = join_inputs(read_interpreted(spark, source_dir, *ENTITIES), PORTFOLIO, "skipped")
-    with cached(rows):
+    with staged(join_inputs(read_interpreted(spark, source_dir, *ENTITIES), PORTFOLIO, "skipped")) as rows:
         tables = [current_rows(used(rows).where(f"topic = '{entity.topic}'"), entity) for entity in ENTITIES]
         portfolios, _ = side_by_side(
             spark,
@@ -59,9 +59,7 @@ def portfolio_changelog_backfill(
     There is one row per change and portfolio that it alters, so applying the rows in order of ``seq``
     and ``topic`` gives the current portfolios. ``image`` says which image of an update takes effect.
     """
-    changes = read_changes(spark, source_dir, *ENTITIES, reading=Upserts(image))
-    changelog = join_changelog(replay_changes(changes, PORTFOLIO))
-    return write_table(changelog, f"{output_folder(spark, output_dir)}/{PORTFOLIO.label}")
+    return _backfill(spark, source_dir, output_dir, Upserts(image), join_changelog)
 
 
 def portfolio_history_backfill(
@@ -77,9 +75,7 @@ def portfolio_history_backfill(
     Unlike the changelog, the history also has a row when nothing changed. A delete silences its client
     until that table has a row again, unless ``deletes`` is off.
     """
-    changes = read_changes(spark, source_dir, *ENTITIES, reading=Upserts(image, deletes=deletes))
-    history = join_history(replay_changes(changes, PORTFOLIO))
-    return write_table(history, f"{output_folder(spark, output_dir)}/{PORTFOLIO.label}")
+    return _backfill(spark, source_dir, output_dir, Upserts(image, deletes=deletes), join_history)
 
 
 def portfolio_daily_net_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,3 +153,11 @@ def portfolio_completion_delay(spark: SparkSession, source_dir: str) -> DataFram
             "completed.millis - began.millis AS wait_ms",
         )
     )
+
+
+def _backfill(
+    spark: SparkSession, source_dir: str, output_dir: str | None, reading: Reading, emit: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    path = f"{output_folder(spark, output_dir)}/{PORTFOLIO.label}"
+    with staged(join_inputs(read_changes(spark, source_dir, *ENTITIES, reading=reading), PORTFOLIO)) as changes:
+        return write_table(emit(replay(to_slots(changes, PORTFOLIO), PORTFOLIO)), path)

@@ -26,7 +26,7 @@ from changefold.operators.skew import lookup_join
 from changefold.operators.snapshots import aggregate, latest, repeat_rows, standing_rows
 from changefold.sources.batches import INITIAL_LOAD, ResultTable
 from changefold.sources.exports import read_export
-from changefold.sources.scratch import cached
+from changefold.sources.scratch import staged
 from changefold.sources.tables import job_folders
 from changefold.streaming.jobs import DRAIN, Pace, StreamJob
 from changefold.streaming.joins import (
@@ -258,7 +258,7 @@ def company_totals_stream(
     def handle(batch: int, updates: DataFrame) -> None:
         shares.update(batch, updates, stands=_HAS_PORTFOLIO)
         earlier = shares.read(batch - 1, matching=updates.select("client_id"))
-        with cached(updates.union(earlier).where(_HAS_PORTFOLIO).select("company_id").distinct()) as affected:
+        with staged(updates.union(earlier).where(_HAS_PORTFOLIO).select("company_id").distinct()) as affected:
             members = lookup_join(shares.read(batch), affected, ["company_id"], "left_semi", spread_by=["client_id"])
             fresh = aggregate(
                 union_all([members, affected]),

@@ -11,7 +11,7 @@ from changefold.operators.changelogs import field_changes, version_spans
 from changefold.operators.changes import SIGNED, is_rekey, skipped, used
 from changefold.operators.graphs import chain_ends
 from changefold.operators.key_joins import replay_changes, table_changelog
-from changefold.sources.scratch import cached, stage
+from changefold.sources.scratch import stage, staged
 from changefold.sources.tables import output_folder, side_by_side, write_table
 from changefold.sources.topics import per_topic, read_changes, read_decoded, read_interpreted
 
@@ -32,7 +32,7 @@ def retract_changelog(spark: SparkSession, source_dir: str, output_dir: str | No
     """
     output = output_folder(spark, output_dir)
     interpreted = read_interpreted(spark, source_dir, LEDGER, reading=SIGNED)
-    with cached(interpreted.selectExpr("seq", "step_no", "row_kind", "weight", *LEDGER.columns, "skipped")) as rows:
+    with staged(interpreted.selectExpr("seq", "step_no", "row_kind", "weight", *LEDGER.columns, "skipped")) as rows:
         changelog, _ = side_by_side(
             spark,
             lambda: write_table(used(rows), f"{output}/{LEDGER.label}"),

@@ -30,38 +30,39 @@ class BatchFolder:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._folder = Location(spark, path)
         self._made_here: set[int] = set()
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in ascending order."""
-        return sorted(int(name.removeprefix("batch=")) for name in Location(self.spark, self.path).names())
+        return sorted(int(name.removeprefix("batch=")) for name in self._folder.names())
 
     def path_of(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
     def has(self, batch: int) -> bool:
-        return Location(self.spark, self.path_of(batch)).exists()
+        return (self._folder / f"batch={batch}").exists()
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Add a batch, unless one with this number is already there."""
         if self.has(batch):
             return
-        attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}"
-        rows.write.parquet(attempt)
-        Location(self.spark, attempt).rename(self.path_of(batch))
+        attempt = f"_attempt-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{attempt}")
+        (self._folder / attempt).rename(self.path_of(batch))
         self._made_here.add(batch)
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows of one batch, or of all complete ones."""
         path = self.path if batch is None else self.path_of(batch)
-        if not Location(self.spark, path).exists():
+        if not self._folder.exists():
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(path)
 
     def discard_own(self, before: int) -> None:
         """Remove the batches below ``before`` that this object wrote itself."""
         for batch in [batch for batch in self._made_here if batch < before]:
-            Location(self.spark, self.path_of(batch)).remove()
+            (self._folder / f"batch={batch}").remove()
             self._made_here.remove(batch)
 
 

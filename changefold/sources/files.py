@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,11 @@ class Location:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, name: str) -> Location:
+        child = copy(self)
+        child._path = self._to_path(self._path, name)
+        return child
+
     def absolute(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 

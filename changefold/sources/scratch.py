@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.sources.files import Location
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -26,19 +28,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute the rows once, into a scratch table, and return that table.
+
+    The table stays until the shared folder is cleared, because a result may still be reading it.
+    """
+    return _write(rows, new_folder(rows.sparkSession, "stage"), rows.sparkSession)
+
+
+@contextmanager
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``stage``, but the scratch table is removed when the block ends.
+
+    ``reader`` is the session that reads it, by default the rows' own.
+    """
+    path = new_folder(rows.sparkSession, "stage")
+    try:
+        yield _write(rows, path, reader or rows.sparkSession)
+    finally:
+        Location(rows.sparkSession, path).remove()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once and hold them until the block ends. Lost blocks are recomputed."""
+    """Hold rows on the executors until the block ends, for those that are cheap to compute again if lost."""
     rows.persist()
     try:
         rows.count()
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)

@@ -27,9 +27,9 @@ RECORD_COLUMNS = ("seq", "partition_no", "log_offset", "logged_at", "msg_key", "
 QUARANTINE_SCHEMA = f"topic string, {RECORD_SCHEMA}, reason string"
 DEFAULT_PARTITIONS = 6
 
-# Spark gives a task at least 4 MiB of files, while a sixteenth of that is worth a task for decoding.
+# Spark gives a task at least 4 MiB of files, while a quarter of that is worth a task for decoding.
 _BYTES_PER_SCAN_TASK = 4 << 20
-_BYTES_PER_DECODE_TASK = 256 << 10
+_BYTES_PER_DECODE_TASK = 1 << 20
 
 
 def read_topic(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
@@ -98,7 +98,7 @@ def fill_cores(records: DataFrame, folder: str, entity: Entity) -> DataFrame:
     spark = records.sparkSession
     cores = spark.sparkContext.defaultParallelism
     size = Location(spark, table_path(folder, entity.table)).size()
-    if size >= cores * _BYTES_PER_SCAN_TASK or size < 4 * _BYTES_PER_DECODE_TASK:
+    if size >= cores * _BYTES_PER_SCAN_TASK or size < 2 * _BYTES_PER_DECODE_TASK:
         return records
     return records.repartition(min(cores, size // _BYTES_PER_DECODE_TASK), "seq")
 

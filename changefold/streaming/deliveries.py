@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefold.operators.offsets import BLOCKS_SCHEMA, first_deliveries, merge_blocks, offset_blocks, outside_blocks
 from changefold.sources.batches import StoredTable
-from changefold.sources.scratch import cached
+from changefold.sources.scratch import staged
 
 
 class SeenPositions:
@@ -29,5 +29,5 @@ class SeenPositions:
         if self._seen.is_empty(batch - 1):
             yield first_deliveries(records)
             return
-        with cached(self._seen.read(batch - 1, matching=blocks.drop("mask"))) as earlier:
+        with staged(self._seen.read(batch - 1, matching=blocks.drop("mask"))) as earlier:
             yield first_deliveries(outside_blocks(records, earlier))

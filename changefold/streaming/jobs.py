@@ -14,7 +14,7 @@ from changefold.entity import Entity
 from changefold.operators.changes import Reading, interpret, skipped, used
 from changefold.operators.decoding import decode
 from changefold.sources.batches import BatchFolder
-from changefold.sources.scratch import cached
+from changefold.sources.scratch import staged
 from changefold.sources.tables import job_folders, side_by_side
 from changefold.sources.topics import QUARANTINE_SCHEMA, fill_cores, per_topic, stream_topic
 
@@ -103,11 +103,11 @@ class StreamJob:
         self.run(interpreted, split)
 
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-        """Call ``handle`` with the number and the cached rows of each micro-batch."""
+        """Call ``handle`` with the number and the rows of each micro-batch, which it may read many times."""
 
         def each_batch(rows: DataFrame, batch: int) -> None:
-            with cached(rows):
-                handle(batch, rows)
+            with staged(rows, self.spark) as stored:
+                handle(batch, stored)
 
         self.start(stream.writeStream.outputMode(output_mode).foreachBatch(each_batch))
 

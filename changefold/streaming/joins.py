@@ -33,7 +33,7 @@ from changefold.operators.key_joins import (
 from changefold.operators.skew import lookup_join
 from changefold.operators.snapshots import net_weights
 from changefold.sources.batches import BatchFolder, StoredTable, counted_table
-from changefold.sources.scratch import cached
+from changefold.sources.scratch import cached, staged
 from changefold.sources.tables import side_by_side
 from changefold.streaming.jobs import StreamJob
 
@@ -80,8 +80,8 @@ def run_key_join(
         with ExitStack() as held:
             start = None
             if not state.is_empty(batch - 1):
-                touched = held.enter_context(cached(slots.select(*join.key).distinct()))
-                start = held.enter_context(cached(state.read(batch - 1, matching=touched)))
+                touched = slots.select(*join.key).distinct()
+                start = held.enter_context(staged(state.read(batch - 1, matching=touched)))
             replayed = replay(slots, join, start)
             if len(outputs) > 1:
                 held.enter_context(cached(replayed))
@@ -139,7 +139,7 @@ def run_keyless_join(
         )
 
     def emit(batch: int, touched: DataFrame, new_slots: DataFrame, deltas: DataFrame) -> None:
-        with cached(keyed_versions(batch, touched, new_slots)) as versions:
+        with staged(keyed_versions(batch, touched, new_slots)) as versions:
             rows = versions.where("new_row IS NOT NULL").select("new_row.*")
             joined = lookup_join(changed_copies(batch, deltas), rows, keyed.key, spread_by=spread_by)
             if not balances.is_empty(batch - 1):
@@ -149,7 +149,7 @@ def run_keyless_join(
     def handle(batch: int, changes: DataFrame) -> None:
         touched = changes.select(*keyed.key).distinct()
         new_slots = whole_slots(changes.where(f"topic != '{keyless.topic}'"), keyed)
-        with cached(net_weights(changes.where(f"topic = '{keyless.topic}'"), keyless.columns)) as deltas:
+        with staged(net_weights(changes.where(f"topic = '{keyless.topic}'"), keyless.columns)) as deltas:
             side_by_side(
                 job.spark,
                 lambda: emit(batch, touched, new_slots, deltas),

@@ -11,7 +11,7 @@ from changefold.operators.changes import union_all
 from changefold.operators.offsets import number_arrivals, with_send_order
 from changefold.sources.batches import BatchFolder
 from changefold.sources.broker import Broker, from_broker_layout
-from changefold.sources.scratch import cached
+from changefold.sources.scratch import staged
 from changefold.sources.topics import TopicBatches
 from changefold.streaming.jobs import StreamJob
 
@@ -27,7 +27,7 @@ def land_topics(job: StreamJob, broker: Broker, entities: Sequence[Entity], then
 
     def handle(batch: int, records: DataFrame) -> None:
         landed = totals.read(batch - 1).first().landed if batch else 0
-        with cached(with_send_order(records)) as ordered, cached(number_arrivals(ordered, landed)) as numbered:
+        with staged(with_send_order(records)) as ordered, staged(number_arrivals(ordered, landed)) as numbered:
             topics.write(batch, numbered)
         totals.write(batch, records.selectExpr(f"{landed}L + count(*) AS landed"))
         totals.discard_own(batch - 1)
