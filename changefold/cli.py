@@ -15,6 +15,7 @@ from changefold.model import ENTITIES
 from changefold.operators.changes import AFTER_FIRST, BEFORE_FIRST, EVERY_IMAGE
 from changefold.session import open_session
 from changefold.sources.broker import Kafka
+from changefold.sources.scratch import discard_staged
 from changefold.sources.tables import write_table
 from changefold.streaming.jobs import Pace
 
@@ -64,8 +65,12 @@ def parse_command(argv: Sequence[str] | None) -> tuple[Job, dict[str, object], s
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     job, arguments, save_to = parse_command(argv)
-    result = job(open_session(job.__name__), **arguments)
-    (write_table(result, save_to) if save_to else result).show()
+    spark = open_session(job.__name__)
+    try:
+        result = job(spark, **arguments)
+        (write_table(result, save_to) if save_to else result).show()
+    finally:
+        discard_staged(spark)
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:

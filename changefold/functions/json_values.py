@@ -1,8 +1,8 @@
 """Expressions that read JSON strictly.
 
 ``from_json`` accepts single quotes, repeated names and numbers in place of text. ``try_parse_json``
-ignores whatever follows the first value and rounds some numbers. These builders close those gaps,
-and none of their expressions can fail a task: bad input gives null.
+ignores whatever follows the first value and loses digits of some numbers. These builders close those
+gaps, and none of their expressions can fail a task: bad input gives null.
 """
 
 from __future__ import annotations

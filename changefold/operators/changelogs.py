@@ -73,9 +73,10 @@ def field_changes(decoded: DataFrame, entity: Entity) -> DataFrame:
         f" 'new_value', CAST(after.{field.column} AS STRING))"
         for field in entity.fields
     )
+    key = [f"after.{column}" for column in entity.key]
     return (
         decoded.where("op = 'u' AND before != after")
         .selectExpr("topic", "seq", "after", f"inline(array({fields}))")
         .where("old_value IS DISTINCT FROM new_value")
-        .selectExpr("topic", "seq", "field_name", *(f"after.{column}" for column in entity.key), "old_value", "new_value")
+        .selectExpr("topic", "seq", "field_name", *key, "old_value", "new_value")
     )

@@ -53,10 +53,11 @@ def _plain_cells(entity: Entity) -> str:
     op_group = 2 * len(entity.fields) + 1
     cells = _SEPARATOR.join(f"${group}" for group in (op_group, *range(1, op_group)))
     compact, spaced = (
-        rf"regexp_replace({text}, r'\A(?:{_plain_pattern(entity, space)}\z|(?s:.*))', '{cells}')" for space in ("", _SPACE)
+        rf"regexp_replace({text}, r'\A(?:{_plain_pattern(entity, space)}\z|(?s:.*))', '{cells}')"
+        for space in ("", _SPACE)
     )
     # Allowing white space between all tokens slows matching by half, so it is only done where some is seen.
-    looks_compact = f"""endswith({text}, '"}}') AND contains({text}, ',"op":"')"""
+    looks_compact = """startswith(CAST(substr(msg_value, -10) AS STRING), ',"op":"')"""
     return f"split(IF({looks_compact}, {compact}, {spaced}), '{_SEPARATOR}')"
 
 

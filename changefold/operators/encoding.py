@@ -16,7 +16,8 @@ SUBJECT = "IF(op = 'd', coalesce(before, after), coalesce(after, before))"
 
 def as_inserts(rows: DataFrame, entity: Entity) -> DataFrame:
     """One insert envelope per row."""
-    return rows.selectExpr(f"CAST(NULL AS struct<{entity.schema}>) AS before", f"{_image(entity)} AS after", "'c' AS op")
+    nothing = f"CAST(NULL AS struct<{entity.schema}>)"
+    return rows.selectExpr(f"{nothing} AS before", f"{_image(entity)} AS after", "'c' AS op")
 
 
 def as_updates(rows: DataFrame, entity: Entity) -> DataFrame:

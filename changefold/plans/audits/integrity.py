@@ -47,9 +47,9 @@ def unmatched_retractions(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A payment's balance starts at its copies in the dump. An update retracts before it adds.
     """
-    columns = [*LEDGER.columns, "seq", "weight"]
+    changes = read_changes(spark, source_dir, LEDGER, reading=SIGNED).selectExpr(*LEDGER.columns, "seq", "weight")
     opening = aggregate(read_export(spark, source_dir, "payment_dump"), LEDGER.columns, "count(*) AS weight")
-    movements = stage(union_all([read_changes(spark, source_dir, LEDGER, reading=SIGNED).selectExpr(*columns), opening]))
+    movements = stage(union_all([changes, opening]))
     return aggregate(
         running(movements, LEDGER.columns, ["seq", "weight"], {"weight": "sum"}),
         LEDGER.columns,

@@ -1,6 +1,7 @@
 WITH balances AS (
     SELECT client_id, amount, tm_ms, seq, step_no,
-           coalesce(opening, 0) + sum(weight) OVER (PARTITION BY client_id, amount, tm_ms ORDER BY seq, step_no) AS balance
+           coalesce(opening, 0) + sum(weight) OVER (PARTITION BY client_id, amount, tm_ms ORDER BY seq, step_no)
+               AS balance
     FROM signed_rows
     LEFT JOIN (SELECT *, count(*) AS opening FROM payment_dump GROUP BY ALL) USING (client_id, amount, tm_ms)
     WHERE topic = 'payments'

@@ -62,7 +62,7 @@ images AS (
         FROM cells GROUP BY ALL
     )
 ),
-judged AS MATERIALIZED (
+decoded AS MATERIALIZED (
     SELECT r.*, doc, doc ->> '$.op' AS op, b.image AS before, a.image AS after,
            CASE WHEN msg_value IS NULL THEN 'tombstone'
                 WHEN doc IS NULL THEN 'bad_json'
@@ -74,7 +74,7 @@ judged AS MATERIALIZED (
     LEFT JOIN (FROM images WHERE side = 'before') b USING (topic, seq)
     LEFT JOIN (FROM images WHERE side = 'after') a USING (topic, seq)
 ),
-envelopes AS (SELECT * FROM judged WHERE reason IS NULL),
+envelopes AS (SELECT * FROM decoded WHERE reason IS NULL),
 changes AS (
     SELECT *, CASE WHEN op = 'd' THEN coalesce(before, after) ELSE coalesce(after, before) END AS image,
            coalesce(op = 'u' AND before.client_id <> after.client_id, false) AS rekey

@@ -156,7 +156,11 @@ def portfolio_completion_delay(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def _backfill(
-    spark: SparkSession, source_dir: str, output_dir: str | None, reading: Reading, emit: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    reading: Reading,
+    emit: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     path = f"{output_folder(spark, output_dir)}/{PORTFOLIO.label}"
     with staged(join_inputs(read_changes(spark, source_dir, *ENTITIES, reading=reading), PORTFOLIO)) as changes:

@@ -230,7 +230,8 @@ def portfolio_upsert_sink_stream(
 
 def stored_portfolios(spark: SparkSession, output_dir: str) -> ResultTable:
     """The table that ``portfolio_upsert_sink_stream`` keeps in its output folder."""
-    return ResultTable(spark, f"{output_dir}/{PORTFOLIO.label}", f"{PORTFOLIO.schema}, version_seq bigint", PORTFOLIO.key)
+    schema = f"{PORTFOLIO.schema}, version_seq bigint"
+    return ResultTable(spark, f"{output_dir}/{PORTFOLIO.label}", schema, PORTFOLIO.key)
 
 
 def company_totals_stream(
@@ -247,7 +248,9 @@ def company_totals_stream(
     or have left, and deletes those that have no portfolio any more.
     """
     job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
-    shares = ResultTable(spark, f"{job.state_dir}/shares", "client_id bigint, company_id bigint, amount int", ["client_id"])
+    shares = ResultTable(
+        spark, f"{job.state_dir}/shares", "client_id bigint, company_id bigint, amount int", ["client_id"]
+    )
     totals = ResultTable(
         spark,
         f"{job.output_dir}/CompanyTotals",

@@ -85,9 +85,10 @@ def payment_lapse_model(spark: SparkSession, source_dir: str, *, month: str = FO
 
 def _histories(changes: DataFrame, months: list[date]) -> DataFrame:
     """Per month and client who had paid before it: what was known at its start, and whether they lapsed."""
+    ends = {start: _month_of(start + timedelta(31)) for start in months}
     spans = listed(
-        f"named_struct('month_start', {utc_midnight(start)}, 'month_end', {utc_midnight(_month_of(start + timedelta(31)))})"
-        for start in months
+        f"named_struct('month_start', {utc_midnight(start)}, 'month_end', {utc_midnight(end)})"
+        for start, end in ends.items()
     )
     events = changes.selectExpr("*", f"inline(array({spans}))").selectExpr(
         *("month_start", "client_id", "topic", "seq", "weight"),

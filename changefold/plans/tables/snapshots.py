@@ -40,7 +40,8 @@ def upsert_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def composite_key_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key payments by client and payment time, which keeps each payment once in its latest version."""
     timed = replace(PAYMENTS, key=("client_id", "tm_ms"))
-    return current_rows(read_changes(spark, source_dir, timed), timed).selectExpr(*timed.key, "amount", "seq AS last_seq")
+    rows = current_rows(read_changes(spark, source_dir, timed), timed)
+    return rows.selectExpr(*timed.key, "amount", "seq AS last_seq")
 
 
 def multiset_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ fates AS (
            reason IS NULL AND (before.client_id IN (FROM erased) OR after.client_id IN (FROM erased))
                OR msg_key IN (SELECT '{"clientId":' || client_id || '}' FROM erased) AS goes,
            octet_length(msg_value) AS value_bytes
-    FROM judged
+    FROM decoded
     UNION ALL SELECT 'client_dump', client_id IN (FROM erased), 0 FROM client_dump
     UNION ALL SELECT 'company_dump', client_id IN (FROM erased), 0 FROM company_dump
     UNION ALL SELECT 'payment_dump', client_id IN (FROM erased), 0 FROM payment_dump

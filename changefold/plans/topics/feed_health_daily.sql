@@ -1,7 +1,7 @@
-SELECT topic, j.log_date, count(*) AS records,
-       count(*) FILTER (j.reason = 'tombstone') AS tombstones,
-       count(*) FILTER (j.reason <> 'tombstone') AS malformed,
-       count(*) FILTER (j.reason IS NULL AND c.op IS NULL) AS unusable,
+SELECT topic, d.log_date, count(*) AS records,
+       count(*) FILTER (d.reason = 'tombstone') AS tombstones,
+       count(*) FILTER (d.reason <> 'tombstone') AS malformed,
+       count(*) FILTER (d.reason IS NULL AND c.op IS NULL) AS unusable,
        count(*) FILTER (c.op = 'c') AS inserts,
        count(*) FILTER (c.op = 'r') AS snapshot_reads,
        count(*) FILTER (c.op = 'u') AS updates,
@@ -9,4 +9,4 @@ SELECT topic, j.log_date, count(*) AS records,
        count(*) FILTER (c.op = 'u' AND c.before IS NOT DISTINCT FROM c.after) AS noop_updates,
        count(*) FILTER (rekey) AS rekeys,
        count(DISTINCT image.client_id) AS changed_clients
-FROM judged j LEFT JOIN changes c USING (topic, seq) GROUP BY topic, j.log_date
+FROM decoded d LEFT JOIN changes c USING (topic, seq) GROUP BY topic, d.log_date

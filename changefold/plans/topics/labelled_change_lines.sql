@@ -7,6 +7,6 @@ WITH shown AS (
     FROM state_touches WHERE op IN ('c', 'u', 'd')
 )
 SELECT label,
-       label || '> ' || row_kind || '[' || replace(replace(replace(body, '\', '\\'), chr(10), '\n'), chr(13), '\r') || ']'
-           AS line
+       label || '> ' || row_kind
+           || '[' || replace(replace(replace(body, '\', '\\'), chr(10), '\n'), chr(13), '\r') || ']' AS line
 FROM shown

@@ -76,12 +76,13 @@ def approx_changed_clients(spark: SparkSession, source_dir: str, output_dir: str
     One HyperLogLog sketch per topic and day is stored in ``daily_clients``. All rows, also those for all
     topics together, are answered from these sketches alone.
     """
-    daily = aggregate(
+    lanes = aggregate(
         _changed_clients(spark, source_dir),
-        ["topic", LOG_DATE],
+        ["topic", LOG_DATE, _LANE],
         "count(*) AS changes",
         f"hll_sketch_agg(client_id, {_DISTINCT_SKETCH_BITS}) AS clients",
     )
+    daily = aggregate(lanes, ["topic", "log_date"], "sum(changes) AS changes", "hll_union_agg(clients) AS clients")
     stored = write_table(daily, f"{output_folder(spark, output_dir)}/daily_clients")
     periods = "array(CAST(log_date AS STRING), date_format(log_date, 'yyyy-MM'), 'all')"
     scoped = stored.selectExpr(
@@ -134,11 +135,14 @@ def approx_payment_delay_quantiles(
         .selectExpr(LOG_DATE, "unix_millis(logged_at) - tm_ms AS delay_ms")
     )
     sketch = f"kll_sketch_agg_bigint(delay_ms, {_QUANTILE_SKETCH_SIZE}) AS sketch"
+    merged = f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch"
+    lanes = aggregate(delays, ["log_date", _LANE], "count(*) AS payments", sketch)
     quantiles = listed(
-        f"named_struct('pct', {pct}, 'delay_ms', kll_sketch_get_quantile_bigint(sketch, {pct / 100}D))" for pct in percents
+        f"named_struct('pct', {pct}, 'delay_ms', kll_sketch_get_quantile_bigint(sketch, {pct / 100}D))"
+        for pct in percents
     )
     return (
-        aggregate(delays, ["log_date"], "count(*) AS payments", sketch)
+        aggregate(lanes, ["log_date"], "sum(payments) AS payments", merged)
         .selectExpr("log_date", "payments", f"inline(array({quantiles}))")
         .selectExpr("log_date", "pct", "payments", "delay_ms")
     )

@@ -8,18 +8,20 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changefold.entity import Entity
+from changefold.functions.columns import listed
 from changefold.model import CLIENTS, ENTITIES
 from changefold.operators.changes import is_rekey, is_usable, union_all
 from changefold.operators.encoding import SUBJECT
 from changefold.operators.offsets import compact
-from changefold.operators.skew import lookup_join
+from changefold.operators.skew import fits_broadcast, lookup_join
 from changefold.operators.snapshots import aggregate, latest
 from changefold.sources.exports import EXPORTS, read_export
 from changefold.sources.scratch import stage
 from changefold.sources.tables import output_folder, side_by_side, table_path, write_table
-from changefold.sources.topics import per_topic, read_changes, read_decoded, read_topic, write_topics
+from changefold.sources.topics import RECORD_COLUMNS, per_topic, read_changes, read_decoded, read_topic, write_topics
 
 
 def compact_topics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,9 +55,7 @@ def erase_deleted_clients(spark: SparkSession, source_dir: str, output_dir: str
 
     def clean_topic(entity: Entity) -> DataFrame:
         records = read_topic(spark, source_dir, entity)
-        mentions = stage(_mentioned_clients(read_decoded(spark, source_dir, entity)))
-        doomed = lookup_join(mentions, erased, ["client_id"], "left_semi", spread_by=["seq"]).select("seq")
-        kept = lookup_join(records, doomed, ["seq"], "left_anti", spread_by=["seq"])
+        kept = _without_clients(read_decoded(spark, source_dir, entity), erased)
         return report(entity.table, records, write_topics(kept, output, [entity]), "octet_length(msg_value)")
 
     def clean_export(name: str) -> DataFrame:
@@ -63,7 +63,8 @@ def erase_deleted_clients(spark: SparkSession, source_dir: str, output_dir: str
         kept = lookup_join(rows, erased, ["client_id"], "left_anti", spread_by=rows.columns)
         return report(name, rows, write_table(kept, table_path(output, name)), "0")
 
-    cleanings = [partial(clean_topic, entity) for entity in ENTITIES] + [partial(clean_export, name) for name in EXPORTS]
+    cleanings = [partial(clean_topic, entity) for entity in ENTITIES]
+    cleanings += [partial(clean_export, name) for name in EXPORTS]
     return aggregate(
         union_all(side_by_side(spark, *cleanings)),
         ["table_name"],
@@ -86,18 +87,28 @@ def sample_clients_across_topics(
     output = output_folder(spark, output_dir)
 
     def chosen(client_id: str) -> str:
-        return f"shiftrightunsigned(xxhash64({client_id}), 32) < {round(share * 2**32)}L"
+        return f"shiftrightunsigned(xxhash64({client_id}), 32) < {int(share * 2**32)}L"
 
     def one_topic(entity: Entity) -> DataFrame:
         touches_chosen = f"{chosen(f'{SUBJECT}.client_id')} OR {is_rekey(entity)} AND {chosen('before.client_id')}"
-        write_topics(read_decoded(spark, source_dir, entity).where(is_usable(entity)).where(touches_chosen), output, [entity])
-        return read_changes(spark, output, entity).where(chosen("client_id")).selectExpr("client_id", "topic", "seq", "op")
+        changes = read_decoded(spark, source_dir, entity).where(is_usable(entity))
+        write_topics(changes.where(touches_chosen), output, [entity])
+        touches = read_changes(spark, output, entity)
+        return touches.where(chosen("client_id")).selectExpr("client_id", "topic", "seq", "op")
 
     return per_topic(spark, ENTITIES, one_topic)
 
 
-def _mentioned_clients(decoded: DataFrame) -> DataFrame:
-    """``seq`` with each ``client_id`` in the record's images and in its message key, if that is canonical."""
-    in_key = r"""TRY_CAST(regexp_extract(msg_key, r'\A\{"clientId":(0|-?[1-9][0-9]*)\}\z') AS BIGINT)"""
-    clients = f"explode(array_distinct(array(before.client_id, after.client_id, {in_key}))) AS client_id"
-    return decoded.selectExpr("seq", clients).where("client_id IS NOT NULL")
+def _without_clients(decoded: DataFrame, clients: DataFrame) -> DataFrame:
+    """The records that name none of the clients in an image or in a canonically spelled message key."""
+    in_key = r"""TRY_CAST(nullif(regexp_extract(msg_key, r'\A\{"clientId":(0|-?[1-9][0-9]*)\}\z'), '') AS BIGINT)"""
+    mentions = {"in_before": "before.client_id", "in_after": "after.client_id", "in_key": in_key}
+    records = decoded.selectExpr("topic", *RECORD_COLUMNS, *(f"{sql} AS {name}" for name, sql in mentions.items()))
+    if fits_broadcast(clients):
+        for name in mentions:
+            records = records.join(F.broadcast(clients.toDF(name)), name, "left_anti")
+        return records
+    # Only the mentions are shuffled by client. The records follow by seq, which no client can crowd.
+    records = stage(records)
+    named = records.selectExpr("seq", f"explode(array_compact(array_distinct(array({listed(mentions)})))) AS client_id")
+    return records.join(lookup_join(named, clients, ["client_id"], "left_semi", spread_by=["seq"]), "seq", "left_anti")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefold.sources.files import Location
 
+_staged_here: list[str] = []
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -30,9 +32,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
-    The table stays until the shared folder is cleared, because a result may still be reading it.
+    The table stays until ``discard_staged`` is called, because a result may still be reading it.
     """
-    return _write(rows, new_folder(rows.sparkSession, "stage"), rows.sparkSession)
+    path = new_folder(rows.sparkSession, "stage")
+    _staged_here.append(path)
+    return _write(rows, path, rows.sparkSession)
+
+
+def discard_staged(spark: SparkSession) -> None:
+    """Remove the tables that ``stage`` has made in this process. Call it when all results are consumed."""
+    while _staged_here:
+        Location(spark, _staged_here.pop()).remove()
 
 
 @contextmanager

@@ -56,7 +56,8 @@ def client(client_id: int, name: str = "Ann", patronymic: str | None = None) ->
 
 
 def company(client_id: int, company_id: int, name: str | None = None) -> dict:
-    return {"clientId": client_id, "companyId": company_id, "companyName": f"firm {company_id}" if name is None else name}
+    name = f"firm {company_id}" if name is None else name
+    return {"clientId": client_id, "companyId": company_id, "companyName": name}
 
 
 def payment(client_id: int, amount: int, tm_ms: int = 1000) -> dict:

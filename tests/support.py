@@ -61,7 +61,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
@@ -94,7 +97,7 @@ def facts(source_dir: str, statement: str) -> list[tuple]:
 def assert_as_stated(result: DataFrame, source_dir: str, name: str) -> None:
     """The result has the columns, types and rows of the named SQL statement."""
     found, expected = result.toArrow(), duck(source_dir, expected_sql()[name])
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(found) == bag(expected)
 
 
@@ -122,10 +125,10 @@ def decode_plainly(value: bytes | None, entity: Entity) -> tuple:
         document = parse_json(value)
     except ValueError:
         return "bad_json", None, None, None
-    return judge(document, entity)
+    return envelope_of(document, entity)
 
 
-def judge(document: object, entity: Entity) -> tuple:
+def envelope_of(document: object, entity: Entity) -> tuple:
     """``(reason, op, before, after)`` of a parsed JSON value."""
     if not isinstance(document, dict):
         return "not_object", None, None, None

@@ -15,7 +15,8 @@ def test_a_feed_declared_in_sql_gives_the_same_entity(spark, tmp_path):
         CREATE TABLE orders_feed ({RECORD_SCHEMA}) USING parquet LOCATION '{tmp_path}'
         TBLPROPERTIES ('changefold.topic' = 'orders', 'changefold.primary' = 'order_id',
                        'changefold.columns' = 'orderId BIGINT NOT NULL, note STRING')""")
-    assert declared_entity(spark, "orders_feed") == Entity("orders", (ID, Field("note", "string", False)), ("order_id",))
+    orders = Entity("orders", (ID, Field("note", "string", required=False)), key=("order_id",))
+    assert declared_entity(spark, "orders_feed") == orders
 
 
 @pytest.mark.parametrize(

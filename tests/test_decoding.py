@@ -102,7 +102,10 @@ def damaged(draw, value):
 
 @pytest.mark.parametrize(
     "entity, value",
-    [(PAYMENTS, envelope("u", payment(12, 340), payment(-5, 0))), (CLIENTS, envelope("u", client(1), client(2, "", "B")))],
+    [
+        (PAYMENTS, envelope("u", payment(12, 340), payment(-5, 0))),
+        (CLIENTS, envelope("u", client(1), client(2, "", "B"))),
+    ],
     ids=["payments", "clients"],
 )
 @few_large_examples

@@ -11,7 +11,11 @@ import numpy as np
 import pytest
 
 from changefold.plans.reports.models import client_payment_segments, payment_lapse_model
-from changefold.plans.topics.monitoring import approx_changed_clients, approx_hot_clients, approx_payment_delay_quantiles
+from changefold.plans.topics.monitoring import (
+    approx_changed_clients,
+    approx_hot_clients,
+    approx_payment_delay_quantiles,
+)
 from tests.feeds import START, Record, envelope, in_order, payment, rough_records, write_source
 from tests.support import bag, facts
 
@@ -27,7 +31,8 @@ def crowd(tmp_path_factory):
         logged_ms = int(logged_at.timestamp()) * 1000
         tm_ms = rng.choice([0, 2**63 - 1 - seq, 2**63 - 1 - seq, logged_ms - rng.randrange(10**6)])
         changes.append(("payments", logged_at.date(), client_id, logged_ms - tm_ms if tm_ms else None))
-        records.append(Record("payments", seq, 0, seq, logged_at, None, envelope("c", after=payment(client_id, 1, tm_ms))))
+        value = envelope("c", after=payment(client_id, 1, tm_ms))
+        records.append(Record("payments", seq, 0, seq, logged_at, None, value))
     return write_source(tmp_path_factory.mktemp("crowd"), records), changes
 
 
@@ -74,7 +79,8 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, known):
         if delay is not None:
             delays[day].append(delay)
     rows = approx_payment_delay_quantiles(spark, source_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((day, pct, len(delays[day])) for day in delays for pct in (50, 90, 99))
+    asked = [(day, pct, len(delays[day])) for day in delays for pct in (50, 90, 99)]
+    assert sorted(row[:3] for row in rows) == sorted(asked)
     for day, pct, count, delay in rows:
         ordered = sorted(delays[day])
         positions = range(bisect_left(ordered, delay) + 1, bisect_right(ordered, delay) + 1)

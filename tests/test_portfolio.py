@@ -26,7 +26,12 @@ STORY = [
     ("clients", envelope("c", after=client(1, "Anna"))),
 ]
 # Made-up records that no job, or only some, can use.
-LEFTOVERS = [("clients", None), ("clients", b"{"), ("payments", envelope("c")), ("companies", envelope("t", company(9, 1)))]
+LEFTOVERS = [
+    ("clients", None),
+    ("clients", b"{"),
+    ("payments", envelope("c")),
+    ("companies", envelope("t", company(9, 1))),
+]
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +114,7 @@ def test_existing_output_is_never_replaced(spark, story_dir, tmp_path):
 
 def test_dated_exports_have_one_folder_per_date(spark, story_dir, tmp_path):
     portfolio_daily_net_changes(spark, story_dir, str(tmp_path / "daily"))
-    portfolio_month_end_snapshots(spark, story_dir, str(tmp_path / "ends"), dates=["2023-12-31", "2025-06-30", "2024-01-01"])
+    dates = ["2023-12-31", "2025-06-30", "2024-01-01"]
+    portfolio_month_end_snapshots(spark, story_dir, str(tmp_path / "ends"), dates=dates)
     folders = sorted(path.name for path in tmp_path.glob("*/Portfolio/*=*"))
     assert folders == ["as_of=2024-01-01", "as_of=2025-06-30", "log_date=2024-01-01"]

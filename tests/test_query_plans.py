@@ -8,11 +8,13 @@ from changefold.operators.offsets import offset_blocks
 from changefold.sources.topics import read_changes, read_topic
 from tests.support import JOBS, settings
 
+FULL_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with settings(spark, FULL_PLANS):
             rows.explain()
         return capsys.readouterr().out
 
@@ -20,7 +22,8 @@ def plan_of(spark, capsys):
 
 
 def test_filters_do_not_repeat_the_parsing_and_reach_the_scan(spark, sample_dir, plan_of):
-    plan = plan_of(read_changes(spark, sample_dir, CLIENTS).where("name = 'Ann' AND op = 'c' AND seq > 5").select("sex"))
+    changes = read_changes(spark, sample_dir, CLIENTS)
+    plan = plan_of(changes.where("name = 'Ann' AND op = 'c' AND seq > 5").select("sex"))
     assert plan.count("parseJson") == 1
     assert "GreaterThan(seq,5)" in plan
     assert "ReadSchema: struct<seq:bigint,msg_value:binary>" in plan

@@ -36,7 +36,8 @@ FAILING_WRITES = {
 
 def instalments():
     records = rough_records(seed=2)
-    return [[record for record in records if low <= record.seq < high] for low, high in [(-999, 90), (90, 235), (235, 999)]]
+    ranges = [range(-999, 90), range(90, 235), range(235, 999)]
+    return [[record for record in records if record.seq in arrived] for arrived in ranges]
 
 
 def check_result(result, source_dir, name):

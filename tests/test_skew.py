@@ -15,11 +15,14 @@ SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabl
 
 
 def largest_task(rows):
-    return rows.selectExpr("spark_partition_id() AS task", "hash(*) AS all").toArrow().to_pandas().task.value_counts().max()
+    placed = rows.selectExpr("spark_partition_id() AS task", "hash(*) AS contents")
+    return placed.toArrow().to_pandas().task.value_counts().max()
 
 
 def half_on_one_key(spark):
-    return spark.range(20_000).selectExpr("IF(id % 2 = 0, -1, id) AS key", "IF(id = 0, -1e18, id * id) AS seq", "id AS v")
+    return spark.range(20_000).selectExpr(
+        "IF(id % 2 = 0, -1, id) AS key", "IF(id = 0, -1e18, id * id) AS seq", "id AS v"
+    )
 
 
 @pytest.mark.parametrize("how, fold", [("sum", sum), ("max", max), ("min", min)])

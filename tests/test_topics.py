@@ -14,7 +14,7 @@ from changefold.plans.topics.validation import FatalRecordError, replay_dead_let
 from changefold.sources.batches import BatchFolder
 from changefold.sources.topics import RECORD_COLUMNS, read_topics
 from tests.feeds import add_records, envelope, in_order, payment, rough_exports, rough_records, write_source
-from tests.support import assert_as_stated, bag, decode_plainly, facts, judge, parse_json
+from tests.support import assert_as_stated, bag, decode_plainly, facts, envelope_of, parse_json
 
 BY_TOPIC = {entity.topic: entity for entity in ENTITIES}
 
@@ -122,7 +122,7 @@ def test_dead_letters_are_unwrapped_exactly_one_level(spark, tmp_path):
             repair, offers = offered_by(parse_json(record.msg_value or b""))
         except ValueError:
             continue
-        for item_no, (reason, op, before, after) in enumerate(judge(offer, entity) for offer in offers):
+        for item_no, (reason, op, before, after) in enumerate(envelope_of(offer, entity) for offer in offers):
             if reason is None:
                 expected[*record[:2], item_no, repair, op, before and before[0], after and after[0]] += 1
 
@@ -147,10 +147,8 @@ def test_a_sample_has_the_whole_history_of_its_clients(spark, rough_dir, tmp_pat
     assert sample == Counter(row for row in touches if row[0] in chosen)
     sampled = {row[1:3] for row in sample}
     assert records_in(spark, tmp_path) == Counter(record for record in rough_records() if record[:2] in sampled)
-    full, cut = (
-        {row for row in bag(portfolio_current(spark, folder)) if row[0] in chosen} for folder in (rough_dir, str(tmp_path))
-    )
-    assert cut == full != set()
+    full = {row for row in bag(portfolio_current(spark, rough_dir)) if row[0] in chosen}
+    assert {row for row in bag(portfolio_current(spark, str(tmp_path))) if row[0] in chosen} == full != set()
 
 
 def test_a_sample_takes_a_tenth_of_every_range_of_ids(spark, tmp_path):
