@@ -22,12 +22,11 @@ from changefold.operators.changes import (
     union_all,
 )
 from changefold.operators.key_joins import is_complete, join_changelog, join_history, table_changelog
-from changefold.operators.skew import lookup_join
-from changefold.operators.snapshots import aggregate, latest, repeat_rows, standing_rows
-from changefold.sources.batches import INITIAL_LOAD, ResultTable
+from changefold.operators.snapshots import aggregate, latest, net_weights, repeat_rows, standing_rows
+from changefold.sources.batches import INITIAL_LOAD, ResultTable, counted_table
 from changefold.sources.exports import read_export
 from changefold.sources.scratch import staged
-from changefold.sources.tables import job_folders
+from changefold.sources.tables import job_folders, side_by_side
 from changefold.streaming.jobs import DRAIN, Pace, StreamJob
 from changefold.streaming.joins import (
     changelog_schema,
@@ -244,13 +243,14 @@ def company_totals_stream(
 ) -> DataFrame:
     """Keep the count, sum and maximum of the live portfolios' amounts per company in ``CompanyTotals``.
 
-    A maximum cannot be retracted, so each batch totals afresh the companies that its clients belong to
-    or have left, and deletes those that have no portfolio any more.
+    A client's old share is retracted and the new one added. A maximum cannot be retracted, so the state
+    counts each company's portfolios per amount, and only companies whose counts change are totalled again.
     """
     job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
     shares = ResultTable(
         spark, f"{job.state_dir}/shares", "client_id bigint, company_id bigint, amount int", ["client_id"]
     )
+    amounts = counted_table(spark, f"{job.state_dir}/amounts", "company_id bigint, amount int")
     totals = ResultTable(
         spark,
         f"{job.output_dir}/CompanyTotals",
@@ -259,18 +259,21 @@ def company_totals_stream(
     )
 
     def handle(batch: int, updates: DataFrame) -> None:
-        shares.update(batch, updates, stands=_HAS_PORTFOLIO)
-        earlier = shares.read(batch - 1, matching=updates.select("client_id"))
-        with staged(updates.union(earlier).where(_HAS_PORTFOLIO).select("company_id").distinct()) as affected:
-            members = lookup_join(shares.read(batch), affected, ["company_id"], "left_semi", spread_by=["client_id"])
+        added = updates.where(_HAS_PORTFOLIO).selectExpr("*", "1 AS weight")
+        retracted = shares.read(batch - 1, matching=updates.select("client_id")).selectExpr("*", "-1 AS weight")
+        with staged(net_weights(added.union(retracted), ["company_id", "amount"])) as moves:
+            side_by_side(
+                spark, lambda: amounts.apply(batch, moves), lambda: shares.update(batch, updates, stands=_HAS_PORTFOLIO)
+            )
+            affected = moves.select("company_id").distinct()
             fresh = aggregate(
-                union_all([members, affected]),
+                union_all([amounts.read(batch, matching=affected), affected]),
                 ["company_id"],
-                "count(client_id) AS portfolios",
-                "sum(amount) AS total_amount",
+                "sum(weight) AS portfolios",
+                "sum(weight * amount) AS total_amount",
                 "max(amount) AS max_amount",
             )
-            totals.update(batch, fresh, stands="portfolios > 0")
+            totals.update(batch, fresh, stands="portfolios IS NOT NULL")
 
     updates = key_join_updates(job, replace(PORTFOLIO, columns=("company_id", "amount"))).drop("version_seq")
     job.run(updates, handle, "update")

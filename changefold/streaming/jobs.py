@@ -36,7 +36,8 @@ class Pace:
     """How a job takes in records.
 
     With ``every``, such as ``"30 seconds"``, it keeps running until it is stopped; without, it handles
-    what has arrived and returns. ``max_files`` limits the files per topic in one micro-batch.
+    what has arrived and returns. ``max_files`` limits the files per topic in one micro-batch, at the price
+    that one topic can run ahead of another: final tables stay the same, but a changelog's steps can differ.
     """
 
     every: str | None = None
