@@ -22,20 +22,13 @@ from changefold.operators.changes import (
     union_all,
 )
 from changefold.operators.key_joins import is_complete, join_changelog, join_history, table_changelog
-from changefold.operators.snapshots import aggregate, latest, net_weights, repeat_rows, standing_rows
+from changefold.operators.snapshots import aggregate, latest
 from changefold.sources.batches import INITIAL_LOAD, ResultTable, counted_table
 from changefold.sources.exports import read_export
-from changefold.sources.scratch import staged
-from changefold.sources.tables import job_folders, side_by_side
+from changefold.sources.tables import job_folders
 from changefold.streaming.jobs import DRAIN, Pace, StreamJob
-from changefold.streaming.joins import (
-    changelog_schema,
-    key_join_updates,
-    run_key_join,
-    run_keyless_join,
-    saved_slots,
-    whole_slots,
-)
+from changefold.streaming.joins import changelog_schema, key_join_updates, run_key_join, saved_slots, whole_slots
+from changefold.streaming.keyless_joins import KeylessJoin
 
 # Every portfolio has a company, so an update without one says that the client has no portfolio.
 _HAS_PORTFOLIO = "company_id IS NOT NULL"
@@ -204,8 +197,9 @@ def portfolio_declared_tables_job(
     job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
     payers = KeyJoin(PORTFOLIO.label, (CLIENTS, COMPANIES), ("name", "surname", "company_id", "company_name"))
     readings = {CLIENTS: BEFORE_FIRST, COMPANIES: SIGNED, LEDGER: SIGNED}
-    changelog = run_keyless_join(job, payers, LEDGER, readings, strict=strict)
-    return repeat_rows(standing_rows(changelog.read(), [*PORTFOLIO.key, *PORTFOLIO.columns]))
+    join = KeylessJoin(job, payers, LEDGER)
+    job.run_on_changes(job.interpreted(readings, strict=strict), join.apply)
+    return join.rows()
 
 
 def portfolio_upsert_sink_stream(
@@ -223,7 +217,7 @@ def portfolio_upsert_sink_stream(
     """
     job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
     portfolios = stored_portfolios(spark, job.output_dir)
-    job.run(key_join_updates(job, PORTFOLIO), partial(portfolios.update, stands=_HAS_PORTFOLIO), "update")
+    job.run_upserts(key_join_updates(job, PORTFOLIO), portfolios, stands=_HAS_PORTFOLIO)
     return portfolios.read()
 
 
@@ -258,25 +252,23 @@ def company_totals_stream(
         ["company_id"],
     )
 
-    def handle(batch: int, updates: DataFrame) -> None:
-        added = updates.where(_HAS_PORTFOLIO).selectExpr("*", "1 AS weight")
-        retracted = shares.read(batch - 1, matching=updates.select("client_id")).selectExpr("*", "-1 AS weight")
-        with staged(net_weights(added.union(retracted), ["company_id", "amount"])) as moves:
-            side_by_side(
-                spark, lambda: amounts.apply(batch, moves), lambda: shares.update(batch, updates, stands=_HAS_PORTFOLIO)
-            )
-            affected = moves.select("company_id").distinct()
-            fresh = aggregate(
-                union_all([amounts.read(batch, matching=affected), affected]),
-                ["company_id"],
-                "sum(weight) AS portfolios",
-                "sum(weight * amount) AS total_amount",
-                "max(amount) AS max_amount",
-            )
-            totals.update(batch, fresh, stands="portfolios IS NOT NULL")
+    def update_totals(batch: int) -> None:
+        touched = shares.updates_of(batch)
+        added = touched.where(_HAS_PORTFOLIO).selectExpr("company_id", "amount", "1 AS weight")
+        retracted = shares.read(batch - 1, matching=touched.select("client_id"))
+        amounts.apply(batch, added.union(retracted.selectExpr("company_id", "amount", "-1 AS weight")))
+        affected = amounts.changes_of(batch).select("company_id").distinct()
+        fresh = aggregate(
+            union_all([amounts.read(batch, matching=affected), affected]),
+            ["company_id"],
+            "sum(weight) AS portfolios",
+            "sum(weight * amount) AS total_amount",
+            "max(amount) AS max_amount",
+        )
+        totals.update(batch, fresh, stands="portfolios IS NOT NULL")
 
     updates = key_join_updates(job, replace(PORTFOLIO, columns=("company_id", "amount"))).drop("version_seq")
-    job.run(updates, handle, "update")
+    job.run_upserts(updates, shares, stands=_HAS_PORTFOLIO, then=update_totals)
     return totals.read()
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.functions.columns import MILLIS_PER_HOUR, floor_div
@@ -77,5 +75,5 @@ def hourly_payment_volume_stream(
         "sum(weight) AS net_payments",
         f"sum({_SIGNED_AMOUNT}) AS net_amount",
     )
-    job.run(volume, partial(stored.update, stands="net_payments != 0 OR net_amount != 0"), "update")
+    job.run_upserts(volume, stored, stands="net_payments != 0 OR net_amount != 0")
     return stored.read()

@@ -34,9 +34,9 @@ def archive_topics_stream(
     Spark's file sink lists the finished files in its own log, so readers never see a repeated batch.
     """
     job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
-    path, folders = f"{job.output_dir}/archive", ("topic", "log_date")
+    folders = ("topic", "log_date")
     records = union_all(map(job.records, ENTITIES)).selectExpr("*", LOG_DATE)
-    job.start(records.writeStream.format("parquet").partitionBy(*folders).option("path", path))
+    path = job.run_to_files(records, "archive", "parquet", folders)
     return aggregate(
         spark.read.schema(records.schema).parquet(path),
         folders,

@@ -29,10 +29,8 @@ def stream_print_sink(
 ) -> DataFrame:
     """Follow the topics and append each new record's line to the folders under ``lines``, exactly once."""
     job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
-    path = f"{job.output_dir}/lines"
     lines = _as_lines(used(job.interpreted(dict.fromkeys(ENTITIES, BEFORE_FIRST))))
-    job.start(lines.writeStream.format("text").partitionBy("label").option("path", path))
-    return _read_lines(spark, path)
+    return _read_lines(spark, job.run_to_files(lines, "lines", "text", ["label"]))
 
 
 def _as_lines(changes: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,12 +12,26 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A micro-batch runs more generated classes than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Cached intermediate results are sized by adaptive execution like any other, which avoids tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Jobs that share a session must not undo each other's temporary settings.
+_DEFAULTS_LOCK = threading.Lock()
 
 
 def open_session(app_name: str = "changefold", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from ``spark-submit`` or from ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the user has not made, for a short call that takes a copy of them."""
+    with _DEFAULTS_LOCK:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -102,11 +102,14 @@ class StoredTable:
         """Whether no batch up to ``through`` has been applied."""
         return not self._parts(through)
 
-    def apply(self, batch: int, rows: DataFrame) -> None:
-        """Merge rows with the table's columns into it, unless that batch has been applied before."""
+    def apply(self, batch: int, rows: DataFrame, *, reduced: bool = False) -> None:
+        """Merge rows with the table's columns into it, unless that batch has been applied before.
+
+        ``reduced`` promises that no two of the rows merge with each other, which saves a shuffle.
+        """
         if self.has(batch):
             return
-        self._changes.write(batch, self._merge(rows))
+        self._changes.write(batch, rows if reduced else self._merge(rows))
         if len(self._parts(batch)) > self._fold_every:
             previous = max(self._folded.batches(), default=None)
             self._folded.write(batch, self.read(batch))
@@ -114,6 +117,10 @@ class StoredTable:
                 self._changes.discard_own(previous + 1)
                 self._folded.discard_own(previous)
 
+    def changes_of(self, batch: int) -> DataFrame:
+        """The reduced rows of the batch that was applied last."""
+        return self._changes.read(batch)
+
     def read(self, through: int | None = None, *, matching: DataFrame | None = None) -> DataFrame:
         """The table after batch ``through``, by default the last.
 
@@ -164,9 +171,17 @@ class ResultTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self._table = keyed_table(spark, path, schema, key)
 
+    def has(self, batch: int) -> bool:
+        return self._table.has(batch)
+
     def update(self, batch: int, rows: DataFrame, *, stands: str) -> None:
-        """Upsert the rows for which the condition ``stands`` holds and delete the keys of the others."""
-        self._table.apply(batch, rows.selectExpr("*", f"{batch}L AS seq", f"IF({stands}, 1, -1) AS weight"))
+        """Given one row per key, upsert those for which the condition ``stands`` holds and delete the others."""
+        versioned = rows.selectExpr("*", f"{batch}L AS seq", f"IF({stands}, 1, -1) AS weight")
+        self._table.apply(batch, versioned, reduced=True)
+
+    def updates_of(self, batch: int) -> DataFrame:
+        """The rows that ``update`` was given last, whether they stand or not."""
+        return self._table.changes_of(batch).drop("seq", "weight")
 
     def read(self, through: int | None = None, *, matching: DataFrame | None = None) -> DataFrame:
         """The rows that stand after batch ``through``; see ``StoredTable.read``."""

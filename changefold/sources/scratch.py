@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.session import session_defaults
 from changefold.sources.files import Location
 
 _staged_here: list[str] = []
@@ -61,7 +62,9 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows on the executors until the block ends, for those that are cheap to compute again if lost."""
-    rows.persist()
+    # Without this, adaptive execution leaves the cached partitions, and the files written from them, tiny.
+    with session_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         rows.count()
         yield rows

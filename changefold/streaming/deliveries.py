@@ -24,10 +24,10 @@ class SeenPositions:
 
         Only batches with lower numbers count as earlier, so repeating a batch yields the same records.
         """
-        blocks = offset_blocks(records)
-        self._seen.apply(batch, blocks)
+        self._seen.apply(batch, offset_blocks(records))
         if self._seen.is_empty(batch - 1):
             yield first_deliveries(records)
             return
-        with staged(self._seen.read(batch - 1, matching=blocks.drop("mask"))) as earlier:
+        touched = self._seen.changes_of(batch).drop("mask")
+        with staged(self._seen.read(batch - 1, matching=touched)) as earlier:
             yield first_deliveries(outside_blocks(records, earlier))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changefold.entity import Entity
 from changefold.operators.changes import Reading, interpret, skipped, used
 from changefold.operators.decoding import decode
-from changefold.sources.batches import BatchFolder
+from changefold.session import session_defaults
+from changefold.sources.batches import BatchFolder, ResultTable
 from changefold.sources.scratch import staged
 from changefold.sources.tables import job_folders, side_by_side
 from changefold.sources.topics import QUARANTINE_SCHEMA, fill_cores, per_topic, stream_topic
@@ -25,8 +24,6 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Jobs that share a session must not see each other's temporary settings.
-_STARTING = threading.Lock()
 
 BatchHandler = Callable[[int, DataFrame], None]
 
@@ -103,34 +100,45 @@ class StreamJob:
 
         self.run(interpreted, split)
 
-    def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+    def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Call ``handle`` with the number and the rows of each micro-batch, which it may read many times."""
 
         def each_batch(rows: DataFrame, batch: int) -> None:
             with staged(rows, self.spark) as stored:
                 handle(batch, stored)
 
-        self.start(stream.writeStream.outputMode(output_mode).foreachBatch(each_batch))
+        _await(self._start(stream.writeStream.foreachBatch(each_batch)))
 
-    def start(self, writer: DataStreamWriter) -> None:
-        """Run a prepared stream writer at the job's pace, and wait until it ends."""
+    def run_upserts(
+        self, updates: DataFrame, table: ResultTable, *, stands: str, then: Callable[[int], None] | None = None
+    ) -> None:
+        """Write a streaming aggregate's updates to a stored table, calling ``then`` after each batch."""
+
+        def each_batch(rows: DataFrame, batch: int) -> None:
+            if table.has(batch):
+                # The state store commits a repeated batch only if its rows are consumed.
+                rows.count()
+            table.update(batch, rows, stands=stands)
+            if then:
+                then(batch)
+
+        with session_defaults(self.spark, _STATE_STORE_DEFAULTS):
+            query = self._start(updates.writeStream.outputMode("update").foreachBatch(each_batch))
+        _await(query)
+
+    def run_to_files(self, stream: DataFrame, name: str, file_format: str, partition_by: Sequence[str] = ()) -> str:
+        """Append a stream to the named output through Spark's exactly-once file sink, and return its path."""
+        path = f"{self.output_dir}/{name}"
+        _await(self._start(stream.writeStream.format(file_format).partitionBy(*partition_by).option("path", path)))
+        return path
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        with _STARTING, _session_defaults(self.spark, _STATE_STORE_DEFAULTS):
-            query = writer.option("checkpointLocation", f"{self.state_dir}/checkpoint").trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the user has not made. A query copies them when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+        return writer.option("checkpointLocation", f"{self.state_dir}/checkpoint").trigger(**trigger).start()
+
+
+def _await(query: StreamingQuery) -> None:
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        query.stop()

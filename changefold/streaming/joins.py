@@ -16,9 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.entity import Entity, KeyJoin
-from changefold.functions.columns import listed
-from changefold.operators.changelogs import retract_changes
+from changefold.entity import KeyJoin
 from changefold.operators.changes import AFTER_FIRST, Reading, used
 from changefold.operators.key_joins import (
     ARRIVAL_ORDER,
@@ -30,9 +28,7 @@ from changefold.operators.key_joins import (
     slots_schema,
     to_slots,
 )
-from changefold.operators.skew import lookup_join
-from changefold.operators.snapshots import net_weights
-from changefold.sources.batches import BatchFolder, StoredTable, counted_table
+from changefold.sources.batches import BatchFolder, StoredTable
 from changefold.sources.scratch import cached, staged
 from changefold.sources.tables import side_by_side
 from changefold.streaming.jobs import StreamJob
@@ -92,70 +88,3 @@ def run_key_join(
         side_by_side(job.spark, lambda: emit(batch, slots), lambda: state.apply(batch, slots))
 
     job.run_on_changes(job.interpreted(dict.fromkeys(join.entities, reading), strict=strict), handle)
-
-
-def run_keyless_join(
-    job: StreamJob, keyed: KeyJoin, keyless: Entity, readings: Mapping[Entity, Reading], *, strict: bool = False
-) -> BatchFolder:
-    """Keep the join of keyed tables with a table without a key current, and return its changelog.
-
-    The changelog has a ``row_kind`` and a signed ``weight``, the number of copies added or retracted.
-    A batch changes the join in two ways: a key's new keyed row replaces the old one beside all copies
-    that stood before, and copies that come or go do so beside the new keyed row. So a key's stored
-    rows are only read again when its keyed row really changes.
-    """
-    slots = saved_slots(job.spark, job.state_dir, keyed)
-    balances = counted_table(job.spark, f"{job.state_dir}/{keyless.topic}", keyless.schema)
-    own = [field for field in keyless.fields if field.column not in keyed.key]
-    spread_by = [field.column for field in own]
-    columns = [*keyed.key, *keyed.columns, *spread_by]
-    own_schema = listed(f"{field.column} {field.type}" for field in own)
-    output = job.output(keyed.label, f"row_kind string, {keyed.schema}, {own_schema}, weight bigint")
-
-    def keyed_versions(batch: int, touched: DataFrame, new_slots: DataFrame) -> DataFrame:
-        names = [entity.slot for entity in keyed.entities]
-        stored = slots.read(batch - 1, matching=touched).withColumnsRenamed({n: f"previous_{n}" for n in names})
-        return (
-            stored.join(latest_slots(new_slots, keyed), list(keyed.key), "full")
-            .selectExpr("*", *(f"greatest(previous_{name}, {name}) AS running_{name}" for name in names))
-            .selectExpr(
-                f"{joined_row(keyed, 'previous_')} AS old_row", f"{joined_row(keyed, 'running_')} AS new_row"
-            )
-        )
-
-    def changed_copies(batch: int, deltas: DataFrame) -> DataFrame:
-        stored = balances.read(batch - 1, matching=deltas.drop("weight")).withColumnRenamed("weight", "stored")
-        return (
-            deltas.join(stored, keyless.columns, "left")
-            .selectExpr(*keyless.columns, "greatest(coalesce(stored, 0) + weight, 0) - greatest(stored, 0) AS weight")
-            .where("weight != 0")
-        )
-
-    def moved_copies(batch: int, versions: DataFrame) -> DataFrame:
-        moves = retract_changes(versions, [])
-        stood = balances.read(batch - 1, matching=moves.select(*keyed.key).distinct()).where("weight > 0")
-        return lookup_join(stood, moves, keyed.key, spread_by=spread_by).selectExpr(
-            *columns, "IF(startswith(row_kind, '+'), weight, -weight) AS weight"
-        )
-
-    def emit(batch: int, touched: DataFrame, new_slots: DataFrame, deltas: DataFrame) -> None:
-        with staged(keyed_versions(batch, touched, new_slots)) as versions:
-            rows = versions.where("new_row IS NOT NULL").select("new_row.*")
-            joined = lookup_join(changed_copies(batch, deltas), rows, keyed.key, spread_by=spread_by)
-            if not balances.is_empty(batch - 1):
-                joined = net_weights(joined.unionByName(moved_copies(batch, versions)), columns)
-            output.write(batch, joined.selectExpr("IF(weight > 0, '+I', '-D') AS row_kind", *columns, "weight"))
-
-    def handle(batch: int, changes: DataFrame) -> None:
-        touched = changes.select(*keyed.key).distinct()
-        new_slots = whole_slots(changes.where(f"topic != '{keyless.topic}'"), keyed)
-        with staged(net_weights(changes.where(f"topic = '{keyless.topic}'"), keyless.columns)) as deltas:
-            side_by_side(
-                job.spark,
-                lambda: emit(batch, touched, new_slots, deltas),
-                lambda: slots.apply(batch, new_slots),
-                lambda: balances.apply(batch, deltas),
-            )
-
-    job.run_on_changes(job.interpreted(readings, strict=strict), handle)
-    return output

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.entity import Entity
 from changefold.functions.columns import listed
 from changefold.operators.changes import Reading
-from changefold.operators.snapshots import net_weights, repeat_rows
+from changefold.operators.snapshots import repeat_rows
 from changefold.sources.batches import counted_table, keyed_table
-from changefold.sources.scratch import staged
 from changefold.sources.tables import side_by_side
 from changefold.streaming.jobs import StreamJob
 
@@ -78,11 +77,11 @@ def run_standing_query(job: StreamJob, sql: str, readings: Mapping[Entity, Readi
         side_by_side(spark, *(partial(table.apply, batch, changes) for table in tables))
         now = spark.sql(sql).selectExpr("struct(*) AS answer", "1L AS weight")
         before = answers.read(batch - 1).selectExpr("answer", "-weight AS weight")
-        with staged(net_weights(now.union(before), ["answer"])) as difference:
-            logged = difference.selectExpr(
-                f"{batch}L AS batch_no", "IF(weight > 0, '+I', '-D') AS row_kind", "abs(weight) AS copies", "answer.*"
-            )
-            side_by_side(spark, lambda: log.write(batch, logged), lambda: answers.apply(batch, difference))
+        answers.apply(batch, now.union(before))
+        difference = answers.changes_of(batch).selectExpr(
+            f"{batch}L AS batch_no", "IF(weight > 0, '+I', '-D') AS row_kind", "abs(weight) AS copies", "answer.*"
+        )
+        log.write(batch, difference)
 
     job.run_on_changes(job.interpreted(readings), handle)
     return log.read()
