@@ -10,8 +10,6 @@ from __future__ import annotations
 # Splits any text, without loss, into JSON strings, number-like runs and whatever lies between.
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|-?[0-9][0-9.eE+-]*+|[^"0-9-]++|-'
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
-# A variant holds a number as a rounded double if it has an exponent or more than 38 digits.
-_ROUNDED_NUMBER = r"[0-9](?:[eE][-+0-9]|[0-9.]{38})"
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -65,10 +63,12 @@ def typed_value(variant: str, sql_type: str) -> str:
 
 
 def _spell_out_whole_numbers(text: str) -> str:
-    """The text with whole numbers such as ``7e2`` in plain digits, which a variant keeps exact.
+    """The text with whole numbers such as ``7e2`` in plain digits.
 
-    A number is whole if rounding it drops none of its significant digits.
+    A variant holds a number as an inexact double if it has an exponent or over 38 digits, which for a
+    BIGINT takes 20 zeros after the point. A number is whole if rounding drops no significant digit.
     """
+    inexact = f"{text} RLIKE '[0-9][eE]' OR contains({text}, '.{'0' * 20}')"
     significant = "btrim(regexp_replace(_token, '[eE].*|[-.]', ''), '0')"
     rounded = "CAST(TRY_CAST(_token AS DECIMAL(38, 0)) AS STRING)"
     plain = f"""
@@ -78,4 +78,4 @@ def _spell_out_whole_numbers(text: str) -> str:
              WHEN btrim({rounded}, '-0') = {significant} THEN {rounded}
              ELSE _token END"""
     tokens = f"transform(regexp_extract_all({text}, r'{_TOKEN}', 0), _token -> {plain})"
-    return f"IF({text} RLIKE r'{_ROUNDED_NUMBER}', array_join({tokens}, ''), {text})"
+    return f"IF({inexact}, array_join({tokens}, ''), {text})"

@@ -14,9 +14,10 @@ from changefold.functions.json_values import is_present, let, parse_strictly, ty
 SIDES = ("before", "after")
 
 # JSON values that need neither unescaping nor a range check. A string is captured with its opening
-# quote, which tells empty text from a null. Invalid UTF-8 shows as U+FFFD and is left to the parser.
+# quote, which tells empty text from a null. Its characters stop short of U+FFFD, which is how invalid
+# UTF-8 shows, and are listed positively because Java matches a negated class much more slowly.
 _PLAIN_VALUES = {
-    "string": r'("[^"\\\x00-\x1f�]*)"',
+    "string": r'("[ !#-\[\]-\x{D7FF}]*)"',
     "int": r"(0|-?[1-9][0-9]{0,8})",
     "bigint": r"(0|-?[1-9][0-9]{0,17})",
     "double": r"(-?[1-9][0-9]{0,14}(?:\.[0-9]{1,17})?|0(?:\.[0-9]{1,17})?)",

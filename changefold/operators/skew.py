@@ -9,16 +9,13 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from changefold.functions.columns import listed
 from changefold.operators.snapshots import aggregate
-
-# Session settings and their defaults: no key with fewer rows is split, and nothing larger is broadcast.
-MIN_HOT_ROWS = ("spark.changefold.minHotRows", 50_000)
-MAX_BROADCAST_BYTES = ("spark.changefold.maxBroadcastBytes", 64 << 20)
+from changefold.session import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 
 _SLICES_PER_TASK = 4
 _BYTES_PER_ROW = 32
@@ -40,7 +37,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     most_slices = _SLICES_PER_TASK * tasks
-    fewest_rows = _setting(spark, MIN_HOT_ROWS)
+    fewest_rows = MIN_HOT_ROWS.of(spark)
     # The casts keep the condition valid for a table whose key has a narrower or wider type.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({listed(f'TRY_CAST({column} AS {types[column]})' for column in key)})"
@@ -66,7 +63,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size, text included, is within the broadcast limit."""
     row_bytes = " + ".join([f"{_BYTES_PER_ROW}L", *(_bytes(field.name, field.dataType) for field in table.schema)])
     size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return size <= _setting(table.sparkSession, MAX_BROADCAST_BYTES)
+    return size <= MAX_BROADCAST_BYTES.of(table.sparkSession)
 
 
 def lookup_join(
@@ -99,8 +96,3 @@ def _bytes(value: str, data_type: DataType) -> str:
     if data_type.typeName() in ("array", "map", "variant"):
         return f"{_BYTES_PER_VALUE}L * coalesce(octet_length(to_json({value})), 1)"
     return str(_BYTES_PER_VALUE)
-
-
-def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(spark.conf.get(name, str(default)))

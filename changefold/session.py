@@ -1,14 +1,33 @@
-"""A session with settings that suit the jobs. The jobs give the same results in any other session."""
+"""Session settings. They tune the jobs, which give the same results in any session."""
 
 from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+
+class Setting(NamedTuple):
+    """An integer setting of this library, made like any other in the Spark configuration."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# No key with fewer rows is split over tasks.
+MIN_HOT_ROWS = Setting("spark.changefold.minHotRows", 50_000)
+# No table that measures more is broadcast.
+MAX_BROADCAST_BYTES = Setting("spark.changefold.maxBroadcastBytes", 64 << 20)
+# A stored table folds its batches into a new copy when this many have gathered.
+FOLD_EVERY = Setting("spark.changefold.foldEvery", 16)
+
+_SPARK_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A micro-batch runs more generated classes than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -20,7 +39,7 @@ _DEFAULTS_LOCK = threading.Lock()
 
 def open_session(app_name: str = "changefold", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from ``spark-submit`` or from ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_SPARK_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

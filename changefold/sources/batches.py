@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefold.operators.skew import lookup_join
 from changefold.operators.snapshots import latest, net_weights
+from changefold.session import FOLD_EVERY
 from changefold.sources.files import Location
 from changefold.sources.tables import empty_table
 
-FOLD_EVERY = 16
 # The batch number of the rows that a table is loaded with before its first changes.
 INITIAL_LOAD = -1
 
@@ -70,22 +70,15 @@ class StoredTable:
     """A table that takes updates and deletes without being rewritten for each batch.
 
     A batch only appends its own rows, reduced by ``merge``. Reading applies ``merge`` to the last
-    folded copy of the table and the batches after it. Every ``fold_every`` batches that result becomes
+    folded copy of the table and the batches after it. Every few batches that result becomes
     the next folded copy, and what this run wrote before the previous one is removed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = FOLD_EVERY,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
         self.spark = spark
         self.schema = schema
         self._merge = merge
-        self._fold_every = fold_every
+        self._fold_every = FOLD_EVERY.of(spark)
         self._changes = BatchFolder(spark, f"{path}/changes", schema)
         self._folded = BatchFolder(spark, f"{path}/folded", schema)
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from changefold.entity import Entity
 from changefold.model import ENTITIES
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -84,9 +85,9 @@ def write_source(folder: Path, records: Sequence[Record], tables: Mapping[str, l
     return str(folder)
 
 
-def add_records(folder: Path, records: Sequence[Record]) -> None:
+def add_records(folder: Path, records: Sequence[Record], entities: Iterable[Entity] = ENTITIES) -> None:
     """Add one file to each topic."""
-    for entity in ENTITIES:
+    for entity in entities:
         topic = folder / f"{entity.table}.parquet"
         topic.mkdir(parents=True, exist_ok=True)
         own = [record[1:] for record in records if record.topic == entity.topic]
@@ -95,7 +96,9 @@ def add_records(folder: Path, records: Sequence[Record]) -> None:
 
 def _write(path: Path, columns: Mapping[str, object], rows: Sequence[tuple]) -> None:
     named = [dict(zip(columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(named, pa.schema(columns)), path)
+    unfinished = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(named, pa.schema(columns)), unfinished)
+    unfinished.rename(path)
 
 
 # Few distinct values, so that equal rows, returns and collisions are common. Client 7 is hot.

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefold.cli import find_jobs
 from changefold.entity import Entity, Field
-from changefold.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 from changefold.plans.expected import expected_sql, with_definitions
 from changefold.plans.tables import declared
+from changefold.session import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 
 JOBS = find_jobs()
 # Settings under which keys with a few rows count as hot and nothing is broadcast.
-AS_IF_HUGE = {MIN_HOT_ROWS[0]: "3", MAX_BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {MIN_HOT_ROWS.name: "3", MAX_BROADCAST_BYTES.name: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from changefold.session import FOLD_EVERY, MIN_HOT_ROWS
 from changefold.sources.batches import BatchFolder
 from changefold.streaming import Pace
 from tests.feeds import add_records, rough_exports, rough_records, write_source
-from tests.support import JOBS, assert_as_stated, bag, session_for, started_together
+from tests.support import JOBS, assert_as_stated, bag, session_for, settings, started_together
 
 # For each job, the folder whose write fails in the second run. The job's other writes go through.
 FAILING_WRITES = {
@@ -77,7 +78,7 @@ def interrupted_runs(request, spark, tmp_path_factory):
         add_records(source, third)
         check_result(job(session, str(source), output), str(source), name)
 
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {FOLD_EVERY.name: "2", MIN_HOT_ROWS.name: "3"}):
         patch.setattr(BatchFolder, "write", unreliable_write)
         with started_together(request, run) as started:
             yield started

@@ -6,11 +6,11 @@ from urllib.parse import urlparse
 
 import pytest
 
-from changefold.operators.snapshots import net_weights
-from changefold.sources.batches import BatchFolder, StoredTable, keyed_table
+from changefold.session import FOLD_EVERY
+from changefold.sources.batches import BatchFolder, counted_table, keyed_table
 from changefold.sources.progress import pending_batches
-from changefold.sources.scratch import new_folder, stage
-from tests.support import frame
+from changefold.sources.scratch import discard_staged, new_folder, stage, staged
+from tests.support import frame, settings
 
 
 def test_a_batch_is_written_once_and_unfinished_attempts_stay_hidden(spark, tmp_path):
@@ -24,7 +24,8 @@ def test_a_batch_is_written_once_and_unfinished_attempts_stay_hidden(spark, tmp_
 
 def test_folding_keeps_the_contents_and_removes_only_what_this_run_wrote(spark, tmp_path):
     def open_table():
-        return StoredTable(spark, str(tmp_path), "id bigint, weight bigint", lambda rows: net_weights(rows, ["id"]), 2)
+        with settings(spark, {FOLD_EVERY.name: "2"}):
+            return counted_table(spark, str(tmp_path), "id bigint")
 
     one = spark.range(1).selectExpr("id", "1L AS weight")
     open_table().apply(0, one)
@@ -59,10 +60,14 @@ def test_an_interrupted_batch_returns_with_the_same_bounds(spark, tmp_path):
     assert covered == list(range(-10, 90))
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    staged = stage(spark.range(1))
+def test_scratch_tables_lie_in_the_checkpoint_folder_until_they_are_discarded(spark):
+    with staged(spark.range(1)) as passing:
+        brief, lasting = (Path(urlparse(rows.inputFiles()[0]).path) for rows in (passing, stage(passing)))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert Path(urlparse(staged.inputFiles()[0]).path).is_relative_to(urlparse(root).path)
+    assert lasting.is_relative_to(urlparse(root).path)
+    assert lasting.exists() and not brief.exists()
+    discard_staged(spark)
+    assert not lasting.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
