@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from changefold import plans
 from changefold.model import ENTITIES
 from changefold.operators.changes import AFTER_FIRST, BEFORE_FIRST, EVERY_IMAGE
+from changefold.scratch import discard_staged
 from changefold.session import open_session
 from changefold.sources.broker import Kafka
-from changefold.sources.scratch import discard_staged
 from changefold.sources.tables import write_table
 from changefold.streaming.jobs import Pace
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from changefold.functions.columns import listed
 from changefold.operators.running import running
-from changefold.sources.scratch import stage
+from changefold.scratch import stage
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], time: str, tiebreak: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from changefold.entity import Entity
 from changefold.functions.columns import listed
+from changefold.operators.relational import aggregate
 from changefold.operators.running import running
-from changefold.operators.snapshots import aggregate
-from changefold.sources.scratch import stage
+from changefold.scratch import stage
 
 
 def upsert_changes(versions: DataFrame, keep: Sequence[str]) -> DataFrame:

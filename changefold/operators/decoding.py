@@ -34,7 +34,7 @@ def decode(records: DataFrame, entity: Entity) -> DataFrame:
     ``tombstone``, ``bad_json``, ``not_object``, ``bad_op`` and ``bad_image``, and the rest is null.
 
     Most senders write the members in schema order and nothing else. One regular expression reads
-    such records at a quarter of the cost of the general parser, which handles all the others.
+    such records at a fraction of the cost of the general parser, which handles all the others.
     """
     kept = [f"`{name}`" for name in records.columns]
     contents = [f"CASE WHEN _parsed.reason IS NULL THEN _parsed.{part} END" for part in ("op", *SIDES)]
@@ -77,6 +77,8 @@ def _plain_pattern(entity: Entity, space: str) -> str:
 
 
 def _plain_envelope(entity: Entity) -> str:
+    """The typed envelope in ``_cells``, or null if they are empty."""
+
     def value(field: Field, cell: str) -> str:
         typed = f"substr({cell}, 2)" if field.type == "string" else f"CAST({cell} AS {field.type})"
         return typed if field.required else f"IF({cell} = '', NULL, {typed})"
@@ -92,6 +94,8 @@ def _plain_envelope(entity: Entity) -> str:
 
 
 def _any_envelope(entity: Entity) -> str:
+    """The envelope in ``_text``, however it is spelled, with the reason if it is none."""
+
     def image(side: str) -> str:
         fields = ", ".join(
             f"'{field.column}', {typed_value(f'_members.{side}.{field.member}', field.type)}" for field in entity.fields

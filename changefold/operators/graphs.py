@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from changefold.operators.relational import aggregate
 from changefold.operators.skew import lookup_join
-from changefold.operators.snapshots import aggregate
-from changefold.sources.scratch import stage
+from changefold.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

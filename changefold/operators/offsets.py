@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from changefold.operators.relational import aggregate
 from changefold.operators.running import running
 from changefold.operators.skew import lookup_join
-from changefold.operators.snapshots import aggregate, latest
-from changefold.sources.scratch import stage
+from changefold.operators.snapshots import latest
+from changefold.scratch import stage
 
 PARTITION = ("topic", "partition_no")
 POSITION = (*PARTITION, "log_offset")

@@ -14,8 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from changefold.functions.columns import listed
+from changefold.operators.relational import aggregate
 from changefold.operators.skew import HotKeys, find_hot_keys
-from changefold.operators.snapshots import aggregate
 
 # How each aggregate takes in one more value. Like the aggregates themselves, these skip nulls.
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}

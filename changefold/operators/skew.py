@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from changefold.functions.columns import listed
-from changefold.operators.snapshots import aggregate
+from changefold.operators.relational import aggregate
 from changefold.session import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 
 _SLICES_PER_TASK = 4

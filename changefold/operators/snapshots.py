@@ -8,19 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changefold.entity import Entity
 from changefold.functions.columns import listed
+from changefold.operators.relational import aggregate
 
 COPIES_PER_CHUNK = 10_000
 
 
-def aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
-    """``GROUP BY`` with the groups and the aggregates given as SQL expressions."""
-    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
-
-
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """The row of each key that comes last in ``order``, taken whole.
 

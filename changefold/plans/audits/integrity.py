@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.entity import Entity, KeyJoin
 from changefold.functions.columns import listed, utc_midnight
 from changefold.model import CLIENTS, COMPANIES, ENTITIES, LEDGER
-from changefold.operators.changes import SIGNED, as_initial_changes, union_all
+from changefold.operators.changes import SIGNED, as_initial_changes
 from changefold.operators.encoding import as_differences
 from changefold.operators.key_joins import replay_changes
+from changefold.operators.relational import aggregate, union_all
 from changefold.operators.running import running
-from changefold.operators.snapshots import aggregate, latest
+from changefold.operators.snapshots import latest
+from changefold.scratch import stage
 from changefold.sources.exports import read_export
-from changefold.sources.scratch import stage
-from changefold.sources.topics import per_topic, read_changes
+from changefold.sources.feeds import read_changes
+from changefold.sources.topics import per_topic
 
 EXTRACT_DATE = "2024-03-15"
 

@@ -20,8 +20,10 @@ from changefold.operators.changes import (
     change_rows,
 )
 from changefold.operators.key_joins import join_inputs, joined_row, latest_slots, to_slots
-from changefold.operators.snapshots import aggregate, latest
-from changefold.sources.topics import per_topic, read_decoded
+from changefold.operators.relational import aggregate
+from changefold.operators.snapshots import latest
+from changefold.sources.feeds import read_decoded
+from changefold.sources.topics import per_topic
 
 
 def image_choice_impact(spark: SparkSession, source_dir: str) -> DataFrame:

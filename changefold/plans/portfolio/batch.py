@@ -9,6 +9,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.concurrency import side_by_side
 from changefold.functions.columns import LOG_DATE, listed, utc_midnight
 from changefold.model import CLIENTS, COMPANIES, ENTITIES, PAYMENTS, PORTFOLIO
 from changefold.operators.changelogs import upsert_changes
@@ -26,10 +27,11 @@ from changefold.operators.key_joins import (
     replay_periods,
     to_slots,
 )
-from changefold.operators.snapshots import aggregate, current_rows
-from changefold.sources.scratch import staged
-from changefold.sources.tables import output_folder, side_by_side, write_table
-from changefold.sources.topics import read_changes, read_interpreted
+from changefold.operators.relational import aggregate
+from changefold.operators.snapshots import current_rows
+from changefold.scratch import staged
+from changefold.sources.feeds import read_changes, read_interpreted
+from changefold.sources.tables import output_folder, write_table
 
 MONTH_ENDS = ("2024-01-31", "2024-02-29", "2024-03-31")
 

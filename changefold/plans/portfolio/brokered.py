@@ -8,9 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.model import ENTITIES
-from changefold.operators.changes import union_all
 from changefold.operators.encoding import encode
-from changefold.operators.snapshots import aggregate
+from changefold.operators.relational import aggregate, union_all
 from changefold.plans.portfolio.live import portfolio_table_job
 from changefold.plans.topics.publishing import changed_rows_as_updates, dumps_as_inserts
 from changefold.sources.broker import Broker, Kafka, to_broker_layout

@@ -12,17 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefold.entity import KeyJoin
 from changefold.model import CLIENT_COMPANY, CLIENTS, COMPANIES, ENTITIES, LEDGER, PAYMENTS, PORTFOLIO
-from changefold.operators.changes import (
-    AFTER_FIRST,
-    BEFORE_FIRST,
-    EVERY_IMAGE,
-    SIGNED,
-    Reading,
-    as_initial_changes,
-    union_all,
-)
+from changefold.operators.changes import AFTER_FIRST, BEFORE_FIRST, EVERY_IMAGE, SIGNED, Reading, as_initial_changes
 from changefold.operators.key_joins import is_complete, join_changelog, join_history, table_changelog
-from changefold.operators.snapshots import aggregate, latest
+from changefold.operators.relational import aggregate, union_all
+from changefold.operators.snapshots import latest
 from changefold.sources.batches import INITIAL_LOAD, ResultTable, counted_table
 from changefold.sources.exports import read_export
 from changefold.sources.tables import job_folders

@@ -8,14 +8,15 @@ from changefold.entity import KeyJoin
 from changefold.functions.columns import LOG_DATE
 from changefold.model import COMPANIES
 from changefold.operators.changelogs import retract_changes
-from changefold.operators.changes import as_initial_changes, is_usable, union_all
+from changefold.operators.changes import as_initial_changes, is_usable
 from changefold.operators.graphs import connected_components
 from changefold.operators.key_joins import replay_changes
+from changefold.operators.relational import aggregate, union_all
 from changefold.operators.skew import lookup_join
-from changefold.operators.snapshots import aggregate, current_rows
+from changefold.operators.snapshots import current_rows
+from changefold.scratch import stage
 from changefold.sources.exports import read_export
-from changefold.sources.scratch import stage
-from changefold.sources.topics import read_changes, read_decoded
+from changefold.sources.feeds import read_changes, read_decoded
 
 
 def company_headcount_daily(spark: SparkSession, source_dir: str) -> DataFrame:

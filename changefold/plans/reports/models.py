@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.functions.columns import MILLIS_PER_DAY, listed, utc_midnight
 from changefold.model import ENTITIES, LEDGER
 from changefold.operators.changes import SIGNED
-from changefold.operators.snapshots import aggregate, standing_rows
-from changefold.sources.scratch import stage
-from changefold.sources.topics import read_changes
+from changefold.operators.relational import aggregate
+from changefold.operators.snapshots import standing_rows
+from changefold.scratch import stage
+from changefold.sources.feeds import read_changes
 
 FORECAST_MONTH = "2024-03"
 _SEED = 7

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.functions.columns import MILLIS_PER_HOUR, floor_div
 from changefold.model import COMPANIES, LEDGER
 from changefold.operators.as_of import as_of_join
-from changefold.operators.changes import SIGNED, union_all, used
+from changefold.operators.changes import SIGNED, used
+from changefold.operators.relational import aggregate, union_all
 from changefold.operators.running import running
-from changefold.operators.snapshots import aggregate, standing_rows
+from changefold.operators.snapshots import standing_rows
+from changefold.scratch import stage
 from changefold.sources.batches import ResultTable
 from changefold.sources.exports import read_export
-from changefold.sources.scratch import stage
-from changefold.sources.topics import read_changes
+from changefold.sources.feeds import read_changes
 from changefold.streaming.jobs import DRAIN, Pace, StreamJob
 
 # The amount is widened first, because the lowest INT has no negation.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.concurrency import side_by_side
 from changefold.entity import Entity, KeyJoin
 from changefold.model import CLIENTS, COMPANIES, ENTITIES, LEDGER
 from changefold.operators.as_of import as_of_join
@@ -11,9 +12,10 @@ from changefold.operators.changelogs import field_changes, version_spans
 from changefold.operators.changes import SIGNED, is_rekey, skipped, used
 from changefold.operators.graphs import chain_ends
 from changefold.operators.key_joins import replay_changes, table_changelog
-from changefold.sources.scratch import stage, staged
-from changefold.sources.tables import output_folder, side_by_side, write_table
-from changefold.sources.topics import per_topic, read_changes, read_decoded, read_interpreted
+from changefold.scratch import stage, staged
+from changefold.sources.feeds import read_changes, read_decoded, read_interpreted
+from changefold.sources.tables import output_folder, write_table
+from changefold.sources.topics import per_topic
 
 
 def normalize_changelog(spark: SparkSession, source_dir: str, *, entity: Entity = CLIENTS) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.concurrency import side_by_side
 from changefold.entity import Entity
 from changefold.functions.columns import quoted
 from changefold.model import CLIENTS, COMPANIES, LEDGER
@@ -14,8 +15,8 @@ from changefold.operators.changes import AFTER_FIRST, SIGNED, interpret
 from changefold.operators.decoding import decode
 from changefold.operators.snapshots import current_rows, repeat_rows, standing_rows
 from changefold.sources.catalog import declared_entity, stream_feed
-from changefold.sources.tables import side_by_side
-from changefold.sources.topics import RECORD_SCHEMA, read_changes, stream_path
+from changefold.sources.feeds import read_changes
+from changefold.sources.topics import RECORD_SCHEMA, stream_path
 from changefold.streaming.jobs import DRAIN, Pace, StreamJob
 from changefold.streaming.tables import run_live_table, run_standing_query
 

@@ -11,8 +11,8 @@ from changefold.model import CLIENT_COMPANY, CLIENTS, LEDGER, PAYMENTS
 from changefold.operators.changes import SIGNED
 from changefold.operators.key_joins import join_snapshots
 from changefold.operators.snapshots import current_rows, standing_rows, upsert_rows
+from changefold.sources.feeds import read_changes
 from changefold.sources.tables import read_table
-from changefold.sources.topics import read_changes
 
 EVENTS = Entity(
     topic="events",

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.entity import Entity
 from changefold.functions.columns import LOG_DATE
 from changefold.model import ENTITIES
-from changefold.operators.changes import union_all
 from changefold.operators.decoding import decode
 from changefold.operators.offsets import PARTITION, POSITION, committed_positions, unread_records
-from changefold.operators.snapshots import aggregate, latest
+from changefold.operators.relational import aggregate, union_all
+from changefold.operators.snapshots import latest
 from changefold.sources.batches import BatchFolder
 from changefold.sources.exports import COMMIT_SCHEMA, read_commits
 from changefold.sources.tables import job_folders
-from changefold.sources.topics import RECORD_SCHEMA, TopicBatches, per_topic, read_topics
+from changefold.sources.topic_sinks import TopicBatches
+from changefold.sources.topics import RECORD_SCHEMA, per_topic, read_topics
 from changefold.streaming.deliveries import SeenPositions
 from changefold.streaming.jobs import DRAIN, Pace, StreamJob
 

@@ -13,10 +13,11 @@ from changefold.model import ENTITIES, PAYMENTS
 from changefold.operators.changes import is_rekey, is_usable
 from changefold.operators.encoding import SUBJECT
 from changefold.operators.offsets import committed_positions, group_lag, missing_offsets
-from changefold.operators.snapshots import aggregate
+from changefold.operators.relational import aggregate
 from changefold.sources.exports import read_commits
+from changefold.sources.feeds import read_changes, read_decoded
 from changefold.sources.tables import output_folder, write_table
-from changefold.sources.topics import per_topic, read_changes, read_decoded, read_topics
+from changefold.sources.topics import per_topic, read_topics
 
 _OP_COUNTS = {"c": "inserts", "r": "snapshot_reads", "u": "updates", "d": "deletes"}
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.

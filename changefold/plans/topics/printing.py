@@ -1,22 +1,28 @@
-"""Change rows as labelled lines of text, for people who want to watch what a job takes in."""
+"""Change rows as labelled lines of text, for people who want to watch what a job takes in and gives out."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.entity import Entity
 from changefold.functions.messages import labelled_line
-from changefold.model import ENTITIES
-from changefold.operators.changes import BEFORE_FIRST, used
+from changefold.model import ENTITIES, PORTFOLIO
+from changefold.operators.changes import BEFORE_FIRST, Reading, used
+from changefold.operators.key_joins import join_changelog, table_changelog
+from changefold.operators.relational import union_all
+from changefold.sources.feeds import read_changes
 from changefold.sources.tables import output_folder
-from changefold.sources.topics import read_changes
 from changefold.streaming.jobs import DRAIN, Pace, StreamJob
+from changefold.streaming.joins import run_key_join
 
 
 def labelled_change_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table job's input as text under ``lines``: one folder per label and one line per record."""
     path = f"{output_folder(spark, output_dir)}/lines"
     _as_lines(read_changes(spark, source_dir, *ENTITIES, reading=BEFORE_FIRST)).write.partitionBy("label").text(path)
-    return _read_lines(spark, path)
+    return _with_labels(spark.read.text(path))
 
 
 def stream_print_sink(
@@ -30,7 +36,35 @@ def stream_print_sink(
     """Follow the topics and append each new record's line to the folders under ``lines``, exactly once."""
     job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
     lines = _as_lines(used(job.interpreted(dict.fromkeys(ENTITIES, BEFORE_FIRST))))
-    return _read_lines(spark, job.run_to_files(lines, "lines", "text", ["label"]))
+    return _with_labels(spark.read.text(job.run_to_files(lines, "lines", "text", ["label"])))
+
+
+def table_print_sink(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    *,
+    reading: Reading = BEFORE_FIRST,
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Run the table job with text output: the changes of its three tables and of the portfolio, by label.
+
+    Unlike the lines of raw records, these show only real changes, and updates with their old values.
+    """
+
+    def table_lines(replayed: DataFrame, entity: Entity) -> DataFrame:
+        return table_changelog(replayed, entity).selectExpr(labelled_line(entity.label, entity.columns))
+
+    def portfolio_lines(replayed: DataFrame) -> DataFrame:
+        return join_changelog(replayed).selectExpr(labelled_line(PORTFOLIO.label, [*PORTFOLIO.key, *PORTFOLIO.columns]))
+
+    job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
+    printers = {entity.label: partial(table_lines, entity=entity) for entity in ENTITIES}
+    printers[PORTFOLIO.label] = portfolio_lines
+    outputs = {job.output(label, "value string", "text"): printer for label, printer in printers.items()}
+    run_key_join(job, PORTFOLIO, reading, outputs)
+    return _with_labels(union_all(output.read() for output in outputs))
 
 
 def _as_lines(changes: DataFrame) -> DataFrame:
@@ -39,5 +73,5 @@ def _as_lines(changes: DataFrame) -> DataFrame:
     return changes.selectExpr(f"CASE topic {labels} END AS label", f"CASE topic {lines} END AS line")
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").selectExpr("substring_index(value, '> ', 1) AS label", "value AS line")
+def _with_labels(text: DataFrame) -> DataFrame:
+    return text.selectExpr("substring_index(value, '> ', 1) AS label", "value AS line")

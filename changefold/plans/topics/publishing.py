@@ -11,8 +11,10 @@ from changefold.operators.encoding import SUBJECT, as_differences, as_inserts, a
 from changefold.operators.inspection import image_rows
 from changefold.operators.offsets import assign_positions
 from changefold.sources.exports import DUMPS, read_export
+from changefold.sources.feeds import read_decoded, read_envelopes
 from changefold.sources.tables import output_folder
-from changefold.sources.topics import DEFAULT_PARTITIONS, per_topic, publish, read_decoded, read_envelopes, write_topics
+from changefold.sources.topic_sinks import DEFAULT_PARTITIONS, publish, write_topic
+from changefold.sources.topics import per_topic
 
 
 def publish_inserts_job(
@@ -75,7 +77,7 @@ def republish_clean_topics(
     def one_topic(entity: Entity) -> DataFrame:
         changes = read_decoded(spark, source_dir, entity).where(is_usable(entity))
         messages = encode(changes, entity, keep=["seq", "logged_at"])
-        return write_topics(assign_positions(messages, partitions), output, [entity])
+        return write_topic(assign_positions(messages, partitions), output, entity)
 
     clean = per_topic(spark, ENTITIES, one_topic)
     return clean.selectExpr("topic", "seq", "msg_key", "CAST(msg_value AS STRING) AS msg_text")

@@ -10,18 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefold.concurrency import side_by_side
 from changefold.entity import Entity
 from changefold.functions.columns import listed
 from changefold.model import CLIENTS, ENTITIES
-from changefold.operators.changes import is_rekey, is_usable, union_all
+from changefold.operators.changes import is_rekey, is_usable
 from changefold.operators.encoding import SUBJECT
 from changefold.operators.offsets import compact
+from changefold.operators.relational import aggregate, union_all
 from changefold.operators.skew import fits_broadcast, lookup_join
-from changefold.operators.snapshots import aggregate, latest
+from changefold.operators.snapshots import latest
+from changefold.scratch import stage
 from changefold.sources.exports import EXPORTS, read_export
-from changefold.sources.scratch import stage
-from changefold.sources.tables import output_folder, side_by_side, table_path, write_table
-from changefold.sources.topics import RECORD_COLUMNS, per_topic, read_changes, read_decoded, read_topic, write_topics
+from changefold.sources.feeds import read_changes, read_decoded
+from changefold.sources.tables import output_folder, table_path, write_table
+from changefold.sources.topic_sinks import write_topic
+from changefold.sources.topics import RECORD_COLUMNS, per_topic, read_topic
 
 
 def compact_topics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +37,7 @@ def compact_topics(spark: SparkSession, source_dir: str, output_dir: str | None
     output = output_folder(spark, output_dir)
 
     def one_topic(entity: Entity) -> DataFrame:
-        return write_topics(compact(read_topic(spark, source_dir, entity)), output, [entity])
+        return write_topic(compact(read_topic(spark, source_dir, entity)), output, entity)
 
     return per_topic(spark, ENTITIES, one_topic).selectExpr("topic", "seq", "partition_no", "log_offset", "msg_key")
 
@@ -56,7 +60,7 @@ def erase_deleted_clients(spark: SparkSession, source_dir: str, output_dir: str
     def clean_topic(entity: Entity) -> DataFrame:
         records = read_topic(spark, source_dir, entity)
         kept = _without_clients(read_decoded(spark, source_dir, entity), erased)
-        return report(entity.table, records, write_topics(kept, output, [entity]), "octet_length(msg_value)")
+        return report(entity.table, records, write_topic(kept, output, entity), "octet_length(msg_value)")
 
     def clean_export(name: str) -> DataFrame:
         rows = read_export(spark, source_dir, name)
@@ -92,7 +96,7 @@ def sample_clients_across_topics(
     def one_topic(entity: Entity) -> DataFrame:
         touches_chosen = f"{chosen(f'{SUBJECT}.client_id')} OR {is_rekey(entity)} AND {chosen('before.client_id')}"
         changes = read_decoded(spark, source_dir, entity).where(is_usable(entity))
-        write_topics(changes.where(touches_chosen), output, [entity])
+        write_topic(changes.where(touches_chosen), output, entity)
         touches = read_changes(spark, output, entity)
         return touches.where(chosen("client_id")).selectExpr("client_id", "topic", "seq", "op")
 

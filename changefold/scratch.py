@@ -9,8 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.files import Location
 from changefold.session import session_defaults
-from changefold.sources.files import Location
 
 _staged_here: list[str] = []
 

@@ -13,10 +13,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.files import Location
 from changefold.operators.skew import lookup_join
 from changefold.operators.snapshots import latest, net_weights
 from changefold.session import FOLD_EVERY
-from changefold.sources.files import Location
 from changefold.sources.tables import empty_table
 
 # The batch number of the rows that a table is loaded with before its first changes.
@@ -24,12 +24,13 @@ INITIAL_LOAD = -1
 
 
 class BatchFolder:
-    """An append-only Parquet table that any reader can open, partitioned by batch number."""
+    """An append-only table of plain files that any reader can open, partitioned by batch number."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._format = file_format
         self._folder = Location(spark, path)
         self._made_here: set[int] = set()
 
@@ -48,7 +49,7 @@ class BatchFolder:
         if self.has(batch):
             return
         attempt = f"_attempt-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{attempt}")
+        rows.write.save(f"{self.path}/{attempt}", self._format)
         (self._folder / attempt).rename(self.path_of(batch))
         self._made_here.add(batch)
 
@@ -57,7 +58,7 @@ class BatchFolder:
         path = self.path if batch is None else self.path_of(batch)
         if not self._folder.exists():
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(path)
+        return self.spark.read.load(path, self._format, self.schema, recursiveFileLookup="true")
 
     def discard_own(self, before: int) -> None:
         """Remove the batches below ``before`` that this object wrote itself."""

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from changefold.files import Location
 from changefold.functions.columns import listed
-from changefold.sources.files import Location
 
 
 def pending_batches(records: DataFrame, folder: str, done: int, batches: int) -> Iterator[tuple[int, str]]:

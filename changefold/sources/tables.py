@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.sources.files import Location
-from changefold.sources.scratch import new_folder
-
-Result = TypeVar("Result")
+from changefold.files import Location
+from changefold.scratch import new_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -60,12 +55,3 @@ def write_table(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ())
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to have no rows."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions at the same time, in the caller's job group, and wait for all."""
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in started]

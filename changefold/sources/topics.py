@@ -6,30 +6,22 @@ by ``seq`` and then by topic name.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.concurrency import side_by_side
 from changefold.entity import Entity
-from changefold.operators.changes import AFTER_FIRST, Reading, interpret, union_all, used
-from changefold.operators.decoding import decode
-from changefold.operators.encoding import encode
-from changefold.operators.offsets import assign_positions
-from changefold.sources.batches import BatchFolder
-from changefold.sources.files import Location
-from changefold.sources.tables import read_table, side_by_side, table_path
+from changefold.files import Location
+from changefold.operators.relational import union_all
+from changefold.sources.tables import read_table, table_path
 
 RECORD_SCHEMA = (
     "seq bigint, partition_no int, log_offset bigint, logged_at timestamp_ltz, msg_key string, msg_value binary"
 )
 RECORD_COLUMNS = ("seq", "partition_no", "log_offset", "logged_at", "msg_key", "msg_value")
 QUARANTINE_SCHEMA = f"topic string, {RECORD_SCHEMA}, reason string"
-DEFAULT_PARTITIONS = 6
-
-# Spark gives a task at least 4 MiB of files, while a quarter of that is worth a task for decoding.
-_BYTES_PER_SCAN_TASK = 4 << 20
-_BYTES_PER_DECODE_TASK = 1 << 20
 
 
 def read_topic(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
@@ -42,34 +34,6 @@ def read_topics(spark: SparkSession, folder: str, entities: Iterable[Entity]) ->
     return union_all(read_topic(spark, folder, entity) for entity in entities)
 
 
-def read_decoded(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """All records of a topic with the columns that ``decode`` adds."""
-    return decode(fill_cores(read_topic(spark, folder, entity), folder, entity), entity)
-
-
-def read_envelopes(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """The records of a topic that decode, whatever their op."""
-    return read_decoded(spark, folder, entity).where("reason IS NULL").drop("reason")
-
-
-def read_interpreted(
-    spark: SparkSession, folder: str, *entities: Entity, reading: Reading = AFTER_FIRST, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The change rows and skipped records of the topics, with null for the columns of other entities."""
-
-    def one_topic(entity: Entity) -> DataFrame:
-        return interpret(read_decoded(spark, folder, entity), entity, reading, keep=keep)
-
-    return per_topic(spark, entities, one_topic)
-
-
-def read_changes(
-    spark: SparkSession, folder: str, *entities: Entity, reading: Reading = AFTER_FIRST, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The change rows of the topics; records that give none are passed over."""
-    return used(read_interpreted(spark, folder, *entities, reading=reading, keep=keep))
-
-
 def per_topic(spark: SparkSession, entities: Iterable[Entity], work: Callable[[Entity], DataFrame]) -> DataFrame:
     """The union of ``work`` for each entity. Their file listings, planning and writes overlap."""
     return union_all(side_by_side(spark, *(partial(work, entity) for entity in entities)))
@@ -91,73 +55,3 @@ def stream_path(spark: SparkSession, folder: str, entity: Entity) -> str:
 def named(records: DataFrame, entity: Entity) -> DataFrame:
     """Stored records with the ``topic`` column that operators expect."""
     return records.selectExpr(f"'{entity.topic}' AS topic", "*")
-
-
-def fill_cores(records: DataFrame, folder: str, entity: Entity) -> DataFrame:
-    """Spread a topic that is too small to give every core a scan task. Larger topics are not shuffled."""
-    spark = records.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Location(spark, table_path(folder, entity.table)).size()
-    if size >= cores * _BYTES_PER_SCAN_TASK or size < 2 * _BYTES_PER_DECODE_TASK:
-        return records
-    return records.repartition(min(cores, size // _BYTES_PER_DECODE_TASK), "seq")
-
-
-def write_topics(records: DataFrame, folder: str, entities: Iterable[Entity], *, append: bool = False) -> DataFrame:
-    """Store records in their entities' topics and return those topics as read back."""
-    spark = records.sparkSession
-
-    def one_topic(entity: Entity) -> DataFrame:
-        own = records.where(f"topic = '{entity.topic}'").selectExpr(*RECORD_COLUMNS)
-        own.write.parquet(table_path(folder, entity.table), mode="append" if append else "errorifexists")
-        return read_topic(spark, folder, entity)
-
-    return per_topic(spark, entities, one_topic)
-
-
-def publish(
-    spark: SparkSession, envelopes: Mapping[Entity, DataFrame], folder: str, partitions: int = DEFAULT_PARTITIONS
-) -> int:
-    """Append envelopes to their entities' stored topics, as if they had been sent now, in no set order.
-
-    They arrive after every record that those topics hold, and their offsets continue each partition's.
-    Returns the ``seq`` from which the new records start. A topic takes one publisher at a time.
-    """
-    existing = [entity for entity in envelopes if Location(spark, table_path(folder, entity.table)).exists()]
-    last_seq = read_topics(spark, folder, existing).selectExpr("max(seq)").first()[0] if existing else None
-    first_seq = (last_seq or 0) + 1
-
-    def one_topic(entity: Entity) -> None:
-        messages = encode(envelopes[entity], entity).selectExpr(
-            "*", f"{first_seq}L + monotonically_increasing_id() AS seq", "current_timestamp() AS logged_at"
-        )
-        earlier = read_topic(spark, folder, entity) if entity in existing else None
-        write_topics(assign_positions(messages, partitions, earlier), folder, [entity], append=True)
-
-    side_by_side(spark, *(partial(one_topic, entity) for entity in envelopes))
-    return first_seq
-
-
-class TopicBatches:
-    """Stored topics that a restartable job appends to, each batch exactly once."""
-
-    def __init__(self, spark: SparkSession, folder: str, entities: Iterable[Entity]) -> None:
-        self.spark = spark
-        self._topics = {
-            entity: BatchFolder(spark, table_path(folder, entity.table), RECORD_SCHEMA) for entity in entities
-        }
-        # Readers can then start before the first batch is there.
-        for topic in self._topics.values():
-            Location(spark, topic.path).make_folder()
-
-    def write(self, batch: int, records: DataFrame) -> None:
-        """Append each record to the topic that its ``topic`` column names."""
-
-        def one_topic(entity: Entity) -> None:
-            self._topics[entity].write(batch, records.where(f"topic = '{entity.topic}'").selectExpr(*RECORD_COLUMNS))
-
-        side_by_side(self.spark, *(partial(one_topic, entity) for entity in self._topics))
-
-    def read(self) -> DataFrame:
-        """All records written so far."""
-        return union_all(named(topic.read(), entity) for entity, topic in self._topics.items())

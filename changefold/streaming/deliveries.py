@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.operators.offsets import BLOCKS_SCHEMA, first_deliveries, merge_blocks, offset_blocks, outside_blocks
+from changefold.scratch import staged
 from changefold.sources.batches import StoredTable
-from changefold.sources.scratch import staged
 
 
 class SeenPositions:

@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changefold.concurrency import side_by_side
 from changefold.entity import Entity
 from changefold.operators.changes import Reading, interpret, skipped, used
 from changefold.operators.decoding import decode
+from changefold.scratch import staged
 from changefold.session import session_defaults
 from changefold.sources.batches import BatchFolder, ResultTable
-from changefold.sources.scratch import staged
-from changefold.sources.tables import job_folders, side_by_side
-from changefold.sources.topics import QUARANTINE_SCHEMA, fill_cores, per_topic, stream_topic
+from changefold.sources.feeds import fill_cores
+from changefold.sources.tables import job_folders
+from changefold.sources.topics import QUARANTINE_SCHEMA, per_topic, stream_topic
 
 # Aggregation state grows with the number of keys, so it is kept off the heap and saved incrementally.
 _STATE_STORE_DEFAULTS = {
@@ -87,9 +89,9 @@ class StreamJob:
         """Let all cores decode a small backlog. A job that keeps running cannot know its batches' size."""
         return records if self.pace.every else fill_cores(records, self.source_dir, entity)
 
-    def output(self, label: str, schema: str) -> BatchFolder:
+    def output(self, label: str, schema: str, file_format: str = "parquet") -> BatchFolder:
         """The append-only output with this label."""
-        return BatchFolder(self.spark, f"{self.output_dir}/{label}", schema)
+        return BatchFolder(self.spark, f"{self.output_dir}/{label}", schema, file_format)
 
     def run_on_changes(self, interpreted: DataFrame, handle: BatchHandler) -> None:
         """Pass each micro-batch's change rows to ``handle`` and its skipped records to ``quarantine``."""

@@ -16,6 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.concurrency import side_by_side
 from changefold.entity import KeyJoin
 from changefold.operators.changes import AFTER_FIRST, Reading, used
 from changefold.operators.key_joins import (
@@ -28,9 +29,8 @@ from changefold.operators.key_joins import (
     slots_schema,
     to_slots,
 )
+from changefold.scratch import cached, staged
 from changefold.sources.batches import BatchFolder, StoredTable
-from changefold.sources.scratch import cached, staged
-from changefold.sources.tables import side_by_side
 from changefold.streaming.jobs import StreamJob
 
 Emitter = Callable[[DataFrame], DataFrame]

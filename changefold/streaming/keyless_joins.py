@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from changefold.concurrency import side_by_side
 from changefold.entity import Entity, KeyJoin
 from changefold.functions.columns import listed
 from changefold.operators.changelogs import retract_changes
 from changefold.operators.key_joins import joined_row
 from changefold.operators.skew import lookup_join
 from changefold.operators.snapshots import net_weights, repeat_rows, standing_rows
+from changefold.scratch import staged
 from changefold.sources.batches import counted_table
-from changefold.sources.scratch import staged
-from changefold.sources.tables import side_by_side
 from changefold.streaming.jobs import StreamJob
 from changefold.streaming.joins import saved_slots, whole_slots
 

@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from changefold.entity import Entity
-from changefold.operators.changes import union_all
 from changefold.operators.offsets import number_arrivals, with_send_order
+from changefold.operators.relational import union_all
+from changefold.scratch import staged
 from changefold.sources.batches import BatchFolder
 from changefold.sources.broker import Broker, from_broker_layout
-from changefold.sources.scratch import staged
-from changefold.sources.topics import TopicBatches
+from changefold.sources.topic_sinks import TopicBatches
 from changefold.streaming.jobs import StreamJob
 
 

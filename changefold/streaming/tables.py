@@ -7,12 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.concurrency import side_by_side
 from changefold.entity import Entity
 from changefold.functions.columns import listed
 from changefold.operators.changes import Reading
 from changefold.operators.snapshots import repeat_rows
 from changefold.sources.batches import counted_table, keyed_table
-from changefold.sources.tables import side_by_side
 from changefold.streaming.jobs import StreamJob
 
 

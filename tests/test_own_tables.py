@@ -7,7 +7,7 @@ from changefold import Entity, Field, KeyJoin
 from changefold.operators.changes import AFTER_FIRST
 from changefold.operators.key_joins import join_changelog, replay_changes
 from changefold.session import FOLD_EVERY
-from changefold.sources.topics import read_changes
+from changefold.sources.feeds import read_changes
 from changefold.streaming import Pace, StreamJob
 from changefold.streaming.joins import changelog_schema, run_key_join
 from tests.feeds import add_records, envelope, in_order

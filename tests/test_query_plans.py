@@ -5,7 +5,8 @@ import pytest
 from changefold.model import CLIENTS, ENTITIES, PORTFOLIO
 from changefold.operators.key_joins import join_changelog, replay_changes
 from changefold.operators.offsets import offset_blocks
-from changefold.sources.topics import read_changes, read_topic
+from changefold.sources.feeds import read_changes
+from changefold.sources.topics import read_topic
 from tests.support import JOBS, settings
 
 FULL_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}

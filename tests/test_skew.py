@@ -7,8 +7,9 @@ import pytest
 
 from changefold.operators.as_of import as_of_join
 from changefold.operators.running import running
-from changefold.operators.skew import MAX_BROADCAST_BYTES, find_hot_keys, fits_broadcast, lookup_join
+from changefold.operators.skew import find_hot_keys, fits_broadcast, lookup_join
 from changefold.operators.snapshots import COPIES_PER_CHUNK, latest, repeat_rows
+from changefold.session import MAX_BROADCAST_BYTES
 from tests.support import bag, frame, settings
 
 SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}

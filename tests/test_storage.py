@@ -6,10 +6,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from changefold.scratch import discard_staged, new_folder, stage, staged
 from changefold.session import FOLD_EVERY
 from changefold.sources.batches import BatchFolder, counted_table, keyed_table
 from changefold.sources.progress import pending_batches
-from changefold.sources.scratch import discard_staged, new_folder, stage, staged
 from tests.support import frame, settings
 
 

@@ -14,7 +14,7 @@ from changefold.plans.topics.validation import FatalRecordError, replay_dead_let
 from changefold.sources.batches import BatchFolder
 from changefold.sources.topics import RECORD_COLUMNS, read_topics
 from tests.feeds import add_records, envelope, in_order, payment, rough_exports, rough_records, write_source
-from tests.support import assert_as_stated, bag, decode_plainly, facts, envelope_of, parse_json
+from tests.support import assert_as_stated, bag, decode_plainly, envelope_of, facts, parse_json
 
 BY_TOPIC = {entity.topic: entity for entity in ENTITIES}
 
