@@ -82,6 +82,12 @@ def joined_row(join: KeyJoin, prefix: str = "") -> str:
     return f"CASE WHEN {is_complete(join, prefix)} THEN struct({listed([*join.key, *values])}) END"
 
 
+def join_current(changes: DataFrame, join: KeyJoin) -> DataFrame:
+    """The join's rows after all the unioned change rows."""
+    complete = latest_slots(to_slots(changes, join), join).where(is_complete(join))
+    return complete.selectExpr(f"{joined_row(join)} AS _row").select("_row.*")
+
+
 def replay(slots: DataFrame, join: KeyJoin, start: DataFrame | None = None) -> DataFrame:
     """Apply the changes in arrival order and show each with the state on both sides of it.
 

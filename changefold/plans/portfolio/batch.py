@@ -10,16 +10,18 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.concurrency import side_by_side
+from changefold.entity import Entity
 from changefold.functions.columns import LOG_DATE, listed, utc_midnight
 from changefold.model import CLIENTS, COMPANIES, ENTITIES, PAYMENTS, PORTFOLIO
 from changefold.operators.changelogs import upsert_changes
 from changefold.operators.changes import Reading, Upserts, skipped, used
 from changefold.operators.key_joins import (
+    ARRIVAL_ORDER,
     is_complete,
     join_changelog,
+    join_current,
     join_history,
     join_inputs,
-    join_snapshots,
     last_seq,
     latest_slots,
     replay,
@@ -28,10 +30,11 @@ from changefold.operators.key_joins import (
     to_slots,
 )
 from changefold.operators.relational import aggregate
-from changefold.operators.snapshots import current_rows
+from changefold.operators.snapshots import latest
 from changefold.scratch import staged
 from changefold.sources.feeds import read_changes, read_interpreted
 from changefold.sources.tables import output_folder, write_table
+from changefold.sources.topics import per_topic
 
 MONTH_ENDS = ("2024-01-31", "2024-02-29", "2024-03-31")
 
@@ -43,11 +46,16 @@ def portfolio_current(spark: SparkSession, source_dir: str, output_dir: str | No
     to arrive. Writes ``Portfolio``, and ``quarantine`` with the reason for each record left unused.
     """
     output = output_folder(spark, output_dir)
-    with staged(join_inputs(read_interpreted(spark, source_dir, *ENTITIES), PORTFOLIO, "skipped")) as rows:
-        tables = [current_rows(used(rows).where(f"topic = '{entity.topic}'"), entity) for entity in ENTITIES]
+
+    def reduce_topic(entity: Entity) -> DataFrame:
+        # An unused record forms a group of its own, so one pass yields the table and the quarantine.
+        rows = read_interpreted(spark, source_dir, entity).selectExpr(*ARRIVAL_ORDER, *entity.columns, "skipped")
+        return latest(rows, ["topic", *entity.key, "skipped"])
+
+    with staged(join_inputs(per_topic(spark, ENTITIES, reduce_topic), PORTFOLIO, "skipped")) as rows:
         portfolios, _ = side_by_side(
             spark,
-            lambda: write_table(join_snapshots(tables, PORTFOLIO), f"{output}/{PORTFOLIO.label}"),
+            lambda: write_table(join_current(used(rows), PORTFOLIO), f"{output}/{PORTFOLIO.label}"),
             lambda: write_table(skipped(rows), f"{output}/quarantine"),
         )
     return portfolios

@@ -69,7 +69,7 @@ def drop_redeliveries_stream(
         with seen.admit(batch, records) as fresh:
             topics.write(batch, fresh)
 
-    job.run(union_all(map(job.records, ENTITIES)), handle)
+    job.run(union_all(map(job.records, ENTITIES)), handle, ordered=ENTITIES)
     return topics.read().selectExpr(*POSITION, "seq", "msg_key")
 
 

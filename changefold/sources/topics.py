@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.concurrency import side_by_side
 from changefold.entity import Entity
 from changefold.files import Location
-from changefold.operators.relational import union_all
+from changefold.operators.relational import aggregate, union_all
 from changefold.sources.tables import read_table, table_path
 
 RECORD_SCHEMA = (
@@ -34,6 +34,14 @@ def read_topics(spark: SparkSession, folder: str, entities: Iterable[Entity]) ->
     return union_all(read_topic(spark, folder, entity) for entity in entities)
 
 
+def file_starts(spark: SparkSession, folder: str, entities: Iterable[Entity]) -> DataFrame:
+    """The ``topic`` and lowest ``seq`` of every file in the topics."""
+    return union_all(
+        aggregate(read_topic(spark, folder, entity), ["topic", "_metadata.file_path"], "min(seq) AS seq")
+        for entity in entities
+    ).select("topic", "seq")
+
+
 def per_topic(spark: SparkSession, entities: Iterable[Entity], work: Callable[[Entity], DataFrame]) -> DataFrame:
     """The union of ``work`` for each entity. Their file listings, planning and writes overlap."""
     return union_all(side_by_side(spark, *(partial(work, entity) for entity in entities)))

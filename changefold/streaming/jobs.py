@@ -12,12 +12,13 @@ from changefold.concurrency import side_by_side
 from changefold.entity import Entity
 from changefold.operators.changes import Reading, interpret, skipped, used
 from changefold.operators.decoding import decode
-from changefold.scratch import staged
+from changefold.scratch import stage, staged
 from changefold.session import session_defaults
 from changefold.sources.batches import BatchFolder, ResultTable
 from changefold.sources.feeds import fill_cores
 from changefold.sources.tables import job_folders
-from changefold.sources.topics import QUARANTINE_SCHEMA, per_topic, stream_topic
+from changefold.sources.topics import QUARANTINE_SCHEMA, file_starts, per_topic, stream_topic
+from changefold.streaming.ordering import ArrivalOrder
 
 # Aggregation state grows with the number of keys, so it is kept off the heap and saved incrementally.
 _STATE_STORE_DEFAULTS = {
@@ -35,8 +36,7 @@ class Pace:
     """How a job takes in records.
 
     With ``every``, such as ``"30 seconds"``, it keeps running until it is stopped; without, it handles
-    what has arrived and returns. ``max_files`` limits the files per topic in one micro-batch, at the price
-    that one topic can run ahead of another: final tables stay the same, but a changelog's steps can differ.
+    what has arrived and returns. ``max_files`` limits the files per topic in one micro-batch.
     """
 
     every: str | None = None
@@ -93,21 +93,28 @@ class StreamJob:
         """The append-only output with this label."""
         return BatchFolder(self.spark, f"{self.output_dir}/{label}", schema, file_format)
 
-    def run_on_changes(self, interpreted: DataFrame, handle: BatchHandler) -> None:
+    def run_on_changes(self, interpreted: DataFrame, handle: BatchHandler, *, ordered: Sequence[Entity] = ()) -> None:
         """Pass each micro-batch's change rows to ``handle`` and its skipped records to ``quarantine``."""
         quarantine = self.output("quarantine", QUARANTINE_SCHEMA)
 
         def split(batch: int, rows: DataFrame) -> None:
             side_by_side(self.spark, lambda: handle(batch, used(rows)), lambda: quarantine.write(batch, skipped(rows)))
 
-        self.run(interpreted, split)
+        self.run(interpreted, split, ordered=ordered)
 
-    def run(self, stream: DataFrame, handle: BatchHandler) -> None:
-        """Call ``handle`` with the number and the rows of each micro-batch, which it may read many times."""
+    def run(self, stream: DataFrame, handle: BatchHandler, *, ordered: Sequence[Entity] = ()) -> None:
+        """Call ``handle`` with the number and the rows of each micro-batch, which it may read many times.
+
+        Name the stream's topics in ``ordered`` if successive calls must follow their arrival order.
+        """
+        order = None
+        if ordered:
+            starts = stage(file_starts(self.spark, self.source_dir, ordered)) if self.pace.max_files else None
+            order = ArrivalOrder(self.spark, self.state_dir, stream.schema.toNullable().toDDL(), starts)
 
         def each_batch(rows: DataFrame, batch: int) -> None:
             with staged(rows, self.spark) as stored:
-                handle(batch, stored)
+                handle(batch, order.release(batch, stored) if order else stored)
 
         _await(self._start(stream.writeStream.foreachBatch(each_batch)))
 

@@ -4,8 +4,8 @@ Spark's stream-stream join pairs every version of a key with every other and can
 joins run the batch operators on each micro-batch instead, starting from the saved slots of the keys
 that the batch touches. That keeps the work in the JVM and splits hot keys just as a backfill does.
 
-A stream emits exactly the rows of a batch replay when micro-batches follow arrival order. If a change
-comes in a later micro-batch than a newer one, the table it leads to is still the same.
+A stream emits exactly the rows of a batch replay, wherever its micro-batches are cut. Should a change
+be stored only after newer ones were handled, it applies then, and the final table is still the same.
 """
 
 from __future__ import annotations
@@ -87,4 +87,5 @@ def run_key_join(
         slots = whole_slots(changes, join)
         side_by_side(job.spark, lambda: emit(batch, slots), lambda: state.apply(batch, slots))
 
-    job.run_on_changes(job.interpreted(dict.fromkeys(join.entities, reading), strict=strict), handle)
+    interpreted = job.interpreted(dict.fromkeys(join.entities, reading), strict=strict)
+    job.run_on_changes(interpreted, handle, ordered=join.entities)

@@ -1,6 +1,8 @@
 """Restartable jobs give the same result when records come in instalments and runs are cut short."""
 
 import uuid
+from bisect import bisect
+from concurrent.futures import wait
 from pathlib import Path
 
 import pytest
@@ -33,6 +35,11 @@ FAILING_WRITES = {
     "stream_print_sink": None,
     "cdc_stream": None,
 }
+PACE_AFTER_STOP = {
+    "portfolio_table_job": Pace(max_files=1),
+    "portfolio_state_job": Pace(),
+    "drop_redeliveries_stream": Pace(max_files=1),
+}
 
 
 def instalments():
@@ -81,7 +88,8 @@ def interrupted_runs(request, spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, settings(spark, {FOLD_EVERY.name: "2", MIN_HOT_ROWS.name: "3"}):
         patch.setattr(BatchFolder, "write", unreliable_write)
         with started_together(request, run) as started:
-            yield started
+            wait(started.values())
+    return started
 
 
 @pytest.mark.parametrize("name", FAILING_WRITES)
@@ -90,14 +98,51 @@ def test_no_row_is_lost_or_doubled(interrupted_runs, name):
 
 
 @pytest.mark.parametrize("name", ["portfolio_upsert_sink_stream", "keyed_state_export"])
-def test_batches_in_reverse_order_lead_to_the_same_table(spark, tmp_path, name):
+def test_older_records_that_come_later_lead_to_the_same_table(spark, tmp_path, name):
     first, second, third = instalments()
-    source_dir = write_source(tmp_path / "source", third)
-    for records in (second, first):
-        add_records(Path(source_dir), records)
-    result = JOBS[name](spark, source_dir, str(tmp_path / "output"), pace=Pace(max_files=1))
-    assert len(list((tmp_path / "output/_state/checkpoint/commits").glob("[0-9]*"))) == 3
-    assert_as_stated(result, source_dir, name)
+    source_dir, output = write_source(tmp_path / "source", second + third), str(tmp_path / "output")
+    JOBS[name](spark, source_dir, output)
+    add_records(Path(source_dir), first)
+    assert_as_stated(JOBS[name](spark, source_dir, output), source_dir, name)
+
+
+@pytest.fixture(scope="module")
+def file_by_file_runs(request, spark, tmp_path_factory):
+    """A backlog whose files are cut differently in each topic and partly out of order, read with a stop."""
+    root = tmp_path_factory.mktemp("backlog")
+    cuts = {"clients": [-60, 200, 250], "companies": [-100, -90, 20], "payments": [30, 40, 150]}
+    file_order = {"clients": [0, 1, 2, 3], "companies": [0, 1, 2, 3], "payments": [0, 3, 1, 2]}
+    files = [[], [], [], []]
+    for record in rough_records(seed=3):
+        files[file_order[record.topic].index(bisect(cuts[record.topic], record.seq))].append(record)
+    source_dir = write_source(root / "source", files[0])
+    for records in files[1:]:
+        add_records(root / "source", records)
+    write, stopped = BatchFolder.write, set()
+
+    def unreliable_write(folder, batch, rows):
+        if batch == 2 and folder.path.endswith(("Portfolio", "payment_topic.parquet")) and folder.path not in stopped:
+            stopped.add(folder.path)
+            raise OSError("stopped")
+        write(folder, batch, rows)
+
+    def run(name):
+        with pytest.raises(Exception, match="stopped"):
+            JOBS[name](spark, source_dir, str(root / name), pace=Pace(max_files=1))
+        result = JOBS[name](spark, source_dir, str(root / name), pace=PACE_AFTER_STOP[name])
+        assert list((root / name).glob("_state/held/batch=*"))
+        assert_as_stated(result, source_dir, name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchFolder, "write", unreliable_write)
+        with started_together(request, run) as started:
+            wait(started.values())
+    return started
+
+
+@pytest.mark.parametrize("name", PACE_AFTER_STOP)
+def test_batch_boundaries_do_not_matter(file_by_file_runs, name):
+    file_by_file_runs[name].result()
 
 
 @pytest.mark.parametrize("name", ["client_replica_merge", "company_change_alerts_stream"])
