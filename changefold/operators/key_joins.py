@@ -66,7 +66,7 @@ def latest_slots(slots: DataFrame, join: KeyJoin, *by: str) -> DataFrame:
 
 
 def is_complete(join: KeyJoin, prefix: str = "") -> str:
-    """Whether every table has a row, judged by the slot columns that start with ``prefix``."""
+    """Whether every table has a row, going by the slot columns that start with ``prefix``."""
     return f"coalesce({' AND '.join(f'{prefix}{entity.slot}.live' for entity in join.entities)}, false)"
 
 
@@ -133,6 +133,7 @@ def replay_periods(slots: DataFrame, join: KeyJoin, period: str) -> DataFrame:
 
     A period's state includes all changes of that and earlier periods, however late they arrived.
     Changes are first reduced to one row per key and period, so the window is as short as the calendar.
+    ``until`` is the key's next period with changes.
     """
     by_period = f"PARTITION BY {listed(join.key)} ORDER BY {period}"
     carried = [

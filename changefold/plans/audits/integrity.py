@@ -20,6 +20,7 @@ from changefold.sources.exports import read_export
 from changefold.sources.feeds import read_changes
 from changefold.sources.topics import per_topic
 
+# The day on which the company extract was taken, unless another is given.
 EXTRACT_DATE = "2024-03-15"
 
 

@@ -36,6 +36,7 @@ from changefold.sources.feeds import read_changes, read_interpreted
 from changefold.sources.tables import output_folder, write_table
 from changefold.sources.topics import per_topic
 
+# The snapshot dates unless others are given: the month ends of the first quarter of 2024.
 MONTH_ENDS = ("2024-01-31", "2024-02-29", "2024-03-31")
 
 

@@ -18,6 +18,7 @@ from changefold.operators.snapshots import standing_rows
 from changefold.scratch import stage
 from changefold.sources.feeds import read_changes
 
+# The month to score, unless another is given.
 FORECAST_MONTH = "2024-03"
 _SEED = 7
 
@@ -62,9 +63,11 @@ def payment_lapse_model(spark: SparkSession, source_dir: str, *, month: str = FO
     changes = read_changes(spark, source_dir, *ENTITIES)
     histories = stage(_histories(changes, [_month_of(start - timedelta(1)), start]))
     features = {
+        # Payments that fade over 30 days, per unit of the equally faded time that the client has been known.
         "log_rate": "ln((recent_payments + 0.05) / (1 - exp(-known_days / 30) + 0.1))",
         "log_payments": "ln(prior_payments)",
         "log_idle_days": "ln(1 + idle_days)",
+        # How many payments the client's own pace would have brought since the last one.
         "missed_payments": "ln(1 + idle_days * prior_payments / (1 + paying_days))",
         "client_removed": "IF(client_weight < 0, 1, 0)",
         "client_unknown": "IF(client_weight IS NULL, 1, 0)",

@@ -71,7 +71,7 @@ class StoredTable:
     """A table that takes updates and deletes without being rewritten for each batch.
 
     A batch only appends its own rows, reduced by ``merge``. Reading applies ``merge`` to the last
-    folded copy of the table and the batches after it. Every few batches that result becomes
+    folded copy of the table and the batches after it. Every ``FOLD_EVERY`` batches that result becomes
     the next folded copy, and what this run wrote before the previous one is removed.
     """
 
