@@ -17,6 +17,7 @@ from changefold.functions.columns import listed
 from changefold.operators.relational import aggregate
 from changefold.operators.skew import HotKeys, find_hot_keys
 
+_MOST_QUANTILES = 512
 # How each aggregate takes in one more value. Like the aggregates themselves, these skip nulls.
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
 
@@ -50,9 +51,19 @@ def _fold(rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Mapp
 
 
 def _slice(rows: DataFrame, hot: HotKeys, position: str) -> DataFrame:
-    """Add ``_slice``: for rows of hot keys the quantile of ``position`` among such rows, else 0."""
+    """Add ``_slice``, which rises with ``position`` for the rows of hot keys and is 0 for all others.
+
+    Quantiles of the position give ranges with equal numbers of hot rows. Where more slices are needed
+    than a small sketch can place, each range is cut further into parts of equal width.
+    """
     placed = rows.selectExpr("*", f"CASE WHEN {hot.condition} THEN CAST({position} AS DOUBLE) END AS _position")
-    shares = [number / hot.slices for number in range(1, hot.slices)]
-    bounds = sorted(set(placed.approxQuantile("_position", shares, 0.1 / hot.slices))) or [0.0]
-    slicer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_position", outputCol="_bucket")
-    return slicer.transform(placed).selectExpr(*rows.columns, "coalesce(CAST(_bucket AS INT), 0) AS _slice")
+    ranges = min(hot.slices, _MOST_QUANTILES)
+    parts = math.ceil(hot.slices / ranges)
+    shares = [step / ranges for step in range(ranges + 1)]
+    bounds = sorted(set(placed.approxQuantile("_position", shares, 0.1 / ranges)))
+    if len(bounds) < 2:
+        return rows.selectExpr("*", "0 AS _slice")
+    ranger = Bucketizer(splits=[-math.inf, *bounds[1:], math.inf], inputCol="_position", outputCol="_range")
+    edges = f"array({listed(f'{bound}D' for bound in bounds)})"
+    part = f"coalesce(width_bucket(_position, get({edges}, INT(_range)), get({edges}, INT(_range) + 1), {parts}), 0)"
+    return ranger.transform(placed).selectExpr(*rows.columns, f"nvl(INT(_range) * {parts + 2} + {part}, 0) AS _slice")

@@ -23,10 +23,11 @@ _BYTES_PER_VALUE = 8
 
 
 class HotKeys(NamedTuple):
-    """A condition that holds for the rows of hot keys, and into how many slices to cut those rows."""
+    """A condition that holds for the rows of hot keys, and how finely to cut those rows."""
 
     condition: str
-    slices: int
+    slices: int  # for all of them together
+    salts: int  # for the largest key alone
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
@@ -56,6 +57,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     return HotKeys(
         condition=f"{key_hash} IN ({listed(f'{found.key_hash}L' for found in hot)})",
         slices=math.ceil(sum(found.size for found in hot) / slice_rows),
+        salts=math.ceil(hot[0].size / slice_rows),
     )
 
 
@@ -82,9 +84,9 @@ def lookup_join(
     hot = find_hot_keys(rows, key)
     if hot is None:
         return rows.join(table, list(key), how)
-    salt = f"pmod(hash({listed(spread_by)}), {hot.slices})"
+    salt = f"pmod(hash({listed(spread_by)}), {hot.salts})"
     salted = rows.selectExpr("*", f"IF({hot.condition}, {salt}, 0) AS _salt")
-    copied = table.selectExpr("*", f"explode(IF({hot.condition}, sequence(0, {hot.slices - 1}), array(0))) AS _salt")
+    copied = table.selectExpr("*", f"explode(IF({hot.condition}, sequence(0, {hot.salts - 1}), array(0))) AS _salt")
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from changefold.files import Location
-from changefold.functions.columns import listed
 
 
 def pending_batches(records: DataFrame, folder: str, done: int, batches: int) -> Iterator[tuple[int, str]]:
@@ -23,10 +23,11 @@ def pending_batches(records: DataFrame, folder: str, done: int, batches: int) ->
     recorded = sorted(tuple(map(int, name.split("-through-"))) for name in Location(spark, folder).names())
     bounds = [bound for _, bound in recorded]
     fresh = records.where(f"seq > {bounds[-1]}L") if bounds else records
-    shares = listed(f"{number / batches}D" for number in range(1, batches + 1))
-    cuts, last = fresh.selectExpr(f"percentile_approx(seq, array({shares}), {100 * batches})", "max(seq)").first()
+    last = fresh.selectExpr("max(seq)").first()[0]
     if last is not None:
-        bounds += sorted({cut for cut in cuts[:-1] if cut < last} | {last})
+        cuts = fresh.approxQuantile("seq", [number / batches for number in range(1, batches)], 0.05 / batches)
+        lowest = bounds[-1] if bounds else -math.inf
+        bounds += sorted({int(cut) for cut in cuts if lowest < cut < last} | {last})
     for number in range(done + 1, len(bounds)):
         if number >= len(recorded):
             Location(spark, f"{folder}/{number}-through-{bounds[number]}").make_folder()

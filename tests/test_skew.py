@@ -26,18 +26,20 @@ def half_on_one_key(spark):
     )
 
 
-@pytest.mark.parametrize("how, fold", [("sum", sum), ("max", max), ("min", min)])
-def test_running_folds_equal_a_loop(spark, as_if_huge, how, fold):
+@pytest.mark.parametrize("how, fold, tasks", [("sum", sum, 8), ("max", max, 8), ("min", min, 8), ("sum", sum, 400)])
+def test_running_folds_equal_a_loop(spark, as_if_huge, how, fold, tasks):
     rng = random.Random(3)
-    positions = [None, -(2**63), *range(300), 2**62, 2**62 + 1, 2**63 - 1]
-    rows = [(rng.choice([1, 1, 1, 2, None, rng.randrange(99)]), seq, rng.choice([None, -5, 1, 8])) for seq in positions]
+    positions = [None, -(2**63), *range(3000), 2**62, 2**62 + 1, 2**63 - 1]
+    amounts = [None] * 200 + list(range(-300, 300))
+    rows = [(rng.choice([1, 1, 1, 2, None, rng.randrange(99)]), seq, rng.choice(amounts)) for seq in positions]
     seen, expected = defaultdict(list), Counter()
     for key, seq, value in rows:
         ahead = list(seen[key])
         seen[key] += [] if value is None else [value]
         expected[key, seq, value, *(fold(values) if values else None for values in (ahead, seen[key]))] += 1
     rng.shuffle(rows)
-    assert bag(running(frame(spark, rows, "key int, seq bigint, v int"), ["key"], ["seq"], {"v": how})) == expected
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        assert bag(running(frame(spark, rows, "key int, seq bigint, v int"), ["key"], ["seq"], {"v": how})) == expected
 
 
 def test_a_running_fold_spreads_a_hot_key_despite_uneven_positions(spark, as_if_huge):
