@@ -13,9 +13,6 @@ _FOLDER = Path(__file__).parent
 
 def expected_sql() -> dict[str, str]:
     """One self-contained statement per job whose result SQL can state exactly."""
-    return {path.stem: with_definitions(path.read_text("utf-8")) for path in sorted(_FOLDER.glob("*/*.sql"))}
-
-
-def with_definitions(statement: str) -> str:
-    """The statement, preceded by the terms it may use, such as ``envelopes``, ``changes`` and ``ledger``."""
-    return f"{(_FOLDER / 'feed_definitions.sql').read_text('utf-8')}SELECT * FROM (\n{statement})"
+    definitions = (_FOLDER / "feed_definitions.sql").read_text("utf-8")
+    statements = sorted(_FOLDER.glob("*/*.sql"))
+    return {path.stem: f"{definitions}SELECT * FROM (\n{path.read_text('utf-8')})" for path in statements}

@@ -25,7 +25,7 @@ def pending_batches(records: DataFrame, folder: str, done: int, batches: int) ->
     fresh = records.where(f"seq > {bounds[-1]}L") if bounds else records
     last = fresh.selectExpr("max(seq)").first()[0]
     if last is not None:
-        cuts = fresh.approxQuantile("seq", [number / batches for number in range(1, batches)], 0.05 / batches)
+        cuts = fresh.approxQuantile("seq", [number / batches for number in range(batches)], 0.05 / batches)[1:]
         lowest = bounds[-1] if bounds else -math.inf
         bounds += sorted({int(cut) for cut in cuts if lowest < cut < last} | {last})
     for number in range(done + 1, len(bounds)):

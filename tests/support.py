@@ -1,14 +1,11 @@
-"""Comparing results, and a plain Python decoder to compare Spark's with."""
+"""Running jobs and comparing their results."""
 
 from __future__ import annotations
 
-import json
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -17,8 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.cli import find_jobs
-from changefold.entity import Entity, Field
-from changefold.plans.expected import expected_sql, with_definitions
+from changefold.plans.expected import expected_sql
 from changefold.plans.tables import declared
 from changefold.session import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 
@@ -89,71 +85,8 @@ def duck(source_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def facts(source_dir: str, statement: str) -> list[tuple]:
-    """The rows of a statement that uses the shared feed definitions."""
-    return list(bag(duck(source_dir, with_definitions(statement))).elements())
-
-
 def assert_as_stated(result: DataFrame, source_dir: str, name: str) -> None:
     """The result has the columns, types and rows of the named SQL statement."""
     found, expected = result.toArrow(), duck(source_dir, expected_sql()[name])
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(found) == bag(expected)
-
-
-def parse_json(value: bytes) -> object:
-    """One strict JSON value with exact numbers; raises ValueError for anything else."""
-
-    def members(pairs: list[tuple[str, object]]) -> dict[str, object]:
-        if len(dict(pairs)) < len(pairs):
-            raise ValueError("repeated name")
-        return dict(pairs)
-
-    def constant(name: str) -> None:
-        raise ValueError(name)
-
-    return json.loads(
-        value.decode(), object_pairs_hook=members, parse_constant=constant, parse_int=Decimal, parse_float=Decimal
-    )
-
-
-def decode_plainly(value: bytes | None, entity: Entity) -> tuple:
-    """``(reason, op, before, after)`` of a message value."""
-    if value is None:
-        return "tombstone", None, None, None
-    try:
-        document = parse_json(value)
-    except ValueError:
-        return "bad_json", None, None, None
-    return envelope_of(document, entity)
-
-
-def envelope_of(document: object, entity: Entity) -> tuple:
-    """``(reason, op, before, after)`` of a parsed JSON value."""
-    if not isinstance(document, dict):
-        return "not_object", None, None, None
-    if not isinstance(document.get("op"), str):
-        return "bad_op", None, None, None
-    try:
-        return None, document["op"], _image(document.get("before"), entity), _image(document.get("after"), entity)
-    except ValueError:
-        return "bad_image", None, None, None
-
-
-def _image(image: object, entity: Entity) -> tuple | None:
-    if image is None:
-        return None
-    if not isinstance(image, dict):
-        raise ValueError("not an object")
-    return tuple(_value(image.get(field.member), field) for field in entity.fields)
-
-
-def _value(value: object, field: Field) -> object:
-    if value is None and not field.required or field.type == "string" and isinstance(value, str):
-        return value
-    if isinstance(value, str) and re.fullmatch("-?[0-9]+", value):
-        value = Decimal(value)
-    limit = {"int": 2**31, "bigint": 2**63}.get(field.type, 0)
-    if isinstance(value, Decimal) and -limit <= value < limit and value == int(value):
-        return int(value)
-    raise ValueError(field.member)

@@ -10,8 +10,9 @@ from changefold.entity import Entity, Field
 from changefold.model import CLIENTS, PAYMENTS
 from changefold.operators.decoding import decode
 from changefold.operators.encoding import as_inserts, as_updates, encode
+from tests.brute_force import decode_plainly
 from tests.feeds import client, envelope, payment
-from tests.support import decode_plainly, frame
+from tests.support import frame
 
 few_large_examples = settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 INSERT = envelope("c", after=payment(1, 5))

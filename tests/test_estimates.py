@@ -5,7 +5,7 @@ import os
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -16,34 +16,40 @@ from changefold.plans.topics.monitoring import (
     approx_hot_clients,
     approx_payment_delay_quantiles,
 )
+from tests.brute_force import changes_in, ledger_of
 from tests.feeds import START, Record, envelope, in_order, payment, rough_records, write_source
-from tests.support import bag, facts
+from tests.support import bag
 
 
 @pytest.fixture(scope="module")
-def crowd(tmp_path_factory):
-    """More clients and delays than the sketches can hold exactly: the folder, and its changes."""
+def crowd_dir(tmp_path_factory):
+    """More clients and delays than the sketches can hold exactly."""
     rng = random.Random(17)
-    changes, records = [], []
+    records = []
     for seq in range(90_000):
         client_id = rng.choice([7, int(rng.paretovariate(0.5)), rng.randrange(10**12)])
         logged_at = START + timedelta(days=rng.choice([0, 1, 40]))
-        logged_ms = int(logged_at.timestamp()) * 1000
-        tm_ms = rng.choice([0, 2**63 - 1 - seq, 2**63 - 1 - seq, logged_ms - rng.randrange(10**6)])
-        changes.append(("payments", logged_at.date(), client_id, logged_ms - tm_ms if tm_ms else None))
+        tm_ms = rng.choice([0, 2**63 - 1 - seq, 2**63 - 1 - seq, millis(logged_at) - rng.randrange(10**6)])
         value = envelope("c", after=payment(client_id, 1, tm_ms))
         records.append(Record("payments", seq, 0, seq, logged_at, None, value))
-    return write_source(tmp_path_factory.mktemp("crowd"), records), changes
+    return write_source(tmp_path_factory.mktemp("crowd"), records)
 
 
-@pytest.fixture(scope="module", params=["crowd", "rough_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["crowd_dir", "rough_dir", "empty_dir"])
 def known(request):
     """A source with ``(topic, day, client, delay of an inserted payment)`` for each of its changes."""
-    source = request.getfixturevalue(request.param)
-    if request.param == "crowd":
-        return source
-    delay = "CASE WHEN op = 'c' AND image.tm_ms > 0 THEN logged_ms - image.tm_ms END"
-    return source, facts(source, f"SELECT topic, log_date, image.client_id, {delay} FROM changes")
+
+    def delay(change):
+        timed = change.topic == "payments" and change.op == "c" and change.row[2] > 0
+        return millis(change.logged_at) - change.row[2] if timed else None
+
+    source_dir = request.getfixturevalue(request.param)
+    changes = changes_in(source_dir)
+    return source_dir, [(change.topic, change.logged_at.date(), change.row[0], delay(change)) for change in changes]
+
+
+def millis(moment):
+    return (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(milliseconds=1)
 
 
 def test_distinct_clients_are_within_five_percent(spark, known):
@@ -91,8 +97,11 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, known):
 def test_segments_are_tight_and_ordered(spark, request, source):
     source_dir = request.getfixturevalue(source)
     found = client_payment_segments(spark, source_dir).toArrow().to_pandas().sort_values("client_id")
-    placed = "SELECT client_id, ln(count(*)), ln(avg(amount)) FROM standing_payments WHERE amount > 0 GROUP BY ALL"
-    expected = sorted(facts(source_dir, placed))
+    amounts = defaultdict(list)
+    for client_id, amount, _ in ledger_of(source_dir).elements():
+        if amount > 0:
+            amounts[client_id].append(amount)
+    expected = sorted((client_id, math.log(len(paid)), math.log(np.mean(paid))) for client_id, paid in amounts.items())
     points, own = found[["log_count", "log_mean"]].to_numpy(), found[["centre_log_count", "centre_log_mean"]].to_numpy()
     assert list(found.client_id) == [row[0] for row in expected]
     assert np.allclose(points, [row[1:] for row in expected])
@@ -114,11 +123,12 @@ def area_under_roc(scores, outcomes):
 def test_lapse_scores_beat_ranking_by_fewest_payments_on_the_held_out_month(spark):
     source_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = payment_lapse_model(spark, source_dir).toArrow()
-    outcomes = """
-        SELECT image.client_id, count(*) FILTER (log_date < '2024-03-01') AS prior,
-               count(*) FILTER (log_date BETWEEN '2024-03-01' AND '2024-03-31') = 0
-        FROM changes WHERE topic = 'payments' AND op = 'c' GROUP BY ALL HAVING prior > 0"""
-    assert bag(scored.drop(["lapse_score"])) == Counter(facts(source_dir, outcomes))
+    months = defaultdict(list)
+    for change in changes_in(source_dir):
+        if (change.topic, change.op) == ("payments", "c"):
+            months[change.row[0]].append(f"{change.logged_at:%Y-%m}")
+    outcomes = [(who, sum(month < "2024-03" for month in paid), "2024-03" not in paid) for who, paid in months.items()]
+    assert bag(scored.drop(["lapse_score"])) == Counter(outcome for outcome in outcomes if outcome[1] > 0)
     found = scored.to_pandas()
     assert found.lapse_score.between(0, 1).all()
     assert area_under_roc(found.lapse_score, found.lapsed) > area_under_roc(-found.prior_payments, found.lapsed) + 0.05

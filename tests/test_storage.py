@@ -60,6 +60,11 @@ def test_an_interrupted_batch_returns_with_the_same_bounds(spark, tmp_path):
     assert covered == list(range(-10, 90))
 
 
+def test_one_batch_takes_everything(spark, tmp_path):
+    records = spark.range(5).selectExpr("id AS seq")
+    assert list(pending_batches(records, str(tmp_path), done=-1, batches=1)) == [(0, "seq <= 4L")]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_they_are_discarded(spark):
     with staged(spark.range(1)) as passing:
         brief, lasting = (Path(urlparse(rows.inputFiles()[0]).path) for rows in (passing, stage(passing)))

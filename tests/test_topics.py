@@ -13,8 +13,9 @@ from changefold.plans.topics.rewriting import compact_topics, erase_deleted_clie
 from changefold.plans.topics.validation import FatalRecordError, replay_dead_letters, strict_feed_check
 from changefold.sources.batches import BatchFolder
 from changefold.sources.topics import RECORD_COLUMNS, read_topics
+from tests.brute_force import changes_in, decode_plainly, envelope_of, parse_json
 from tests.feeds import add_records, envelope, in_order, payment, rough_exports, rough_records, write_source
-from tests.support import assert_as_stated, bag, decode_plainly, envelope_of, facts, parse_json
+from tests.support import assert_as_stated, bag
 
 BY_TOPIC = {entity.topic: entity for entity in ENTITIES}
 
@@ -71,7 +72,9 @@ def test_the_archive_holds_every_record_unchanged(spark, rough_dir, tmp_path):
 
 def test_erasure_lists_its_clients_and_leaves_other_records_unchanged(spark, rough_dir, tmp_path):
     erase_deleted_clients(spark, rough_dir, str(tmp_path))
-    erased = facts(rough_dir, "SELECT client_id FROM last_touches WHERE topic = 'clients' AND op = 'd'")
+    changes = [change for change in changes_in(rough_dir) if change.topic == "clients"]
+    last_ops = {client_id: change.op for change in changes for client_id in change.touched}
+    erased = [(client_id,) for client_id, op in last_ops.items() if op == "d"]
     assert erased
     assert bag(spark.read.parquet(str(tmp_path / "erased_clients.parquet"))) == Counter(erased)
     assert records_in(spark, tmp_path) < records_in(spark, rough_dir) == Counter(rough_records())
@@ -143,7 +146,8 @@ def test_the_gate_names_the_first_fatal_record(spark, tmp_path):
 def test_a_sample_has_the_whole_history_of_its_clients(spark, rough_dir, tmp_path):
     sample = bag(sample_clients_across_topics(spark, rough_dir, str(tmp_path), share=0.5))
     chosen = {row[0] for row in sample}
-    touches = facts(rough_dir, "SELECT client_id, topic, seq, op FROM touches")
+    changes = changes_in(rough_dir)
+    touches = [(client_id, change.topic, change.seq, change.op) for change in changes for client_id in change.touched]
     assert sample == Counter(row for row in touches if row[0] in chosen)
     sampled = {row[1:3] for row in sample}
     assert records_in(spark, tmp_path) == Counter(record for record in rough_records() if record[:2] in sampled)
