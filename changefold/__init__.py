@@ -1,5 +1,12 @@
 """Change-data-capture on Spark: JSON change events in; current tables, joins and changelogs out."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from changefold.entity import Entity, Field, KeyJoin
 
 __all__ = ["Entity", "Field", "KeyJoin"]
+
+# Tasks carry the code that they run, so the package need only be installed where jobs are submitted.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

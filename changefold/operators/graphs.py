@@ -1,12 +1,12 @@
 """Following links of any length: connected components and the ends of chains.
 
-Both take a logarithmic number of passes. Every pass is stored in the shared scratch folder, which
-keeps plans short and lets a lost executor's work be redone from the last pass.
+Both take a logarithmic number of passes. Every pass is stored in the shared scratch folder until the
+next one is, which keeps plans short and lets a lost executor's work be redone from the last pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 
 from changefold.operators.relational import aggregate
 from changefold.operators.skew import lookup_join
-from changefold.scratch import stage
+from changefold.scratch import Passes, staged
+
+_EDGES_AT_ONCE = 2_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,42 +24,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     with that id as ``root``.
 
     Each pass resolves the links within every task to stars around their lowest node, with all links of
-    a node to lower ones in one task, and then moves every node up to its root's root.
+    a node to lower ones side by side in one task, and then moves every node up to its root's root.
     """
     one, other = links.columns
     edges = links.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root").where("node > root")
+    passes = Passes()
+    stars = passes.advance(_gather(edges))
     while True:
-        # The first contraction leaves a node one edge per task, so a hub cannot flood the shuffle.
-        stars = stage(_contract(_contract(edges.distinct()).repartition("node")))
         roles = stars.selectExpr("node", "root").union(stars.selectExpr("root", "root"))
         if aggregate(roles, ["node"], "min(root) < max(root) AS torn").where("torn").isEmpty():
             return stars.distinct()
-        parents = stage(aggregate(stars, ["node"], "min(root) AS parent").selectExpr("node AS root", "parent"))
-        edges = lookup_join(stars, parents, ["root"], "left", spread_by=["node"]).selectExpr(
-            "node", "coalesce(parent, root) AS root"
-        )
+        with staged(aggregate(stars, ["node"], "min(root) AS parent").selectExpr("node AS root", "parent")) as parents:
+            moved = lookup_join(stars, parents, ["root"], "left", spread_by=["node"])
+            stars = passes.advance(_gather(moved.selectExpr("node", "coalesce(parent, root) AS root")))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Replace each task's edges by one edge from every node to the lowest that they connect it to."""
-
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        ids, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(ids))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(higher := root[root], root):
-                root = higher
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        members = root != np.arange(len(ids))
-        yield pa.record_batch({"node": ids[members], "root": ids[root[members]]})
+def spanning_stars(edges: Iterable[np.ndarray], edges_at_once: int = _EDGES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Batches of ``node`` and ``root`` that connect the same nodes as the given 2 x n matrices of edges.
 
-    return edges.mapInArrow(stars, "node bigint, root bigint")
+    Edges are taken about ``edges_at_once`` at a time, and replaced by one edge from every node to the lowest
+    that they connect it to.
+    """
+    held, count = [], 0
+    for some in edges:
+        held.append(some)
+        count += some.shape[1]
+        if count >= edges_at_once:
+            yield _stars(np.hstack(held))
+            held, count = [], 0
+    if count:
+        yield _stars(np.hstack(held))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -66,11 +62,38 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
     Every pass doubles the distance that an unfinished link has covered.
     """
-    reach = stage(links.selectExpr("link", "successor", "target", "1L AS hops"))
+    passes = Passes()
+    reach = passes.advance(links.selectExpr("link", "successor", "target", "1L AS hops"))
     while not (unfinished := reach.where("successor IS NOT NULL")).isEmpty():
         ahead = reach.selectExpr("link AS successor", "struct(successor, target, hops) AS ahead")
         jumped = lookup_join(unfinished, ahead, ["successor"], spread_by=["link"]).selectExpr(
             "link", "ahead.successor", "ahead.target", "hops + ahead.hops AS hops"
         )
-        reach = stage(reach.where("successor IS NULL").unionByName(jumped))
+        reach = passes.advance(reach.where("successor IS NULL").unionByName(jumped))
     return reach.drop("successor")
+
+
+def _gather(edges: DataFrame) -> DataFrame:
+    # The first contraction leaves a node few edges per task, so a hub cannot flood the shuffle.
+    return _contract(_contract(edges).repartition("node").sortWithinPartitions("node"))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return spanning_stars(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+
+    return edges.mapInArrow(stars, "node bigint, root bigint")
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    ids, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    members = root != np.arange(len(ids))
+    return pa.record_batch({"node": ids[members], "root": ids[root[members]]})

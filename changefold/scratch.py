@@ -40,6 +40,23 @@ def stage(rows: DataFrame) -> DataFrame:
     return _write(rows, path, rows.sparkSession)
 
 
+class Passes:
+    """The tables of an iteration, of which only the newest is kept. It stays like one that ``stage`` made."""
+
+    def __init__(self) -> None:
+        self._newest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass, which may read the last one, and then remove that."""
+        last, self._newest = self._newest, new_folder(rows.sparkSession, "pass")
+        _staged_here.append(self._newest)
+        stored = _write(rows, self._newest, rows.sparkSession)
+        if last is not None:
+            _staged_here.remove(last)
+            Location(rows.sparkSession, last).remove()
+        return stored
+
+
 def discard_staged(spark: SparkSession) -> None:
     """Remove the tables that ``stage`` has made in this process. Call it when all results are consumed."""
     while _staged_here:
