@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 MILLIS_PER_HOUR = 3_600_000
@@ -14,11 +14,27 @@ def listed(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 
 
+def any_of(conditions: Sequence[str]) -> str:
+    """Whether any of the conditions holds, nested evenly so that a thousand do not overflow the planner's stack."""
+    if len(conditions) < 2:
+        return f"({conditions[0]})" if conditions else "false"
+    half = len(conditions) // 2
+    return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"
+
+
 def quoted(text: str) -> str:
     """The text as a string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, behind as many underscores as it takes to differ from the taken ones in any case of letters."""
+    folded = {other.lower() for other in taken}
+    while name in folded:
+        name = f"_{name}"
+    return name
+
+
 def floor_div(value: str, divisor: int) -> str:
     """Integer division rounded towards minus infinity, exact for every BIGINT."""
     return f"({value} DIV {divisor} - IF({value} % {divisor} < 0, 1, 0))"

@@ -1,24 +1,26 @@
 """Expressions that read JSON strictly.
 
 ``from_json`` accepts single quotes, repeated names and numbers in place of text. ``try_parse_json``
-ignores whatever follows the first value and loses digits of some numbers. These builders close those
-gaps, and none of their expressions can fail a task: bad input gives null.
+ignores whatever follows the first value, loses digits of some numbers, and refuses very deep nesting,
+very long numbers and very long names. These builders close those gaps, and none of their expressions
+can fail a task: bad input gives null.
 """
 
 from __future__ import annotations
 
-# Splits any text, without loss, into JSON strings, number-like runs and whatever lies between.
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|-?[0-9][0-9.eE+-]*+|[^"0-9-]++|-'
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
-
-
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``.
+from changefold.functions.arrays import let, running_totals
 
-    Spark shares repeated subexpressions only outside conditional branches. A lambda variable is
-    evaluated once wherever it stands.
-    """
-    return f"transform(array({value}), {name} -> {body})[0]"
+# Splits any text, without loss, into JSON strings (a name with its colon), number-like runs, brackets
+# and whatever lies between.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?(?:[ \t\n\r]*+:)?|-?[0-9][0-9.eE+-]*+|[^"0-9\[\]{}-]++|.'
+_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
+_NAME = r'\A"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\s*+:\z'
+_EXPONENT = r"[eE](?<=[0-9].)[-+]?[0-9]++\s*+[,\]}]"
+# All well within the parser's limits. It takes any text shorter than the first.
+_SURELY_TAKEN_BYTES = 900
+_DEEPEST = 200
+_LONGEST_NUMBER = 500
+_LONGEST_NAME = 20_000
 
 
 def utf8_text(binary: str) -> str:
@@ -29,10 +31,20 @@ def utf8_text(binary: str) -> str:
 def parse_strictly(text: str) -> str:
     """The text as a variant, or null unless it is exactly one JSON value without repeated names.
 
-    The text is parsed as the first element of an array that ends with the text's own hash. Anything
+    The text is parsed as the first element of an array whose second is the text's own hash. Anything
     trailing the value either breaks the array or displaces the hash.
     """
-    framed = f"try_parse_json(concat('[', {_spell_out_whole_numbers(text)}, ',', xxhash64({text}), ']'))"
+    # Such a number is held as an inexact double: with an exponent, or with 38 digits, which for a BIGINT
+    # takes 20 zeros after the point.
+    inexact = f"{text} RLIKE r'{_EXPONENT}' OR contains({text}, '.{'0' * 20}')"
+    oversized = rf"""
+        octet_length({text}) > {_SURELY_TAKEN_BYTES} AND (
+            octet_length({text}) > {_LONGEST_NAME} OR {text} RLIKE '[0-9]{{{_LONGEST_NUMBER // 3}}}'
+            OR regexp_count({text}, r'[\[{{]') > {_DEEPEST})"""
+    seal = f"',' || xxhash64({text})"
+    tokens = f"transform(regexp_extract_all({text}, r'{_TOKEN}', 0), _token -> {_respelled('_token')})"
+    elements = f"IF({inexact} OR {oversized}, {_unnested(tokens, seal)}, {text} || {seal})"
+    framed = f"try_parse_json(concat('[', {elements}, ']'))"
     intact = f"try_variant_get(_framed, '$[1]', 'bigint') = xxhash64({text})"
     return let("_framed", framed, f"IF({intact}, try_variant_get(_framed, '$[0]'), NULL)")
 
@@ -62,20 +74,42 @@ def typed_value(variant: str, sql_type: str) -> str:
     return f"IF(schema_of_variant({variant}) = '{sql_type.upper()}', CAST({variant} AS {sql_type}), NULL)"
 
 
-def _spell_out_whole_numbers(text: str) -> str:
-    """The text with whole numbers such as ``7e2`` in plain digits.
+def _respelled(token: str) -> str:
+    """A token in a spelling that the parser takes and that decodes alike.
+
+    A whole number such as ``7e2`` gets plain digits; it is whole if rounding drops no significant digit. Any
+    other overlong number becomes the nearest double, and an overlong name its digest.
+    """
+    significant = f"btrim(regexp_replace({token}, '[eE].*|[-.]', ''), '0')"
+    rounded = f"CAST(TRY_CAST({token} AS DECIMAL(38, 0)) AS STRING)"
+    real = f"CAST({token} AS DOUBLE)"
+    number = f"""
+        CASE WHEN {significant} = '' THEN '0'
+             WHEN abs({real}) >= 1D AND btrim({rounded}, '-0') = {significant} THEN {rounded}
+             WHEN length({token}) <= {_LONGEST_NUMBER} THEN {token}
+             ELSE replace(format_string('%.17e', {real}), 'Infinity', '1e999') END"""
+    digest = f"""IF(length(_name) > {_LONGEST_NAME}, concat('"', sha2(_name, 256), '":'), {token})"""
+    name = let("_name", f"get_json_object('[' || btrim({token}, ':') || ']', '$[0]')", digest)
+    return f"""
+        CASE WHEN {token} RLIKE r'{_NUMBER}' THEN {number}
+             WHEN octet_length({token}) > {_LONGEST_NAME} AND {token} RLIKE r'{_NAME}' THEN {name}
+             ELSE {token} END"""
+
+
+def _unnested(tokens: str, seal: str) -> str:
+    """The tokens as text followed by ``seal``, with every value that lies too deep moved behind that.
 
-    A variant holds a number as an inexact double if it has an exponent or over 38 digits, which for a
-    BIGINT takes 20 zeros after the point. A number is whole if rounding drops no significant digit.
+    An empty array stays in such a value's place, so the parser still checks all of the text, in shallow parts.
     """
-    inexact = f"{text} RLIKE '[0-9][eE]' OR contains({text}, '.{'0' * 20}')"
-    significant = "btrim(regexp_replace(_token, '[eE].*|[-.]', ''), '0')"
-    rounded = "CAST(TRY_CAST(_token AS DECIMAL(38, 0)) AS STRING)"
-    plain = f"""
-        CASE WHEN _token NOT RLIKE r'{_NUMBER}' THEN _token
-             WHEN {significant} = '' THEN '0'
-             WHEN abs(CAST(_token AS DOUBLE)) < 1D THEN _token
-             WHEN btrim({rounded}, '-0') = {significant} THEN {rounded}
-             ELSE _token END"""
-    tokens = f"transform(regexp_extract_all({text}, r'{_TOKEN}', 0), _token -> {plain})"
-    return f"IF({inexact}, array_join({tokens}, ''), {text})"
+    steps = "transform(_tokens, _token -> INT(_token IN ('[', '{')) - INT(_token IN (']', '}')))"
+
+    def part(level: str, text: str, place: str = "_at") -> str:
+        return f"named_struct('level', {level}, 'place', {place}, 'text', {text})"
+
+    left_behind, separated = part("_level - 1", "'[]'"), part("_level", "',' || _token")
+    opens_level = f"_level > 0 AND _steps[_at] = 1 AND _depths[_at] % {_DEEPEST} = 0"
+    level = f"greatest(_depths[_at] - least(_steps[_at], 0), 0) DIV {_DEEPEST}"
+    parts = let("_level", level, f"IF({opens_level}, array({left_behind}, {separated}), array({part('_level', '_token')}))")
+    sealed = f"array({part('0L', seal, 'size(_tokens)')})"
+    text = f"array_join(sort_array(flatten(transform(_tokens, (_token, _at) -> {parts})) || {sealed}).text, '')"
+    return let("_tokens", tokens, let("_steps", steps, let("_depths", running_totals("_steps"), text)))

@@ -6,10 +6,15 @@ which may be null or absent. Decoding is a narrow transformation, so it serves b
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from changefold.entity import Entity, Field
-from changefold.functions.json_values import is_present, let, parse_strictly, typed_value, utf8_text
+from changefold.functions.arrays import let
+from changefold.functions.json_values import is_present, parse_strictly, typed_value, utf8_text
 
 SIDES = ("before", "after")
 
@@ -23,7 +28,14 @@ _PLAIN_VALUES = {
     "double": r"(-?[1-9][0-9]{0,14}(?:\.[0-9]{1,17})?|0(?:\.[0-9]{1,17})?)",
     "boolean": r"(true|false)",
 }
-_SPACE = r"[ \t\n\r]*"
+# The value of a member that is ignored. Its strings hold no brace, so the next one ends their object.
+_OTHER_SCALAR = (
+    r'(?>"(?:[ !#-\[\]-|~-\x{D7FF}]++|\\["\\/bfnrt])*+"'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false|null)"
+)
+# Looking for a repeated name takes time in the square of the members, so more go to the general parser.
+_MOST_OTHER_MEMBERS = 24
+_SPACE = r"[ \t\n\r]*+"
 _SEPARATOR = r"\u0001"
 
 
@@ -33,47 +45,92 @@ def decode(records: DataFrame, entity: Entity) -> DataFrame:
     For an envelope ``reason`` is null. For any other record it is the first that applies of
     ``tombstone``, ``bad_json``, ``not_object``, ``bad_op`` and ``bad_image``, and the rest is null.
 
-    Most senders write the members in schema order and nothing else. One regular expression reads
-    such records at a fraction of the cost of the general parser, which handles all the others.
+    Most senders write the declared members in schema order, beside some metadata such as ``source`` and
+    ``ts_ms``. One regular expression reads such records at a fraction of the cost of the general parser,
+    which handles all the others.
     """
     kept = [f"`{name}`" for name in records.columns]
-    contents = [f"CASE WHEN _parsed.reason IS NULL THEN _parsed.{part} END" for part in ("op", *SIDES)]
     unread = f"CASE WHEN _cells[0] = '' THEN {utf8_text('msg_value')} END AS _text"
-    return (
+    parsed = (
         records.selectExpr("*", f"{_plain_cells(entity)} AS _cells")
         .selectExpr(*kept, f"{_plain_envelope(entity)} AS _plain", unread)
-        .selectExpr(*kept, f"coalesce(_plain, {_any_envelope(entity)}) AS _parsed")
-        # Filters cannot be pushed through a generator, where each of them would repeat the parsing.
-        .selectExpr(*kept, f"inline(array({_envelope('_parsed.reason', *contents)}))")
+        .selectExpr(*kept, f"coalesce(_plain, {_any_envelope(entity, parse_strictly('_text'))}) AS _parsed")
     )
+    return _unpack(parsed, kept)
+
+
+def decode_variants(records: DataFrame, entity: Entity, variant: str) -> DataFrame:
+    """Like ``decode``, for values that have been parsed into the column ``variant`` already."""
+    kept = [f"`{name}`" for name in records.columns if name != variant]
+    return _unpack(records.selectExpr(*kept, f"{_any_envelope(entity, variant)} AS _parsed"), kept)
+
+
+def _unpack(parsed: DataFrame, kept: list[str]) -> DataFrame:
+    contents = [f"CASE WHEN _parsed.reason IS NULL THEN _parsed.{part} END" for part in ("op", *SIDES)]
+    # Filters cannot be pushed through a generator, where each of them would repeat the parsing.
+    return parsed.selectExpr(*kept, f"inline(array({_envelope('_parsed.reason', *contents)}))")
 
 
 def _plain_cells(entity: Entity) -> str:
     """The op and every field of both images as an array of text; all empty for any other spelling."""
     text = "CAST(msg_value AS STRING)"
-    op_group = 2 * len(entity.fields) + 1
-    cells = _SEPARATOR.join(f"${group}" for group in (op_group, *range(1, op_group)))
-    compact, spaced = (
-        rf"regexp_replace({text}, r'\A(?:{_plain_pattern(entity, space)}\z|(?s:.*))', '{cells}')"
-        for space in ("", _SPACE)
-    )
+
+    def cells(space: str) -> str:
+        pattern = _plain_pattern(entity, space)
+        groups = enumerate(re.findall(r"\(\?<([a-z]+)", pattern), 1)
+        *fields, op = (f"${number}" for number, name in groups if name == "cell")
+        return rf"regexp_replace({text}, r'\A(?:{pattern}\z|(?s:.*))', '{_SEPARATOR.join([op, *fields])}')"
+
     # Allowing white space between all tokens slows matching by half, so it is only done where some is seen.
-    looks_compact = """startswith(CAST(substr(msg_value, -10) AS STRING), ',"op":"')"""
-    return f"split(IF({looks_compact}, {compact}, {spaced}), '{_SEPARATOR}')"
+    looks_spaced = "contains(CAST(substr(msg_value, 1, 24) AS STRING), ' ')"
+    return f"split(IF({looks_spaced}, {cells(_SPACE)}, {cells('')}), '{_SEPARATOR}')"
 
 
 def _plain_pattern(entity: Entity, space: str) -> str:
-    """An envelope with exactly the declared members, in order. It captures the fields and then the op."""
+    """An envelope with the declared members in order. Groups named ``cell...`` capture the fields and then the op."""
+    numbers = count()
 
-    def braces(members: dict[str, str]) -> str:
-        pairs = (f'{space}"{name}"{space}:{space}{value}{space}' for name, value in members.items())
-        return r"\{" + ",".join(pairs) + r"\}"
+    def member(name: str, value: str) -> str:
+        return f'{space}"{name}"{space}:{space}{value}{space}'
+
+    def cell(pattern: str) -> str:
+        return pattern.replace("(", f"(?<cell{next(numbers)}>", 1)
 
     def value(field: Field) -> str:
-        return _PLAIN_VALUES[field.type] if field.required else f"(?:null|{_PLAIN_VALUES[field.type]})"
+        return cell(_PLAIN_VALUES[field.type]) if field.required else f"(?:null|{cell(_PLAIN_VALUES[field.type])})"
+
+    def image() -> str:
+        declared = ",".join(member(field.member, value(field)) for field in entity.fields)
+        other = _other_member([field.member for field in entity.fields], space, numbers, flat=True)
+        return rf"(?:null|\{{{declared}{_some(f',{other}')}\}})"
+
+    def metadata() -> str:
+        return _other_member([*SIDES, "op"], space, numbers, flat=False)
+
+    images = ",".join(member(side, image()) for side in SIDES)
+    op = member("op", cell('"([a-z])"'))
+    leading, middle, trailing = _some(f"{metadata()},"), _some(f"{metadata()},"), _some(f",{metadata()}")
+    return rf"{space}\{{{leading}{images},{middle}{op}{trailing}\}}{_SPACE}"
+
+
+def _other_member(declared: Iterable[str], space: str, numbers: Iterator[int], *, flat: bool) -> str:
+    """A member that is not declared and whose name does not come again.
+
+    In a ``flat`` object its value is a scalar. Otherwise it may also be a flat object.
+    """
+    name = f"name{next(numbers)}"
+    undeclared = f'(?!(?:{"|".join(declared)})")'
+    up_to_comma, end = (r"[^,}]*+", r"\}") if flat else ("[^,]*+", r"\z")
+    comes_once = rf'(?=(?:{up_to_comma},(?!{space}"\k<{name}>"))*+{up_to_comma}{end})'
+    value = _OTHER_SCALAR
+    if not flat:
+        inner = _other_member([], space, numbers, flat=True) + rf"(?:,(?!{space}\}})|(?=\}}))"
+        value = rf"(?:{value}|\{{{_some(inner)}{space}\}})"
+    return f'{space}"{undeclared}(?<{name}>[A-Za-z0-9_]++)"{space}:{space}{value}{space}{comes_once}'
+
 
-    image = f"(?:null|{braces({field.member: value(field) for field in entity.fields})})"
-    return space + braces({"before": image, "after": image, "op": '"([a-z])"'}) + space
+def _some(pattern: str) -> str:
+    return f"(?:{pattern}){{0,{_MOST_OTHER_MEMBERS}}}+"
 
 
 def _plain_envelope(entity: Entity) -> str:
@@ -93,8 +150,8 @@ def _plain_envelope(entity: Entity) -> str:
     return f"IF(_cells[0] != '', {envelope}, NULL)"
 
 
-def _any_envelope(entity: Entity) -> str:
-    """The envelope in ``_text``, however it is spelled, with the reason if it is none."""
+def _any_envelope(entity: Entity, document: str) -> str:
+    """The envelope in a variant, with the reason if it is none."""
 
     def image(side: str) -> str:
         fields = ", ".join(
@@ -122,7 +179,7 @@ def _any_envelope(entity: Entity) -> str:
     body = _envelope(reason, "CAST(_members.op AS STRING)", "_images.before", "_images.after")
     body = let("_images", f"named_struct('before', {image('before')}, 'after', {image('after')})", body)
     body = let("_members", f"TRY_CAST(_document AS {shape})", body)
-    return let("_document", parse_strictly("_text"), body)
+    return let("_document", document, body)
 
 
 def _envelope(reason: str, op: str, before: str, after: str) -> str:

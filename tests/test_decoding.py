@@ -17,6 +17,11 @@ from tests.support import frame
 few_large_examples = settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 INSERT = envelope("c", after=payment(1, 5))
 
+WITH_METADATA = (
+    b'{"id":"1e5f","before":null,"after":{"clientId":1,"amount":5,"tmMs":1000,"n":1,"l":"x"},'
+    b'"source":{"n":"a,\\"b","l":-0.5e1,"u":null},"op":"c","n":17,"x":{},"e":true}'
+)
+
 
 def decoded(spark, values, entity):
     records = frame(spark, list(enumerate(values)), "seq bigint, msg_value binary")
@@ -84,6 +89,28 @@ def test_spelling_does_not_matter(spark):
     assert decoded(spark, spellings, PAYMENTS) == [(None, "c", None, (1, 5, 1000))] * len(spellings)
 
 
+def test_metadata_is_ignored_unless_it_repeats_a_name(spark):
+    renamings = [(b'"l":"x"', b'"n":"x"'), (b'"l":"x"', b'"amount":5'), (b'"u":', b'"n":'), (b'"e":', b'"id":')]
+    renamings += [(b'"e":', b'"source":'), (b'"e":', b'"op":'), (b'"id":', b'"after":'), (b'b","l":', b'}","n":')]
+    values = [WITH_METADATA, *(WITH_METADATA.replace(*renaming) for renaming in renamings)]
+    for spelled in (values, [value.replace(b'":', b'": ').replace(b',"', b', "') for value in values]):
+        assert [result[0] for result in decoded(spark, spelled, PAYMENTS)] == [None] + ["bad_json"] * len(renamings)
+
+
+def test_the_parsers_limits_on_depth_numbers_and_names_do_not_show(spark):
+    deep, name = b'[{"a":' * 600 + b"%b" + b"}]" * 600, b"n" * 60_000
+    members = [b'"x":' + b"[" * 999 + b"]" * 999, b'"x":' + deep % b'"]"', b'"x":' + b"1" * 1_100, b'"%b":1' % name]
+    members += [b'"x":-0.' + b"3" * 1_100, b'"%b":1,"%b" :2' % (name, name + b"x"), b'"x":[%b]' % b",".join([b"[]"] * 999)]
+    broken = [b'"x":' + deep % inner for inner in (b"", b'1,"a":2', b"[}", b"1 [ ]", b"[[]")]
+    broken += [b'"x":0' + b"1" * 1_100, b'"%b":1,"\\u006e%b":2' % (name, name[1:]), b'"%b\t":1' % name]
+    values = [INSERT[:-1] + b"," + member + b"}" for member in members + broken]
+    values += [with_amount("5." + "0" * 1_100), with_amount("5." + "0" * 1_100 + "1")]
+    accepted, rejected = (None, "c", None, (1, 5, 1000)), ("bad_json", None, None, None)
+    expected = [accepted] * len(members) + [rejected] * len(broken) + [accepted, ("bad_image", None, None, None)]
+    assert decoded(spark, values, PAYMENTS) == expected
+    assert decoded(spark, [value.replace(b'"op"', b'"\\u006fp"') for value in values], PAYMENTS) == expected
+
+
 def test_text_must_be_a_string_and_only_the_patronymic_may_be_missing(spark):
     absent = {member: value for member, value in client(1).items() if member != "patronymic"}
     images = [client(1, ""), client(1, patronymic=""), absent, client(1, "x" * 200_000)]
@@ -106,8 +133,10 @@ def damaged(draw, value):
     [
         (PAYMENTS, envelope("u", payment(12, 340), payment(-5, 0))),
         (CLIENTS, envelope("u", client(1), client(2, "", "B"))),
+        (PAYMENTS, WITH_METADATA),
+        (PAYMENTS, json.dumps(json.loads(WITH_METADATA)).encode()),
     ],
-    ids=["payments", "clients"],
+    ids=["payments", "clients", "metadata", "spaced metadata"],
 )
 @few_large_examples
 @given(data=st.data())
