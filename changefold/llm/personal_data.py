@@ -16,10 +16,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from changefold.functions.arrays import let, running_totals
 from changefold.functions.columns import listed, quoted
-from changefold.functions.json_values import let
 from changefold.llm.corpus import ROW_KEY, texts_of
-from changefold.llm.spans import SPANS_TYPE, each_match, running_totals
+from changefold.llm.spans import SPANS_TYPE, each_match
 from changefold.operators.relational import aggregate
 from changefold.operators.skew import lookup_join
 from changefold.scratch import Passes, stage, staged
