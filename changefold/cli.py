@@ -7,17 +7,19 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
 from changefold import plans
 from changefold.model import ENTITIES
 from changefold.operators.changes import AFTER_FIRST, BEFORE_FIRST, EVERY_IMAGE
+from changefold.plans.portfolio.live import portfolio_state_job, portfolio_table_job
 from changefold.scratch import discard_staged
 from changefold.session import open_session
 from changefold.sources.broker import Kafka
 from changefold.sources.tables import write_table
-from changefold.streaming.jobs import Pace
+from changefold.streaming import Pace
 
 Job = Callable[..., DataFrame]
 
@@ -25,6 +27,7 @@ Job = Callable[..., DataFrame]
 _CHOICES: Mapping[str, Mapping[str, object]] = {
     "entity": {entity.topic: entity for entity in ENTITIES},
     "reading": {"after-first": AFTER_FIRST, "before-first": BEFORE_FIRST, "every-image": EVERY_IMAGE},
+    "portfolio_job": {"table": portfolio_table_job, "state": portfolio_state_job},
 }
 
 
@@ -56,7 +59,7 @@ def parse_command(argv: Sequence[str] | None) -> tuple[Job, dict[str, object], s
             _add_option(command, parameter.name, parameter.default)
 
     arguments = vars(parser.parse_args(argv))
-    if pace := {name: arguments.pop(name) for name in ("every", "max_files") if name in arguments}:
+    if pace := {field.name: arguments.pop(field.name) for field in fields(Pace) if field.name in arguments}:
         arguments["pace"] = Pace(**pace)
     arguments.update({name: choices[arguments[name]] for name, choices in _CHOICES.items() if name in arguments})
     return arguments.pop("job"), arguments, arguments.pop("save_to")
@@ -78,6 +81,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     if name == "pace":
         command.add_argument("--every", help="keep running, with a micro-batch this often, such as '30 seconds'")
         command.add_argument("--max-files", type=int, help="the most files per topic in one micro-batch")
+        command.add_argument("--max-lag", type=float, help="the seconds that a record waits for a topic that is behind")
+        command.add_argument("--min-batches", type=int, help="cut the waiting records into this many micro-batches")
     elif name == "broker":
         command.add_argument(flag, type=Kafka, help=f"Kafka bootstrap servers (default: {default.servers})")
     elif name in _CHOICES and default in _CHOICES[name].values():

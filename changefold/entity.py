@@ -7,13 +7,14 @@ declaration and no new code.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
 FIELD_TYPES = ("string", "int", "bigint", "double", "boolean")
-RESERVED_COLUMNS = frozenset({"topic", "seq", "logged_at", "op", "row_kind", "step_no", "weight", "skipped"})
+# The columns that describe a change. All other bookkeeping starts with an underscore, which no field can.
+RESERVED_COLUMNS = frozenset({"topic", "seq", "logged_at", "op", "row_kind", "step_no", "skipped"})
 
 
 @dataclass(frozen=True)
@@ -80,16 +81,29 @@ class Entity:
         order: Sequence[str] = ("seq",),
         label: str = "",
         table: str = "",
+        rename: Mapping[str, str] | None = None,
     ) -> Entity:
         """Declare an entity from a SQL column list such as ``clientId BIGINT NOT NULL, note STRING``.
 
-        Spark parses the list, so a session must be active.
+        ``rename`` gives columns other names, which ``key`` and ``order`` then use. Spark parses the list, so a
+        session must be active.
         """
-        fields = tuple(
+        fields = (
             Field(column.name, column.dataType.simpleString(), required=not column.nullable)
             for column in StructType.fromDDL(ddl)
         )
-        return cls(topic, fields, tuple(key), tuple(order), label, table)
+        return cls(topic, _renamed(tuple(fields), rename or {}), tuple(key), tuple(order), label, table)
+
+    def renamed(self, **names: str) -> Entity:
+        """The same table with other column names, as a join needs where two tables share one."""
+        key, order = (tuple(names.get(column, column) for column in columns) for columns in (self.key, self.order))
+        return replace(self, fields=_renamed(self.fields, names), key=key, order=order)
+
+    def extended(self, *fields: Field) -> Entity:
+        """The same table with optional fields added. It can resume from this one's state, where they are null."""
+        if any(field.required for field in fields):
+            raise ValueError(f"rows of {self.topic} that are already stored cannot have a new required field")
+        return replace(self, fields=(*self.fields, *fields))
 
     @property
     def columns(self) -> list[str]:
@@ -130,7 +144,7 @@ class KeyJoin:
             raise ValueError(f"the tables of {self.label} must come from different topics")
         for column in self.columns:
             if sum(column in entity.values for entity in self.entities) != 1:
-                raise ValueError(f"column {column} of {self.label} must come from exactly one table")
+                raise ValueError(f"column {column} of {self.label} must come from exactly one table; see Entity.renamed")
 
     @classmethod
     def of(cls, label: str, *entities: Entity) -> KeyJoin:
@@ -147,3 +161,9 @@ class KeyJoin:
         """The key and the shown columns as a Spark schema string."""
         types = {field.column: field.type for entity in self.entities for field in entity.fields}
         return ", ".join(f"{column} {types[column]}" for column in (*self.key, *self.columns))
+
+
+def _renamed(fields: tuple[Field, ...], names: Mapping[str, str]) -> tuple[Field, ...]:
+    if unknown := names.keys() - {field.column for field in fields}:
+        raise ValueError(f"there are no columns {sorted(unknown)} to rename")
+    return tuple(replace(field, column=names.get(field.column, field.column)) for field in fields)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from copy import copy
 
 from pyspark.sql import SparkSession
 
+_made_by_this_run: set[str] = set()
+
 
 class Location:
     """A path, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -29,9 +34,21 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes in the file, or in all files under the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def modified(self) -> int:
+        """When the file or folder last changed, in epoch milliseconds."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return self._streams.toString(stream, "UTF-8")
+
+    def write_text(self, text: str) -> None:
+        """Make a new small file, which appears whole or not at all."""
+        attempt = self._to_path(self._path.getParent(), f"_attempt-{uuid.uuid4().hex}")
+        with closing(self._fs.create(attempt)) as stream:
+            stream.write(text.encode())
+        if not self._fs.rename(attempt, self._path):
+            raise OSError(f"could not create {self._path}")
 
     def names(self) -> list[str]:
         """The folder's entries, without those that Spark's readers ignore; none if it is absent."""
@@ -48,5 +65,12 @@ class Location:
         if not self._fs.rename(self._path, self._to_path(path)):
             raise OSError(f"could not rename {self._path} to {path}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+    def claim(self) -> None:
+        """Note that this run has just made the file or folder, or is about to under a new name."""
+        _made_by_this_run.add(self.absolute())
+
+    def remove_if_own(self) -> None:
+        """Remove what this run has claimed. The library never removes anything else."""
+        if (path := self.absolute()) in _made_by_this_run:
+            self._fs.delete(self._path, True)
+            _made_by_this_run.discard(path)

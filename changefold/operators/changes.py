@@ -125,7 +125,7 @@ def interpret(
     """Flatten decoded records into change rows, keeping one row for each record that gives none.
 
     Every row has ``topic``, ``seq``, ``logged_at`` and ``op``. A change row adds ``step_no``,
-    ``row_kind``, ``weight`` (1 stores or adds, -1 removes or retracts) and the entity's columns. The
+    ``row_kind``, ``_weight`` (1 stores or adds, -1 removes or retracts) and the entity's columns. The
     row of an unused record has the whole record and the reason in the struct ``skipped`` instead.
     ``keep`` names further input columns to pass on.
     """
@@ -142,7 +142,7 @@ def interpret(
         .selectExpr("*", f"CASE WHEN _reason IS NULL THEN {rules.image} END AS _image")
         .selectExpr(
             *("topic", "seq", "logged_at", "op", "step_no", "row_kind"),
-            "CASE WHEN _reason IS NULL THEN IF(startswith(row_kind, '+'), 1, -1) END AS weight",
+            "CASE WHEN _reason IS NULL THEN IF(startswith(row_kind, '+'), 1, -1) END AS _weight",
             "_image.*",
             f"CASE WHEN _reason IS NOT NULL THEN {record} END AS skipped",
             *keep,
@@ -152,12 +152,12 @@ def interpret(
 
 def used(interpreted: DataFrame) -> DataFrame:
     """The change rows among the output of ``interpret``."""
-    return interpreted.where("weight IS NOT NULL").drop("skipped")
+    return interpreted.where("_weight IS NOT NULL").drop("skipped")
 
 
 def skipped(interpreted: DataFrame) -> DataFrame:
     """The unused records among the output of ``interpret``, unchanged and with their ``reason``."""
-    return interpreted.where("weight IS NULL").select("skipped.*")
+    return interpreted.where("_weight IS NULL").select("skipped.*")
 
 
 def change_rows(
@@ -169,7 +169,7 @@ def change_rows(
 
 def as_initial_changes(rows: DataFrame, entity: Entity) -> DataFrame:
     """A table's rows as change rows with a null ``seq``, which puts them ahead of the whole topic."""
-    return rows.selectExpr(f"'{entity.topic}' AS topic", *entity.columns, "CAST(NULL AS BIGINT) AS seq", "1 AS weight")
+    return rows.selectExpr(f"'{entity.topic}' AS topic", *entity.columns, "CAST(NULL AS BIGINT) AS seq", "1 AS _weight")
 
 
 def is_usable(entity: Entity, reading: Reading = AFTER_FIRST) -> str:

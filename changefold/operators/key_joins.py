@@ -1,7 +1,7 @@
 """Joining keyed tables on their shared key while they change.
 
 The tables' change rows are unioned instead of joined. Each row fills one *slot*, a struct of its
-``seq``, whether the key is ``live`` after it, and its values. The greatest slot seen so far is the
+``seq``, whether the key is ``_live`` after it, and its values. The greatest slot seen so far is the
 table's current row, and the join has a row while all slots are live. However many tables there are,
 that takes one shuffle and never pairs one version with another.
 """
@@ -20,7 +20,7 @@ from changefold.operators.relational import aggregate
 from changefold.operators.running import running
 from changefold.scratch import stage
 
-ARRIVAL_ORDER = ("seq", "topic", "weight")
+ARRIVAL_ORDER = ("seq", "topic", "_weight")
 
 
 def join_snapshots(tables: Iterable[DataFrame], join: KeyJoin) -> DataFrame:
@@ -42,7 +42,7 @@ def to_slots(changes: DataFrame, join: KeyJoin) -> DataFrame:
     given = changes.columns
     values = {entity: [column for column in entity.values if column in given] for entity in join.entities}
     slots = [
-        f"CASE WHEN topic = '{entity.topic}' THEN struct({listed(['seq', 'weight > 0 AS live', *columns])}) END"
+        f"CASE WHEN topic = '{entity.topic}' THEN struct({listed(['seq', '_weight > 0 AS _live', *columns])}) END"
         f" AS {entity.slot}"
         for entity, columns in values.items()
     ]
@@ -56,7 +56,7 @@ def slots_schema(join: KeyJoin) -> str:
     slots = []
     for entity in join.entities:
         values = [f"{field.column} {field.type}" for field in entity.fields if field.column not in join.key]
-        slots.append(f"{entity.slot} struct<{listed(['seq bigint', 'live boolean', *values])}>")
+        slots.append(f"{entity.slot} struct<{listed(['seq bigint', '_live boolean', *values])}>")
     return listed(key + slots)
 
 
@@ -67,7 +67,7 @@ def latest_slots(slots: DataFrame, join: KeyJoin, *by: str) -> DataFrame:
 
 def is_complete(join: KeyJoin, prefix: str = "") -> str:
     """Whether every table has a row, going by the slot columns that start with ``prefix``."""
-    return f"coalesce({' AND '.join(f'{prefix}{entity.slot}.live' for entity in join.entities)}, false)"
+    return f"coalesce({' AND '.join(f'{prefix}{entity.slot}._live' for entity in join.entities)}, false)"
 
 
 def last_seq(join: KeyJoin) -> str:

@@ -6,8 +6,11 @@ task. Sets of offsets are kept as *blocks*: one 64-bit mask per 64 consecutive o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from changefold.functions.columns import any_of, quoted
 from changefold.operators.relational import aggregate
 from changefold.operators.running import running
 from changefold.operators.skew import lookup_join
@@ -23,11 +26,22 @@ _BLOCK_OF_OFFSET = "shiftright(log_offset, 6) AS block"
 _BIT_OF_OFFSET = "shiftleft(1L, CAST(log_offset & 63 AS INT))"
 # Flipping all bits reverses the order of integers and, unlike negation, cannot overflow.
 _EARLIEST = "~seq"
+_MOST_PUSHED_POSITIONS = 1000
+
+
+def redeliveries(records: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """``topic`` and ``seq`` of the records whose position has come with a lower ``seq``, or is in the blocks ``seen``.
+
+    Only the position columns are read and shuffled.
+    """
+    positions = records.select(*POSITION, "seq")
+    firsts = aggregate(positions if seen is None else outside_blocks(positions, seen), POSITION, "min(seq) AS seq")
+    return positions.select("topic", "seq").join(firsts, ["topic", "seq"], "left_anti")
 
 
-def first_deliveries(records: DataFrame) -> DataFrame:
-    """The record with the lowest ``seq`` at each position."""
-    return latest(records, POSITION, [_EARLIEST])
+def without_records(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The records, or rows made from them, whose ``topic`` and ``seq`` are not in a stored table."""
+    return lookup_join(rows, unwanted, ["topic", "seq"], "left_anti", spread_by=()).select(rows.columns)
 
 
 def offset_blocks(records: DataFrame) -> DataFrame:
@@ -84,10 +98,18 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 
 
 def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The first delivery of every offset at or past its partition's ``next_offset``, or of all without one."""
-    starts = stage(positions.selectExpr(*PARTITION, "next_offset"))
-    placed = lookup_join(records, starts, PARTITION, "left", spread_by=["seq"])
-    return first_deliveries(placed.where("next_offset IS NULL OR log_offset >= next_offset").drop("next_offset"))
+    """Every record at or past its partition's ``next_offset``, and all of a partition without one.
+
+    Up to a thousand positions become a filter that reaches the scan, which then skips what has been read.
+    """
+    starts = positions.selectExpr(*PARTITION, "next_offset")
+    some = starts.take(_MOST_PUSHED_POSITIONS + 1)
+    consumed = [f"topic = {quoted(topic)} AND partition_no = {no} AND log_offset < {start}L" for topic, no, start in some]
+    unread = records.where(f"NOT {any_of(consumed)}")
+    if len(some) <= _MOST_PUSHED_POSITIONS:
+        return unread
+    placed = lookup_join(unread, stage(starts), PARTITION, "left", spread_by=["seq"])
+    return placed.where("next_offset IS NULL OR log_offset >= next_offset").select(records.columns)
 
 
 def group_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
@@ -129,23 +151,16 @@ def group_lag(records: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def assign_positions(messages: DataFrame, partitions: int, earlier: DataFrame | None = None) -> DataFrame:
-    """Give messages with a ``seq`` a partition, by their key, and gapless offsets in ``seq`` order.
+def with_partition(messages: DataFrame, partitions: int) -> DataFrame:
+    """Add ``partition_no``, by the message's key or, without one, by its value."""
+    key_hash = "IF(msg_key IS NULL, hash(msg_value), hash(msg_key))"
+    return messages.selectExpr("*", f"pmod({key_hash}, {partitions}) AS partition_no")
 
-    Offsets continue after those of the ``earlier`` records. Messages without a key are spread by ``seq``.
-    """
-    placed = stage(
-        messages.selectExpr("*", f"pmod(IF(msg_key IS NULL, hash(seq), hash(msg_key)), {partitions}) AS partition_no")
-    )
-    counted = placed.selectExpr("*", "1L AS taken")
-    if earlier is not None:
-        ends = stage(aggregate(earlier, PARTITION, "max(log_offset) + 1 AS taken"))
-        counted = counted.unionByName(ends, allowMissingColumns=True)
-    return (
-        running(counted, PARTITION, ["seq"], {"taken": "sum"})
-        .where("seq IS NOT NULL")
-        .selectExpr(*placed.columns, "running_taken - 1 AS log_offset")
-    )
+
+def with_offsets(placed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``log_offset`` to a stored frame. It counts each partition's messages from 0, in ``order``."""
+    counted = running(placed.selectExpr("*", "1L AS taken"), PARTITION, order, {"taken": "sum"})
+    return counted.selectExpr(*placed.columns, "running_taken - 1 AS log_offset")
 
 
 def with_send_order(records: DataFrame) -> DataFrame:

@@ -75,13 +75,14 @@ def lookup_join(
 
     A small table is broadcast. Otherwise the rows of hot keys are salted by ``spread_by``, columns
     that vary within a key, and only the table's rows for those keys are copied to every salt.
+    An empty ``spread_by`` says that the rows cannot crowd, which saves the search for hot keys.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(rows, key) if spread_by else None
     if hot is None:
         return rows.join(table, list(key), how)
     salt = f"pmod(hash({listed(spread_by)}), {hot.salts})"

@@ -29,7 +29,7 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("seq",))
 
 def current_rows(changes: DataFrame, entity: Entity) -> DataFrame:
     """The change row that stands for each key. A key whose last change removes it has none."""
-    return latest(changes, entity.key, entity.order).where("weight > 0")
+    return latest(changes, entity.key, entity.order).where("_weight > 0")
 
 
 def upsert_rows(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -38,16 +38,16 @@ def upsert_rows(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def net_weights(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct row with its summed ``weight``, unless that is 0.
+    """Each distinct row with its summed ``_weight``, unless that is 0.
 
     Negative sums stay, so that an early retraction still cancels its addition later.
     """
-    return aggregate(changes, columns, "sum(weight) AS weight").where("weight != 0")
+    return aggregate(changes, columns, "sum(_weight) AS _weight").where("_weight != 0")
 
 
 def standing_rows(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A table without a key: each distinct row whose additions outnumber its retractions by ``copies``."""
-    return aggregate(changes, columns, "sum(weight) AS copies").where("copies > 0")
+    return aggregate(changes, columns, "sum(_weight) AS copies").where("copies > 0")
 
 
 def repeat_rows(counted: DataFrame, count: str = "copies") -> DataFrame:

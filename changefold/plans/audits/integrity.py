@@ -50,15 +50,15 @@ def unmatched_retractions(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A payment's balance starts at its copies in the dump. An update retracts before it adds.
     """
-    changes = read_changes(spark, source_dir, LEDGER, reading=SIGNED).selectExpr(*LEDGER.columns, "seq", "weight")
-    opening = aggregate(read_export(spark, source_dir, "payment_dump"), LEDGER.columns, "count(*) AS weight")
+    changes = read_changes(spark, source_dir, LEDGER, reading=SIGNED).selectExpr(*LEDGER.columns, "seq", "_weight")
+    opening = aggregate(read_export(spark, source_dir, "payment_dump"), LEDGER.columns, "count(*) AS _weight")
     movements = stage(union_all([changes, opening]))
     return aggregate(
-        running(movements, LEDGER.columns, ["seq", "weight"], {"weight": "sum"}),
+        running(movements, LEDGER.columns, ["seq", "_weight"], {"_weight": "sum"}),
         LEDGER.columns,
-        "min(seq) FILTER (WHERE running_weight < 0) AS first_seq",
-        "min(running_weight) AS lowest_balance",
-        "sum(weight) AS final_balance",
+        "min(seq) FILTER (WHERE running__weight < 0) AS first_seq",
+        "min(running__weight) AS lowest_balance",
+        "sum(_weight) AS final_balance",
     ).where("lowest_balance < 0")
 
 
@@ -69,7 +69,7 @@ def order_sensitive_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """
 
     def one_topic(entity: Entity) -> DataFrame:
-        outcome = f"CASE WHEN weight > 0 THEN struct({listed(entity.values)}) END AS outcome"
+        outcome = f"CASE WHEN _weight > 0 THEN struct({listed(entity.values)}) END AS outcome"
         return (
             aggregate(
                 read_changes(spark, source_dir, entity, keep=["partition_no"]),
@@ -93,7 +93,7 @@ def replica_reconciliation(spark: SparkSession, source_dir: str, *, extract_date
     cutoff = utc_midnight(date.fromisoformat(extract_date))
     dump = as_initial_changes(read_export(spark, source_dir, "company_dump"), COMPANIES)
     changes = read_changes(spark, source_dir, COMPANIES).where(f"logged_at < {cutoff}")
-    replica = latest(union_all([dump, changes]), COMPANIES.key, ["seq", "weight"]).where("weight > 0")
+    replica = latest(union_all([dump, changes]), COMPANIES.key, ["seq", "_weight"]).where("_weight > 0")
     finding = """
         CASE WHEN before IS NULL THEN 'missing_in_replica' WHEN after IS NULL THEN 'missing_in_source'
              WHEN before.company_id != after.company_id THEN 'company_differs' ELSE 'name_differs' END AS finding"""

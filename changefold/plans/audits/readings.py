@@ -40,7 +40,7 @@ def image_choice_impact(spark: SparkSession, source_dir: str) -> DataFrame:
         stored = f"struct(seq, struct({listed(entity.values)}) AS contents)"
         return (
             aggregate(
-                _final_changes(spark, source_dir, entity, readings).where("weight > 0"),
+                _final_changes(spark, source_dir, entity, readings).where("_weight > 0"),
                 ["topic", "client_id"],
                 *(f"max({stored}) FILTER (WHERE reading = '{name}') AS {name}" for name in readings),
             )
@@ -80,18 +80,18 @@ def stale_payment_overwrites(spark: SparkSession, source_dir: str) -> DataFrame:
     payments = aggregate(
         _read_all_ways(spark, source_dir, PAYMENTS, {"shown": AFTER_FIRST, "ledger": SIGNED}),
         LEDGER.columns,
-        "sum(weight) FILTER (WHERE reading = 'ledger') AS copies",
+        "sum(_weight) FILTER (WHERE reading = 'ledger') AS copies",
         "max(seq) FILTER (WHERE reading = 'shown') AS seq",
-        "max_by(weight, seq) FILTER (WHERE reading = 'shown') AS weight",
+        "max_by(_weight, seq) FILTER (WHERE reading = 'shown') AS _weight",
     )
     return (
         aggregate(
             payments,
             ["client_id"],
-            "max(struct(seq, weight, amount, tm_ms)) AS shown",
+            "max(struct(seq, _weight, amount, tm_ms)) AS shown",
             "max(struct(tm_ms, amount)) FILTER (WHERE copies > 0) AS newest",
         )
-        .where("shown.weight > 0 AND shown.tm_ms < newest.tm_ms")
+        .where("shown._weight > 0 AND shown.tm_ms < newest.tm_ms")
         .selectExpr(
             "client_id",
             *(f"shown.{column} AS shown_{column}" for column in ("amount", "tm_ms", "seq")),

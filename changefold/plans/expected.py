@@ -13,6 +13,9 @@ _FOLDER = Path(__file__).parent
 
 def expected_sql() -> dict[str, str]:
     """One self-contained statement per job whose result SQL can state exactly."""
-    definitions = (_FOLDER / "feed_definitions.sql").read_text("utf-8")
-    statements = sorted(_FOLDER.glob("*/*.sql"))
-    return {path.stem: f"{definitions}SELECT * FROM (\n{path.read_text('utf-8')})" for path in statements}
+    return {path.stem: with_definitions(path.read_text("utf-8")) for path in sorted(_FOLDER.glob("*/*.sql"))}
+
+
+def with_definitions(statement: str) -> str:
+    """A statement behind the terms that all of them share, such as ``envelopes`` and ``signed_rows``."""
+    return f"{(_FOLDER / 'feed_definitions.sql').read_text('utf-8')}SELECT * FROM (\n{statement})"

@@ -10,13 +10,11 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.concurrency import side_by_side
-from changefold.entity import Entity
 from changefold.functions.columns import LOG_DATE, listed, utc_midnight
 from changefold.model import CLIENTS, COMPANIES, ENTITIES, PAYMENTS, PORTFOLIO
 from changefold.operators.changelogs import upsert_changes
 from changefold.operators.changes import Reading, Upserts, skipped, used
 from changefold.operators.key_joins import (
-    ARRIVAL_ORDER,
     is_complete,
     join_changelog,
     join_current,
@@ -30,11 +28,9 @@ from changefold.operators.key_joins import (
     to_slots,
 )
 from changefold.operators.relational import aggregate
-from changefold.operators.snapshots import latest
 from changefold.scratch import staged
 from changefold.sources.feeds import read_changes, read_interpreted
 from changefold.sources.tables import output_folder, write_table
-from changefold.sources.topics import per_topic
 
 # The snapshot dates unless others are given: the month ends of the first quarter of 2024.
 MONTH_ENDS = ("2024-01-31", "2024-02-29", "2024-03-31")
@@ -47,13 +43,7 @@ def portfolio_current(spark: SparkSession, source_dir: str, output_dir: str | No
     to arrive. Writes ``Portfolio``, and ``quarantine`` with the reason for each record left unused.
     """
     output = output_folder(spark, output_dir)
-
-    def reduce_topic(entity: Entity) -> DataFrame:
-        # An unused record forms a group of its own, so one pass yields the table and the quarantine.
-        rows = read_interpreted(spark, source_dir, entity).selectExpr(*ARRIVAL_ORDER, *entity.columns, "skipped")
-        return latest(rows, ["topic", *entity.key, "skipped"])
-
-    with staged(join_inputs(per_topic(spark, ENTITIES, reduce_topic), PORTFOLIO, "skipped")) as rows:
+    with staged(join_inputs(read_interpreted(spark, source_dir, *ENTITIES), PORTFOLIO, "skipped")) as rows:
         portfolios, _ = side_by_side(
             spark,
             lambda: write_table(join_current(used(rows), PORTFOLIO), f"{output}/{PORTFOLIO.label}"),
@@ -127,14 +117,14 @@ def portfolio_month_end_snapshots(
 def incomplete_portfolios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the clients who have some rows but no portfolio, and which rows never came or were removed."""
     statuses = [
-        f"CASE WHEN {entity.slot} IS NULL THEN 'never' WHEN {entity.slot}.live THEN 'present' ELSE 'removed' END"
+        f"CASE WHEN {entity.slot} IS NULL THEN 'never' WHEN {entity.slot}._live THEN 'present' ELSE 'removed' END"
         f" AS {name}_status"
         for name, entity in {"client": CLIENTS, "company": COMPANIES, "payment": PAYMENTS}.items()
     ]
-    changes = read_changes(spark, source_dir, *ENTITIES).selectExpr("topic", "seq", "weight", "client_id")
+    changes = read_changes(spark, source_dir, *ENTITIES).selectExpr("topic", "seq", "_weight", "client_id")
     return (
         latest_slots(to_slots(changes, PORTFOLIO), PORTFOLIO)
-        .where(f"NOT {is_complete(PORTFOLIO)} AND ({' OR '.join(f'{entity.slot}.live' for entity in ENTITIES)})")
+        .where(f"NOT {is_complete(PORTFOLIO)} AND ({' OR '.join(f'{entity.slot}._live' for entity in ENTITIES)})")
         .selectExpr("client_id", *statuses, f"{last_seq(PORTFOLIO)} AS last_seq")
     )
 
@@ -147,7 +137,7 @@ def portfolio_completion_delay(spark: SparkSession, source_dir: str) -> DataFram
     """
     moment = "struct(seq, topic, unix_millis(logged_at) AS millis)"
     presence = replace(PORTFOLIO, columns=())
-    stores = replay_changes(read_changes(spark, source_dir, *ENTITIES), presence, "logged_at").where("weight > 0")
+    stores = replay_changes(read_changes(spark, source_dir, *ENTITIES), presence, "logged_at").where("_weight > 0")
     return (
         aggregate(
             stores,

@@ -14,7 +14,7 @@ from changefold.plans.portfolio.live import portfolio_table_job
 from changefold.plans.topics.publishing import changed_rows_as_updates, dumps_as_inserts
 from changefold.sources.broker import Broker, Kafka, to_broker_layout
 from changefold.sources.tables import job_folders
-from changefold.streaming.jobs import DRAIN, Pace, StreamJob
+from changefold.streaming import DRAIN, Pace, StreamJob
 from changefold.streaming.landing import land_topics
 
 LOCAL_KAFKA = Kafka()

@@ -19,7 +19,7 @@ from changefold.operators.snapshots import latest
 from changefold.sources.batches import INITIAL_LOAD, ResultTable, counted_table
 from changefold.sources.exports import read_export
 from changefold.sources.tables import job_folders
-from changefold.streaming.jobs import DRAIN, Pace, StreamJob
+from changefold.streaming import DRAIN, Pace, StreamJob
 from changefold.streaming.joins import changelog_schema, key_join_updates, run_key_join, saved_slots, whole_slots
 from changefold.streaming.keyless_joins import KeylessJoin
 
@@ -93,7 +93,7 @@ def keyed_state_export(
 def read_portfolio_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The rows in a portfolio job's saved state, incomplete clients included. The state is only read."""
     held = [
-        f"CASE WHEN {entity.slot}.live THEN {entity.slot}.{column} END AS {column}"
+        f"CASE WHEN {entity.slot}._live THEN {entity.slot}.{column} END AS {column}"
         for entity in ENTITIES
         for column in entity.values
     ]
@@ -154,13 +154,13 @@ def company_change_alerts_stream(
     old, new, client = f"previous_{COMPANIES.slot}", f"running_{COMPANIES.slot}", f"running_{CLIENTS.slot}"
 
     def moves(replayed: DataFrame) -> DataFrame:
-        return replayed.where(f"{old}.live AND {new}.live AND {old}.company_id != {new}.company_id").selectExpr(
+        return replayed.where(f"{old}._live AND {new}._live AND {old}.company_id != {new}.company_id").selectExpr(
             "seq",
             "client_id",
             f"{old}.company_id AS old_company_id",
             f"{new}.company_id AS new_company_id",
             f"{new}.company_name AS new_company_name",
-            *(f"CASE WHEN {client}.live THEN {client}.{column} END AS {column}" for column in ("name", "surname")),
+            *(f"CASE WHEN {client}._live THEN {client}.{column} END AS {column}" for column in ("name", "surname")),
         )
 
     job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
@@ -192,7 +192,7 @@ def portfolio_declared_tables_job(
     readings = {CLIENTS: BEFORE_FIRST, COMPANIES: SIGNED, LEDGER: SIGNED}
     join = KeylessJoin(job, payers, LEDGER)
     job.run_on_changes(job.interpreted(readings, strict=strict), join.apply)
-    return join.rows()
+    return join.changelog.total()
 
 
 def portfolio_upsert_sink_stream(
@@ -237,7 +237,7 @@ def company_totals_stream(
     shares = ResultTable(
         spark, f"{job.state_dir}/shares", "client_id bigint, company_id bigint, amount int", ["client_id"]
     )
-    amounts = counted_table(spark, f"{job.state_dir}/amounts", "company_id bigint, amount int")
+    amounts = counted_table(spark, f"{job.state_dir}/amounts", "company_id bigint, amount int", ["company_id"])
     totals = ResultTable(
         spark,
         f"{job.output_dir}/CompanyTotals",
@@ -247,15 +247,15 @@ def company_totals_stream(
 
     def update_totals(batch: int) -> None:
         touched = shares.updates_of(batch)
-        added = touched.where(_HAS_PORTFOLIO).selectExpr("company_id", "amount", "1 AS weight")
+        added = touched.where(_HAS_PORTFOLIO).selectExpr("company_id", "amount", "1 AS _weight")
         retracted = shares.read(batch - 1, matching=touched.select("client_id"))
-        amounts.apply(batch, added.union(retracted.selectExpr("company_id", "amount", "-1 AS weight")))
+        amounts.apply(batch, added.union(retracted.selectExpr("company_id", "amount", "-1 AS _weight")))
         affected = amounts.changes_of(batch).select("company_id").distinct()
         fresh = aggregate(
             union_all([amounts.read(batch, matching=affected), affected]),
             ["company_id"],
-            "sum(weight) AS portfolios",
-            "sum(weight * amount) AS total_amount",
+            "sum(_weight) AS portfolios",
+            "sum(_weight * amount) AS total_amount",
             "max(amount) AS max_amount",
         )
         totals.update(batch, fresh, stands="portfolios IS NOT NULL")

@@ -95,7 +95,7 @@ def _histories(changes: DataFrame, months: list[date]) -> DataFrame:
         for start, end in ends.items()
     )
     events = changes.selectExpr("*", f"inline(array({spans}))").selectExpr(
-        *("month_start", "client_id", "topic", "seq", "weight"),
+        *("month_start", "client_id", "topic", "seq", "_weight"),
         "logged_at < month_start AS known",
         "topic = 'payments' AND op = 'c' AND logged_at < month_end AS pays",
         f"(unix_millis(month_start) - unix_millis(logged_at)) / {MILLIS_PER_DAY} AS age",
@@ -108,8 +108,8 @@ def _histories(changes: DataFrame, months: list[date]) -> DataFrame:
         "min(age) FILTER (WHERE known AND pays) AS idle_days",
         "max(age) FILTER (WHERE known AND pays) AS paying_days",
         "max(age) FILTER (WHERE known) AS known_days",
-        "max_by(weight, seq) FILTER (WHERE known AND topic = 'clients') AS client_weight",
-        "max_by(weight, seq) FILTER (WHERE known AND topic = 'companies') AS company_weight",
+        "max_by(_weight, seq) FILTER (WHERE known AND topic = 'clients') AS client_weight",
+        "max_by(_weight, seq) FILTER (WHERE known AND topic = 'companies') AS company_weight",
         "count_if(pays AND NOT known) = 0 AS lapsed",
     ).where("prior_payments > 0")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.functions.columns import MILLIS_PER_HOUR, floor_div
@@ -15,10 +17,11 @@ from changefold.scratch import stage
 from changefold.sources.batches import ResultTable
 from changefold.sources.exports import read_export
 from changefold.sources.feeds import read_changes
-from changefold.streaming.jobs import DRAIN, Pace, StreamJob
+from changefold.streaming import DRAIN, IN_STEPS, Pace, StreamJob
+from changefold.streaming.keyed_rules import KeyedRule, Values, run_keyed_rule
 
 # The amount is widened first, because the lowest INT has no negation.
-_SIGNED_AMOUNT = "weight * CAST(amount AS BIGINT)"
+_SIGNED_AMOUNT = "_weight * CAST(amount AS BIGINT)"
 
 
 def client_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,13 +29,13 @@ def client_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     halfway = "row_kind = '-U' AND after.client_id = client_id AS halfway"
     movements = stage(
         read_changes(spark, source_dir, LEDGER, reading=SIGNED, keep=["after"]).selectExpr(
-            "seq", "client_id", "weight", f"{_SIGNED_AMOUNT} AS amount", halfway
+            "seq", "client_id", "_weight", f"{_SIGNED_AMOUNT} AS amount", halfway
         )
     )
     return (
-        running(movements, ["client_id"], ["seq", "weight"], {"weight": "sum", "amount": "sum"})
+        running(movements, ["client_id"], ["seq", "_weight"], {"_weight": "sum", "amount": "sum"})
         .where("NOT halfway")
-        .selectExpr("seq", "client_id", "running_weight AS net_payments", "running_amount AS net_amount")
+        .selectExpr("seq", "client_id", "running__weight AS net_payments", "running_amount AS net_amount")
     )
 
 
@@ -47,7 +50,7 @@ def payments_with_company_at_payment_time(spark: SparkSession, source_dir: str)
         "client_id",
         "unix_millis(logged_at) AS tm_ms",
         "struct(logged_at, seq) AS sent",
-        *(f"CASE WHEN weight > 0 THEN {column} END AS {column}" for column in COMPANIES.values),
+        *(f"CASE WHEN _weight > 0 THEN {column} END AS {column}" for column in COMPANIES.values),
     )
     memberships = union_all([changes, read_export(spark, source_dir, "company_dump")])
     return as_of_join(payments, memberships, ["client_id"], "tm_ms", "sent").selectExpr(
@@ -73,8 +76,44 @@ def hourly_payment_volume_stream(
     volume = aggregate(
         used(job.interpreted({LEDGER: SIGNED})),
         [f"{floor_div('tm_ms', MILLIS_PER_HOUR)} AS epoch_hour"],
-        "sum(weight) AS net_payments",
+        "sum(_weight) AS net_payments",
         f"sum({_SIGNED_AMOUNT}) AS net_amount",
     )
     job.run_upserts(volume, stored, stands="net_payments != 0 OR net_amount != 0")
     return stored.read()
+
+
+def user_state_alerts_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    *,
+    threshold: int = 100_000,
+    pace: Pace = IN_STEPS,
+) -> DataFrame:
+    """Append an alert to ``Alerts`` whenever a client's net payments since their last alert reach the threshold.
+
+    What one record adds and retracts for one client is one event. An alert has its number, the record's ``seq``, and
+    the ``events`` and ``balance`` since the last one. Pass a rule of your own to ``run_keyed_rule`` in the same way.
+    """
+
+    def net_amounts(changes: DataFrame) -> DataFrame:
+        return aggregate(changes, ["client_id", "seq"], f"sum({_SIGNED_AMOUNT}) AS amount")
+
+    def step(state: Values, event: Values) -> Iterator[Values]:
+        state.update(events=state["events"] + 1, balance=state["balance"] + event["amount"])
+        if state["balance"] >= threshold:
+            state["alert_no"] += 1
+            yield state | {"seq": event["seq"]}
+            state.update(events=0, balance=0)
+
+    rule = KeyedRule(
+        key="client_id bigint",
+        state="alert_no bigint, events bigint, balance bigint",
+        start={"alert_no": 0, "events": 0, "balance": 0},
+        output="alert_no bigint, seq bigint, events bigint, balance bigint",
+        step=step,
+    )
+    job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
+    return run_keyed_rule(job, "Alerts", rule, {LEDGER: SIGNED}, net_amounts)

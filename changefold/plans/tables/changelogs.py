@@ -34,10 +34,10 @@ def retract_changelog(spark: SparkSession, source_dir: str, output_dir: str | No
     """
     output = output_folder(spark, output_dir)
     interpreted = read_interpreted(spark, source_dir, LEDGER, reading=SIGNED)
-    with staged(interpreted.selectExpr("seq", "step_no", "row_kind", "weight", *LEDGER.columns, "skipped")) as rows:
+    with staged(interpreted.selectExpr("seq", "step_no", "row_kind", "_weight", *LEDGER.columns, "skipped")) as rows:
         changelog, _ = side_by_side(
             spark,
-            lambda: write_table(used(rows), f"{output}/{LEDGER.label}"),
+            lambda: write_table(used(rows).withColumnRenamed("_weight", "weight"), f"{output}/{LEDGER.label}"),
             lambda: write_table(skipped(rows), f"{output}/quarantine"),
         )
     return changelog

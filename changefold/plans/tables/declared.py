@@ -17,7 +17,8 @@ from changefold.operators.snapshots import current_rows, repeat_rows, standing_r
 from changefold.sources.catalog import declared_entity, stream_feed
 from changefold.sources.feeds import read_changes
 from changefold.sources.topics import RECORD_SCHEMA, stream_path
-from changefold.streaming.jobs import DRAIN, Pace, StreamJob
+from changefold.streaming import DRAIN, IN_STEPS, Pace, StreamJob
+from changefold.streaming.foreign_key_joins import ForeignKeyJoin
 from changefold.streaming.tables import run_live_table, run_standing_query
 
 # The tables that analysts see: the current client and company per client, and every standing payment.
@@ -29,6 +30,9 @@ PAYMENT_FEED_DDL = """
                    'changefold.columns' = 'clientId BIGINT NOT NULL, amount INT NOT NULL, tmMs BIGINT NOT NULL')
 """
 
+MEMBER_COLUMNS = "clientId BIGINT NOT NULL, companyId BIGINT NOT NULL, companyName STRING NOT NULL"
+DIRECTORY_COLUMNS = "companyId BIGINT NOT NULL, companyName STRING NOT NULL"
+
 TOP_PAYERS = """
     WITH paid AS (
         SELECT client_id, count(*) AS payments, sum(amount) AS total_amount FROM payments GROUP BY client_id
@@ -86,11 +90,40 @@ def keyless_payment_table_job(
     feed = f"payment_feed_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
     spark.sql(PAYMENT_FEED_DDL.format(feed=feed, record_schema=RECORD_SCHEMA, location=quoted(location)))
     payments = declared_entity(spark, feed)
-    records = job.spread(stream_feed(spark, feed, payments, **pace.source_options), LEDGER)
+    records = stream_feed(spark, feed, payments, **pace.source_options)
     run_live_table(job, payments, interpret(decode(records, payments), payments, SIGNED, strict=strict))
     return spark.sql("SELECT * FROM payments")
 
 
+def foreign_key_join_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    *,
+    member_name: str = "member_company_name",
+    directory_name: str = "directory_company_name",
+    pace: Pace = IN_STEPS,
+) -> DataFrame:
+    """Keep every client's company row joined to that company's latest name, so that a new name reaches all its clients.
+
+    Both tables follow the company topic. ``members`` holds its current rows by client. ``directory`` holds, by
+    company, the name in the last row that was stored for any client. Both have a ``company_name``, which the join
+    shows as ``member_name`` and ``directory_name``. Its changes go under ``Membership`` and the result is their sum.
+    """
+    job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
+    members = Entity.from_ddl(COMPANIES.topic, MEMBER_COLUMNS, key=["client_id"], table=COMPANIES.table)
+    directory = Entity.from_ddl("directory", DIRECTORY_COLUMNS, key=["company_id"])
+    members, directory = members.renamed(company_name=member_name), directory.renamed(company_name=directory_name)
+    join = ForeignKeyJoin(job, "Membership", members, directory)
+
+    def handle(batch: int, changes: DataFrame) -> None:
+        join.apply(batch, changes, changes.where("_weight > 0").withColumnRenamed(member_name, directory_name))
+
+    job.run_on_changes(job.interpreted({members: AFTER_FIRST}), handle, ordered=[members])
+    return join.changelog.total()
+
+
 def register_tables(spark: SparkSession, source_dir: str) -> None:
     """Register ``clients``, ``companies`` and ``payments`` as views of the stored topics."""
 
@@ -124,10 +157,14 @@ def continuous_sql_changelog(
     state_dir: str | None = None,
     *,
     sql: str = COMPANY_TURNOVER,
+    keyed: bool = False,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Run your own SQL over ``clients``, ``companies`` and ``payments`` as a standing query.
 
     After every micro-batch, the rows that entered or left the answer are appended under ``Result``.
+    ``keyed`` promises that the answer has a ``client_id`` and that its rows for a client depend on that client's
+    rows alone. A micro-batch then answers the query only for the clients that it touches.
     """
-    return run_standing_query(StreamJob(spark, source_dir, output_dir, state_dir, pace), sql, SQL_TABLES)
+    job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
+    return run_standing_query(job, sql, SQL_TABLES, CLIENTS.key if keyed else ())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.model import CLIENTS, LEDGER
 from changefold.operators.changes import SIGNED, as_initial_changes, change_rows
 from changefold.operators.decoding import decode
+from changefold.operators.offsets import without_records
 from changefold.sources.batches import INITIAL_LOAD, StoredTable, counted_table, keyed_table
 from changefold.sources.exports import read_export
 from changefold.sources.progress import pending_batches
@@ -33,14 +34,14 @@ def client_replica_merge(
     """
     output_dir, state_dir = job_folders(spark, output_dir, state_dir)
     replica = client_replica(spark, output_dir)
-    stored = [*CLIENTS.columns, "seq", "weight"]
+    stored = [*CLIENTS.columns, "seq", "_weight"]
     if not replica.has(INITIAL_LOAD):
         dump = as_initial_changes(read_export(spark, source_dir, "client_dump"), CLIENTS)
         replica.apply(INITIAL_LOAD, dump.selectExpr(*stored))
     records = read_topic(spark, source_dir, CLIENTS)
     for batch, in_batch in pending_batches(records, f"{state_dir}/progress", replica.last_batch(), batches):
         replica.apply(batch, change_rows(decode(records.where(in_batch), CLIENTS), CLIENTS).selectExpr(*stored))
-    return replica.read().where("weight > 0").selectExpr(*CLIENTS.columns, "seq AS last_seq")
+    return replica.read().where("_weight > 0").selectExpr(*CLIENTS.columns, "seq AS last_seq")
 
 
 def payment_ledger_merge(
@@ -58,16 +59,17 @@ def payment_ledger_merge(
     """
     output_dir, state_dir = job_folders(spark, output_dir, state_dir)
     ledger = payment_ledger(spark, output_dir)
-    stored = [*LEDGER.columns, "weight"]
+    stored = [*LEDGER.columns, "_weight"]
     if not ledger.has(INITIAL_LOAD):
         dump = as_initial_changes(read_export(spark, source_dir, "payment_dump"), LEDGER)
         ledger.apply(INITIAL_LOAD, dump.selectExpr(*stored))
     records = read_topic(spark, source_dir, LEDGER)
     seen = SeenPositions(spark, state_dir)
     for batch, in_batch in pending_batches(records, f"{state_dir}/progress", ledger.last_batch(), batches):
-        with seen.admit(batch, records.where(in_batch)) as fresh:
-            ledger.apply(batch, change_rows(decode(fresh, LEDGER), LEDGER, SIGNED).selectExpr(*stored))
-    return ledger.read().where("weight > 0").withColumnRenamed("weight", "copies")
+        changes = change_rows(decode(records.where(in_batch), LEDGER), LEDGER, SIGNED)
+        with seen.repeats(batch, records.where(in_batch)) as repeats:
+            ledger.apply(batch, without_records(changes, repeats).selectExpr(*stored))
+    return ledger.read().where("_weight > 0").withColumnRenamed("_weight", "copies")
 
 
 def client_replica(spark: SparkSession, output_dir: str) -> StoredTable:

@@ -8,16 +8,24 @@ from changefold.entity import Entity
 from changefold.functions.columns import LOG_DATE
 from changefold.model import ENTITIES
 from changefold.operators.decoding import decode
-from changefold.operators.offsets import PARTITION, POSITION, committed_positions, unread_records
+from changefold.operators.offsets import (
+    PARTITION,
+    POSITION,
+    committed_positions,
+    redeliveries,
+    unread_records,
+    without_records,
+)
 from changefold.operators.relational import aggregate, union_all
 from changefold.operators.snapshots import latest
+from changefold.scratch import staged
 from changefold.sources.batches import BatchFolder
 from changefold.sources.exports import COMMIT_SCHEMA, read_commits
 from changefold.sources.tables import job_folders
 from changefold.sources.topic_sinks import TopicBatches
 from changefold.sources.topics import RECORD_SCHEMA, per_topic, read_topics
+from changefold.streaming import DRAIN, Pace, StreamJob
 from changefold.streaming.deliveries import SeenPositions
-from changefold.streaming.jobs import DRAIN, Pace, StreamJob
 
 _OWN_GROUP = "concat(topic, '-group')"
 
@@ -32,12 +40,13 @@ def archive_topics_stream(
 ) -> DataFrame:
     """Land every raw record exactly once in ``archive``, split by topic and UTC day, and summarise it.
 
-    Spark's file sink lists the finished files in its own log, so readers never see a repeated batch.
+    Spark's file sink lists the finished files in its own log, so readers never see a repeated batch. A batch
+    is rebalanced first, so a day gets one file for its late records and a busy day as many as it needs.
     """
     job = StreamJob(spark, source_dir, output_dir, state_dir, pace)
     folders = ("topic", "log_date")
     records = union_all(map(job.records, ENTITIES)).selectExpr("*", LOG_DATE)
-    path = job.run_to_files(records, "archive", "parquet", folders)
+    path = job.run_to_files(records.hint("rebalance", *folders), "archive", "parquet", folders)
     return aggregate(
         spark.read.schema(records.schema).parquet(path),
         folders,
@@ -66,10 +75,10 @@ def drop_redeliveries_stream(
     topics = TopicBatches(spark, job.output_dir, ENTITIES)
 
     def handle(batch: int, records: DataFrame) -> None:
-        with seen.admit(batch, records) as fresh:
-            topics.write(batch, fresh)
+        with seen.repeats(batch, records) as repeats:
+            topics.write(batch, without_records(records, repeats))
 
-    job.run(union_all(map(job.records, ENTITIES)), handle, ordered=ENTITIES)
+    job.run_in_order(union_all(map(job.records, ENTITIES)), handle, ENTITIES)
     return topics.read().selectExpr(*POSITION, "seq", "msg_key")
 
 
@@ -89,7 +98,9 @@ def resume_from_commits(
     inherited = committed_positions(read_commits(spark, source_dir).where(f"group_name = {_OWN_GROUP}"))
     known = inherited.selectExpr("*", "false AS own").unionByName(saved.read().selectExpr("*", "true AS own"))
     positions = latest(known, PARTITION, ["own", "next_offset"])
-    unread.write(run, unread_records(read_topics(spark, source_dir, ENTITIES), positions))
+    records = unread_records(read_topics(spark, source_dir, ENTITIES), positions)
+    with staged(redeliveries(records)) as repeats:
+        unread.write(run, without_records(records, repeats))
 
     written = unread.read(run)
     reached = aggregate(written, PARTITION, "max(log_offset) + 1 AS next_offset")

@@ -14,7 +14,7 @@ from changefold.operators.key_joins import join_changelog, table_changelog
 from changefold.operators.relational import union_all
 from changefold.sources.feeds import read_changes
 from changefold.sources.tables import output_folder
-from changefold.streaming.jobs import DRAIN, Pace, StreamJob
+from changefold.streaming import DRAIN, Pace, StreamJob
 from changefold.streaming.joins import run_key_join
 
 

@@ -2,66 +2,93 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.entity import Entity
+from changefold.files import Location
 from changefold.model import COMPANIES, ENTITIES, PAYMENTS
 from changefold.operators.changes import is_usable
+from changefold.operators.decoding import decode
 from changefold.operators.encoding import SUBJECT, as_differences, as_inserts, as_updates, encode
 from changefold.operators.inspection import image_rows
-from changefold.operators.offsets import assign_positions
+from changefold.operators.offsets import with_offsets, with_partition
+from changefold.scratch import staged
 from changefold.sources.exports import DUMPS, read_export
-from changefold.sources.feeds import read_decoded, read_envelopes
-from changefold.sources.tables import output_folder
-from changefold.sources.topic_sinks import DEFAULT_PARTITIONS, publish, write_topic
+from changefold.sources.feeds import read_decoded
+from changefold.sources.tables import output_folder, table_path
+from changefold.sources.topic_sinks import DEFAULT_PARTITIONS, Publication, write_topic
 from changefold.sources.topics import per_topic
 
+_CHANGED_ROWS = {"company_extract": COMPANIES, "payment_dump": PAYMENTS}
+_COMPANY_EXPORTS = ("company_dump", "company_extract")
+
 
 def publish_inserts_job(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, partitions: int = DEFAULT_PARTITIONS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    publication: str | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Start the three topics by publishing every row of the table dumps as an insert event.
 
-    ``output_dir`` can then serve as any other job's ``source_dir``. Returns the messages as read back.
+    ``output_dir`` can then serve as any other job's ``source_dir``. Returns the messages as read back. A
+    ``publication`` of one name is sent once, so retries are safe. By default it is named after the exports' files.
     """
-    output = output_folder(spark, output_dir)
+    name = publication or _name("inserts", spark, source_dir, DUMPS)
+    sent = Publication(spark, output_folder(spark, output_dir), name)
     inserts = dumps_as_inserts(spark, source_dir)
-    publish(spark, inserts, output, partitions)
+    sent.send(inserts, partitions)
 
     def read_back(entity: Entity) -> DataFrame:
-        envelopes = read_envelopes(spark, output, entity)
+        envelopes = decode(sent.records(entity), entity)
         return envelopes.selectExpr("topic", "op", "before IS NOT NULL AS has_before", "after.*")
 
     return per_topic(spark, inserts, read_back)
 
 
 def publish_updates_job(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, partitions: int = DEFAULT_PARTITIONS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    publication: str | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Append the company extract and the payment dump to their topics as update events.
 
-    Each event carries its row as both images. Returns both images of this run's messages as read back.
+    Each event carries its row as both images. Returns both images of the messages as read back. A
+    ``publication`` of one name is sent once, so retries are safe. By default it is named after the exports' files.
     """
-    output = output_folder(spark, output_dir)
+    name = publication or _name("updates", spark, source_dir, _CHANGED_ROWS)
+    sent = Publication(spark, output_folder(spark, output_dir), name)
     updates = changed_rows_as_updates(spark, source_dir)
-    first_seq = publish(spark, updates, output, partitions)
-
-    def read_back(entity: Entity) -> DataFrame:
-        return image_rows(read_envelopes(spark, output, entity).where(f"seq >= {first_seq}L"), ["topic", "op"])
-
-    return per_topic(spark, updates, read_back)
+    sent.send(updates, partitions)
+    return per_topic(spark, updates, lambda entity: image_rows(decode(sent.records(entity), entity), ["topic", "op"]))
 
 
 def snapshot_diff_events(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, partitions: int = DEFAULT_PARTITIONS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    publication: str | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
-    """Publish the events that lead from the company dump to the later extract, to fill a gap in capture."""
-    output = output_folder(spark, output_dir)
-    earlier, later = (read_export(spark, source_dir, name) for name in ("company_dump", "company_extract"))
-    first_seq = publish(spark, {COMPANIES: as_differences(earlier, later, COMPANIES)}, output, partitions)
+    """Publish the events that lead from the company dump to the later extract, to fill a gap in capture.
+
+    A ``publication`` of one name is sent once, so retries are safe. By default it is named after the exports' files.
+    """
+    name = publication or _name("differences", spark, source_dir, _COMPANY_EXPORTS)
+    sent = Publication(spark, output_folder(spark, output_dir), name)
+    earlier, later = (read_export(spark, source_dir, export) for export in _COMPANY_EXPORTS)
+    sent.send({COMPANIES: as_differences(earlier, later, COMPANIES)}, partitions)
     images = [f"{side}.{column} AS {side}_{column}" for side in ("before", "after") for column in COMPANIES.values]
-    published = read_envelopes(spark, output, COMPANIES).where(f"seq >= {first_seq}L")
-    return published.selectExpr(f"{SUBJECT}.client_id AS client_id", "op", *images)
+    return decode(sent.records(COMPANIES), COMPANIES).selectExpr(f"{SUBJECT}.client_id AS client_id", "op", *images)
 
 
 def republish_clean_topics(
@@ -76,8 +103,8 @@ def republish_clean_topics(
 
     def one_topic(entity: Entity) -> DataFrame:
         changes = read_decoded(spark, source_dir, entity).where(is_usable(entity))
-        messages = encode(changes, entity, keep=["seq", "logged_at"])
-        return write_topic(assign_positions(messages, partitions), output, entity)
+        with staged(with_partition(encode(changes, entity, keep=["seq", "logged_at"]), partitions)) as messages:
+            return write_topic(with_offsets(messages, ["seq"]), output, entity)
 
     clean = per_topic(spark, ENTITIES, one_topic)
     return clean.selectExpr("topic", "seq", "msg_key", "CAST(msg_value AS STRING) AS msg_text")
@@ -90,5 +117,11 @@ def dumps_as_inserts(spark: SparkSession, folder: str) -> dict[Entity, DataFrame
 
 def changed_rows_as_updates(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]:
     """The update envelopes of the company extract and the payment dump."""
-    changed = {"company_extract": COMPANIES, "payment_dump": PAYMENTS}
-    return {entity: as_updates(read_export(spark, folder, name), entity) for name, entity in changed.items()}
+    return {entity: as_updates(read_export(spark, folder, name), entity) for name, entity in _CHANGED_ROWS.items()}
+
+
+def _name(purpose: str, spark: SparkSession, folder: str, exports: Iterable[str]) -> str:
+    """A name that stays the same until one of the exports is replaced."""
+    tables = [Location(spark, table_path(folder, export)) for export in exports]
+    versions = [(table.absolute(), table.modified(), sorted(table.names())) for table in tables]
+    return f"{purpose}-{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}"

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="changefold-"))
-        root = context.getCheckpointDir()
+        root = _local_folder()
     return f"{root.rstrip('/')}/changefold/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -53,14 +53,14 @@ class Passes:
         stored = _write(rows, self._newest, rows.sparkSession)
         if last is not None:
             _staged_here.remove(last)
-            Location(rows.sparkSession, last).remove()
+            Location(rows.sparkSession, last).remove_if_own()
         return stored
 
 
 def discard_staged(spark: SparkSession) -> None:
     """Remove the tables that ``stage`` has made in this process. Call it when all results are consumed."""
     while _staged_here:
-        Location(spark, _staged_here.pop()).remove()
+        Location(spark, _staged_here.pop()).remove_if_own()
 
 
 @contextmanager
@@ -73,7 +73,7 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
     try:
         yield _write(rows, path, reader or rows.sparkSession)
     finally:
-        Location(rows.sparkSession, path).remove()
+        Location(rows.sparkSession, path).remove_if_own()
 
 
 @contextmanager
@@ -89,6 +89,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='changefold-')}"
+
+
 def _write(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    Location(reader, path).claim()
     rows.write.parquet(path)
     return reader.read.schema(rows.schema).parquet(path)

@@ -26,11 +26,15 @@ MIN_HOT_ROWS = Setting("spark.changefold.minHotRows", 50_000)
 MAX_BROADCAST_BYTES = Setting("spark.changefold.maxBroadcastBytes", 64 << 20)
 # A stored table folds its batches into a new copy when this many have gathered.
 FOLD_EVERY = Setting("spark.changefold.foldEvery", 16)
+# A stored table reads only the pages that hold the wanted keys, for up to this many keys.
+MAX_LOOKUP_KEYS = Setting("spark.changefold.maxLookupKeys", 1000)
 
 _SPARK_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A micro-batch runs more generated classes than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Decoding costs far more per byte than scanning does, so small inputs are worth more tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 # Jobs that share a session must not undo each other's temporary settings.

@@ -8,31 +8,34 @@ streaming checkpoints, this needs a file system that renames atomically.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.files import Location
+from changefold.functions.columns import any_of, listed
 from changefold.operators.skew import lookup_join
 from changefold.operators.snapshots import latest, net_weights
-from changefold.session import FOLD_EVERY
+from changefold.session import FOLD_EVERY, MAX_LOOKUP_KEYS
 from changefold.sources.tables import empty_table
 
 # The batch number of the rows that a table is loaded with before its first changes.
 INITIAL_LOAD = -1
+# A lookup reads whole Parquet pages, so those of stored tables are short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 class BatchFolder:
     """An append-only table of plain files that any reader can open, partitioned by batch number."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self._format = file_format
+        self._options = options
         self._folder = Location(spark, path)
-        self._made_here: set[int] = set()
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in ascending order."""
@@ -49,39 +52,56 @@ class BatchFolder:
         if self.has(batch):
             return
         attempt = f"_attempt-{uuid.uuid4().hex}"
-        rows.write.save(f"{self.path}/{attempt}", self._format)
+        rows.write.save(f"{self.path}/{attempt}", self._format, **self._options)
         (self._folder / attempt).rename(self.path_of(batch))
-        self._made_here.add(batch)
+        (self._folder / f"batch={batch}").claim()
 
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The rows of one batch, or of all complete ones."""
-        path = self.path if batch is None else self.path_of(batch)
+    def read(self, *batches: int) -> DataFrame:
+        """The rows of the given batches, or of all complete ones."""
         if not self._folder.exists():
             return empty_table(self.spark, self.schema)
-        return self.spark.read.load(path, self._format, self.schema, recursiveFileLookup="true")
+        paths = [self.path_of(batch) for batch in batches] or [self.path]
+        return self.spark.read.load(paths, self._format, self.schema, recursiveFileLookup="true")
 
-    def discard_own(self, before: int) -> None:
-        """Remove the batches below ``before`` that this object wrote itself."""
-        for batch in [batch for batch in self._made_here if batch < before]:
-            (self._folder / f"batch={batch}").remove()
-            self._made_here.remove(batch)
+    def read_numbered(self) -> DataFrame:
+        """All rows with the number of their ``batch``. That comes ahead of ``seq`` in the order of a changelog."""
+        schema = f"{self.schema}, batch bigint"
+        return self.spark.read.load(self.path, self._format, schema) if self.batches() else empty_table(self.spark, schema)
+
+    def discard_own(self, batches: Iterable[int]) -> None:
+        """Remove those of the batches that this run wrote."""
+        for batch in batches:
+            (self._folder / f"batch={batch}").remove_if_own()
 
 
 class StoredTable:
     """A table that takes updates and deletes without being rewritten for each batch.
 
-    A batch only appends its own rows, reduced by ``merge``. Reading applies ``merge`` to the last
-    folded copy of the table and the batches after it. Every ``FOLD_EVERY`` batches that result becomes
-    the next folded copy, and what this run wrote before the previous one is removed.
+    A batch only appends its own rows, reduced by ``merge`` to one per ``key``. Reading applies ``merge`` to
+    the last folded copy of the table and the batches after it. Every ``FOLD_EVERY`` batches that result
+    becomes the next folded copy, and what this run wrote before the previous one is removed.
+
+    Rows are stored in the order of a hash of their key, so Parquet's page statistics lead a lookup to its
+    keys. Rows that agree in ``together``, a part of the key, lie side by side and can be looked up as one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        together: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self._merge = merge
+        self._key = key
+        self._together = together or key
         self._fold_every = FOLD_EVERY.of(spark)
-        self._changes = BatchFolder(spark, f"{path}/changes", schema)
-        self._folded = BatchFolder(spark, f"{path}/folded", schema)
+        self._changes = BatchFolder(spark, f"{path}/changes", schema, **_SHORT_PAGES)
+        self._folded = BatchFolder(spark, f"{path}/folded", schema, **_SHORT_PAGES)
 
     def last_batch(self) -> int | None:
         """The highest batch number applied so far."""
@@ -99,17 +119,17 @@ class StoredTable:
     def apply(self, batch: int, rows: DataFrame, *, reduced: bool = False) -> None:
         """Merge rows with the table's columns into it, unless that batch has been applied before.
 
-        ``reduced`` promises that no two of the rows merge with each other, which saves a shuffle.
+        ``reduced`` promises that no two of the rows merge with each other. They are then computed only once
+        and not shuffled.
         """
         if self.has(batch):
             return
-        self._changes.write(batch, rows if reduced else self._merge(rows))
+        located = self._located(rows if reduced else self._merge(rows))
+        self._changes.write(batch, located.sortWithinPartitions("_place") if reduced else located.sort("_place"))
         if len(self._parts(batch)) > self._fold_every:
-            previous = max(self._folded.batches(), default=None)
-            self._folded.write(batch, self.read(batch))
-            if previous is not None:
-                self._changes.discard_own(previous + 1)
-                self._folded.discard_own(previous)
+            self._folded.write(batch, self._located(self.read(batch)).sort("_place"))
+            for folder, batches in superseded_batches(self._changes, self._folded).items():
+                folder.discard_own(batches)
 
     def changes_of(self, batch: int) -> DataFrame:
         """The reduced rows of the batch that was applied last."""
@@ -118,18 +138,43 @@ class StoredTable:
     def read(self, through: int | None = None, *, matching: DataFrame | None = None) -> DataFrame:
         """The table after batch ``through``, by default the last.
 
-        ``matching`` holds distinct values of key columns. Only rows with one of them are merged, so a
-        small batch can look up its keys without shuffling the table.
+        ``matching`` holds distinct values of the key, or of its part that is stored together. Only rows with one of
+        them are merged, and for up to ``MAX_LOOKUP_KEYS`` values only their pages are read.
         """
         parts = self._parts(through)
         if not parts:
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*parts)
-        columns = rows.columns
+        rows = self.spark.read.schema(f"{self.schema}, _place bigint").parquet(*parts)
+        columns = rows.columns[:-1]
         if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi", spread_by=columns)
+            spread_by = [column for column in self._key if column not in matching.columns]
+            near = rows.where(self._places_of(matching, whole_key=not spread_by))
+            rows = lookup_join(near, matching, matching.columns, "left_semi", spread_by=spread_by)
+        rows = rows.selectExpr(*columns)
         return (self._merge(rows) if len(parts) > 1 else rows).selectExpr(*columns)
 
+    def _located(self, rows: DataFrame, whole_key: bool = True) -> DataFrame:
+        """Add ``_place``, whose upper half hashes the columns stored together, and its lower half the key."""
+        types = dict(rows.dtypes)
+
+        def hashed(columns: Sequence[str]) -> str:
+            # Equal integers must hash alike in any width.
+            widened = (f"BIGINT({column})" if types[column] == "int" else column for column in columns)
+            return f"BIGINT(hash({listed(widened)}))"
+
+        lower = f"pmod({hashed(self._key)}, {1 << 32})" if whole_key else "0"
+        return rows.selectExpr("*", f"shiftleft({hashed(self._together)}, 32) + {lower} AS _place")
+
+    def _places_of(self, matching: DataFrame, whole_key: bool) -> str:
+        """A condition that reaches the scan and holds at least for the matching rows."""
+        most = MAX_LOOKUP_KEYS.of(self.spark)
+        places = self._located(matching, whole_key).select("_place").sort("_place").take(most + 1)
+        if len(places) > most:
+            return "true"
+        if whole_key:
+            return any_of([f"_place = {place}L" for (place,) in places])
+        return any_of([f"_place >= {place}L AND _place <= {place + (1 << 32) - 1}L" for (place,) in places])
+
     def _parts(self, through: int | None) -> list[str]:
         folded, changes = (
             [batch for batch in folder.batches() if through is None or batch <= through]
@@ -141,22 +186,28 @@ class StoredTable:
         return [self._folded.path_of(folded[-1]), *later]
 
 
+def superseded_batches(changes: BatchFolder, folded: BatchFolder) -> dict[BatchFolder, list[int]]:
+    """The batches of a stored table that neither a reader nor a repeated batch can need again."""
+    copies = folded.batches()
+    if len(copies) < 2:
+        return {}
+    return {changes: [batch for batch in changes.batches() if batch <= copies[-2]], folded: copies[:-2]}
+
+
 def keyed_table(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> StoredTable:
     """A stored table in which the highest ``seq`` of a key wins, a null one being lowest.
 
-    Removals stay as rows of ``weight`` -1, so an older change that comes late cannot revive a key.
+    Removals stay as rows of ``_weight`` -1, so an older change that comes late cannot revive a key.
     """
-    merge = partial(latest, key=key, order=("seq", "weight"))
-    return StoredTable(spark, path, f"{schema}, seq bigint, weight int", merge)
-
-
-def counted_table(spark: SparkSession, path: str, schema: str) -> StoredTable:
-    """A stored table without a key, which sums the ``weight`` of equal rows."""
+    merge = partial(latest, key=key, order=("seq", "_weight"))
+    return StoredTable(spark, path, f"{schema}, seq bigint, _weight int", merge, key)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return net_weights(rows, [column for column in rows.columns if column != "weight"])
 
-    return StoredTable(spark, path, f"{schema}, weight bigint", merge)
+def counted_table(spark: SparkSession, path: str, schema: str, together: Sequence[str] = ()) -> StoredTable:
+    """A stored table without a key, which sums the ``_weight`` of equal rows."""
+    columns = empty_table(spark, schema).columns
+    merge = partial(net_weights, columns=columns)
+    return StoredTable(spark, path, f"{schema}, _weight bigint", merge, columns, together)
 
 
 class ResultTable:
@@ -170,13 +221,13 @@ class ResultTable:
 
     def update(self, batch: int, rows: DataFrame, *, stands: str) -> None:
         """Given one row per key, upsert those for which the condition ``stands`` holds and delete the others."""
-        versioned = rows.selectExpr("*", f"{batch}L AS seq", f"IF({stands}, 1, -1) AS weight")
+        versioned = rows.selectExpr("*", f"{batch}L AS seq", f"IF({stands}, 1, -1) AS _weight")
         self._table.apply(batch, versioned, reduced=True)
 
     def updates_of(self, batch: int) -> DataFrame:
         """The rows that ``update`` was given last, whether they stand or not."""
-        return self._table.changes_of(batch).drop("seq", "weight")
+        return self._table.changes_of(batch).drop("seq", "_weight")
 
     def read(self, through: int | None = None, *, matching: DataFrame | None = None) -> DataFrame:
         """The rows that stand after batch ``through``; see ``StoredTable.read``."""
-        return self._table.read(through, matching=matching).where("weight > 0").drop("seq", "weight")
+        return self._table.read(through, matching=matching).where("_weight > 0").drop("seq", "_weight")

@@ -5,9 +5,10 @@ A feed is an external table over a stored topic. Its properties say what the mes
     CREATE TABLE orders_feed (<the record columns>) USING parquet LOCATION '...'
     TBLPROPERTIES ('changefold.topic' = 'orders',
                    'changefold.columns' = 'orderId BIGINT NOT NULL, note STRING',
-                   'changefold.primary' = 'order_id')
+                   'changefold.primary' = 'order_id',
+                   'changefold.rename.note' = 'order_note')
 
-Without ``changefold.primary`` the table has no key.
+Without ``changefold.primary`` the table has no key. Each ``changefold.rename.`` property renames a column.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.entity import Entity
 from changefold.sources.topics import named
 
+_RENAME = "changefold.rename."
+
 
 def declared_entity(spark: SparkSession, feed: str) -> Entity:
     """The entity that a feed's table properties describe."""
@@ -24,7 +27,8 @@ def declared_entity(spark: SparkSession, feed: str) -> Entity:
     if missing := {"changefold.topic", "changefold.columns"} - properties.keys():
         raise ValueError(f"table {feed} lacks the properties {sorted(missing)}")
     key = properties.get("changefold.primary", "").replace(",", " ").split()
-    return Entity.from_ddl(properties["changefold.topic"], properties["changefold.columns"], key=key)
+    rename = {name.removeprefix(_RENAME): value for name, value in properties.items() if name.startswith(_RENAME)}
+    return Entity.from_ddl(properties["changefold.topic"], properties["changefold.columns"], key=key, rename=rename)
 
 
 def stream_feed(spark: SparkSession, feed: str, entity: Entity, **options: str) -> DataFrame:

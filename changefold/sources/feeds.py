@@ -7,20 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.entity import Entity
-from changefold.files import Location
 from changefold.operators.changes import AFTER_FIRST, Reading, interpret, used
 from changefold.operators.decoding import decode
-from changefold.sources.tables import table_path
 from changefold.sources.topics import per_topic, read_topic
 
-# Spark gives a task at least 4 MiB of files, while a quarter of that is worth a task for decoding.
-_BYTES_PER_SCAN_TASK = 4 << 20
-_BYTES_PER_DECODE_TASK = 1 << 20
-
 
 def read_decoded(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """All records of a topic with the columns that ``decode`` adds."""
-    return decode(fill_cores(read_topic(spark, folder, entity), folder, entity), entity)
+    return decode(read_topic(spark, folder, entity), entity)
 
 
 def read_envelopes(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
@@ -44,13 +38,3 @@ def read_changes(
 ) -> DataFrame:
     """The change rows of the topics; records that give none are passed over."""
     return used(read_interpreted(spark, folder, *entities, reading=reading, keep=keep))
-
-
-def fill_cores(records: DataFrame, folder: str, entity: Entity) -> DataFrame:
-    """Spread a topic that is too small to give every core a scan task. Larger topics are not shuffled."""
-    spark = records.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Location(spark, table_path(folder, entity.table)).size()
-    if size >= cores * _BYTES_PER_SCAN_TASK or size < 2 * _BYTES_PER_DECODE_TASK:
-        return records
-    return records.repartition(min(cores, size // _BYTES_PER_DECODE_TASK), "seq")

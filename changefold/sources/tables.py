@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.files import Location
 from changefold.scratch import new_folder
 
+# Rises when saved state changes its form, so that state of another form is refused instead of misread.
+_STATE_LAYOUT = 2
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the named one, as a single file or a folder of files."""
@@ -34,7 +37,7 @@ def job_folders(spark: SparkSession, output_dir: str | None, state_dir: str | No
         raise ValueError("a saved-state folder needs the output folder that it belongs to")
     output = output_folder(spark, output_dir)
     state = state_dir.rstrip("/") if state_dir else f"{output}/_state"
-    started = Location(spark, f"{state}/started")
+    started = Location(spark, f"{state}/layout-{_STATE_LAYOUT}")
     if not started.exists():
         if Location(spark, output).names():
             raise FileExistsError(f"{output} is not empty, but {state} holds no state to continue from")

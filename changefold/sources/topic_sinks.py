@@ -2,52 +2,108 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.concurrency import side_by_side
 from changefold.entity import Entity
 from changefold.files import Location
+from changefold.functions.columns import listed
 from changefold.operators.encoding import encode
-from changefold.operators.offsets import assign_positions
-from changefold.operators.relational import union_all
+from changefold.operators.offsets import with_offsets, with_partition
+from changefold.operators.relational import aggregate, union_all
+from changefold.scratch import staged
 from changefold.sources.batches import BatchFolder
-from changefold.sources.tables import table_path
-from changefold.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, named, read_topic, read_topics
+from changefold.sources.tables import read_table, table_path
+from changefold.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, named, read_topic
 
 DEFAULT_PARTITIONS = 6
 
 
-def write_topic(records: DataFrame, folder: str, entity: Entity, *, append: bool = False) -> DataFrame:
-    """Store records as an entity's topic and return the topic as read back."""
-    mode = "append" if append else "errorifexists"
-    records.selectExpr(*RECORD_COLUMNS).write.parquet(table_path(folder, entity.table), mode=mode)
+def write_topic(records: DataFrame, folder: str, entity: Entity) -> DataFrame:
+    """Store records as an entity's new topic and return the topic as read back."""
+    records.selectExpr(*RECORD_COLUMNS).write.parquet(table_path(folder, entity.table))
     return read_topic(records.sparkSession, folder, entity)
 
 
-def publish(
-    spark: SparkSession, envelopes: Mapping[Entity, DataFrame], folder: str, partitions: int = DEFAULT_PARTITIONS
-) -> int:
-    """Append envelopes to their entities' stored topics, as if they had been sent now, in no set order.
+class Publication:
+    """A named set of messages for the stored topics in a folder, which is sent once however often it is tried.
 
-    They arrive after every record that those topics hold, and their offsets continue each partition's.
-    Returns the ``seq`` from which the new records start. A topic takes one publisher at a time.
+    Each topic's share appears by one rename, and the shares appear in the order of their ``seq``. A reader thus
+    never sees a message ahead of an earlier one, and a retry only adds the topics that are missing. A folder takes
+    one publisher at a time.
     """
-    existing = [entity for entity in envelopes if Location(spark, table_path(folder, entity.table)).exists()]
-    last_seq = read_topics(spark, folder, existing).selectExpr("max(seq)").first()[0] if existing else None
-    first_seq = (last_seq or 0) + 1
-
-    def one_topic(entity: Entity) -> None:
-        messages = encode(envelopes[entity], entity).selectExpr(
-            "*", f"{first_seq}L + monotonically_increasing_id() AS seq", "current_timestamp() AS logged_at"
-        )
-        earlier = read_topic(spark, folder, entity) if entity in existing else None
-        write_topic(assign_positions(messages, partitions, earlier), folder, entity, append=True)
-
-    side_by_side(spark, *(partial(one_topic, entity) for entity in envelopes))
-    return first_seq
+
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9._-]+", name):
+            raise ValueError(f"{name!r} is not a valid name for a publication")
+        self._spark = spark
+        self._folder = folder
+        self._name = name
+
+    def send(self, envelopes: Mapping[Entity, DataFrame], partitions: int = DEFAULT_PARTITIONS) -> None:
+        """Append the envelopes, topic after topic, behind every record of every topic in the folder.
+
+        Any columns besides ``before``, ``after`` and ``op`` give the order of each key's messages; the first
+        must be numeric. Offsets continue each partition's.
+        """
+        spark = self._spark
+        missing = [entity for entity in envelopes if not Location(spark, self._path(entity)).exists()]
+        attempts = [f"{table_path(self._folder, entity.table)}/_attempt-{uuid.uuid4().hex}" for entity in missing]
+        with ExitStack() as scratch:
+
+            def place(entity: Entity) -> tuple[DataFrame, int]:
+                order = [column for column in envelopes[entity].columns if column not in ("before", "after", "op")]
+                messages = with_partition(encode(envelopes[entity], entity, keep=order), partitions)
+                placed = scratch.enter_context(staged(messages.selectExpr("*", "hash(msg_value) AS _draw")))
+                return with_offsets(placed, [*order, "_draw", "msg_value"]), placed.count()
+
+            last_seq, *shares = side_by_side(
+                spark, partial(self._last_seq, envelopes), *(partial(place, entity) for entity in missing)
+            )
+            first_seqs = accumulate((count * partitions for _, count in shares), initial=last_seq + 1)
+            writes = [
+                partial(self._write, entity, numbered, partitions, first_seq, attempt)
+                for entity, (numbered, _), first_seq, attempt in zip(missing, shares, first_seqs, attempts, strict=False)
+            ]
+            side_by_side(spark, *writes)
+        for entity, attempt in zip(missing, attempts, strict=True):
+            Location(spark, attempt).rename(self._path(entity))
+
+    def records(self, entity: Entity) -> DataFrame:
+        """The records that this publication added to a topic."""
+        return named(self._spark.read.schema(RECORD_SCHEMA).parquet(self._path(entity)), entity)
+
+    def _path(self, entity: Entity) -> str:
+        return f"{table_path(self._folder, entity.table)}/publication-{self._name}"
+
+    def _last_seq(self, entities: Iterable[Entity]) -> int:
+        """The highest ``seq`` in the entities' topics and all other tables that are named like one, or 0."""
+        stored = {name.removesuffix(".parquet") for name in Location(self._spark, self._folder).names()}
+        names = {name for name in stored if name.endswith("_topic")} | stored & {entity.table for entity in entities}
+        topics = [read_table(self._spark, self._folder, name, "seq bigint") for name in names]
+        return union_all(topics).selectExpr("coalesce(max(seq), 0)").first()[0] if topics else 0
+
+    def _write(self, entity: Entity, numbered: DataFrame, partitions: int, first_seq: int, path: str) -> None:
+        ends = {}
+        if Location(self._spark, table_path(self._folder, entity.table)).exists():
+            earlier = read_topic(self._spark, self._folder, entity).where(f"partition_no BETWEEN 0 AND {partitions}")
+            ends = dict(aggregate(earlier, ["partition_no"], "max(log_offset) + 1").collect())
+        end = f"array({listed(f'{ends.get(number, 0)}L' for number in range(partitions))})[partition_no]"
+        numbered.selectExpr(
+            f"{first_seq}L + log_offset * {partitions} + partition_no AS seq",
+            "partition_no",
+            f"{end} + log_offset AS log_offset",
+            "current_timestamp() AS logged_at",
+            "msg_key",
+            "msg_value",
+        ).write.parquet(path)
 
 
 class TopicBatches:

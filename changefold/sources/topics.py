@@ -34,10 +34,10 @@ def read_topics(spark: SparkSession, folder: str, entities: Iterable[Entity]) ->
     return union_all(read_topic(spark, folder, entity) for entity in entities)
 
 
-def file_starts(spark: SparkSession, folder: str, entities: Iterable[Entity]) -> DataFrame:
-    """The ``topic`` and lowest ``seq`` of every file in the topics."""
+def file_starts(spark: SparkSession, folder: str, entities: Iterable[Entity], wanted: str) -> DataFrame:
+    """For every file of the topics, the ``topic`` and the lowest ``seq`` that meets the condition ``wanted``."""
     return union_all(
-        aggregate(read_topic(spark, folder, entity), ["topic", "_metadata.file_path"], "min(seq) AS seq")
+        aggregate(read_topic(spark, folder, entity).where(wanted), ["topic", "_metadata.file_path"], "min(seq) AS seq")
         for entity in entities
     ).select("topic", "seq")
 

@@ -1,5 +1,6 @@
 """Structured Streaming forms of the operators: restartable jobs, live tables and live joins."""
 
-from changefold.streaming.jobs import DRAIN, Pace, StreamJob
+from changefold.streaming.jobs import StreamJob
+from changefold.streaming.pace import DRAIN, IN_STEPS, Pace
 
-__all__ = ["DRAIN", "Pace", "StreamJob"]
+__all__ = ["DRAIN", "IN_STEPS", "Pace", "StreamJob"]

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.operators.offsets import BLOCKS_SCHEMA, first_deliveries, merge_blocks, offset_blocks, outside_blocks
+from changefold.operators.offsets import BLOCK, BLOCKS_SCHEMA, merge_blocks, offset_blocks, redeliveries
 from changefold.scratch import staged
 from changefold.sources.batches import StoredTable
 
@@ -16,18 +16,18 @@ class SeenPositions:
     """The topic positions that earlier batches have delivered, at about one bit each."""
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
-        self._seen = StoredTable(spark, f"{state_dir}/seen_positions", BLOCKS_SCHEMA, merge_blocks)
+        self._seen = StoredTable(spark, f"{state_dir}/seen_positions", BLOCKS_SCHEMA, merge_blocks, BLOCK)
 
     @contextmanager
-    def admit(self, batch: int, records: DataFrame) -> Iterator[DataFrame]:
-        """Remember a batch's positions and yield the first delivery of those that are new.
+    def repeats(self, batch: int, records: DataFrame) -> Iterator[DataFrame]:
+        """Remember a batch's positions, and yield ``topic`` and ``seq`` of its records that are no first delivery.
 
         Only batches with lower numbers count as earlier, so repeating a batch yields the same records.
         """
         self._seen.apply(batch, offset_blocks(records))
-        if self._seen.is_empty(batch - 1):
-            yield first_deliveries(records)
-            return
-        touched = self._seen.changes_of(batch).drop("mask")
-        with staged(self._seen.read(batch - 1, matching=touched)) as earlier:
-            yield first_deliveries(outside_blocks(records, earlier))
+        with ExitStack() as held:
+            earlier = None
+            if not self._seen.is_empty(batch - 1):
+                touched = self._seen.changes_of(batch).drop("mask")
+                earlier = held.enter_context(staged(self._seen.read(batch - 1, matching=touched)))
+            yield held.enter_context(staged(redeliveries(records, earlier)))

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changefold.concurrency import side_by_side
 from changefold.entity import Entity
+from changefold.files import Location
 from changefold.operators.changes import Reading, interpret, skipped, used
 from changefold.operators.decoding import decode
-from changefold.scratch import stage, staged
+from changefold.scratch import staged
 from changefold.session import session_defaults
 from changefold.sources.batches import BatchFolder, ResultTable
-from changefold.sources.feeds import fill_cores
 from changefold.sources.tables import job_folders
-from changefold.sources.topics import QUARANTINE_SCHEMA, file_starts, per_topic, stream_topic
+from changefold.sources.topics import QUARANTINE_SCHEMA, per_topic, stream_topic
 from changefold.streaming.ordering import ArrivalOrder
+from changefold.streaming.pace import DRAIN, Pace
 
 # Aggregation state grows with the number of keys, so it is kept off the heap and saved incrementally.
 _STATE_STORE_DEFAULTS = {
@@ -27,31 +27,11 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SECONDS_BETWEEN_LOOKS = 1
 
 BatchHandler = Callable[[int, DataFrame], None]
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a job takes in records.
-
-    With ``every``, such as ``"30 seconds"``, it keeps running until it is stopped; without, it handles
-    what has arrived and returns. ``max_files`` limits the files per topic in one micro-batch.
-    """
-
-    every: str | None = None
-    max_files: int | None = None
-
-    @property
-    def source_options(self) -> dict[str, str]:
-        """Options for the file source. By default it would skip files a week older than the newest."""
-        limit = {} if self.max_files is None else {"maxFilesPerTrigger": str(self.max_files)}
-        return {"maxFileAge": "36500d", **limit}
-
-
-DRAIN = Pace()
-
-
 class StreamJob:
     """One streaming query with its source, output and saved-state folders.
 
@@ -72,6 +52,14 @@ class StreamJob:
         self.output_dir, self.state_dir = job_folders(spark, output_dir, state_dir)
         self.pace = pace
 
+    def pin(self, name: str, value: str) -> None:
+        """Record a choice that the saved state depends on, and refuse to continue with another."""
+        recorded = Location(self.spark, f"{self.state_dir}/{name}")
+        if not recorded.exists():
+            recorded.write_text(value)
+        elif (earlier := recorded.read_text()) != value:
+            raise ValueError(f"{self.state_dir} holds the state of another {name}: {earlier}")
+
     def records(self, entity: Entity) -> DataFrame:
         """The raw records of one topic."""
         return stream_topic(self.spark, self.source_dir, entity, **self.pace.source_options)
@@ -80,43 +68,65 @@ class StreamJob:
         """The change rows and skipped records of the topics, each under its own reading."""
 
         def one_topic(entity: Entity) -> DataFrame:
-            decoded = decode(self.spread(self.records(entity), entity), entity)
-            return interpret(decoded, entity, readings[entity], strict=strict)
+            return interpret(decode(self.records(entity), entity), entity, readings[entity], strict=strict)
 
         return per_topic(self.spark, readings, one_topic)
 
-    def spread(self, records: DataFrame, entity: Entity) -> DataFrame:
-        """Let all cores decode a small backlog. A job that keeps running cannot know its batches' size."""
-        return records if self.pace.every else fill_cores(records, self.source_dir, entity)
-
     def output(self, label: str, schema: str, file_format: str = "parquet") -> BatchFolder:
         """The append-only output with this label."""
         return BatchFolder(self.spark, f"{self.output_dir}/{label}", schema, file_format)
 
-    def run_on_changes(self, interpreted: DataFrame, handle: BatchHandler, *, ordered: Sequence[Entity] = ()) -> None:
-        """Pass each micro-batch's change rows to ``handle`` and its skipped records to ``quarantine``."""
+    def quarantining(self, handle: BatchHandler) -> BatchHandler:
+        """A handler that passes change rows on to ``handle`` and writes skipped records to ``quarantine``."""
         quarantine = self.output("quarantine", QUARANTINE_SCHEMA)
 
         def split(batch: int, rows: DataFrame) -> None:
             side_by_side(self.spark, lambda: handle(batch, used(rows)), lambda: quarantine.write(batch, skipped(rows)))
 
-        self.run(interpreted, split, ordered=ordered)
+        return split
 
-    def run(self, stream: DataFrame, handle: BatchHandler, *, ordered: Sequence[Entity] = ()) -> None:
-        """Call ``handle`` with the number and the rows of each micro-batch, which it may read many times.
+    def run_on_changes(self, interpreted: DataFrame, handle: BatchHandler, *, ordered: Sequence[Entity] = ()) -> None:
+        """Pass each micro-batch's change rows to ``handle`` and its skipped records to ``quarantine``.
 
         Name the stream's topics in ``ordered`` if successive calls must follow their arrival order.
         """
-        order = None
         if ordered:
-            starts = stage(file_starts(self.spark, self.source_dir, ordered)) if self.pace.max_files else None
-            order = ArrivalOrder(self.spark, self.state_dir, stream.schema.toNullable().toDDL(), starts)
+            self.run_in_order(interpreted, self.quarantining(handle), ordered)
+        else:
+            self.run(interpreted, self.quarantining(handle))
+
+    def run(self, stream: DataFrame, handle: BatchHandler, meanwhile: Callable[[], object] | None = None) -> None:
+        """Call ``handle`` with the number and the rows of each micro-batch, which it may read many times.
+
+        ``meanwhile`` is called every second while the query runs.
+        """
 
         def each_batch(rows: DataFrame, batch: int) -> None:
             with staged(rows, self.spark) as stored:
-                handle(batch, order.release(batch, stored) if order else stored)
+                handle(batch, stored)
+
+        _await(self._start(stream.writeStream.foreachBatch(each_batch)), meanwhile)
+
+    def run_in_order(
+        self, stream: DataFrame, handle: BatchHandler, topics: Sequence[Entity], *, until: int | None = None
+    ) -> None:
+        """Like ``run``, but successive calls follow the arrival order of the stream's topics.
+
+        Records from ``seq`` ``until`` on are kept, as they are, for a later run.
+        """
+        order = ArrivalOrder(self.spark, self.source_dir, self.state_dir, topics, stream, self.pace, until)
+
+        def in_turn(batch: int, records: DataFrame) -> None:
+            handle(batch, order.release(batch, records))
 
-        _await(self._start(stream.writeStream.foreachBatch(each_batch)))
+        if self.pace.every:
+            self.run(order.stream, in_turn, meanwhile=order.wake_if_due)
+            return
+        self.run(order.stream, in_turn)
+        for _ in range(self.pace.min_batches):
+            if not order.wake_if_due():
+                break
+            self.run(order.stream, in_turn)
 
     def run_upserts(
         self, updates: DataFrame, table: ResultTable, *, stands: str, then: Callable[[int], None] | None = None
@@ -146,8 +156,10 @@ class StreamJob:
         return writer.option("checkpointLocation", f"{self.state_dir}/checkpoint").trigger(**trigger).start()
 
 
-def _await(query: StreamingQuery) -> None:
+def _await(query: StreamingQuery, meanwhile: Callable[[], object] | None = None) -> None:
     try:
+        while meanwhile and not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+            meanwhile()
         query.awaitTermination()
     finally:
         query.stop()

@@ -31,7 +31,7 @@ from changefold.operators.key_joins import (
 )
 from changefold.scratch import cached, staged
 from changefold.sources.batches import BatchFolder, StoredTable
-from changefold.streaming.jobs import StreamJob
+from changefold.streaming.jobs import BatchHandler, StreamJob
 
 Emitter = Callable[[DataFrame], DataFrame]
 
@@ -43,7 +43,7 @@ def changelog_schema(join: KeyJoin) -> str:
 
 def saved_slots(spark: SparkSession, state_dir: str, join: KeyJoin) -> StoredTable:
     """A live join's state: one row per key ever seen, with each table's latest slot."""
-    return StoredTable(spark, f"{state_dir}/slots", slots_schema(join), partial(latest_slots, join=join))
+    return StoredTable(spark, f"{state_dir}/slots", slots_schema(join), partial(latest_slots, join=join), join.key)
 
 
 def whole_slots(changes: DataFrame, join: KeyJoin) -> DataFrame:
@@ -70,6 +70,12 @@ def run_key_join(
     job: StreamJob, join: KeyJoin, reading: Reading, outputs: Mapping[BatchFolder, Emitter], *, strict: bool = False
 ) -> None:
     """Keep a key join current, appending to each output what its emitter makes of the ``replay`` rows."""
+    interpreted = job.interpreted(dict.fromkeys(join.entities, reading), strict=strict)
+    job.run_on_changes(interpreted, key_join_step(job, join, outputs), ordered=join.entities)
+
+
+def key_join_step(job: StreamJob, join: KeyJoin, outputs: Mapping[BatchFolder, Emitter]) -> BatchHandler:
+    """What ``run_key_join`` does with one micro-batch of change rows."""
     state = saved_slots(job.spark, job.state_dir, join)
 
     def emit(batch: int, slots: DataFrame) -> None:
@@ -87,5 +93,4 @@ def run_key_join(
         slots = whole_slots(changes, join)
         side_by_side(job.spark, lambda: emit(batch, slots), lambda: state.apply(batch, slots))
 
-    interpreted = job.interpreted(dict.fromkeys(join.entities, reading), strict=strict)
-    job.run_on_changes(interpreted, handle, ordered=join.entities)
+    return handle

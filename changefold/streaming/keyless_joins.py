@@ -14,19 +14,21 @@ from changefold.entity import Entity, KeyJoin
 from changefold.functions.columns import listed
 from changefold.operators.changelogs import retract_changes
 from changefold.operators.key_joins import joined_row
+from changefold.operators.relational import aggregate, union_all
 from changefold.operators.skew import lookup_join
-from changefold.operators.snapshots import net_weights, repeat_rows, standing_rows
+from changefold.operators.snapshots import net_weights
 from changefold.scratch import staged
 from changefold.sources.batches import counted_table
 from changefold.streaming.jobs import StreamJob
 from changefold.streaming.joins import saved_slots, whole_slots
+from changefold.streaming.signed_logs import SignedLog
 
 
 class KeylessJoin:
     """The saved state and the changelog of a key join joined to a table without a key.
 
     The changelog goes under the key join's label. Its rows have a ``row_kind`` and a signed ``weight``,
-    the number of copies added or retracted.
+    the number of copies added or retracted. If the join has a column of that name, it is ``_weight``.
     """
 
     def __init__(self, job: StreamJob, keyed: KeyJoin, keyless: Entity) -> None:
@@ -35,30 +37,27 @@ class KeylessJoin:
         self._spark = job.spark
         self._keyed = keyed
         self._keyless = keyless
-        self._columns = [*keyed.key, *keyed.columns, *(field.column for field in own)]
         self._slots = saved_slots(job.spark, job.state_dir, keyed)
-        self._balances = counted_table(job.spark, f"{job.state_dir}/{keyless.topic}", keyless.schema)
-        self._changelog = job.output(keyed.label, f"row_kind string, {keyed.schema}, {own_schema}, weight bigint")
+        self._balances = counted_table(job.spark, f"{job.state_dir}/{keyless.topic}", keyless.schema, keyed.key)
+        self.changelog = SignedLog(job, keyed.label, f"{keyed.schema}, {own_schema}")
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Take in a batch of the tables' unioned change rows and log what it does to the join."""
         is_keyless = f"topic = '{self._keyless.topic}'"
+        copies = changes.where(is_keyless).selectExpr(*self._keyless.columns, "_weight")
         side_by_side(
             self._spark,
             lambda: self._slots.apply(batch, whole_slots(changes.where(f"NOT {is_keyless}"), self._keyed)),
-            lambda: self._balances.apply(batch, changes.where(is_keyless).selectExpr(*self._keyless.columns, "weight")),
+            lambda: self._balances.apply(batch, copies),
         )
         with staged(self._keyed_versions(batch)) as versions:
             current = versions.where("new_row IS NOT NULL").select("new_row.*")
-            effect = self._beside(self._changed_copies(batch), current)
-            if not self._balances.is_empty(batch - 1):
-                effect = net_weights(effect.unionByName(self._moved_copies(batch, versions)), self._columns)
-            logged = effect.selectExpr("IF(weight > 0, '+I', '-D') AS row_kind", *self._columns, "weight")
-            self._changelog.write(batch, logged)
-
-    def rows(self) -> DataFrame:
-        """The join as it stands: the sum of its changelog, with each row as often as it has copies."""
-        return repeat_rows(standing_rows(self._changelog.read(), self._columns))
+            if self._balances.is_empty(batch - 1):
+                self.changelog.write(batch, self._beside(self._balances.changes_of(batch).where("_weight > 0"), current))
+                return
+            with staged(self._changed_copies(batch)) as changed:
+                effect = self._beside(changed, current).unionByName(self._moved_copies(batch, versions))
+                self.changelog.write(batch, net_weights(effect, self.changelog.columns))
 
     def _keyed_versions(self, batch: int) -> DataFrame:
         """The key join's ``old_row`` and ``new_row`` for every key that the batch touches in any table."""
@@ -79,16 +78,18 @@ class KeylessJoin:
     def _changed_copies(self, batch: int) -> DataFrame:
         """By how many copies each keyless row changes. A negative balance stands for no copies."""
         arrived = self._balances.changes_of(batch)
-        stored = self._balances.read(batch - 1, matching=arrived.drop("weight")).withColumnRenamed("weight", "stored")
-        change = "greatest(coalesce(stored, 0) + weight, 0) - greatest(stored, 0) AS weight"
-        columns = self._keyless.columns
-        return arrived.join(stored, columns, "left").selectExpr(*columns, change).where("weight != 0")
+        key = self._keyed.key
+        required = [field.column for field in self._keyless.fields if field.required or field.column in key]
+        stored = self._balances.read(batch - 1, matching=arrived.select(required).distinct())
+        both = union_all([arrived, stored.withColumnRenamed("_weight", "_stored")])
+        change = "greatest(coalesce(sum(_stored), 0) + coalesce(sum(_weight), 0), 0) - greatest(sum(_stored), 0)"
+        return aggregate(both, self._keyless.columns, f"{change} AS _weight").where("_weight != 0")
 
     def _moved_copies(self, batch: int, versions: DataFrame) -> DataFrame:
         moves = retract_changes(versions, [])
-        stood = self._balances.read(batch - 1, matching=moves.select(*self._keyed.key).distinct()).where("weight > 0")
-        signed = "IF(startswith(row_kind, '+'), weight, -weight) AS weight"
-        return self._beside(stood, moves).selectExpr(*self._columns, signed)
+        stood = self._balances.read(batch - 1, matching=moves.select(*self._keyed.key).distinct()).where("_weight > 0")
+        signed = "IF(startswith(row_kind, '+'), _weight, -_weight) AS _weight"
+        return self._beside(stood, moves).selectExpr(*self.changelog.columns, signed)
 
     def _beside(self, copies: DataFrame, keyed_rows: DataFrame) -> DataFrame:
         return lookup_join(copies, keyed_rows, self._keyed.key, spread_by=self._keyless.columns)

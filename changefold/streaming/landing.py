@@ -30,7 +30,7 @@ def land_topics(job: StreamJob, broker: Broker, entities: Sequence[Entity], then
         with staged(with_send_order(records)) as ordered, staged(number_arrivals(ordered, landed)) as numbered:
             topics.write(batch, numbered)
         totals.write(batch, records.selectExpr(f"{landed}L + count(*) AS landed"))
-        totals.discard_own(batch - 1)
+        totals.discard_own([batch - 2])
         then()
 
     job.run(from_broker_layout(union_all(broker.stream(job.spark, entity) for entity in entities)), handle)

@@ -1,70 +1,152 @@
 """Restoring arrival order across micro-batches.
 
-When a backlog is read a few files at a time, one topic runs ahead of another, and a topic's own files
-need not come in order either. Jobs that emit a row per event would then depend on where the batches
-happen to be cut. Here a record is held back until no unread file of the backlog can precede it.
+One topic can run ahead of another, because files are read a few at a time or land a little apart, and a topic's
+own files need not come in order either. Jobs that emit a row per event would then depend on where the batches
+happen to be cut. So a record is held back while a stored file that is still unread can precede it, and for a
+limited time while another topic has not reached its ``seq``.
 """
 
 from __future__ import annotations
 
+import json
+import time
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.concurrency import side_by_side
+from changefold.entity import Entity
 from changefold.files import Location
-from changefold.operators.skew import lookup_join
+from changefold.operators.relational import aggregate
 from changefold.sources.batches import BatchFolder
+from changefold.sources.tables import empty_table
+from changefold.sources.topics import file_starts
+from changefold.streaming.pace import DRAIN, Pace
+
+
+class _Held(NamedTuple):
+    """A batch with records that have not been passed on: its number, its highest ``seq``, and when it came."""
+
+    batch: int
+    highest: int
+    since: float
+
+
+class _Decision(NamedTuple):
+    """After a batch, every record received is either at or below ``mark`` and passed on, or in a ``held`` batch."""
+
+    mark: int | None
+    held: list[_Held]
 
 
 class ArrivalOrder:
     """Passes on a stream's records, which have ``topic`` and ``seq``, in rising ranges of ``seq``.
 
-    ``file_starts`` has the ``topic`` and lowest ``seq`` of each file that was there when the run began,
-    or is None if every micro-batch takes all files. Each batch records a *mark* before it is passed on.
-    Every record received so far is then either at or below the mark and passed on, or above it and held.
+    Each batch's decision rests on what the topics hold at that moment, whatever the pace, and is saved before any
+    record is passed on. Run the query on ``stream``: it also reads a folder of empty files, by which
+    ``wake_if_due`` starts a micro-batch when no new record would.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, schema: str, file_starts: DataFrame | None) -> None:
-        self._file_starts = file_starts
-        self._marks = Location(spark, f"{state_dir}/marks")
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        state_dir: str,
+        topics: Sequence[Entity],
+        records: DataFrame,
+        pace: Pace,
+        until: int | None = None,
+    ) -> None:
+        schema = records.schema.toNullable().toDDL()
+        self._spark = spark
+        self._source_dir = source_dir
+        self._topics = topics
+        self._patience = pace.patience
+        self._steps_left = pace.min_batches
+        self._until = until
+        self._decisions = Location(spark, f"{state_dir}/marks")
         self._held = BatchFolder(spark, f"{state_dir}/held", schema)
-        self._marked_here: list[int] = []
-        self._highest_held: dict[int, int] = {}
+        self._alarms = BatchFolder(spark, f"{state_dir}/alarms", schema)
+        self._last_batch = max(map(int, self._decisions.names()), default=-1)
+        Location(spark, self._alarms.path).make_folder()
+        alarms = spark.readStream.schema(schema).options(recursiveFileLookup="true", **DRAIN.source_options)
+        self.stream = records.union(alarms.parquet(self._alarms.path))
 
     def release(self, batch: int, records: DataFrame) -> DataFrame:
         """The records of this and earlier batches whose turn has come; the same if the batch is repeated."""
-        previous = self._mark(batch - 1)
-        self._forget_before(batch, previous)
-        not_passed = "true" if previous is None else f"seq > {previous}"
-        pending = records.union(self._held.read().where(not_passed))
-        highest = pending.selectExpr("max(seq)").first()[0]
-        reached = [seq for seq in (previous, highest) if seq is not None]
-        if not reached:
-            return records
-
-        mark = self._mark(batch)
-        if mark is None:
-            unread = self._first_unread(pending, not_passed)
-            mark = max(reached) if unread is None else unread - 1
-            (self._marks / f"{batch}/{mark}").make_folder()
-            self._marked_here.append(batch)
-        if max(reached) > mark:
-            self._held.write(batch, records.where(f"seq > {mark}"))
-            self._highest_held[batch] = max(reached)
-        return pending.where(f"seq <= {mark}")
-
-    def _mark(self, batch: int) -> int | None:
-        return next(map(int, (self._marks / str(batch)).names()), None)
-
-    def _first_unread(self, pending: DataFrame, not_passed: str) -> int | None:
-        """The lowest ``seq`` in any file that has yet to come."""
-        if self._file_starts is None:
-            return None
-        starts = self._file_starts.where(not_passed)
-        received = lookup_join(pending, starts, starts.columns, "left_semi", spread_by=["seq"])
-        return starts.join(received, starts.columns, "left_anti").selectExpr("min(seq)").first()[0]
-
-    def _forget_before(self, batch: int, previous: int | None) -> None:
-        """Remove this run's own marks and held batches that not even a repeat of ``batch`` would read."""
-        while self._marked_here and self._marked_here[0] < batch - 1:
-            (self._marks / str(self._marked_here.pop(0))).remove()
-        self._highest_held = {held: seq for held, seq in self._highest_held.items() if seq > previous}
-        self._held.discard_own(before=min(self._highest_held, default=batch))
+        before = self._decision(batch - 1) or _Decision(None, [])
+        self._forget(batch - 2, still_held=before.held)
+        not_passed = "true" if before.mark is None else f"seq > {before.mark}"
+        pending = records
+        if before.held:
+            pending = records.union(self._held.read(*(held.batch for held in before.held)).where(not_passed))
+
+        if (decision := self._decision(batch)) is None:
+            decision = self._decide(batch, pending, before, not_passed)
+            (self._decisions / str(batch)).write_text(json.dumps(decision))
+            (self._decisions / str(batch)).claim()
+        self._last_batch = batch
+        if any(held.batch == batch for held in decision.held):
+            self._held.write(batch, records.where(f"seq > {decision.mark}"))
+        return records if decision.mark is None else pending.where(f"seq <= {decision.mark}")
+
+    def wake_if_due(self) -> bool:
+        """Ask for another micro-batch if held records have waited long enough, and say whether they have."""
+        batch = self._last_batch
+        mark, held = self._decision(batch) or _Decision(None, [])
+        if not self._overdue(held) or self._until is not None and mark >= self._until - 1:
+            return False
+        self._alarms.write(batch, empty_table(self._spark, self._alarms.schema))
+        return True
+
+    def _decide(self, batch: int, pending: DataFrame, before: _Decision, not_passed: str) -> _Decision:
+        starts = file_starts(self._spark, self._source_dir, self._topics, not_passed)
+        ranges, first_unread = side_by_side(
+            self._spark,
+            aggregate(pending.where(not_passed), ["topic"], "min(seq) AS lowest", "max(seq) AS highest").collect,
+            lambda: starts.join(pending, starts.columns, "left_anti").selectExpr("min(seq)").first()[0],
+        )
+        if not ranges:
+            return before
+        lowest, highest = min(found.lowest for found in ranges), max(found.highest for found in ranges)
+        waiting = [*before.held, _Held(batch, highest, time.time())]
+
+        passed = lowest - 1 if before.mark is None else before.mark
+        reached_by_all = min(found.highest for found in ranges) if len(ranges) == len(self._topics) else passed
+        limits = [
+            max([reached_by_all, *(held.highest for held in self._overdue(waiting))]),
+            lowest + (highest - lowest) // self._steps_left,
+            *(stop - 1 for stop in (first_unread, self._until) if stop is not None),
+        ]
+        self._steps_left = max(self._steps_left - 1, 1)
+        mark = min(limits) if before.mark is None else max(min(limits), before.mark)
+        return _Decision(mark, [held for held in waiting if held.highest > mark])
+
+    def _overdue(self, waiting: Sequence[_Held]) -> list[_Held]:
+        return [held for held in waiting if not self._patience or held.since + self._patience <= time.time()]
+
+    def _decision(self, batch: int) -> _Decision | None:
+        return _read_decision(self._decisions / str(batch))
+
+    def _forget(self, batch: int, still_held: Sequence[_Held]) -> None:
+        """Remove what this run saved for an old batch and no later one needs, not even if it is repeated."""
+        if old := self._decision(batch):
+            self._held.discard_own(held.batch for held in old.held if held not in still_held)
+            (self._decisions / str(batch)).remove_if_own()
+
+
+def released_batches(spark: SparkSession, state_dir: str) -> list[str]:
+    """The folders of held records that had all been passed on before the newest batch began."""
+    decisions = Location(spark, f"{state_dir}/marks")
+    settled = max(map(int, decisions.names()), default=0) - 1
+    needed = {held.batch for held in (_read_decision(decisions / str(settled)) or _Decision(None, [])).held}
+    folder = BatchFolder(spark, f"{state_dir}/held", schema="")
+    return [folder.path_of(batch) for batch in folder.batches() if batch <= settled and batch not in needed]
+
+
+def _read_decision(saved: Location) -> _Decision | None:
+    if not saved.exists():
+        return None
+    mark, held = json.loads(saved.read_text())
+    return _Decision(mark, [_Held(*entry) for entry in held])

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from changefold.concurrency import side_by_side
 from changefold.entity import Entity
-from changefold.functions.columns import listed
+from changefold.functions.columns import unused_name
 from changefold.operators.changes import Reading
 from changefold.operators.snapshots import repeat_rows
+from changefold.scratch import staged
 from changefold.sources.batches import counted_table, keyed_table
 from changefold.streaming.jobs import StreamJob
 
@@ -19,28 +22,30 @@ from changefold.streaming.jobs import StreamJob
 class LiveTable:
     """The stored contents of an entity's table, which SQL knows by the name of its topic.
 
-    With a key it holds the latest row per key. Without one it holds each row as often as it stands.
+    With a key it holds the latest row per key. Without one it holds each row as often as it stands, and
+    the rows that agree in the columns ``together`` can be read without the others.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, entity: Entity) -> None:
+    def __init__(self, spark: SparkSession, state_dir: str, entity: Entity, together: Sequence[str] = ()) -> None:
         self.entity = entity
         path = f"{state_dir}/{entity.topic}"
         if entity.key:
             self._stored = keyed_table(spark, path, entity.schema, entity.key)
         else:
-            self._stored = counted_table(spark, path, entity.schema)
+            self._stored = counted_table(spark, path, entity.schema, together)
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Take in this table's share of a batch's change rows and show the result to SQL."""
-        versioning = ["seq", "weight"] if self.entity.key else ["weight"]
+        versioning = ["seq", "_weight"] if self.entity.key else ["_weight"]
         own = changes.where(f"topic = '{self.entity.topic}'").selectExpr(*self.entity.columns, *versioning)
         self._stored.apply(batch, own)
         self.register(batch)
 
-    def register(self, through: int | None = None) -> None:
-        """Point the table's SQL name at its contents after batch ``through``, by default the last."""
-        standing = self._stored.read(through).where("weight > 0").selectExpr(*self.entity.columns, "weight")
-        rows = standing.drop("weight") if self.entity.key else repeat_rows(standing, "weight")
+    def register(self, through: int | None = None, matching: DataFrame | None = None) -> None:
+        """Point the table's SQL name at its rows after batch ``through``; see ``StoredTable.read``."""
+        standing = self._stored.read(through, matching=matching).where("_weight > 0")
+        counted = standing.selectExpr(*self.entity.columns, "_weight")
+        rows = counted.drop("_weight") if self.entity.key else repeat_rows(counted, "_weight")
         rows.createOrReplaceTempView(f"`{self.entity.topic}`")
 
 
@@ -57,31 +62,68 @@ def run_live_table(job: StreamJob, entity: Entity, interpreted: DataFrame) -> No
     job.run_on_changes(interpreted, handle)
 
 
-def run_standing_query(job: StreamJob, sql: str, readings: Mapping[Entity, Reading]) -> DataFrame:
+def run_standing_query(
+    job: StreamJob, sql: str, readings: Mapping[Entity, Reading], key: Sequence[str] = ()
+) -> DataFrame:
     """Answer ``sql`` over the live tables after every micro-batch and return the answer's changelog.
 
     Each row has the ``batch_no``, a ``row_kind`` of ``+I`` or ``-D``, the number of ``copies`` that came or
-    went, and the query's columns. Any deterministic query works, because the whole answer is computed
-    again and compared with the stored one; the joins in this package do only a batch's share of work.
+    went, and the query's columns. Where the query uses one of those names, an underscore is put before ours.
+    Only the topics whose tables the query reads are followed.
+
+    Any deterministic query works, because its answer is computed again and compared with the stored one. With a
+    ``key``, that is done only for the keys that a batch touches. The answer must then have the key's columns, and
+    its rows for a key must depend on that key's rows alone. Saved state belongs to one query and key.
     """
     spark = job.spark
-    tables = [LiveTable(spark, job.state_dir, entity) for entity in readings]
+    tables = [LiveTable(spark, job.state_dir, entity, key) for entity in readings]
     for table in tables:
         table.register()
-    fields = spark.sql(sql).schema
-    row_schema = listed(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
-    answers = counted_table(spark, f"{job.state_dir}/standing_answer", f"answer struct<{row_schema}>")
-    log = job.output("Result", f"batch_no bigint, row_kind string, copies bigint, {row_schema}")
+    fields = spark.sql(sql).schema.toNullable()
+    plan = spark.sql(f"EXPLAIN EXTENDED {sql}").first()[0]
+    tables = [table for table in tables if f"View (`{table.entity.topic}`" in plan] or tables
+    _check_standing_query(fields, [table.entity for table in tables], key)
+    job.pin("standing_query", f"{' '.join(sql.split())} by {list(key)}")
+
+    batch_no, row_kind, copies = (unused_name(name, fields.names) for name in ("batch_no", "row_kind", "copies"))
+    stored_schema = StructType([fields[column] for column in key]).add("_answer", fields).toDDL()
+    answers = counted_table(spark, f"{job.state_dir}/standing_answer", stored_schema, key)
+    log = job.output("Result", f"{batch_no} bigint, {row_kind} string, {copies} bigint, {fields.toDDL()}")
+
+    def answer(batch: int, touched: DataFrame | None) -> DataFrame:
+        if touched is None:
+            return spark.sql(sql)
+        try:
+            side_by_side(spark, *(partial(table.register, batch, touched) for table in tables))
+            return spark.sql(sql)
+        finally:
+            for table in tables:
+                table.register(batch)
 
     def handle(batch: int, changes: DataFrame) -> None:
         side_by_side(spark, *(partial(table.apply, batch, changes) for table in tables))
-        now = spark.sql(sql).selectExpr("struct(*) AS answer", "1L AS weight")
-        before = answers.read(batch - 1).selectExpr("answer", "-weight AS weight")
-        answers.apply(batch, now.union(before))
+        with staged(changes.select(*key).distinct()) if key and batch else nullcontext() as touched:
+            now = answer(batch, touched).selectExpr(*key, "struct(*) AS _answer", "1L AS _weight")
+            before = answers.read(batch - 1, matching=touched).selectExpr(*key, "_answer", "-_weight AS _weight")
+            answers.apply(batch, now.union(before))
         difference = answers.changes_of(batch).selectExpr(
-            f"{batch}L AS batch_no", "IF(weight > 0, '+I', '-D') AS row_kind", "abs(weight) AS copies", "answer.*"
+            f"{batch}L AS {batch_no}",
+            f"IF(_weight > 0, '+I', '-D') AS {row_kind}",
+            f"abs(_weight) AS {copies}",
+            "_answer.*",
         )
         log.write(batch, difference)
 
-    job.run_on_changes(job.interpreted(readings), handle)
+    job.run_on_changes(job.interpreted({table.entity: readings[table.entity] for table in tables}), handle)
     return log.read()
+
+
+def _check_standing_query(fields: StructType, entities: Sequence[Entity], key: Sequence[str]) -> None:
+    if len({name.lower() for name in fields.names}) < len(fields):
+        raise ValueError(f"the query's columns need different names: {fields.names}")
+    if not set(key) <= set(fields.names):
+        raise ValueError(f"a query that is answered by {list(key)} must return those columns")
+    for entity in entities if key else ():
+        required = {field.column for field in entity.fields if field.required}
+        if set(entity.key or key) != set(key) or not required.issuperset(key):
+            raise ValueError(f"{entity.topic} cannot be looked up by {list(key)}")

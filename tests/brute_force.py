@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
 
 from changefold.entity import Entity, Field
-from changefold.model import ENTITIES
+from changefold.model import ENTITIES, PAYMENTS
 
 
 class Event(NamedTuple):
@@ -54,6 +54,37 @@ def ledger_of(source_dir: str) -> Counter:
     return +balances
 
 
+def alerts_in(source_dir: str) -> Counter:
+    """``(client_id, alert_no, seq, events, balance)`` whenever a client's balance reaches 100,000 and is reset."""
+    alerts, numbers, events, balances = Counter(), Counter(), Counter(), Counter()
+    for topic, seq, _, op, before, after in changes_in(source_dir):
+        halves = {"u": [(before, -1), (after, 1)], "d": [(before, -1)]}.get(op, [(after, 1)])
+        if topic != "payments" or not all(image for image, _ in halves):
+            continue
+        for client_id in {image[0] for image, _ in halves}:
+            events[client_id] += 1
+            balances[client_id] += sum(sign * image[1] for image, sign in halves if image[0] == client_id)
+            if balances[client_id] >= 100_000:
+                numbers[client_id] += 1
+                alerts[client_id, numbers[client_id], seq, events.pop(client_id), balances.pop(client_id)] += 1
+    return alerts
+
+
+def upgraded_changelog(source_dir: str) -> Counter:
+    """The payment table's upsert changelog if ``channel`` is declared from the first record of 15 March 2024 on."""
+    entity, stored, changelog = PAYMENTS, {}, Counter()
+    for record in pq.read_table(f"{source_dir}/payment_topic.parquet").sort_by("seq").to_pylist():
+        if record["logged_at"] >= datetime(2024, 3, 15, tzinfo=UTC):
+            entity = PAYMENTS.extended(Field("channel", "string", required=False))
+        change = Event("payments", record["seq"], record["logged_at"], *decode_plainly(record["msg_value"], entity)[1:])
+        for client_id in change.touched if change.op in ("c", "r", "u", "d") and change.row else ():
+            old = stored.get(client_id)
+            new = stored[client_id] = (*change.row, None)[:4] if change.op != "d" and client_id == change.row[0] else None
+            if old != new:
+                changelog[change.seq, "+I" if not old else "+U" if new else "-D", *(new or old)] += 1
+    return changelog
+
+
 def parse_json(value: bytes) -> object:
     """One strict JSON value with exact numbers; raises ValueError for anything else."""
 

@@ -21,6 +21,7 @@ from changefold.session import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 JOBS = find_jobs()
 # Settings under which keys with a few rows count as hot and nothing is broadcast.
 AS_IF_HUGE = {MIN_HOT_ROWS.name: "3", MAX_BROADCAST_BYTES.name: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+_MOST_COUNTED_STAGES = 300
 
 
 @contextmanager
@@ -90,3 +91,21 @@ def assert_as_stated(result: DataFrame, source_dir: str, name: str) -> None:
     found, expected = result.toArrow(), duck(source_dir, expected_sql()[name])
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(found) == bag(expected)
+
+
+@contextmanager
+def counting_reads(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, the counter has the ``rows`` that Spark's tasks read from files meanwhile."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest = context.statusStore().stageList(None, False, False, no_quantiles, None).take(_MOST_COUNTED_STAGES)
+        return {stage.stageId(): stage.inputRecords() for stage in map(newest.apply, range(newest.size()))}
+
+    counted, last = Counter(), max(by_stage(), default=-1)
+    yield counted
+    new = [rows for stage, rows in by_stage().items() if stage > last]
+    assert 0 < len(new) < _MOST_COUNTED_STAGES
+    counted["rows"] = sum(new)

@@ -5,9 +5,11 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from changefold.model import COMPANIES, ENTITIES
 from changefold.plans.portfolio.brokered import broker_portfolio_job, broker_publish_job
+from changefold.plans.portfolio.live import portfolio_state_job, portfolio_table_job
 from changefold.sources.broker import Kafka
 from changefold.sources.topics import read_topics
 from tests.feeds import START, rough_exports
@@ -47,14 +49,15 @@ def test_each_topic_is_read_from_the_start_in_its_own_group():
     }
 
 
-def test_published_rows_reach_the_portfolio_through_a_broker(spark, rough_dir, tmp_path):
+@pytest.mark.parametrize("job", [portfolio_table_job, portfolio_state_job])
+def test_published_rows_reach_the_portfolio_through_a_broker(spark, rough_dir, tmp_path, job):
     broker, landing = FolderBroker(tmp_path / "broker"), str(tmp_path / "landing")
     exports = rough_exports()
     sent = broker_publish_job(spark, rough_dir, broker=broker)
     assert dict(sent.collect()) == {"clients": 30, "companies": 30, "payments": 90}
-    broker_portfolio_job(spark, landing, str(tmp_path / "output"), broker=broker)
+    broker_portfolio_job(spark, landing, str(tmp_path / "output"), broker=broker, portfolio_job=job)
     broker_publish_job(spark, rough_dir, broker=broker, updates=True)
-    changelog = broker_portfolio_job(spark, landing, str(tmp_path / "output"), broker=broker)
+    changelog = broker_portfolio_job(spark, landing, str(tmp_path / "output"), broker=broker, portfolio_job=job)
 
     landed = read_topics(spark, landing, ENTITIES).orderBy("seq").collect()
     assert [record.seq for record in landed] == list(range(1, broker.offsets.total() + 1))

@@ -18,6 +18,8 @@ from tests.support import JOBS, assert_as_stated
         ("portfolio_history_backfill in --image before --no-deletes", {"image": "before", "deletes": False}),
         ("approx_payment_delay_quantiles in --percents 25 75", {"percents": [25, 75]}),
         ("broker_publish_job in --broker host:1", {"broker": Kafka("host:1")}),
+        ("broker_portfolio_job in --portfolio-job state", {"portfolio_job": JOBS["portfolio_state_job"]}),
+        ("portfolio_table_job in --max-lag 5 --min-batches 2", {"pace": Pace(max_lag=5, min_batches=2)}),
     ],
 )
 def test_options_become_arguments(command, arguments):

@@ -14,8 +14,9 @@ def test_a_feed_declared_in_sql_gives_the_same_entity(spark, tmp_path):
     spark.sql(f"""
         CREATE TABLE orders_feed ({RECORD_SCHEMA}) USING parquet LOCATION '{tmp_path}'
         TBLPROPERTIES ('changefold.topic' = 'orders', 'changefold.primary' = 'order_id',
-                       'changefold.columns' = 'orderId BIGINT NOT NULL, note STRING')""")
-    orders = Entity("orders", (ID, Field("note", "string", required=False)), key=("order_id",))
+                       'changefold.columns' = 'orderId BIGINT NOT NULL, note STRING',
+                       'changefold.rename.note' = 'order_note')""")
+    orders = Entity("orders", (ID, Field("note", "string", False, "order_note")), key=("order_id",))
     assert declared_entity(spark, "orders_feed") == orders
 
 
@@ -31,6 +32,8 @@ def test_a_feed_declared_in_sql_gives_the_same_entity(spark, tmp_path):
         (lambda: KeyJoin.of("Mixed", CLIENTS, LEDGER), "same primary key"),
         (lambda: KeyJoin("Twice", (CLIENTS, CLIENTS), ()), "different topics"),
         (lambda: KeyJoin("Unknown", (CLIENTS, COMPANIES), ("amount",)), "exactly one table"),
+        (lambda: CLIENTS.renamed(nickname="name"), "no columns"),
+        (lambda: CLIENTS.extended(Field("age", "int")), "required field"),
     ],
 )
 def test_mistakes_are_reported_at_declaration(declare, complaint):

@@ -1,7 +1,6 @@
 """The sketches keep their error bounds, and the models learn something."""
 
 import math
-import os
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -120,8 +119,8 @@ def area_under_roc(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (~outcomes).sum()
 
 
-def test_lapse_scores_beat_ranking_by_fewest_payments_on_the_held_out_month(spark):
-    source_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def test_lapse_scores_beat_ranking_by_fewest_payments_on_the_held_out_month(spark, data_dir):
+    source_dir = f"{data_dir}/sf0.01"
     scored = payment_lapse_model(spark, source_dir).toArrow()
     months = defaultdict(list)
     for change in changes_in(source_dir):

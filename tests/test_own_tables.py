@@ -1,7 +1,11 @@
 """Tables that a user declares get the same batch and streaming joins as the built-in ones."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pytest
 
 from changefold import Entity, Field, KeyJoin
 from changefold.operators.changes import AFTER_FIRST
@@ -9,7 +13,9 @@ from changefold.operators.key_joins import join_changelog, replay_changes
 from changefold.session import FOLD_EVERY
 from changefold.sources.feeds import read_changes
 from changefold.streaming import Pace, StreamJob
+from changefold.streaming.foreign_key_joins import ForeignKeyJoin
 from changefold.streaming.joins import changelog_schema, run_key_join
+from changefold.streaming.keyed_rules import KeyedRule, run_keyed_rule
 from tests.feeds import add_records, envelope, in_order
 from tests.support import settings
 
@@ -55,7 +61,7 @@ def test_batch_replay_on_a_composite_key(spark, tmp_path):
 def test_a_stream_that_keeps_running_folds_its_state_as_it_goes(spark, tmp_path):
     source, output = tmp_path / "source", tmp_path / "output"
     add_records(source, RECORDS[:2], SHIPPED.entities)
-    job = StreamJob(spark, str(source), str(output), pace=Pace(every="200 milliseconds"))
+    job = StreamJob(spark, str(source), str(output), pace=Pace(every="200 milliseconds", max_lag=0))
     changelog = job.output(SHIPPED.label, changelog_schema(SHIPPED))
     with settings(spark, {FOLD_EVERY.name: "1"}), ThreadPoolExecutor(1) as pool:
         running = pool.submit(run_key_join, job, SHIPPED, AFTER_FIRST, {changelog: join_changelog})
@@ -71,3 +77,56 @@ def test_a_stream_that_keeps_running_folds_its_state_as_it_goes(spark, tmp_path)
         running.result()
     assert sorted(changelog.read().collect()) == CHANGELOG
     assert len(list(output.glob("_state/slots/*/batch=*"))) == 3
+
+
+def test_tables_from_sql_can_share_a_column_name_and_have_fields_named_like_bookkeeping(spark, tmp_path):
+    columns = "id INT NOT NULL, status STRING"
+    orders = Entity.from_ddl("orders", f"{columns}, live BOOLEAN, op STRING", key=["id"], rename={"op": "operator"})
+    parcels = Entity.from_ddl("parcels", f"{columns}, weight DOUBLE", key=["id"])
+    join = KeyJoin.of("Shipped", orders, parcels.renamed(status="parcel_status"))
+    messages = [
+        ("orders", envelope("c", after={"id": 1, "status": "paid", "live": False, "op": "Bo"})),
+        ("parcels", envelope("c", after={"id": 1, "status": "sent", "weight": -2.5})),
+    ]
+    add_records(tmp_path / "source", in_order(messages), join.entities)
+    job = StreamJob(spark, str(tmp_path / "source"))
+    changelog = job.output(join.label, changelog_schema(join))
+    run_key_join(job, join, AFTER_FIRST, {changelog: join_changelog})
+    assert [row.asDict() for row in changelog.read_numbered().collect()] == [
+        {"seq": 2, "topic": "parcels", "row_kind": "+I", "id": 1, "status": "paid", "live": False, "operator": "Bo"}
+        | {"parcel_status": "sent", "weight": -2.5, "batch": 0}
+    ]
+
+
+def test_a_foreign_key_join_refuses_clashing_columns(spark, tmp_path):
+    parcels = Entity.from_ddl("parcels", "id INT NOT NULL, depot INT, status STRING", key=["id"])
+    depots = Entity.from_ddl("depots", "depot INT NOT NULL, status STRING", key=["depot"])
+    with pytest.raises(ValueError, match="status"):
+        ForeignKeyJoin(StreamJob(spark, str(tmp_path)), "Stored", parcels, depots)
+
+
+def test_a_rule_keeps_the_state_of_silent_keys_from_run_to_run(spark, tmp_path):
+    def step(state, event):
+        state["totals"].append(event["total"])
+        return [state] if event["row_kind"] == "-D" else None
+
+    rule = KeyedRule("shop string, order_id int", "totals array<double>", {"totals": []}, "totals array<double>", step)
+    for records in (RECORDS[:3], RECORDS[3:]):
+        add_records(tmp_path / "source", records, [ORDERS])
+        job = StreamJob(spark, str(tmp_path / "source"), str(tmp_path / "output"))
+        closed = run_keyed_rule(job, "Closed", rule, {ORDERS: AFTER_FIRST})
+    assert closed.collect() == [("north", 1, [9.5, 12.0, 12.0])]
+
+
+def test_the_example_in_the_readme_runs(spark, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    example = re.search(r"(?s)## Your own tables.*?```python\n(.*?)```", readme)[1]
+    messages = [
+        ("orders", envelope("c", after={"orderId": 1, "total": 5, "status": "paid"})),
+        ("parcels", envelope("c", after={"orderId": 1, "status": "sent"})),
+    ]
+    add_records(tmp_path / "feed", in_order(messages), [Entity(topic, KEY) for topic in ("orders", "parcels")])
+    names = {"spark": spark}
+    exec(example.replace("/data", str(tmp_path)), names)
+    streamed = spark.read.parquet(str(tmp_path / "out/shipped/Shipped")).drop("batch")
+    assert names["changelog"].collect() == streamed.collect() == [(2, "parcels", "+I", 1, 5, "paid", "sent")]

@@ -4,10 +4,10 @@ import pytest
 
 from changefold.model import CLIENTS, ENTITIES, PORTFOLIO
 from changefold.operators.key_joins import join_changelog, replay_changes
-from changefold.operators.offsets import offset_blocks
+from changefold.operators.offsets import offset_blocks, redeliveries, unread_records
 from changefold.sources.feeds import read_changes
-from changefold.sources.topics import read_topic
-from tests.support import JOBS, settings
+from changefold.sources.topics import read_topic, read_topics
+from tests.support import JOBS, frame, settings
 
 FULL_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
 
@@ -47,5 +47,15 @@ def test_offset_bookkeeping_never_reads_the_messages(spark, sample_dir, plan_of)
     assert "msg_value" not in plan_of(offset_blocks(read_topic(spark, sample_dir, CLIENTS)))
 
 
+def test_redeliveries_are_found_without_reading_the_messages(spark, sample_dir, plan_of):
+    assert "msg_value" not in plan_of(redeliveries(read_topics(spark, sample_dir, ENTITIES)))
+
+
+def test_committed_offsets_reach_the_scan(spark, sample_dir, plan_of):
+    positions = frame(spark, [("clients", 2, 77)], "topic string, partition_no int, next_offset bigint")
+    plan = plan_of(unread_records(read_topics(spark, sample_dir, ENTITIES), positions))
+    assert "PushedFilters: [Or(Not(EqualTo(partition_no,2)),GreaterThanOrEqual(log_offset,77))]" in plan
+
+
 def test_top_payers_are_cut_before_the_shuffle_by_company(spark, sample_dir, plan_of):
     assert "row_number(), 3, Partial" in plan_of(JOBS["sql_top_clients_per_company"](spark, sample_dir))

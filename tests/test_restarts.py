@@ -10,6 +10,7 @@ import pytest
 from changefold.session import FOLD_EVERY, MIN_HOT_ROWS
 from changefold.sources.batches import BatchFolder
 from changefold.streaming import Pace
+from tests.brute_force import alerts_in, upgraded_changelog
 from tests.feeds import add_records, rough_exports, rough_records, write_source
 from tests.support import JOBS, assert_as_stated, bag, session_for, settings, started_together
 
@@ -31,6 +32,11 @@ FAILING_WRITES = {
     "drop_redeliveries_stream": "company_topic.parquet",
     "client_replica_merge": "Client/changes",
     "payment_ledger_merge": "Payments/changes",
+    "foreign_key_join_stream": "by_reference/changes",
+    "user_state_alerts_stream": "Alerts",
+    "schema_upgrade_stream": "Payments",
+    "table_print_sink": "Portfolio",
+    # These write through Spark's file sink. They are stopped between its commit and that of the batch.
     "archive_topics_stream": None,
     "stream_print_sink": None,
     "cdc_stream": None,
@@ -54,6 +60,10 @@ def check_result(result, source_dir, name):
         signed = result.selectExpr("*", "IF(row_kind = '+I', copies, -copies) AS weight")
         answer = signed.groupBy(*result.columns[3:]).sum("weight").where("`sum(weight)` != 0")
         assert_as_stated(answer.drop("sum(weight)"), source_dir, "sql_over_cdc")
+    elif name == "user_state_alerts_stream":
+        assert bag(result) == alerts_in(source_dir)
+    elif name == "schema_upgrade_stream":
+        assert bag(result) == upgraded_changelog(source_dir)
     else:
         assert_as_stated(result, source_dir, "labelled_change_lines" if name == "stream_print_sink" else name)
 
@@ -82,6 +92,10 @@ def interrupted_runs(request, spark, tmp_path_factory):
             with pytest.raises(Exception, match="stopped before the rename"):
                 job(session, str(source), output)
             failing.difference_update(paths)
+        else:
+            job(session, str(source), output)
+            (Path(output) / "_state/checkpoint/commits/1").unlink()
+            (Path(output) / "_state/checkpoint/commits/.1.crc").unlink()
         add_records(source, third)
         check_result(job(session, str(source), output), str(source), name)
 

@@ -6,11 +6,13 @@ from urllib.parse import urlparse
 
 import pytest
 
+from changefold.operators import skew
+from changefold.plans.tables.maintenance import superseded_state
 from changefold.scratch import discard_staged, new_folder, stage, staged
-from changefold.session import FOLD_EVERY
+from changefold.session import FOLD_EVERY, MAX_LOOKUP_KEYS
 from changefold.sources.batches import BatchFolder, counted_table, keyed_table
 from changefold.sources.progress import pending_batches
-from tests.support import frame, settings
+from tests.support import bag, frame, settings
 
 
 def test_a_batch_is_written_once_and_unfinished_attempts_stay_hidden(spark, tmp_path):
@@ -25,26 +27,44 @@ def test_a_batch_is_written_once_and_unfinished_attempts_stay_hidden(spark, tmp_
 def test_folding_keeps_the_contents_and_removes_only_what_this_run_wrote(spark, tmp_path):
     def open_table():
         with settings(spark, {FOLD_EVERY.name: "2"}):
-            return counted_table(spark, str(tmp_path), "id bigint")
+            return counted_table(spark, str(tmp_path / "table"), "id bigint")
 
-    one = spark.range(1).selectExpr("id", "1L AS weight")
-    open_table().apply(0, one)
-    table = open_table()
+    one = spark.range(1).selectExpr("id", "1L AS _weight")
+    from_another_run = tmp_path / "table/changes/batch=0"
+    one.write.parquet(str(from_another_run))
     for batch in [1, 2, 3, 4, 5, 6, 1]:
-        table.apply(batch, one)
-    assert table.read().collect() == [(0, 7)]
-    assert table.read(through=5).collect() == [(0, 6)]
-    left = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/batch=*"))
+        open_table().apply(batch, one)
+    assert open_table().read().collect() == [(0, 7)]
+    assert open_table().read(through=5).collect() == [(0, 6)]
+    left = sorted(str(path.relative_to(tmp_path / "table")) for path in tmp_path.glob("table/*/batch=*"))
     assert left == ["changes/batch=0", "changes/batch=5", "changes/batch=6", "folded/batch=4", "folded/batch=6"]
+    assert superseded_state(spark, str(tmp_path)).collect() == [(str(from_another_run),)]
+
+
+@pytest.mark.parametrize("most_keys", ["0", "1000"])
+def test_lookups_find_the_same_rows_with_and_without_pruning(spark, tmp_path, most_keys):
+    table = counted_table(spark, str(tmp_path), "owner int, note string", together=["owner"])
+    rows = spark.range(5_000).selectExpr("INT(id % 1500) AS owner", "STRING(id) AS note", "1L AS _weight")
+    table.apply(0, rows)
+    with settings(spark, {MAX_LOOKUP_KEYS.name: most_keys}):
+        assert bag(table.read(matching=spark.range(900).toDF("owner"))) == bag(rows.where("owner < 900"))
+        assert table.read(matching=frame(spark, [(1, "1501")], "owner int, note string")).collect() == [(1, "1501", 1)]
+
+
+def test_a_large_batch_does_not_search_keyed_state_for_hot_keys(spark, tmp_path, as_if_huge, monkeypatch):
+    table = keyed_table(spark, str(tmp_path), "id bigint", ["id"])
+    table.apply(0, spark.range(3_000).selectExpr("id", "id AS seq", "1 AS _weight"))
+    monkeypatch.setattr(skew, "find_hot_keys", lambda *_: pytest.fail("searched for hot keys"))
+    assert table.read(matching=spark.range(2_000)).count() == 2_000
 
 
 def test_old_changes_merged_again_revive_nothing(spark, tmp_path):
     table = keyed_table(spark, str(tmp_path), "id int", ["id"])
-    inserts = frame(spark, [(1, None, 1), (2, 5, 1)], "id int, seq bigint, weight int")
+    inserts = frame(spark, [(1, None, 1), (2, 5, 1)], "id int, seq bigint, _weight int")
     table.apply(0, inserts)
-    table.apply(1, frame(spark, [(1, -9, -1), (2, 6, -1)], "id int, seq bigint, weight int"))
+    table.apply(1, frame(spark, [(1, -9, -1), (2, 6, -1)], "id int, seq bigint, _weight int"))
     table.apply(2, inserts)
-    assert table.read().where("weight > 0").isEmpty()
+    assert table.read().where("_weight > 0").isEmpty()
 
 
 def test_an_interrupted_batch_returns_with_the_same_bounds(spark, tmp_path):
@@ -65,7 +85,8 @@ def test_one_batch_takes_everything(spark, tmp_path):
     assert list(pending_batches(records, str(tmp_path), done=-1, batches=1)) == [(0, "seq <= 4L")]
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder_until_they_are_discarded(spark):
+def test_scratch_tables_lie_in_the_checkpoint_folder_until_they_are_discarded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", tmp_path.as_uri)
     with staged(spark.range(1)) as passing:
         brief, lasting = (Path(urlparse(rows.inputFiles()[0]).path) for rows in (passing, stage(passing)))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -5,10 +5,17 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from changefold.files import Location
 from changefold.model import ENTITIES
-from changefold.plans.portfolio.batch import portfolio_current
+from changefold.plans.portfolio.batch import portfolio_changelog_backfill, portfolio_current
+from changefold.plans.portfolio.seeding import seed_and_follow_job
 from changefold.plans.topics.delivery import archive_topics_stream, drop_redeliveries_stream, resume_from_commits
-from changefold.plans.topics.publishing import publish_inserts_job, publish_updates_job, republish_clean_topics
+from changefold.plans.topics.publishing import (
+    publish_inserts_job,
+    publish_updates_job,
+    republish_clean_topics,
+    snapshot_diff_events,
+)
 from changefold.plans.topics.rewriting import compact_topics, erase_deleted_clients, sample_clients_across_topics
 from changefold.plans.topics.validation import FatalRecordError, replay_dead_letters, strict_feed_check
 from changefold.sources.batches import BatchFolder
@@ -46,6 +53,34 @@ def test_published_updates_follow_the_inserts_and_reach_the_portfolio(spark, rou
     assert bag(portfolios) == Counter(companies[client_id] for client_id in complete)
 
 
+def test_a_publication_comes_after_the_records_of_every_topic(spark, rough_dir, tmp_path):
+    publish_inserts_job(spark, rough_dir, str(tmp_path))
+    earlier = records_in(spark, tmp_path)
+    snapshot_diff_events(spark, rough_dir, str(tmp_path))
+    assert min(record[1] for record in records_in(spark, tmp_path) - earlier) > max(record[1] for record in earlier)
+
+
+def test_retrying_a_half_finished_publication_doubles_nothing(spark, rough_dir, tmp_path, monkeypatch):
+    rename = Location.rename
+
+    def without_companies(location, path):
+        if "company_topic" in path:
+            raise OSError("stopped")
+        rename(location, path)
+
+    for job in (publish_inserts_job, seed_and_follow_job):
+        output = tmp_path / job.__name__
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Location, "rename", without_companies)
+            job(spark, rough_dir, str(output))
+        for _ in range(2):
+            assert_as_stated(job(spark, rough_dir, str(output)), rough_dir, job.__name__)
+    assert records_in(spark, tmp_path / "publish_inserts_job").total() == 150
+    assert_well_laid_out(records_in(spark, output / "topics"))
+    followed = spark.read.parquet(str(output / "Portfolio")).drop("batch")
+    assert bag(portfolio_changelog_backfill(spark, str(output / "topics"))) == bag(followed)
+
+
 def test_republishing_the_clean_topics_changes_nothing(spark, rough_dir, tmp_path):
     republish_clean_topics(spark, rough_dir, str(tmp_path / "once"))
     republish_clean_topics(spark, str(tmp_path / "once"), str(tmp_path / "twice"))
@@ -70,6 +105,13 @@ def test_the_archive_holds_every_record_unchanged(spark, rough_dir, tmp_path):
     assert (tmp_path / "archive/topic=payments/log_date=2023-12-31").is_dir()
 
 
+def test_the_archive_gathers_a_days_records_from_all_tasks(spark, tmp_path):
+    for part in range(4):
+        add_records(tmp_path / "source", rough_records()[part::4])
+    archive_topics_stream(spark, str(tmp_path / "source"), str(tmp_path / "output"))
+    assert {len(list(day.glob("*.parquet"))) for day in tmp_path.glob("output/archive/topic=*/*")} == {1}
+
+
 def test_erasure_lists_its_clients_and_leaves_other_records_unchanged(spark, rough_dir, tmp_path):
     erase_deleted_clients(spark, rough_dir, str(tmp_path))
     changes = [change for change in changes_in(rough_dir) if change.topic == "clients"]
@@ -114,6 +156,7 @@ def test_dead_letters_are_unwrapped_exactly_one_level(spark, tmp_path):
     tricky = [b'{"payload":%b}' % in_quotes, b"[[%b],null,%b]" % (insert, in_quotes), b'{"payload":[%b]}' % insert]
     tricky += [in_quotes[:-1] + b' ok"', b"[%b] ok" % insert, b"[]", b'{"op":"c","payload":%b}' % insert]
     tricky += [b'{"op":"c","after":1,"payload":%b}' % insert]
+    tricky += [b"[%b]" % insert.replace(b":5,", b":%b," % amount) for amount in (b"1e-400", b"7.00000000000000000001e0")]
     records = rough_records() + in_order((("payments", value) for value in tricky), first_seq=1000)
     expected, rejected = Counter(), set()
     for record in records:
