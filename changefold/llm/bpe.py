@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from changefold.llm.batches import PieceCache, as_lists, bounded, bounded_ranges, offsets_of, split_words
@@ -28,23 +29,25 @@ _TOKENS_AT_ONCE = 1 << 19
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
-def bpe_encode(docs: DataFrame, tokenizer_path: str, *, round_trip: bool = False) -> DataFrame:
-    """One row per row, in the same order: ``doc_id`` and the ``ids`` of its whole text.
+def bpe_encode(docs: DataFrame, tokenizer_path: str, *, round_trip: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row, in the same order: ``doc_id``, the columns in ``keep``, and the ``ids`` of its whole text.
 
     No special tokens are added, but one that a text spells out gets its id. Truncation and padding are ignored.
     ``round_trip`` adds ``decoded``, as from ``bpe_decode``, while the ids are still at hand. A null or empty text
     has no ids, and repeated rows and null ids pass through.
     """
-    definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
+    definition = _broadcast_supported(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BpeCodec(definition.value)
         for batch in bounded(batches, _TEXT_BYTES_AT_ONCE):
-            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])})
+            encoded = batch.drop_columns("text").append_column("ids", codec.encode(batch["text"]))
             for some in _few_tokens(encoded):
                 yield some.append_column("decoded", codec.decode(some["ids"])) if round_trip else some
 
-    return texts_of(docs).mapInArrow(encode, "doc_id bigint, ids array<int>" + ", decoded string" * round_trip)
+    texts = texts_of(docs, *keep)
+    added = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return texts.mapInArrow(encode, f"{texts.drop('text').schema.toNullable().toDDL()}, {added}")
 
 
 def bpe_decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -53,7 +56,7 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     A tokenizer without a decoder spells its tokens with a space between them. Null and unknown ids are skipped,
     and a null or empty array gives an empty text.
     """
-    definition = broadcast_vocabulary(encoded.sparkSession, tokenizer_path)
+    definition = _broadcast_supported(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BpeCodec(definition.value)
@@ -70,7 +73,6 @@ class BpeCodec:
 
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
-        _check_supported(parsed)
         model = parsed["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._trie = TrieEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
@@ -123,6 +125,12 @@ class BpeCodec:
         return pa.array(encodings, pa.list_(pa.int32()))
 
 
+def _broadcast_supported(spark: SparkSession, tokenizer_path: str) -> Broadcast[str]:
+    definition = broadcast_vocabulary(spark, tokenizer_path)
+    _check_supported(json.loads(definition.value))
+    return definition
+
+
 def _few_tokens(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for first, stop in bounded_ranges(offsets_of(batch["ids"].value_lengths()), _TOKENS_AT_ONCE):
         yield batch.slice(first, stop - first)

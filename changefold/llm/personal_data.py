@@ -204,7 +204,9 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping
         if patterns.isEmpty():
             return edges.limit(0)
         compared = patterns.join(_count_cues(docs, patterns.select("cue")), "cue")
-        specific = stage(compared.where(f"uses >= {settings.min_specificity}D * occurrences").select("pattern"))
+        # Each identifier counts once, so that copies of one document cannot make a common word look specific.
+        is_specific = f"fillers >= {settings.min_specificity}D * (occurrences - uses + fillers)"
+        specific = stage(compared.where(is_specific).select("pattern"))
     return lookup_join(edges, specific, ["pattern"], "left_semi", spread_by=["identifier"])
 
 
