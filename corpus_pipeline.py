@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changefold.llm import tables
 from changefold.llm.bpe import bpe_encode
-from changefold.llm.curriculum import arrange, plan_curriculum
+from changefold.llm.curriculum import arrange, plan_curriculum, with_stream_places
 from changefold.llm.quality_classifier import drop_low_quality, fit_quality_model, quality_examples, score_quality
 from changefold.llm.secret_scan import EfficiencyTest, redact_secrets
 from changefold.llm.simhash import drop_near_duplicates
@@ -44,9 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into ``doc_id``, ``n_tokens`` and ``ids``, with a digest of the text that the ids decode to."""
-    encoded = bpe_encode(docs, vocabulary_path(tables.WORD_TOKENIZER), round_trip=True)
-    return encoded.selectExpr("doc_id", "BIGINT(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
+    """Give every row's ``place`` in training order and its token ``ids``, with a digest of what those decode to."""
+    tokenizer = vocabulary_path(tables.WORD_TOKENIZER)
+    return bpe_encode(with_stream_places(docs), tokenizer, round_trip=True, keep=["place"]).selectExpr(
+        "doc_id", "place", "BIGINT(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
