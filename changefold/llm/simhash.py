@@ -102,24 +102,27 @@ def hamming_components(fingerprints: DataFrame, max_distance: int, bucket_size:
     probes = entries.selectExpr("*", "fingerprint AS sought")
     forests = []
     with ExitStack() as tables:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(staged(rows))
+
         for width in (32, 16, 8, 4, 2, 1):
             entries = _keyed(_halves(entries, width), "fingerprint", width)
             probes = _keyed(_probe_balls(_halves(probes, width), width, max_distance), "sought", width)
             if width == 32:
                 # Of two fingerprints that would find each other, the one with the higher key does.
                 probes = probes.where("sought <= fingerprint")
-            sizes = aggregate(entries, _BUCKET, "count(*) AS size")
-            crowded = tables.enter_context(staged(sizes.where(f"size > {bucket_size}").drop("size")))
+            crowded = stored(aggregate(entries, _BUCKET, "count(*) AS size").where(f"size > {bucket_size}"))
             is_last = crowded.isEmpty()
-            roomy = entries if is_last else _in_buckets(entries, crowded, "left_anti")
-            fetched = probes.join(aggregate(roomy, _BUCKET, "collect_list(fingerprint) AS fetched"), _BUCKET)
+            roomy = entries if is_last else _by_bucket(entries, crowded, "left_anti")
+            table = aggregate(roomy, _BUCKET, "collect_list(fingerprint) AS fetched")
+            # Probes can crowd on a key only if they come from a crowded bucket.
+            is_even = is_last and width == 32
+            fetched = probes.join(table, _BUCKET) if is_even else _by_bucket(probes, stored(table), "inner")
             forests.append(_verify(fetched.where("fetched != array(fingerprint)"), max_distance))
             if is_last:
                 break
-            entries, probes = (
-                tables.enter_context(staged(_in_buckets(side, crowded, "left_semi").drop("key")))
-                for side in (entries, probes)
-            )
+            entries, probes = (stored(_by_bucket(side, crowded, "left_semi").drop("key")) for side in (entries, probes))
         return connected_components(union_all(forests))
 
 
@@ -146,7 +149,7 @@ def _keyed(rows: DataFrame, bits: str, width: int) -> DataFrame:
     return rows.drop("segment_from").selectExpr("*", f"{bits} & ~shiftleft({(1 << width) - 1}L, open_from) AS key")
 
 
-def _in_buckets(rows: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
+def _by_bucket(rows: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
     return lookup_join(rows, buckets, _BUCKET, how, spread_by=["fingerprint"])
 
 
