@@ -144,7 +144,7 @@ class KeyJoin:
             raise ValueError(f"the tables of {self.label} must come from different topics")
         for column in self.columns:
             if sum(column in entity.values for entity in self.entities) != 1:
-                raise ValueError(f"column {column} of {self.label} must come from exactly one table; see Entity.renamed")
+                raise ValueError(f"column {column} of {self.label} must come from exactly one table; rename it")
 
     @classmethod
     def of(cls, label: str, *entities: Entity) -> KeyJoin:

@@ -109,7 +109,8 @@ def _unnested(tokens: str, seal: str) -> str:
     left_behind, separated = part("_level - 1", "'[]'"), part("_level", "',' || _token")
     opens_level = f"_level > 0 AND _steps[_at] = 1 AND _depths[_at] % {_DEEPEST} = 0"
     level = f"greatest(_depths[_at] - least(_steps[_at], 0), 0) DIV {_DEEPEST}"
-    parts = let("_level", level, f"IF({opens_level}, array({left_behind}, {separated}), array({part('_level', '_token')}))")
+    stays = part("_level", "_token")
+    parts = let("_level", level, f"IF({opens_level}, array({left_behind}, {separated}), array({stays}))")
     sealed = f"array({part('0L', seal, 'size(_tokens)')})"
     text = f"array_join(sort_array(flatten(transform(_tokens, (_token, _at) -> {parts})) || {sealed}).text, '')"
     return let("_tokens", tokens, let("_steps", steps, let("_depths", running_totals("_steps"), text)))

@@ -104,7 +104,7 @@ def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     """
     starts = positions.selectExpr(*PARTITION, "next_offset")
     some = starts.take(_MOST_PUSHED_POSITIONS + 1)
-    consumed = [f"topic = {quoted(topic)} AND partition_no = {no} AND log_offset < {start}L" for topic, no, start in some]
+    consumed = [f"topic = {quoted(topic)} AND partition_no = {no} AND log_offset < {at}L" for topic, no, at in some]
     unread = records.where(f"NOT {any_of(consumed)}")
     if len(some) <= _MOST_PUSHED_POSITIONS:
         return unread

@@ -29,7 +29,9 @@ _SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 class BatchFolder:
     """An append-only table of plain files that any reader can open, partitioned by batch number."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -66,7 +68,9 @@ class BatchFolder:
     def read_numbered(self) -> DataFrame:
         """All rows with the number of their ``batch``. That comes ahead of ``seq`` in the order of a changelog."""
         schema = f"{self.schema}, batch bigint"
-        return self.spark.read.load(self.path, self._format, schema) if self.batches() else empty_table(self.spark, schema)
+        if not self.batches():
+            return empty_table(self.spark, schema)
+        return self.spark.read.load(self.path, self._format, schema)
 
     def discard_own(self, batches: Iterable[int]) -> None:
         """Remove those of the batches that this run wrote."""

@@ -69,8 +69,8 @@ class Publication:
             )
             first_seqs = accumulate((count * partitions for _, count in shares), initial=last_seq + 1)
             writes = [
-                partial(self._write, entity, numbered, partitions, first_seq, attempt)
-                for entity, (numbered, _), first_seq, attempt in zip(missing, shares, first_seqs, attempts, strict=False)
+                partial(self._write, entity, numbered, partitions, first, attempt)
+                for entity, (numbered, _), first, attempt in zip(missing, shares, first_seqs, attempts, strict=False)
             ]
             side_by_side(spark, *writes)
         for entity, attempt in zip(missing, attempts, strict=True):

@@ -53,7 +53,8 @@ class KeylessJoin:
         with staged(self._keyed_versions(batch)) as versions:
             current = versions.where("new_row IS NOT NULL").select("new_row.*")
             if self._balances.is_empty(batch - 1):
-                self.changelog.write(batch, self._beside(self._balances.changes_of(batch).where("_weight > 0"), current))
+                added = self._balances.changes_of(batch).where("_weight > 0")
+                self.changelog.write(batch, self._beside(added, current))
                 return
             with staged(self._changed_copies(batch)) as changed:
                 effect = self._beside(changed, current).unionByName(self._moved_copies(batch, versions))

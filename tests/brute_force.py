@@ -79,7 +79,8 @@ def upgraded_changelog(source_dir: str) -> Counter:
         change = Event("payments", record["seq"], record["logged_at"], *decode_plainly(record["msg_value"], entity)[1:])
         for client_id in change.touched if change.op in ("c", "r", "u", "d") and change.row else ():
             old = stored.get(client_id)
-            new = stored[client_id] = (*change.row, None)[:4] if change.op != "d" and client_id == change.row[0] else None
+            stays = change.op != "d" and client_id == change.row[0]
+            new = stored[client_id] = (*change.row, None)[:4] if stays else None
             if old != new:
                 changelog[change.seq, "+I" if not old else "+U" if new else "-D", *(new or old)] += 1
     return changelog

@@ -100,7 +100,7 @@ def test_metadata_is_ignored_unless_it_repeats_a_name(spark):
 def test_the_parsers_limits_on_depth_numbers_and_names_do_not_show(spark):
     deep, name = b'[{"a":' * 600 + b"%b" + b"}]" * 600, b"n" * 60_000
     members = [b'"x":' + b"[" * 999 + b"]" * 999, b'"x":' + deep % b'"]"', b'"x":' + b"1" * 1_100, b'"%b":1' % name]
-    members += [b'"x":-0.' + b"3" * 1_100, b'"%b":1,"%b" :2' % (name, name + b"x"), b'"x":[%b]' % b",".join([b"[]"] * 999)]
+    members += [b'"x":-0.' + b"3" * 1_100, b'"%b":1,"%b" :2' % (name, name + b"x"), b'"x":[' + b"[]," * 999 + b"0]"]
     broken = [b'"x":' + deep % inner for inner in (b"", b'1,"a":2', b"[}", b"1 [ ]", b"[[]")]
     broken += [b'"x":0' + b"1" * 1_100, b'"%b":1,"\\u006e%b":2' % (name, name[1:]), b'"%b\t":1' % name]
     values = [INSERT[:-1] + b"," + member + b"}" for member in members + broken]

@@ -10,7 +10,7 @@ from changefold.model import CLIENTS, COMPANIES, PAYMENTS
 from changefold.operators.encoding import as_inserts, encode
 from changefold.plans.expected import with_definitions
 from tests.brute_force import alerts_in, upgraded_changelog
-from tests.feeds import add_records, company, envelope, in_order, payment, rough_records, write_source
+from tests.feeds import START, add_records, company, envelope, in_order, payment, rough_records, write_source
 from tests.support import JOBS, bag, counting_reads, duck
 
 COPIES_PER_CLIENT = "SELECT client_id, count(*) AS copies FROM payments GROUP BY client_id"
@@ -63,7 +63,8 @@ def test_a_keyed_standing_query_adds_up_to_its_answer_whatever_its_column_names(
 
 
 @pytest.mark.parametrize(
-    "sql, complaint", [("SELECT sex, name AS SEX FROM clients", "different names"), ("SELECT sex FROM clients", "return")]
+    "sql, complaint",
+    [("SELECT sex, name AS SEX FROM clients", "different names"), ("SELECT sex FROM clients", "must return")],
 )
 def test_a_faulty_standing_query_is_refused_before_the_stream_starts(spark, rough_dir, sql, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -108,7 +109,7 @@ def test_a_new_field_counts_only_from_the_stop_on_even_in_late_records(spark, tm
     channels = ["web", 5, None, "web", 5, "web", "shop"]
     days = [0, 73, 74, 75, 76, 77, 10]
     records = in_order(("payments", envelope("c", after=payment(1, 5) | {"channel": channel})) for channel in channels)
-    dated = [record._replace(logged_at=record.logged_at + timedelta(day)) for record, day in zip(records, days, strict=True)]
+    dated = [record._replace(logged_at=START + timedelta(day)) for record, day in zip(records, days, strict=True)]
     changelog = JOBS["schema_upgrade_stream"](spark, write_source(tmp_path, dated))
     assert sorted(changelog.select("seq", "row_kind", "channel").collect()) == [
         (1, "+I", None),

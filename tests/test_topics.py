@@ -156,7 +156,8 @@ def test_dead_letters_are_unwrapped_exactly_one_level(spark, tmp_path):
     tricky = [b'{"payload":%b}' % in_quotes, b"[[%b],null,%b]" % (insert, in_quotes), b'{"payload":[%b]}' % insert]
     tricky += [in_quotes[:-1] + b' ok"', b"[%b] ok" % insert, b"[]", b'{"op":"c","payload":%b}' % insert]
     tricky += [b'{"op":"c","after":1,"payload":%b}' % insert]
-    tricky += [b"[%b]" % insert.replace(b":5,", b":%b," % amount) for amount in (b"1e-400", b"7.00000000000000000001e0")]
+    inexact = (b":1e-400,", b":7.00000000000000000001e0,")
+    tricky += [b"[%b]" % insert.replace(b":5,", amount) for amount in inexact]
     records = rough_records() + in_order((("payments", value) for value in tricky), first_seq=1000)
     expected, rejected = Counter(), set()
     for record in records:
