@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from changefold.llm.batches import PieceCache, as_lists, bounded, bounded_ranges, offsets_of, split_words
 from changefold.llm.bpe_trie import TrieEncoder
-from changefold.llm.corpus import texts_of
+from changefold.llm.corpus import Batches, map_texts, texts_of
 from changefold.llm.vocabularies import broadcast_vocabulary
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
@@ -38,7 +38,7 @@ def bpe_encode(docs: DataFrame, tokenizer_path: str, *, round_trip: bool = False
     """
     definition = _broadcast_supported(docs.sparkSession, tokenizer_path)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         codec = BpeCodec(definition.value)
         for batch in bounded(batches, _TEXT_BYTES_AT_ONCE):
             encoded = batch.drop_columns("text").append_column("ids", codec.encode(batch["text"]))
@@ -47,7 +47,7 @@ def bpe_encode(docs: DataFrame, tokenizer_path: str, *, round_trip: bool = False
 
     texts = texts_of(docs, *keep)
     added = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return texts.mapInArrow(encode, f"{texts.drop('text').schema.toNullable().toDDL()}, {added}")
+    return map_texts(texts, encode, f"{texts.drop('text').schema.toNullable().toDDL()}, {added}")
 
 
 def bpe_decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -58,7 +58,7 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     definition = _broadcast_supported(encoded.sparkSession, tokenizer_path)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         codec = BpeCodec(definition.value)
         for batch in batches:
             for some in _few_tokens(batch):
@@ -131,7 +131,7 @@ def _broadcast_supported(spark: SparkSession, tokenizer_path: str) -> Broadcast[
     return definition
 
 
-def _few_tokens(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _few_tokens(batch: pa.RecordBatch) -> Batches:
     for first, stop in bounded_ranges(offsets_of(batch["ids"].value_lengths()), _TOKENS_AT_ONCE):
         yield batch.slice(first, stop - first)
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from changefold.operators.skew import lookup_join
 
@@ -14,12 +17,34 @@ WORDS = f"regexp_extract_all(text, r'{WORD}', 0)"
 # Tells documents apart even where ids repeat or are null: in joins, nulls inside a struct are equal.
 ROW_KEY = "named_struct('doc_id', CAST(doc_id AS BIGINT), 'digest', xxhash64(coalesce(text, '')))"
 
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "3800k"
+
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     """``doc_id``, a ``text`` that is never null, and the expressions in ``others``."""
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text", *others)
 
 
+def map_texts(texts: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over rows with a ``text``, with little memory held in the JVM and in the Python worker.
+
+    Spark's batches of up to 64 MB are copied several times on their way. Their size is a setting of the session that
+    is read when the result is computed, so it is lowered here for good, unless the user has chosen one.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+    def frugally(batches: Batches) -> Batches:
+        for result in work(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+
+    return texts.mapInArrow(frugally, schema)
+
+
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str, key: str = ROW_KEY) -> DataFrame:
     """Join a stored table with one row per ``row_key`` to the documents, each packed into the struct ``doc``."""
     packed = docs.selectExpr("struct(*) AS doc", f"{key} AS row_key")

@@ -12,7 +12,6 @@ The prior is estimated from the same passes, by the best-bin rule of Garg et al.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from changefold.llm.batches import bounded
-from changefold.llm.corpus import ROW_KEY, texts_of, with_verdicts
+from changefold.llm.corpus import ROW_KEY, Batches, map_texts, texts_of, with_verdicts
 from changefold.llm.text_features import FEATURES, text_features
 from changefold.operators.relational import aggregate
 from changefold.scratch import stage
@@ -66,12 +65,12 @@ def quality_examples(docs: DataFrame, trusted_ids: DataFrame | None = None) -> D
     matter. Every row of ``docs`` gives one example, and an empty text has all features at zero.
     """
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Batches) -> Batches:
         for batch in bounded(batches, _TEXT_BYTES_AT_ONCE):
             yield pa.record_batch([batch["row_key"], *text_features(batch["text"]).T], names=["row_key", *FEATURES])
 
     schema = ", ".join(["row_key struct<doc_id: bigint, digest: bigint>", *(f"{name} float" for name in FEATURES)])
-    examples = texts_of(docs, f"{ROW_KEY} AS row_key").mapInArrow(describe, schema).selectExpr("row_key.doc_id", "*")
+    examples = map_texts(texts_of(docs, f"{ROW_KEY} AS row_key"), describe, schema).selectExpr("row_key.doc_id", "*")
     if trusted_ids is None:
         return stage(examples.selectExpr("*", "false AS trusted"))
     marks = trusted_ids.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "true AS trusted").distinct()
@@ -140,7 +139,7 @@ def estimate_prior(trusted_bins: np.ndarray, all_bins: np.ndarray) -> float:
 def _measure(examples: DataFrame, weights: np.ndarray, unscale: np.ndarray) -> _Pass:
     """Sum up the losses in every task and add the sums in Spark. A fixed number of values is collected."""
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums(batches: Batches) -> Batches:
         total = _loss_sums(np.zeros((0, _WIDTH)), np.zeros(0, bool), weights)
         for batch in batches:
             rows = np.column_stack([np.ones(len(batch)), *(batch[name].to_numpy() for name in FEATURES)]) @ unscale

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 
-from changefold.llm.corpus import texts_of
+from changefold.llm.corpus import Batches, map_texts, texts_of
 from changefold.llm.spans import SPANS_TYPE
 from changefold.llm.vocabularies import broadcast_vocabulary
 
@@ -76,7 +76,7 @@ def find_secrets(docs: DataFrame, test: EfficiencyTest) -> DataFrame:
     """
     new_scanner = _scanner_factory(docs, test)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         scanner = new_scanner()
         spans_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
         for batch in batches:
@@ -84,7 +84,7 @@ def find_secrets(docs: DataFrame, test: EfficiencyTest) -> DataFrame:
             spans = pa.array([found.get(place, []) for place in range(len(batch))], spans_type)
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
-    return texts_of(docs).mapInArrow(scan, f"doc_id bigint, spans {SPANS_TYPE}")
+    return map_texts(texts_of(docs), scan, f"doc_id bigint, spans {SPANS_TYPE}")
 
 
 def redact_secrets(docs: DataFrame, test: EfficiencyTest, mask: str = "[REDACTED]") -> DataFrame:
@@ -94,7 +94,7 @@ def redact_secrets(docs: DataFrame, test: EfficiencyTest, mask: str = "[REDACTED
     """
     new_scanner = _scanner_factory(docs, test)
 
-    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def redact(batches: Batches) -> Batches:
         scanner = new_scanner()
         for batch in batches:
             texts = batch["text"]
@@ -103,7 +103,7 @@ def redact_secrets(docs: DataFrame, test: EfficiencyTest, mask: str = "[REDACTED
             redacted = pc.replace_with_mask(texts, is_masked, pa.array(masked.values(), texts.type))
             yield batch.set_column(batch.schema.get_field_index("text"), batch.schema.field("text"), redacted)
 
-    return docs.mapInArrow(redact, docs.schema)
+    return map_texts(docs, redact, docs.schema)
 
 
 class SecretScanner:

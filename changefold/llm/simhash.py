@@ -11,7 +11,6 @@ lost, and the links that a task finds leave it as a spanning forest, never as al
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import combinations, islice, repeat
 
@@ -21,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from changefold.functions.columns import listed
-from changefold.llm.corpus import ROW_KEY, texts_of, with_verdicts
+from changefold.llm.corpus import ROW_KEY, Batches, map_texts, texts_of, with_verdicts
 from changefold.operators.graphs import connected_components, spanning_stars
 from changefold.operators.relational import aggregate, union_all
 from changefold.operators.skew import lookup_join
@@ -61,13 +60,13 @@ def near_duplicate_groups(
     Null ids come last, so ``component_id`` is null only if no document of the component has an id.
     """
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Batches) -> Batches:
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle_words) for text in batch["text"].cast(pa.large_binary())]
             yield pa.record_batch({"row_key": batch["row_key"], "fingerprint": pa.array(found, pa.int64())})
 
     texts = texts_of(docs, f"{ROW_KEY} AS row_key")
-    prints = stage(texts.mapInArrow(describe, "row_key struct<doc_id: bigint, digest: bigint>, fingerprint bigint"))
+    prints = stage(map_texts(texts, describe, "row_key struct<doc_id: bigint, digest: bigint>, fingerprint bigint"))
     first_row = "min(struct(row_key.doc_id IS NULL AS unnamed, row_key)) AS first"
     with staged(aggregate(prints, ["fingerprint"], first_row, "count(*) AS copies")) as distinct:
         roots = hamming_components(distinct.select("fingerprint"), max_distance, bucket_size)
@@ -119,7 +118,8 @@ def hamming_components(fingerprints: DataFrame, max_distance: int, bucket_size:
             # Probes can crowd on a key only if they come from a crowded bucket.
             is_even = is_last and width == 32
             fetched = probes.join(table, _BUCKET) if is_even else _by_bucket(probes, stored(table), "inner")
-            forests.append(_verify(fetched.where("fetched != array(fingerprint)"), max_distance))
+            # Stored, because two Python steps in one task would each keep a worker process alive.
+            forests.append(stored(_verify(fetched.where("fetched != array(fingerprint)"), max_distance)))
             if is_last:
                 break
             entries, probes = (stored(_by_bucket(side, crowded, "left_semi").drop("key")) for side in (entries, probes))
@@ -161,7 +161,7 @@ def _verify(fetched: DataFrame, max_distance: int) -> DataFrame:
         pairs = np.stack([probing, batch["fetched"].flatten().to_numpy()])
         return pairs[:, np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= max_distance]
 
-    def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def forest(batches: Batches) -> Batches:
         return spanning_stars(map(close_pairs, batches))
 
     return fetched.select("fingerprint", "fetched").mapInArrow(forest, "node bigint, root bigint")

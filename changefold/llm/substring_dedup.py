@@ -12,7 +12,6 @@ so the chance that a given window is wrongly taken for a repeat stays below 1 in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from changefold.functions.arrays import let
 from changefold.llm.batches import as_lists, bounded, offsets_of, split_words
-from changefold.llm.corpus import WORD, shuffle_tasks, tasks_for, texts_of
+from changefold.llm.corpus import WORD, Batches, map_texts, shuffle_tasks, tasks_for, texts_of
 from changefold.operators.skew import lookup_join
 from changefold.scratch import stage
 
@@ -50,13 +49,13 @@ def repeated_intervals(docs: DataFrame, window: int = 35, *, text_bytes_per_buck
     texts = texts_of(docs)
     buckets = max(tasks_for(texts, text_bytes_per_bucket), shuffle_tasks(docs.sparkSession))
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_windows(batches: Batches) -> Batches:
         for batch in bounded(batches, _TEXT_BYTES_AT_ONCE):
             distinct, intervals = _count(_windows(batch, window, buckets), window)
             yield _deal(distinct[:3], distinct[3], holds_windows=True)
             yield _deal_intervals(intervals, buckets)
 
-    def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_windows(batches: Batches) -> Batches:
         held = [_unpack(b"")]
         for batch in batches:
             holds_windows = batch["holds_windows"].to_numpy(zero_copy_only=False)
@@ -69,7 +68,7 @@ def repeated_intervals(docs: DataFrame, window: int = 35, *, text_bytes_per_buck
         yield _deal_intervals(_count(np.hstack(held), window)[1], buckets)
 
     return (
-        texts.mapInArrow(hash_windows, _BLOCKS)
+        map_texts(texts, hash_windows, _BLOCKS)
         .repartitionById(buckets, "bucket")
         .mapInArrow(count_windows, _BLOCKS)
         .repartitionById(buckets, "bucket")
@@ -150,7 +149,7 @@ def _merge(intervals: np.ndarray) -> np.ndarray:
     return np.stack([doc_ids[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
 
 
-def _list_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_intervals(batches: Batches) -> Batches:
     merged = _unpack(b"")
     for batch in batches:
         merged = _merge(np.hstack([merged, _unpack_all(batch)]))

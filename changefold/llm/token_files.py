@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from changefold.files import Location
 from changefold.llm.batches import as_lists, bounded, bounded_ranges, offsets_of
-from changefold.llm.corpus import shuffle_tasks, tasks_for, texts_of
+from changefold.llm.corpus import Batches, map_texts, shuffle_tasks, tasks_for, texts_of
 from changefold.llm.elias_fano import EliasFano
 from changefold.llm.tokenizing import TextEncoder
 from changefold.llm.vocabularies import broadcast_vocabulary
@@ -73,7 +73,7 @@ def write_token_files(
     shard_dir = (folder / "shards").absolute()
     definition = broadcast_vocabulary(spark, tokenizer_path)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         parts = _encode(batches, TextEncoder(definition.value), end_id)
         for shard_no, opening in enumerate(parts, TaskContext.get().partitionId() << 24):
             name = f"{shard_no:012x}-{uuid.uuid4().hex}"
@@ -83,7 +83,7 @@ def write_token_files(
     texts = texts_of(docs)
     by_id = F.asc_nulls_last("doc_id")
     ordered = texts.repartitionByRange(tasks_for(texts, text_bytes_per_task), by_id).sortWithinPartitions(by_id, "text")
-    with staged(ordered.mapInArrow(write, "shard_no bigint, name string, n_docs bigint, n_tokens bigint")) as shards:
+    with staged(map_texts(ordered, write, "shard_no bigint, name string, n_docs bigint, n_tokens bigint")) as shards:
         placed = running(shards.selectExpr("*", "'all' AS corpus"), ["corpus"], ["shard_no"], {"n_tokens": "sum"})
         manifest = placed.selectExpr(*shards.columns, "coalesce(previous_n_tokens, 0) AS start")
         manifest.write.parquet(f"{output_dir}/manifest")
@@ -97,7 +97,7 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     """
     shard_dir = (Location(spark, folder) / "shards").absolute()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             shard = TokenShard(f"{shard_dir}/{listed['name']}")
             offsets, doc_ids = shard.offsets(0, len(shard)), shard.doc_ids()
@@ -145,7 +145,7 @@ class TokenShard:
         return pa.concat_arrays([pa.array(known), pa.nulls(len(self) - len(known), pa.int64())])
 
 
-def _encode(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[Encoded]:
+def _encode(batches: Batches, encoder: TextEncoder, end_id: int) -> Iterator[Encoded]:
     id_type = "<u2" if max(encoder.highest_id, end_id) < 1 << 16 else "<u4"
     for batch in bounded(batches, _TEXT_BYTES_AT_ONCE):
         ids = encoder.encode(batch["text"])
