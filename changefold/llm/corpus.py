@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from changefold.operators.skew import lookup_join
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that counts as white space in Spark's patterns.
+WORD = r"\S+"
 WORDS = f"regexp_extract_all(text, r'{WORD}', 0)"
 # Tells documents apart even where ids repeat or are null: in joins, nulls inside a struct are equal.
 ROW_KEY = "named_struct('doc_id', CAST(doc_id AS BIGINT), 'digest', xxhash64(coalesce(text, '')))"

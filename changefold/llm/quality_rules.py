@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,9 @@ _CLASSES = {
     "line_breaks": r"\s\p{Z}",
     "punctuation": r""".,;:?'"()、。，\p{Pd}\p{Pi}\p{Pf}""",
 }
+_OTHER_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+# Java tests a list of Latin-1 characters with one table lookup, several times faster than Unicode properties.
+_LATIN_LOWER_CASE = "".join(filter(str.islower, map(chr, range(256))))
 _REFERENCES_TYPE = "array<struct<lang: string, characters: array<double>, words: array<string>, shares: array<double>>>"
 
 
@@ -66,7 +70,7 @@ def language_references(docs: DataFrame, *, common_words: int = 16, max_language
     """
     texts = texts_of(docs, "lang").where("text != ''")
     # Rounded shares take at most 1,001 values, so that exact medians need bounded memory.
-    shares = texts.selectExpr("lang", f"{_shares(_character_counts())} AS shares")
+    shares = texts.selectExpr("lang", f"{_with_rest(_character_shares())} AS shares")
     medians = listed(f"median(round(shares[{place}], 3))" for place in range(len(_CLASSES) + 3))
     languages = (
         aggregate(shares, ["lang"], "count(*) AS size", f"array({medians}) AS medians")
@@ -98,20 +102,20 @@ def apply_quality_rules(
     apply. Repeated rows and null ids pass through.
     """
     listing = quoted(json.dumps([reference._asdict() for reference in references]))
-    longest = max((len(word.encode()) for reference in references for word in reference.words), default=0)
+    all_common = listed(map(quoted, sorted({"", *(word for reference in references for word in reference.words)})))
     lines = f"filter(split(text, '\\n'), line -> line RLIKE r'{WORD}')"
     statistics = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
-        "n_symbols": "length(regexp_replace(text, '[^#*$%&|<>]+', ''))",
+        "n_symbols": "length(regexp_replace(rest, '[^#*$%&|<>]+', ''))",
         "n_dup_lines": let("lines", lines, "size(lines) - size(array_distinct(lines))"),
         "n_repeat_words": _words_in_repeated_triples(),
     }
     comparison = _best_comparison(f"from_json({listing}, '{_REFERENCES_TYPE}')", rules)
-    comparison = let("short_words", f"filter(words, word -> octet_length(word) <= {longest})", comparison)
-    comparison = let("character_shares", _shares(_character_counts()), comparison)
+    comparison = let("common_words", f"filter(words, word -> word IN ({all_common}))", comparison)
+    comparison = let("character_shares", _character_shares(), comparison)
     fields = listed(f"'{name}', BIGINT({value})" for name, value in statistics.items())
-    measured = f"named_struct({fields}, 'nearest', IF(size(words) > 0, {comparison}, NULL))"
+    measured = _with_rest(f"named_struct({fields}, 'nearest', IF(size(words) > 0, {comparison}, NULL))")
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return (
         texts_of(docs, "lang")
@@ -134,20 +138,21 @@ def jensen_shannon_distance(one: str, other: str) -> str:
     return f"sqrt(greatest({divergence}, 0D))"
 
 
-def _character_counts() -> str:
-    """How many characters of ``text`` are spaces, in each of ``_CLASSES``, symbols, and other letters.
-
-    One pass strips the spaces and other letters, which are most of a text, and the classes are counted in the rest.
-    """
-    spaces = "length(text) - length(replace(text, ' '))"
-    classes = [f"length(regexp_replace(rest, {quoted(f'[^{members}]+')}, ''))" for members in _CLASSES.values()]
-    symbols = f"length(regexp_replace(rest, {quoted(f'[{"".join(_CLASSES.values())}]+')}, ''))"
-    counts = f"array(spaces, {listed(classes)}, {symbols}, length(text) - length(rest) - spaces)"
-    return let("rest", r"regexp_replace(text, r'[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')", let("spaces", spaces, counts))
+def _with_rest(body: str) -> str:
+    """``body`` with the ``n_chars`` of ``text``, and with its ``rest``, the little that is no space or other letter."""
+    rest = f"regexp_replace(regexp_replace(text, '[ {_LATIN_LOWER_CASE}]+', ''), r'[{_OTHER_LETTERS}]+', '')"
+    return let("n_chars", "length(text)", let("rest", rest, body))
 
 
-def _shares(counts: str) -> str:
-    return let("n_chars", "length(text)", f"transform({counts}, count -> count / n_chars)")
+def _character_shares() -> str:
+    """The shares of the characters that are spaces, in each of ``_CLASSES``, symbols, and other letters."""
+    remains = ["rest", *(f"without_{name}" for name in _CLASSES)]
+    classes = listed(f"length({more}) - length({less})" for more, less in pairwise(remains))
+    counts = f"array(spaces, {classes}, length({remains[-1]}), n_chars - length(rest) - spaces)"
+    for (more, less), members in reversed(list(zip(pairwise(remains), _CLASSES.values(), strict=True))):
+        counts = let(less, f"regexp_replace({more}, {quoted(f'[{members}]+')}, '')", counts)
+    spaces = "octet_length(text) - octet_length(replace(text, ' '))"
+    return f"transform({let('spaces', spaces, counts)}, count -> count / n_chars)"
 
 
 def _commonest_words(texts: DataFrame, languages: list[str | None], most: int) -> dict[str | None, dict[str, float]]:
@@ -188,19 +193,19 @@ def _words_in_repeated_triples() -> str:
 
 def _best_comparison(references: str, rules: QualityRules) -> str:
     """The comparison with the language's own reference if the text fits that, and else with the nearest."""
-    uses = "size(short_words) - size(array_remove(short_words, common))"
+    uses = "size(common_words) - size(array_remove(common_words, common))"
 
-    def with_rest(shares: str) -> str:
+    def with_others(shares: str) -> str:
         return let("listed", shares, "listed || array(greatest(aggregate(listed, 1D, (left, s) -> left - s), 0D))")
 
-    word_shares = with_rest(f"transform(reference.words, common -> ({uses}) / size(words))")
+    word_shares = with_others(f"transform(reference.words, common -> ({uses}) / size(words))")
     diverges = f"""
-        length(text) >= {rules.min_chars_to_compare} AND by_characters > {rules.max_character_distance}D
+        n_chars >= {rules.min_chars_to_compare} AND by_characters > {rules.max_character_distance}D
         OR size(words) >= {rules.min_words_to_compare} AND by_words > {rules.max_word_distance}D"""
     compared = f"""
         named_struct('diverges', {diverges}, 'total', by_characters + by_words, 'reference', reference.lang,
                      'character_distance', by_characters, 'word_distance', by_words)"""
-    compared = let("by_words", jensen_shannon_distance(word_shares, with_rest("reference.shares")), compared)
+    compared = let("by_words", jensen_shannon_distance(word_shares, with_others("reference.shares")), compared)
     compared = let("by_characters", jensen_shannon_distance("character_shares", "reference.characters"), compared)
 
     def nearest(candidates: str) -> str:
