@@ -48,7 +48,13 @@ class Search:
     """
 
     def __init__(
-        self, ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+        self,
+        ids: np.ndarray,
+        points: np.ndarray,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        k: int,
     ) -> None:
         self._point_ids, self._points = ids, points
         self._query_ids, self._queries = query_ids, queries
@@ -70,7 +76,8 @@ class Search:
         left, right = ball.children
         left_bounds, right_bounds = (self._bounds(child, active) for child in ball.children)
         left_first = left_bounds >= right_bounds
-        for child, bounds, due in ((left, left_bounds, left_first), (right, right_bounds, True), (left, left_bounds, ~left_first)):
+        turns = (left, left_bounds, left_first), (right, right_bounds, True), (left, left_bounds, ~left_first)
+        for child, bounds, due in turns:
             self.visit(child, active[due & (bounds >= self._floors[active])])
 
     def _bounds(self, ball: Ball, active: np.ndarray) -> np.ndarray:

@@ -29,7 +29,9 @@ _TOKENS_AT_ONCE = 1 << 19
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
-def bpe_encode(docs: DataFrame, tokenizer_path: str, *, round_trip: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+def bpe_encode(
+    docs: DataFrame, tokenizer_path: str, *, round_trip: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per row, in the same order: ``doc_id``, the columns in ``keep``, and the ``ids`` of its whole text.
 
     No special tokens are added, but one that a text spells out gets its id. Truncation and padding are ignored.

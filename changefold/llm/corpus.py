@@ -48,7 +48,7 @@ def map_texts(texts: DataFrame, work: Callable[[Batches], Batches], schema: Stru
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str, key: str = ROW_KEY) -> DataFrame:
     """Join a stored table with one row per ``row_key`` to the documents, each packed into the struct ``doc``."""
     packed = docs.selectExpr("struct(*) AS doc", f"{key} AS row_key")
-    return lookup_join(packed, verdicts, ["row_key"], how, spread_by=["row_key"])
+    return lookup_join(packed, verdicts, ["row_key"], how, spread_by=())
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -123,7 +123,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 
     marked = lookup_join(mentions, identifiers, ["identifier"], "left_semi", spread_by=["row_key", "start"])
     found = stage(aggregate(marked, ["row_key"], f"collect_set({_span(DISCOVERED_KIND, 'start')}) AS discovered"))
-    return lookup_join(scanned.drop("mentions"), found, ["row_key"], "left", spread_by=["row_key"]).selectExpr(
+    return lookup_join(scanned.drop("mentions"), found, ["row_key"], "left", spread_by=()).selectExpr(
         "row_key.doc_id", "row_key", f"{_united('spans', 'coalesce(discovered, array())')} AS spans"
     )
 
@@ -171,7 +171,8 @@ def _base_spans() -> str:
 def _has_valid_format(identifier: str) -> str:
     whole = {rf"\A(?:{form.pattern})\z": form for form in _FORMATS.values()}
     return " OR ".join(
-        f"IF({identifier} RLIKE {quoted(pattern)}, {form.is_valid(identifier)}, false)" for pattern, form in whole.items()
+        f"IF({identifier} RLIKE {quoted(pattern)}, {form.is_valid(identifier)}, false)"
+        for pattern, form in whole.items()
     )
 
 

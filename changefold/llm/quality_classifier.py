@@ -175,7 +175,8 @@ def _blend(found: _Pass, weights: np.ndarray, prior: float, penalty: float, bad_
     """The penalised loss on good documents plus ``bad_share`` times the estimated loss on bad ones."""
     ridge = _Loss(weights @ weights / 2, weights, np.eye(_WIDTH))
     parts = zip(found.trusted_as_good, found.trusted_as_bad, found.all_as_bad, ridge, strict=True)
-    return _Loss(*(prior * good + bad_share * (every - prior * bad) + penalty * size for good, bad, every, size in parts))
+    blended = (prior * good + bad_share * (every - prior * bad) + penalty * size for good, bad, every, size in parts)
+    return _Loss(*blended)
 
 
 def _risk(found: _Pass, weights: np.ndarray, prior: float, penalty: float) -> float:

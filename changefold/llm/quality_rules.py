@@ -61,14 +61,16 @@ class QualityRules(NamedTuple):
 _USUAL = QualityRules()
 
 
-def language_references(docs: DataFrame, *, common_words: int = 16, max_languages: int = 200) -> list[LanguageReference]:
+def language_references(
+    docs: DataFrame, *, common_words: int = 16, max_languages: int = 200
+) -> list[LanguageReference]:
     """References for the values of ``lang``, from all their documents.
 
     Medians keep junk from shaping a reference while it is a minority. A language needs a thousandth of the
     documents with any text, and only the ``max_languages`` largest are collected; documents of all others are
     judged by the nearest reference. Null counts as a language only if there is no other.
     """
-    texts = texts_of(docs, "lang").where("text != ''")
+    texts = texts_of(docs, "STRING(lang) AS lang").where("text != ''")
     # Rounded shares take at most 1,001 values, so that exact medians need bounded memory.
     shares = texts.selectExpr("lang", f"{_with_rest(_character_shares())} AS shares")
     medians = listed(f"median(round(shares[{place}], 3))" for place in range(len(_CLASSES) + 3))
@@ -118,7 +120,7 @@ def apply_quality_rules(
     measured = _with_rest(f"named_struct({fields}, 'nearest', IF(size(words) > 0, {comparison}, NULL))")
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return (
-        texts_of(docs, "lang")
+        texts_of(docs, "STRING(lang) AS lang")
         # A generator keeps the caller's filters from repeating the measurements.
         .selectExpr("doc_id", f"inline(transform(array({WORDS}), words -> {measured}))")
         .selectExpr(
@@ -161,13 +163,17 @@ def _commonest_words(texts: DataFrame, languages: list[str | None], most: int) -
     words = texts.where(wanted).selectExpr("lang", f"explode({WORDS}) AS word")
     counts = aggregate(words, ["lang", "word"], "count(*) AS uses")
     # A second row per word adds to its language's total, which as the largest count then comes first.
-    entries = counts.selectExpr("lang", "uses", r"explode(IF(word RLIKE r'\A\pL+\z', array(word, ''), array(''))) AS word")
+    entry = r"explode(IF(word RLIKE r'\A\pL+\z', array(word, ''), array(''))) AS word"
+    entries = counts.selectExpr("lang", "uses", entry)
     ranked = aggregate(entries, ["lang", "word"], "sum(uses) AS uses").selectExpr(
         "*", "row_number() OVER (PARTITION BY lang ORDER BY uses DESC, word) AS rank"
     )
     top = sorted(ranked.where(f"rank <= {most + 1}").collect(), key=lambda row: row.rank)
     totals = {row.lang: row.uses for row in top if not row.word}
-    return {lang: {row.word: row.uses / totals[lang] for row in top if row.lang == lang and row.word} for lang in totals}
+    return {
+        lang: {row.word: row.uses / total for row in top if row.lang == lang and row.word}
+        for lang, total in totals.items()
+    }
 
 
 def _words_in_repeated_triples() -> str:
@@ -178,7 +184,8 @@ def _words_in_repeated_triples() -> str:
     """
 
     def places_of_equal(ordered: str, identity: str, place: str) -> str:
-        twin = " OR ".join(f"{identity.format('item')} = {identity.format(f'get(items, at {side} 1)')}" for side in "-+")
+        own, *neighbours = map(identity.format, ("item", "get(items, at - 1)", "get(items, at + 1)"))
+        twin = " OR ".join(f"{own} = {neighbour}" for neighbour in neighbours)
         return let("items", ordered, f"transform(filter(items, (item, at) -> {twin}), item -> {place.format('item')})")
 
     triple = "words[at], words[at + 1], words[at + 2]"

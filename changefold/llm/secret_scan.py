@@ -48,6 +48,8 @@ _HARMLESS = re.compile(
 )
 _DIGEST_LABEL = re.compile(r"""(?ai)(?:md5|sha-?[0-9]+|hash|digest|checksum|etag|commit)["']?[\x20:=]+["']?\Z""")
 _LABEL_CHARS = 24
+# Tokenizing an unbroken run takes more than linear time, so a very long one is counted in slices.
+_CHARS_AT_ONCE = 1_000
 
 
 class Span(NamedTuple):
@@ -87,21 +89,22 @@ def find_secrets(docs: DataFrame, test: EfficiencyTest) -> DataFrame:
     return map_texts(texts_of(docs), scan, f"doc_id bigint, spans {SPANS_TYPE}")
 
 
-def redact_secrets(docs: DataFrame, test: EfficiencyTest, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, test: EfficiencyTest, mask: str = "[REDACTED]", *, length_column: str | None = None
+) -> DataFrame:
     """All rows and columns of ``docs``, with the mask in ``text`` for each stretch that ``find_secrets`` covers.
 
-    Texts without a secret stay exactly as they are, and null stays null.
+    Where a text changes, ``length_column`` gets its new length. All other rows stay exactly as they are, nulls too.
     """
     new_scanner = _scanner_factory(docs, test)
 
     def redact(batches: Batches) -> Batches:
         scanner = new_scanner()
         for batch in batches:
-            texts = batch["text"]
-            masked = {place: _mask(text, spans, mask) for place, text, spans in scanner.scan_all(texts)}
-            is_masked = pa.array([place in masked for place in range(len(batch))], pa.bool_())
-            redacted = pc.replace_with_mask(texts, is_masked, pa.array(masked.values(), texts.type))
-            yield batch.set_column(batch.schema.get_field_index("text"), batch.schema.field("text"), redacted)
+            masked = {place: _mask(text, spans, mask) for place, text, spans in scanner.scan_all(batch["text"])}
+            redacted = _replace(batch, "text", masked)
+            lengths = {place: len(text) for place, text in masked.items()}
+            yield _replace(redacted, length_column, lengths) if length_column else redacted
 
     return map_texts(docs, redact, docs.schema)
 
@@ -143,12 +146,14 @@ class SecretScanner:
         candidate, start = match[0].rstrip("="), match.start()
         if _HARMLESS.fullmatch(candidate) or _DIGEST_LABEL.search(match.string[max(start - _LABEL_CHARS, 0) : start]):
             return False
-        return len(candidate) < self._test.max_chars_per_token * len(self._encoding.encode_ordinary(candidate))
+        slices = (candidate[at : at + _CHARS_AT_ONCE] for at in range(0, len(candidate), _CHARS_AT_ONCE))
+        n_tokens = sum(len(self._encoding.encode_ordinary(part)) for part in slices)
+        return len(candidate) < self._test.max_chars_per_token * n_tokens
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, self._ranks.splitlines())}
-        return tiktoken.Encoding("secret-scan", pat_str=self._test.split_pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("scan", pat_str=self._test.split_pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def _scanner_factory(docs: DataFrame, test: EfficiencyTest) -> Callable[[], SecretScanner]:
@@ -163,3 +168,11 @@ def _mask(text: str, spans: list[Span], mask: str) -> str:
             parts += [text[done : span.start], mask]
         done = max(done, span.end)
     return "".join([*parts, text[done:]])
+
+
+def _replace(batch: pa.RecordBatch, column: str, values: dict[int, object]) -> pa.RecordBatch:
+    """The batch with other values in some rows of a column, given in ascending order of the rows."""
+    field = batch.schema.field(column)
+    chosen = pa.array([place in values for place in range(len(batch))], pa.bool_())
+    replaced = pc.replace_with_mask(batch[column], chosen, pa.array(values.values(), field.type))
+    return batch.set_column(batch.schema.get_field_index(column), field, replaced)

@@ -12,7 +12,6 @@ so the chance that a given window is wrongly taken for a repeat stays below 1 in
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,6 +26,7 @@ from changefold.scratch import stage
 # Arbitrary odd bases of the polynomials that identify a window and that choose its bucket.
 _IDENTITY_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD1342543DE82EF95
+_BUCKET_BYTES = 8 << 20
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _ENTRIES_AT_ONCE = 1 << 20
 # The start of a window that counts as an occurrence but needs no report: it has had one, or has no doc_id.
@@ -35,19 +35,22 @@ _NOWHERE = -1
 _BLOCKS = "bucket int, holds_windows boolean, block binary"
 
 
-def repeated_intervals(docs: DataFrame, window: int = 35, *, text_bytes_per_bucket: int = 8 << 20) -> DataFrame:
+def repeated_intervals(docs: DataFrame, window: int = 35, *, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
     """``doc_id`` and ``removed`` for every document with a window of words that also starts anywhere else.
 
     ``removed`` lists the maximal intervals that such windows cover, in order, as word numbers ``start`` (from 0)
     and ``end`` (exclusive). All occurrences count, the first one and those within one document too.
 
+    There is a bucket for every ``bucket_bytes`` of text, and its task takes about twenty times that in memory. For
+    terabytes, raise it as far as the executors allow: fewer buckets mean larger blocks, which pack better.
+
     A text with fewer words than ``window`` has no windows. Repeated rows repeat each other. Rows that share an
     id share their intervals, and a row without an id counts as an occurrence but is not reported.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = texts_of(docs)
-    buckets = max(tasks_for(texts, text_bytes_per_bucket), shuffle_tasks(docs.sparkSession))
+    buckets = max(tasks_for(texts, bucket_bytes), shuffle_tasks(docs.sparkSession))
 
     def hash_windows(batches: Batches) -> Batches:
         for batch in bounded(batches, _TEXT_BYTES_AT_ONCE):
@@ -76,13 +79,14 @@ def repeated_intervals(docs: DataFrame, window: int = 35, *, text_bytes_per_buck
     )
 
 
-def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, *, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
     """One row per row: ``doc_id``, the ``text`` that is left, the ``removed`` intervals and their ``n_removed`` words.
 
     A word goes together with the white space after it, and all else stays as it was. Windows are judged on the
     input, not on what is left. See ``repeated_intervals`` for short texts, repeated rows and null ids.
     """
-    marked = lookup_join(texts_of(docs), stage(repeated_intervals(docs, window)), ["doc_id"], "left", spread_by=["text"])
+    intervals = stage(repeated_intervals(docs, window, bucket_bytes=bucket_bytes))
+    marked = lookup_join(texts_of(docs), intervals, ["doc_id"], "left", spread_by=["text"])
     resume = "IF(gap = 0, 0, removed[gap - 1].end)"
     stretch = f"slice(words, {resume} + 1, greatest(coalesce(get(removed, gap).start, size(words)) - {resume}, 0))"
     kept = let(

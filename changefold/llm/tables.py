@@ -12,7 +12,7 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 QUALITY_THRESHOLD = 0.3
 # A fifth of the documents keeps its labels from training, to measure the classifier on.
 HELD_OUT = "coalesce(crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 5 = 0, false)"
-# Weights at the start, middle and end of training. They average 1, 2 and 3: the light sources fade, the heavy ones grow.
+# Weights at the start, middle and end of training. They average 1, 2 and 3: light sources fade, heavy ones grow.
 _ROTATING_WEIGHTS = ((1.5, 1.0, 0.5), (2.0, 2.0, 2.0), (2.0, 3.0, 4.0))
 
 

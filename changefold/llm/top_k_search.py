@@ -64,29 +64,34 @@ def top_k_inner_products(
     with staged(vectors.select(columns).distinct()) as points, staged(queries.select(columns).distinct()) as asked:
         n_points, blocks = points.count(), math.ceil(asked.count() / block_rows)
         shards = max(math.ceil(n_points / shard_rows), min(shuffle_tasks(spark), n_points // _FEWEST_SHARD_ROWS))
-        done = 0
-        while blocks and done < shards:
-            wave = f"sequence({done}L, {min(shards, done * _WAVE_GROWTH + 2) - 1}L)"
+        sharded = points.selectExpr("*", f"pmod(xxhash64(vec_id), {shards}) AS shard")
+        blocked = asked.selectExpr("*", f"pmod(xxhash64(vec_id, 0), {blocks}) AS block")
+        first = 0
+        while blocks and first < shards:
+            last = min(first * _WAVE_GROWTH + 1, shards - 1)
+            offered = _copies(sharded.where(f"shard BETWEEN {first} AND {last}"), "block", 0, blocks - 1)
             floors = best.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
-            offered = points.selectExpr("*", f"pmod(xxhash64(vec_id), {shards}) AS shard")
-            offered = offered.where(f"shard >= {done} AND shard < {done * _WAVE_GROWTH + 2}")
-            offered = offered.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
-            asking = asked.join(floors, "vec_id", "left").fillna({"floor": LOWEST_SCORE})
-            asking = asking.selectExpr("*", f"explode({wave}) AS shard", f"pmod(xxhash64(vec_id, 0), {blocks}) AS block")
+            floored = blocked.join(floors, "vec_id", "left").fillna({"floor": LOWEST_SCORE})
+            asking = _copies(floored, "shard", first, last)
             cells = offered.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
             found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
             best = passes.advance(_keep_best(found.unionByName(best.drop("rank")), k))
-            done = done * _WAVE_GROWTH + 2
+            first = last + 1
     return best
 
 
+def _copies(rows: DataFrame, column: str, first: int, last: int) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS {column}")
+
+
 def _keep_best(found: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, leaf_size: int) -> pa.Table:
-    points, queries = np.split(_as_matrix(pa.chunked_array(shard["vector"].chunks + block["vector"].chunks)), [len(shard)])
+    both = pa.chunked_array(shard["vector"].chunks + block["vector"].chunks)
+    points, queries = np.split(_as_matrix(both), [len(shard)])
     query_ids = block["vec_id"].to_numpy()
     search = Search(shard["vec_id"].to_numpy(), points, query_ids, queries, block["floor"].to_numpy(), k)
     if len(points):

@@ -34,7 +34,7 @@ def test_repeats_across_batches_tasks_and_buckets(spark, as_if_huge, monkeypatch
 
 
 def test_layout_stays_and_rows_without_an_id_count_but_are_not_cut(spark):
-    rows = [(1, " Own\twords.\na b c\n\nMore  text"), (None, "a b c"), (2, "x y z"), (2, "x y z"), (3, "x y"), (4, None)]
+    rows = [(1, " Own\twords.\na b c\n\nMore  text"), (None, "a b c"), *[(2, "x y z")] * 2, (3, "x y"), (4, None)]
     cut = remove_repeats(documents(spark, rows), window=3).select("doc_id", "text", "n_removed").sort("doc_id")
     assert cut.collect() == [
         (None, "a b c", 0),

@@ -28,7 +28,8 @@ def jumbles(fragments, count=600):
 
 def discovered(spark, texts, *arguments):
     found = find_personal_data(documents(spark, enumerate(texts)), *arguments).collect()
-    return sorted(texts[row.doc_id][start:end] for row in found for kind, start, end in row.spans if kind == "contextual")
+    spans = [(row.doc_id, span) for row in found for span in row.spans if span.kind == "contextual"]
+    return sorted(texts[doc_id][span.start : span.end] for doc_id, span in spans)
 
 
 def test_formats_match_as_their_plain_patterns_do_even_in_huge_runs(spark):

@@ -55,11 +55,11 @@ def test_a_full_cache_starts_afresh(most_bytes, asked_for):
 
 
 @pytest.mark.parametrize("tokenizer, end_id, id_type", [(BYTE_TOKENIZER, 0, "<u2"), (WORD_TOKENIZER, 70_000, "<u4")])
-def test_shards_hold_every_row_in_order_and_ignore_what_failed_attempts_left(spark, tmp_path, tokenizer, end_id, id_type):
+def test_shards_hold_every_row_in_order_and_failed_attempts_do_not_show(spark, tmp_path, tokenizer, end_id, id_type):
     rows = [(-(2**63), "lowest"), (3, None), (3, "twice"), (3, "twice"), *((n, prose(n, n)) for n in range(5, 60))]
     rows += [(2**63 - 1, "highest"), (None, "without an id")]
     path = vocabulary_path(tokenizer)
-    manifest = write_token_files(documents(spark, reversed(rows)), str(tmp_path), path, end_id).sort("shard_no").collect()
+    manifest = sorted(write_token_files(documents(spark, reversed(rows)), str(tmp_path), path, end_id).collect())
     (tmp_path / "shards/000000000000-lost.bin").write_bytes(b"half")
 
     expected = [[*library_ids(tokenizer, text), end_id] for _, text in rows]
