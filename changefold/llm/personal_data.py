@@ -15,6 +15,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changefold.functions.arrays import let, running_totals
 from changefold.functions.columns import listed, quoted
@@ -76,6 +77,7 @@ _CANDIDATE = (
 )
 _SHORTEST_IDENTIFIER = 6
 _CONTEXT_CHARS = 80
+_SIEVE_SLOTS = 1 << 21
 
 
 class Bootstrapping(NamedTuple):
@@ -84,10 +86,10 @@ class Bootstrapping(NamedTuple):
     A pattern counts if at least ``min_support`` different known identifiers fill it, and if identifier-like strings
     stand beside its words in at least ``min_specificity`` of all their occurrences in the corpus, which rules out
     words such as ``the``. Its confidence is e / (e + ``doubt`` * u + 1), where e adds up the confidence of its known
-    fillers and u counts the unknown ones. From ``min_confidence`` on it vouches for those, for up to ``rounds`` rounds.
+    fillers and u counts the others. From ``min_confidence`` on it vouches for those, up to ``iterations`` times over.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     min_specificity: float = 0.1
     min_confidence: float = 0.7
@@ -135,7 +137,7 @@ def bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> Da
     """
     passes = Passes()
     known = passes.advance(seeds.selectExpr("identifier", "CAST(1 AS DECIMAL(7, 6)) AS confidence"))
-    for _ in range(0 if graph.isEmpty() else settings.rounds):
+    for _ in range(0 if graph.isEmpty() else settings.iterations):
         with staged(lookup_join(graph, known, ["identifier"], "left", spread_by=["pattern"])) as edges:
             evidence = "DOUBLE(sum(confidence))"
             scored = aggregate(
@@ -212,12 +214,18 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping
 
 
 def _count_cues(docs: DataFrame, cues: DataFrame) -> DataFrame:
-    """The ``occurrences`` of each ``cue``, a word or a pair of words, in the whole corpus."""
+    """The ``occurrences`` in the whole corpus of each ``cue``, a word or a pair of words, and of a few others.
+
+    The cues grow with the corpus, so what is broadcast is a bit set of their hashes, which has a fixed size.
+    """
+    slot = f"pmod(shiftright(xxhash64(cue), 6), {_SIEVE_SLOTS}) AS slot"
+    bit = "shiftleft(1L, INT(xxhash64(cue) & 63))"
+    sieve = aggregate(cues, [slot], f"bit_or({bit}) AS bits")
     pairs = "zip_with(words, slice(words, 2, size(words)), (one, other) -> one || ' ' || other)"
     all_cues = let("words", _cue_words("text"), f"words || {pairs}")
-    occurring = texts_of(docs).selectExpr("doc_id", f"explode_outer({all_cues}) AS cue")
-    wanted = lookup_join(occurring, cues, ["cue"], "left_semi", spread_by=["doc_id"])
-    return aggregate(wanted, ["cue"], "count(*) AS occurrences")
+    occurring = texts_of(docs).selectExpr(f"explode_outer({all_cues}) AS cue").selectExpr("cue", slot)
+    sifted = occurring.join(F.broadcast(sieve), "slot").where(f"bits & {bit} != 0")
+    return aggregate(sifted, ["cue"], "count(*) AS occurrences")
 
 
 def _united(base: str, discovered: str) -> str:

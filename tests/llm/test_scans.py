@@ -47,7 +47,7 @@ def test_patterns_of_seeds_reveal_identifiers_which_reveal_further_patterns(spar
     texts += [f"é😀 write to: {handle}. My alias {handle}" for handle in handles]
     texts += ["my alias second_hand", f"{handles[0]} was here", "order 123456 and version 2.0"]
     first_hand = [handles[0], *sorted(handles * 2)]
-    assert discovered(spark, texts, None, Bootstrapping(rounds=1)) == first_hand
+    assert discovered(spark, texts, None, Bootstrapping(iterations=1)) == first_hand
     assert discovered(spark, texts) == [*first_hand, "second_hand"]
 
 
