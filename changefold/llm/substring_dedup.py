@@ -12,6 +12,11 @@ so the chance that a given window is wrongly taken for a repeat stays below 1 in
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,8 +32,9 @@ from changefold.scratch import stage
 _IDENTITY_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD1342543DE82EF95
 _BUCKET_BYTES = 8 << 20
+_MOST_BUCKETS_PER_TASK = 32
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_ENTRIES_AT_ONCE = 1 << 20
+_ENTRIES_AT_ONCE = 2 << 20
 # The start of a window that counts as an occurrence but needs no report: it has had one, or has no doc_id.
 _NOWHERE = -1
 # A block is a matrix of three rows: hash, doc_id and start of windows, or doc_id, start and end of intervals.
@@ -41,8 +47,8 @@ def repeated_intervals(docs: DataFrame, window: int = 35, *, bucket_bytes: int =
     ``removed`` lists the maximal intervals that such windows cover, in order, as word numbers ``start`` (from 0)
     and ``end`` (exclusive). All occurrences count, the first one and those within one document too.
 
-    There is a bucket for every ``bucket_bytes`` of text, and its task takes about twenty times that in memory. For
-    terabytes, raise it as far as the executors allow: fewer buckets mean larger blocks, which pack better.
+    There is a bucket for every ``bucket_bytes`` of text, and counting one takes about twenty times that in memory.
+    For terabytes, raise it as far as the executors allow: fewer buckets mean larger blocks, which pack better.
 
     A text with fewer words than ``window`` has no windows. Repeated rows repeat each other. Rows that share an
     id share their intervals, and a row without an id counts as an occurrence but is not reported.
@@ -59,24 +65,21 @@ def repeated_intervals(docs: DataFrame, window: int = 35, *, bucket_bytes: int =
             yield _deal_intervals(intervals, buckets)
 
     def count_windows(batches: Batches) -> Batches:
-        held = [_unpack(b"")]
+        held, n_unmerged = [_unpack(b"")], 0
         for batch in batches:
             holds_windows = batch["holds_windows"].to_numpy(zero_copy_only=False)
             yield batch.filter(~holds_windows)
             held.append(_unpack_all(batch.filter(holds_windows)))
-            if sum(part.shape[1] for part in held[1:]) > max(2 * _ENTRIES_AT_ONCE, held[0].shape[1]):
+            n_unmerged += held[-1].shape[1]
+            if n_unmerged > max(_ENTRIES_AT_ONCE, held[0].shape[1]):
                 distinct, intervals = _count(np.hstack(held), window)
-                held = [distinct]
+                held, n_unmerged = [distinct], 0
                 yield _deal_intervals(intervals, buckets)
         yield _deal_intervals(_count(np.hstack(held), window)[1], buckets)
 
-    return (
-        map_texts(texts, hash_windows, _BLOCKS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(count_windows, _BLOCKS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(_list_intervals, "doc_id bigint, removed array<struct<start: int, end: int>>")
-    )
+    windows = map_texts(texts, hash_windows, _BLOCKS)
+    repeats = _per_bucket(windows, buckets, count_windows, _BLOCKS)
+    return _per_bucket(repeats, buckets, _list_intervals, "doc_id bigint, removed array<struct<start: int, end: int>>")
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, *, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
@@ -115,6 +118,25 @@ def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
     return (sums[window:] - sums[:runs]) * inverses
 
 
+def _per_bucket(blocks: DataFrame, buckets: int, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Apply ``work`` to each bucket's blocks. Spark sorts a task's buckets apart, so one is in memory at a time."""
+
+    def one_after_another(batches: Batches) -> Batches:
+        for _, own in groupby(_cut_between_buckets(batches), itemgetter(0)):
+            yield from work(batch for _, batch in own)
+
+    tasks = max(math.ceil(buckets / _MOST_BUCKETS_PER_TASK), shuffle_tasks(blocks.sparkSession))
+    dealt = blocks.repartitionById(tasks, blocks.bucket % tasks).sortWithinPartitions("bucket")
+    return dealt.mapInArrow(one_after_another, schema)
+
+
+def _cut_between_buckets(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        found = np.unique_all(batch["bucket"].to_numpy())
+        for bucket, first, count in zip(found.values, found.indices, found.counts, strict=True):
+            yield bucket, batch.slice(first, count)
+
+
 def _windows(batch: pa.RecordBatch, window: int, buckets: int) -> np.ndarray:
     """Hash, doc_id, start and bucket of every window that lies within one text."""
     words, offsets = split_words(batch["text"])
