@@ -21,7 +21,7 @@ def bounded_ranges(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 def bounded(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``most_bytes`` of ``text``. A longer text gets a batch of its own."""
     for batch in batches:
-        for first, stop in bounded_ranges(offsets_of(pc.binary_length(batch["text"])), most_bytes):
+        for first, stop in bounded_ranges(offsets_of(pc.binary_length(batch["text"]).fill_null(0)), most_bytes):
             yield batch.slice(first, stop - first)
 
 

@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from changefold.functions.columns import listed
 from changefold.llm.batches import bounded
-from changefold.llm.corpus import ROW_KEY, Batches, map_texts, texts_of, with_verdicts
+from changefold.llm.corpus import Batches, map_texts, texts_of
 from changefold.llm.text_features import FEATURES, text_features
 from changefold.operators.relational import aggregate
 from changefold.scratch import stage
@@ -59,18 +60,17 @@ class _Pass(NamedTuple):
 
 
 def quality_examples(docs: DataFrame, trusted_ids: DataFrame | None = None) -> DataFrame:
-    """Read the texts once into a small stored table: ``row_key``, the features, and whether a row is ``trusted``.
+    """Read the texts once into a small stored table: ``doc_id``, the features, and whether a row is ``trusted``.
 
     ``trusted_ids`` has the ``doc_id`` of documents known to be good; repeats, nulls and unknown ids in it do not
-    matter. Every row of ``docs`` gives one example, and an empty text has all features at zero.
+    matter. Every row of ``docs`` gives one example, unlabelled if it has no id. An empty text has all features at zero.
     """
 
     def describe(batches: Batches) -> Batches:
         for batch in bounded(batches, _TEXT_BYTES_AT_ONCE):
-            yield pa.record_batch([batch["row_key"], *text_features(batch["text"]).T], names=["row_key", *FEATURES])
+            yield pa.record_batch([batch["doc_id"], *text_features(batch["text"]).T], names=["doc_id", *FEATURES])
 
-    schema = ", ".join(["row_key struct<doc_id: bigint, digest: bigint>", *(f"{name} float" for name in FEATURES)])
-    examples = map_texts(texts_of(docs, f"{ROW_KEY} AS row_key"), describe, schema).selectExpr("row_key.doc_id", "*")
+    examples = map_texts(texts_of(docs), describe, listed(["doc_id bigint", *(f"{name} float" for name in FEATURES)]))
     if trusted_ids is None:
         return stage(examples.selectExpr("*", "false AS trusted"))
     marks = trusted_ids.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "true AS trusted").distinct()
@@ -112,15 +112,24 @@ def fit_quality_model(
 
 
 def score_quality(examples: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, ``row_key`` and ``score`` per example: the chance, from its text alone, that it is good."""
+    """``doc_id`` and ``score`` per example: the chance, from its text alone, that it is good."""
     terms = (f"{weight!r}D * {name}" for weight, name in zip(model.weights, ("1", *FEATURES), strict=True))
-    return examples.selectExpr("doc_id", "row_key", f"1 / (1 + exp(-({' + '.join(terms)}))) AS score")
+    return examples.selectExpr("doc_id", f"1 / (1 + exp(-({' + '.join(terms)}))) AS score")
 
 
-def drop_low_quality(docs: DataFrame, scores: DataFrame, threshold: float) -> DataFrame:
-    """The rows of ``docs``, repeats included, that do not score below the threshold."""
-    rejected = stage(scores.where(scores.score < threshold).select("row_key"))
-    return with_verdicts(docs, rejected, "left_anti").select("doc.*")
+def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    """The rows of ``docs``, repeats included, that score at least ``threshold``.
+
+    Texts are scored again where they lie, which costs less than shuffling them to their stored scores.
+    """
+
+    def keep(batches: Batches) -> Batches:
+        intercept, *weights = model.weights
+        for batch in bounded(batches, _TEXT_BYTES_AT_ONCE):
+            logits = intercept + text_features(batch["text"].fill_null("")) @ np.array(weights)
+            yield batch.filter(np.exp(-np.logaddexp(0, -logits)) >= threshold)
+
+    return map_texts(docs, keep, docs.schema)
 
 
 def estimate_prior(trusted_bins: np.ndarray, all_bins: np.ndarray) -> float:

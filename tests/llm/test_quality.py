@@ -28,8 +28,10 @@ def test_held_out_documents_are_told_apart_without_negative_examples(spark, mixe
     model = fit_quality_model(quality_examples(mixed.where("doc_id < 700"), trusted), prior=prior)
     assert model.prior == pytest.approx(0.6, abs=0.03)
     held_out = mixed.where("doc_id >= 700")
-    kept = drop_low_quality(held_out, score_quality(quality_examples(held_out), model), 0.3)
+    kept = drop_low_quality(held_out, model, 0.3)
     assert kept.columns == mixed.columns
+    scored = score_quality(quality_examples(held_out), model).where("score >= 0.3")
+    assert sorted(kept.select("doc_id").collect()) == sorted(scored.select("doc_id").collect())
     assert len({row.doc_id for row in kept.collect()} ^ set(filter(is_prose, range(700, 1_000)))) <= 3
 
 
