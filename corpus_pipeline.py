@@ -6,23 +6,25 @@ columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changefold.llm import tables
 from changefold.llm.bpe import bpe_encode
 from changefold.llm.curriculum import arrange, plan_curriculum, with_stream_places
-from changefold.llm.quality_classifier import drop_low_quality, fit_quality_model, quality_examples, score_quality
+from changefold.llm.quality_classifier import drop_low_quality, fit_quality_model, quality_examples
 from changefold.llm.secret_scan import EfficiencyTest, redact_secrets
 from changefold.llm.simhash import drop_near_duplicates
 from changefold.llm.vocabularies import vocabulary_path
-from changefold.scratch import Passes
+from changefold.scratch import Passes, discard_staged
+from changefold.session import open_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the trusted documents among these, and drop the documents that score too low."""
-    examples = quality_examples(docs, tables.trusted_ids(spark, sf_dir))
-    return drop_low_quality(docs, score_quality(examples, fit_quality_model(examples)), tables.QUALITY_THRESHOLD)
+    model = fit_quality_model(quality_examples(docs, tables.trusted_ids(spark, sf_dir)))
+    return drop_low_quality(docs, model, tables.QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,10 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask, and bring ``n_chars`` up to date."""
-    masked = redact_secrets(docs, EfficiencyTest(vocabulary_path(tables.BYTE_RANKS)))
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+    test = EfficiencyTest(vocabulary_path(tables.BYTE_RANKS))
+    return redact_secrets(docs, test, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +71,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = results.advance(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result")
+    arguments = parser.parse_args()
+    spark = open_session("corpus-pipeline")
+    try:
+        run(spark, arguments.corpus_dir).write.parquet(arguments.output_dir)
+    finally:
+        discard_staged(spark)
+
+
+if __name__ == "__main__":
+    main()
