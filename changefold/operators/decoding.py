@@ -30,12 +30,12 @@ _PLAIN_VALUES = {
 }
 # The value of a member that is ignored. Its strings hold no brace, so the next one ends their object.
 _OTHER_SCALAR = (
-    r'(?>"(?:[ !#-\[\]-|~-\x{D7FF}]++|\\["\\/bfnrt])*+"'
-    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false|null)"
+    r'(?>"(?:[ !#-\[\]-|~-\x{D7FF}]+|\\["\\/bfnrt])*+"'
+    r"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null)"
 )
 # Looking for a repeated name takes time in the square of the members, so more go to the general parser.
 _MOST_OTHER_MEMBERS = 24
-_SPACE = r"[ \t\n\r]*+"
+_SPACE = r"[ \t\n\r]*"
 _SEPARATOR = r"\u0001"
 
 
@@ -120,13 +120,13 @@ def _other_member(declared: Iterable[str], space: str, numbers: Iterator[int], *
     """
     name = f"name{next(numbers)}"
     undeclared = f'(?!(?:{"|".join(declared)})")'
-    up_to_comma, end = (r"[^,}]*+", r"\}") if flat else ("[^,]*+", r"\z")
-    comes_once = rf'(?=(?:{up_to_comma},(?!{space}"\k<{name}>"))*+{up_to_comma}{end})'
+    up_to_comma, end = (r"[\--|\t-+~-\x{D7FF}]*", r"\}") if flat else (r"[\--\x{D7FF}\t-+]*", r"\z")
+    comes_once = rf'(?={up_to_comma}(?:,(?!{space}"\k<{name}>"){up_to_comma})*+{end})'
     value = _OTHER_SCALAR
     if not flat:
         inner = _other_member([], space, numbers, flat=True) + rf"(?:,(?!{space}\}})|(?=\}}))"
         value = rf"(?:{value}|\{{{_some(inner)}{space}\}})"
-    return f'{space}"{undeclared}(?<{name}>[A-Za-z0-9_]++)"{space}:{space}{value}{space}{comes_once}'
+    return f'{space}"{undeclared}(?<{name}>\\w+)"{space}:{space}{value}{space}{comes_once}'
 
 
 def _some(pattern: str) -> str:
