@@ -13,7 +13,7 @@ from changefold.plans.topics.publishing import dumps_as_inserts
 from changefold.sources.exports import read_export
 from changefold.sources.tables import job_folders
 from changefold.sources.topic_sinks import DEFAULT_PARTITIONS, Publication
-from changefold.streaming import StreamJob
+from changefold.streaming import DRAIN, Pace, StreamJob
 from changefold.streaming.joins import changelog_schema, run_key_join
 
 
@@ -25,16 +25,17 @@ def seed_and_follow_job(
     topic_dir: str | None = None,
     *,
     partitions: int = DEFAULT_PARTITIONS,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Publish the dumps as inserts and the company extract as updates, following the topics after each.
 
     A client's payments are sent by rising time and amount. The topics go to ``topic_dir``, by default ``topics``
     in the output, and the changelog under ``Portfolio``. Each returned row names the ``publication``, 1 or 2, that
     caused it, and ``change_no`` counts a client's changes. Running it again, after a stop at any point or none,
-    sends and emits nothing twice.
+    sends and emits nothing twice. It returns when done, whatever the ``pace``.
     """
     output_dir, state_dir = job_folders(spark, output_dir, state_dir)
-    job = StreamJob(spark, topic_dir or f"{output_dir}/topics", output_dir, state_dir)
+    job = StreamJob(spark, topic_dir or f"{output_dir}/topics", output_dir, state_dir, pace.draining())
     changelog = job.output(PORTFOLIO.label, changelog_schema(PORTFOLIO))
 
     inserts = dumps_as_inserts(spark, source_dir)

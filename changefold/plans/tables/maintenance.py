@@ -17,7 +17,7 @@ from changefold.operators.decoding import decode
 from changefold.scratch import staged
 from changefold.sources.batches import BatchFolder, superseded_batches
 from changefold.sources.topics import read_topic
-from changefold.streaming import Pace, StreamJob
+from changefold.streaming import DRAIN, Pace, StreamJob
 from changefold.streaming.joins import key_join_step
 from changefold.streaming.ordering import released_batches
 
@@ -30,15 +30,16 @@ def schema_upgrade_stream(
     *,
     field: str = "channel",
     since: str = "2024-03-15",
-    min_batches: int = 1,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Keep each client's last payment, and add an optional text field to that table without replaying its topic.
 
     The stream stops just ahead of the first record logged on or after the UTC day ``since``, and resumes from its
     state with ``field`` declared. Rows stored until then have it null, and the upgrade itself emits nothing. Returns
-    the upsert changelog of both runs, which goes under ``Payments``.
+    the upsert changelog of both runs, which goes under ``Payments``. Only the second can keep running, and while
+    the topic has no such record, it is left to a later call.
     """
-    job = StreamJob(spark, source_dir, output_dir, state_dir, Pace(min_batches=min_batches))
+    job = StreamJob(spark, source_dir, output_dir, state_dir, pace.draining())
     upgraded = PAYMENTS.extended(Field(field, "string", required=False))
     switched = Location(spark, f"{job.state_dir}/declares-{field}")
     if not switched.exists():
@@ -48,7 +49,7 @@ def schema_upgrade_stream(
         if first_late is not None:
             switched.make_folder()
     if switched.exists():
-        _follow(job, upgraded)
+        _follow(StreamJob(spark, source_dir, job.output_dir, job.state_dir, pace), upgraded)
     return _changelog(job, upgraded).read()
 
 

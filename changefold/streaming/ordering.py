@@ -36,8 +36,11 @@ class _Held(NamedTuple):
 class _Decision(NamedTuple):
     """After a batch, every record received is either at or below ``mark`` and passed on, or in a ``held`` batch."""
 
-    mark: int | None
-    held: list[_Held]
+    mark: int
+    held: Sequence[_Held]
+
+
+_BEGINNING = _Decision(mark=-(1 << 63) - 1, held=())
 
 
 class ArrivalOrder:
@@ -75,9 +78,9 @@ class ArrivalOrder:
 
     def release(self, batch: int, records: DataFrame) -> DataFrame:
         """The records of this and earlier batches whose turn has come; the same if the batch is repeated."""
-        before = self._decision(batch - 1) or _Decision(None, [])
+        before = self._decision(batch - 1) or _BEGINNING
         self._forget(batch - 2, still_held=before.held)
-        not_passed = "true" if before.mark is None else f"seq > {before.mark}"
+        not_passed = f"seq > {before.mark}"
         pending = records
         if before.held:
             pending = records.union(self._held.read(*(held.batch for held in before.held)).where(not_passed))
@@ -89,12 +92,12 @@ class ArrivalOrder:
         self._last_batch = batch
         if any(held.batch == batch for held in decision.held):
             self._held.write(batch, records.where(f"seq > {decision.mark}"))
-        return records if decision.mark is None else pending.where(f"seq <= {decision.mark}")
+        return pending.where(f"seq <= {decision.mark}")
 
     def wake_if_due(self) -> bool:
         """Ask for another micro-batch if held records have waited long enough, and say whether they have."""
         batch = self._last_batch
-        mark, held = self._decision(batch) or _Decision(None, [])
+        mark, held = self._decision(batch) or _BEGINNING
         if not self._overdue(held) or self._until is not None and mark >= self._until - 1:
             return False
         self._alarms.write(batch, empty_table(self._spark, self._alarms.schema))
@@ -112,15 +115,14 @@ class ArrivalOrder:
         lowest, highest = min(found.lowest for found in ranges), max(found.highest for found in ranges)
         waiting = [*before.held, _Held(batch, highest, time.time())]
 
-        passed = lowest - 1 if before.mark is None else before.mark
-        reached_by_all = min(found.highest for found in ranges) if len(ranges) == len(self._topics) else passed
+        reached_by_all = min(found.highest for found in ranges) if len(ranges) == len(self._topics) else before.mark
         limits = [
             max([reached_by_all, *(held.highest for held in self._overdue(waiting))]),
             lowest + (highest - lowest) // self._steps_left,
             *(stop - 1 for stop in (first_unread, self._until) if stop is not None),
         ]
         self._steps_left = max(self._steps_left - 1, 1)
-        mark = min(limits) if before.mark is None else max(min(limits), before.mark)
+        mark = max(min(limits), before.mark)
         return _Decision(mark, [held for held in waiting if held.highest > mark])
 
     def _overdue(self, waiting: Sequence[_Held]) -> list[_Held]:
@@ -140,7 +142,7 @@ def released_batches(spark: SparkSession, state_dir: str) -> list[str]:
     """The folders of held records that had all been passed on before the newest batch began."""
     decisions = Location(spark, f"{state_dir}/marks")
     settled = max(map(int, decisions.names()), default=0) - 1
-    needed = {held.batch for held in (_read_decision(decisions / str(settled)) or _Decision(None, [])).held}
+    needed = {held.batch for held in (_read_decision(decisions / str(settled)) or _BEGINNING).held}
     folder = BatchFolder(spark, f"{state_dir}/held", schema="")
     return [folder.path_of(batch) for batch in folder.batches() if batch <= settled and batch not in needed]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 _USUAL_LAG_SECONDS = 60.0
 
@@ -34,6 +34,10 @@ class Pace:
             return self.max_lag
         return _USUAL_LAG_SECONDS if self.every else 0.0
 
+    def draining(self) -> Pace:
+        """The same limits, for a run that handles all that has arrived and returns."""
+        return replace(self, every=None, max_lag=None)
+
     @property
     def source_options(self) -> dict[str, str]:
         """Options for the file source. By default it would skip files a week older than the newest."""
