@@ -12,11 +12,6 @@ so the chance that a given window is wrongly taken for a repeat stays below 1 in
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,6 +20,8 @@ from pyspark.sql import DataFrame
 from changefold.functions.arrays import let
 from changefold.llm.batches import as_lists, bounded, offsets_of, split_words
 from changefold.llm.corpus import WORD, Batches, map_texts, shuffle_tasks, tasks_for, texts_of
+from changefold.llm.packed_shuffle import BLOCKS, FAN_OUT, Dealer, entries_of
+from changefold.operators.relational import aggregate
 from changefold.operators.skew import lookup_join
 from changefold.scratch import stage
 
@@ -32,64 +29,68 @@ from changefold.scratch import stage
 _IDENTITY_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD1342543DE82EF95
 _BUCKET_BYTES = 8 << 20
-_MOST_BUCKETS_PER_TASK = 32
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _ENTRIES_AT_ONCE = 2 << 20
 # The start of a window that counts as an occurrence but needs no report: it has had one, or has no doc_id.
 _NOWHERE = -1
-# A block is a matrix of three rows: hash, doc_id and start of windows, or doc_id, start and end of intervals.
-_BLOCKS = "bucket int, holds_windows boolean, block binary"
+# The kinds of entries: hash, doc_id and start of a window, or doc_id, start and end of an interval.
+_WINDOWS, _INTERVALS = range(2)
 
 
-def repeated_intervals(docs: DataFrame, window: int = 35, *, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
+def repeated_intervals(
+    docs: DataFrame, window: int = 35, *, bucket_bytes: int = _BUCKET_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """``doc_id`` and ``removed`` for every document with a window of words that also starts anywhere else.
 
     ``removed`` lists the maximal intervals that such windows cover, in order, as word numbers ``start`` (from 0)
     and ``end`` (exclusive). All occurrences count, the first one and those within one document too.
 
     There is a bucket for every ``bucket_bytes`` of text, and counting one takes about twenty times that in memory.
-    For terabytes, raise it as far as the executors allow: fewer buckets mean larger blocks, which pack better.
+    With more than ``fan_out`` buckets, entries reach theirs in several shuffles. Neither changes the result.
 
     A text with fewer words than ``window`` has no windows. Repeated rows repeat each other. Rows that share an
     id share their intervals, and a row without an id counts as an occurrence but is not reported.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
+    if window < 1 or fan_out < 2:
+        raise ValueError("a window needs at least one word, and fan_out must be at least 2")
     texts = texts_of(docs)
-    buckets = max(tasks_for(texts, bucket_bytes), shuffle_tasks(docs.sparkSession))
+    dealer = Dealer(max(tasks_for(texts, bucket_bytes), shuffle_tasks(docs.sparkSession)), fan_out)
 
     def hash_windows(batches: Batches) -> Batches:
         for batch in bounded(batches, _TEXT_BYTES_AT_ONCE):
-            distinct, intervals = _count(_windows(batch, window, buckets), window)
-            yield _deal(distinct[:3], distinct[3], holds_windows=True)
-            yield _deal_intervals(intervals, buckets)
+            distinct, intervals = _count(_windows(batch, window, dealer), window)
+            yield dealer.deal(distinct[:3], distinct[3], _WINDOWS)
+            yield _deal_intervals(intervals, dealer)
 
     def count_windows(batches: Batches) -> Batches:
-        held, n_unmerged = [_unpack(b"")], 0
+        held, n_unmerged = [np.zeros((3, 0), np.int64)], 0
         for batch in batches:
-            holds_windows = batch["holds_windows"].to_numpy(zero_copy_only=False)
+            holds_windows = batch["kind"].to_numpy() == _WINDOWS
             yield batch.filter(~holds_windows)
-            held.append(_unpack_all(batch.filter(holds_windows)))
+            held.append(entries_of(batch.filter(holds_windows)))
             n_unmerged += held[-1].shape[1]
             if n_unmerged > max(_ENTRIES_AT_ONCE, held[0].shape[1]):
                 distinct, intervals = _count(np.hstack(held), window)
                 held, n_unmerged = [distinct], 0
-                yield _deal_intervals(intervals, buckets)
-        yield _deal_intervals(_count(np.hstack(held), window)[1], buckets)
+                yield _deal_intervals(intervals, dealer)
+        yield _deal_intervals(_count(np.hstack(held), window)[1], dealer)
 
-    windows = map_texts(texts, hash_windows, _BLOCKS)
-    repeats = _per_bucket(windows, buckets, count_windows, _BLOCKS)
-    return _per_bucket(repeats, buckets, _list_intervals, "doc_id bigint, removed array<struct<start: int, end: int>>")
+    repeats = dealer.per_bucket(map_texts(texts, hash_windows, BLOCKS), count_windows, BLOCKS)
+    return dealer.per_bucket(repeats, _list_intervals, "doc_id bigint, removed array<struct<start: int, end: int>>")
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, *, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 35, *, bucket_bytes: int = _BUCKET_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """One row per row: ``doc_id``, the ``text`` that is left, the ``removed`` intervals and their ``n_removed`` words.
 
     A word goes together with the white space after it, and all else stays as it was. Windows are judged on the
-    input, not on what is left. See ``repeated_intervals`` for short texts, repeated rows and null ids.
+    input, not on what is left. A null text becomes an empty one, repeated rows repeat each other, and a row whose id
+    is null or shared is cut like any other. See ``repeated_intervals`` for short texts and the sizes.
     """
-    intervals = stage(repeated_intervals(docs, window, bucket_bytes=bucket_bytes))
-    marked = lookup_join(texts_of(docs), intervals, ["doc_id"], "left", spread_by=["text"])
+    texts = _with_telling_ids(texts_of(docs))
+    intervals = stage(repeated_intervals(texts, window, bucket_bytes=bucket_bytes, fan_out=fan_out))
+    marked = lookup_join(texts, intervals, ["doc_id"], "left", spread_by=["text"])
     resume = "IF(gap = 0, 0, removed[gap - 1].end)"
     stretch = f"slice(words, {resume} + 1, greatest(coalesce(get(removed, gap).start, size(words)) - {resume}, 0))"
     kept = let(
@@ -98,7 +99,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, *, bucket_bytes: int = _BU
         f"array_join(flatten(transform(sequence(0, size(removed)), gap -> {stretch})), '')",
     )
     return marked.selectExpr(
-        "doc_id",
+        "given_id AS doc_id",
         rf"IF(removed IS NULL, text, regexp_extract(text, r'\A\s*', 0) || {kept}) AS text",
         "coalesce(removed, array()) AS removed",
         "coalesce(aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start), 0) AS n_removed",
@@ -118,26 +119,15 @@ def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
     return (sums[window:] - sums[:runs]) * inverses
 
 
-def _per_bucket(blocks: DataFrame, buckets: int, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Apply ``work`` to each bucket's blocks. Spark sorts a task's buckets apart, so one is in memory at a time."""
-
-    def one_after_another(batches: Batches) -> Batches:
-        for _, own in groupby(_cut_between_buckets(batches), itemgetter(0)):
-            yield from work(batch for _, batch in own)
-
-    tasks = max(math.ceil(buckets / _MOST_BUCKETS_PER_TASK), shuffle_tasks(blocks.sparkSession))
-    dealt = blocks.repartitionById(tasks, blocks.bucket % tasks).sortWithinPartitions("bucket")
-    return dealt.mapInArrow(one_after_another, schema)
-
-
-def _cut_between_buckets(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        found = np.unique_all(batch["bucket"].to_numpy())
-        for bucket, first, count in zip(found.values, found.indices, found.counts, strict=True):
-            yield bucket, batch.slice(first, count)
+def _with_telling_ids(texts: DataFrame) -> DataFrame:
+    """Move ``doc_id`` to ``given_id``, and put a hash of the row in its place wherever it is null or shared."""
+    shared = stage(aggregate(texts, ["doc_id"], "count(*) > 1 AS is_shared").where("is_shared"))
+    return lookup_join(texts, shared, ["doc_id"], "left", spread_by=["text"]).selectExpr(
+        "doc_id AS given_id", "IF(doc_id IS NULL OR is_shared, xxhash64(doc_id, text), doc_id) AS doc_id", "text"
+    )
 
 
-def _windows(batch: pa.RecordBatch, window: int, buckets: int) -> np.ndarray:
+def _windows(batch: pa.RecordBatch, window: int, dealer: Dealer) -> np.ndarray:
     """Hash, doc_id, start and bucket of every window that lies within one text."""
     words, offsets = split_words(batch["text"])
     coded = words.dictionary_encode()
@@ -149,7 +139,7 @@ def _windows(batch: pa.RecordBatch, window: int, buckets: int) -> np.ndarray:
     starts[np.repeat(batch["doc_id"].is_null().to_numpy(zero_copy_only=False), counts)] = _NOWHERE
     identity, routing = (rolling_hashes(values, window, base)[places] for base in (_IDENTITY_BASE, _BUCKET_BASE))
     doc_ids = np.repeat(batch["doc_id"].fill_null(0).to_numpy(), counts)
-    return np.stack([identity.view(np.int64), doc_ids, starts, _bucket_of(routing, buckets)])
+    return np.stack([identity.view(np.int64), doc_ids, starts, dealer.bucket_of(routing)])
 
 
 def _count(windows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,41 +166,14 @@ def _merge(intervals: np.ndarray) -> np.ndarray:
 
 
 def _list_intervals(batches: Batches) -> Batches:
-    merged = _unpack(b"")
+    merged = np.zeros((3, 0), np.int64)
     for batch in batches:
-        merged = _merge(np.hstack([merged, _unpack_all(batch)]))
+        merged = _merge(np.hstack([merged, entries_of(batch)]))
     doc_ids, counts = np.unique(merged[0], return_counts=True)
     intervals = pa.StructArray.from_arrays(list(merged[1:].astype(np.int32)), names=["start", "end"])
     yield pa.record_batch({"doc_id": doc_ids, "removed": as_lists(intervals, offsets_of(counts))})
 
 
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)).view(np.int64) * buckets >> 32
-
-
-def _deal_intervals(intervals: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _deal_intervals(intervals: np.ndarray, dealer: Dealer) -> pa.RecordBatch:
     scattered_ids = intervals[0].view(np.uint64) * np.uint64(_IDENTITY_BASE)
-    return _deal(intervals, _bucket_of(scattered_ids, buckets), holds_windows=False)
-
-
-def _deal(entries: np.ndarray, bucket: np.ndarray, *, holds_windows: bool) -> pa.RecordBatch:
-    """One row of ``_BLOCKS`` for each bucket that gets any of the entries."""
-    keys = np.sort(bucket << 32 | np.arange(len(bucket)))
-    used, counts = np.unique(keys >> 32, return_counts=True)
-    grouped, offsets = entries.take(keys & 0xFFFFFFFF, axis=1), offsets_of(counts)
-    blocks = [_pack(grouped[:, first:stop]) for first, stop in zip(offsets[:-1], offsets[1:], strict=True)]
-    columns = [used.astype(np.int32), np.full(len(used), holds_windows), pa.array(blocks, pa.binary())]
-    return pa.record_batch(columns, names=["bucket", "holds_windows", "block"])
-
-
-def _pack(block: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, so that the shuffle's compression removes those that hardly vary."""
-    return np.ascontiguousarray(block, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").reshape(3, -1)
-
-
-def _unpack_all(batch: pa.RecordBatch) -> np.ndarray:
-    return np.hstack([_unpack(packed) for packed in (b"", *batch["block"].to_pylist())])
+    return dealer.deal(intervals, dealer.bucket_of(scattered_ids), _INTERVALS)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from changefold.llm import substring_dedup
+from changefold.llm.packed_shuffle import Dealer
 from changefold.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups
 from changefold.llm.substring_dedup import remove_repeats, rolling_hashes
 from tests.llm import brute_force
@@ -20,24 +21,40 @@ def test_rolling_hashes_are_polynomials_of_their_windows():
     assert rolling_hashes(values[:5], 9, 7).size == 0
 
 
-@pytest.mark.parametrize("window", [1, 7])
-def test_repeats_across_batches_tasks_and_buckets(spark, as_if_huge, monkeypatch, window):
+@pytest.mark.parametrize("window, sizes", [(1, {}), (7, {}), (7, {"bucket_bytes": 300, "fan_out": 4})])
+def test_repeats_across_batches_tasks_and_buckets(spark, as_if_huge, monkeypatch, window, sizes):
     monkeypatch.setattr(substring_dedup, "_TEXT_BYTES_AT_ONCE", 300)
     monkeypatch.setattr(substring_dedup, "_ENTRIES_AT_ONCE", 5)
     rng = random.Random(window)
     vocabulary = [f"w{number}" for number in range(4_000 if window == 1 else 4)]
     texts = {n * 2**33 - 9: " ".join(rng.choices(vocabulary, k=rng.randrange(60))) for n in range(100)}
     texts |= dict.fromkeys(range(50), "the same passage in a third of all the documents")
-    found = remove_repeats(documents(spark, texts.items()), window).collect()
+    found = remove_repeats(documents(spark, texts.items()), window, **sizes).collect()
     assert {row.doc_id: row.text.split() for row in found} == brute_force.kept_words(texts, window)
     assert all(one.end < other.start for row in found for one, other in zip(row.removed, row.removed[1:], strict=False))
 
 
-def test_layout_stays_and_rows_without_an_id_count_but_are_not_cut(spark):
+def test_blocks_stay_large_and_spread_out_with_the_buckets_of_a_hundred_terabytes():
+    dealer, rng, stops = Dealer(buckets=12_500_000), np.random.default_rng(0), []
+    for _ in range(3):
+        entries = rng.integers(0, 1 << 64, (3, 500_000), np.uint64)
+        blocks = dealer.deal(entries.view(np.int64), dealer.bucket_of(entries[0]), kind=0)
+        assert entries.shape[1] / len(blocks) > 100
+        stops += blocks["bucket"].to_pylist()
+    assert len(set(stops)) > 0.99 * len(stops)
+
+
+def test_texts_that_share_an_id_each_lose_only_their_own_repeats(spark):
+    rows = [(1, "a b c one"), (1, "all of this stays"), (None, "two a b c"), (None, "and so does this")]
+    cut = remove_repeats(documents(spark, rows), window=3).select("doc_id", "text")
+    assert set(cut.collect()) == {(1, "one"), rows[1], (None, "two "), rows[3]}
+
+
+def test_layout_stays_and_rows_without_an_id_are_cut_too(spark):
     rows = [(1, " Own\twords.\na b c\n\nMore  text"), (None, "a b c"), *[(2, "x y z")] * 2, (3, "x y"), (4, None)]
     cut = remove_repeats(documents(spark, rows), window=3).select("doc_id", "text", "n_removed").sort("doc_id")
     assert cut.collect() == [
-        (None, "a b c", 0),
+        (None, "", 3),
         (1, " Own\twords.\nMore  text", 3),
         (2, "", 3),
         (2, "", 3),
