@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Transform = Callable[[pa.Array], pa.Array]
+
 
 def bounded_ranges(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of the items between ``offsets`` that span up to ``most``, or hold one larger item."""
@@ -53,6 +55,15 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def by_cases(items: pa.Array, chosen: pa.Array, if_chosen: Transform, otherwise: Transform) -> pa.Array:
+    """One function's results for the chosen items and the other's for the rest, in the order of the items."""
+    if not chosen.true_count:
+        return otherwise(items)
+    marks = chosen.to_numpy(zero_copy_only=False)
+    results = pa.concat_arrays([if_chosen(items.filter(marks)), otherwise(items.filter(~marks))])
+    return results.take(np.where(marks, np.cumsum(marks), chosen.true_count + np.cumsum(~marks)) - 1)
+
+
 class PieceCache:
     """Turns pieces of text into token ids, asking ``encode`` only for pieces that it has not met.
 
@@ -71,7 +82,10 @@ class PieceCache:
             self._forget()
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.cast(pa.string())
-        places = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table of the second array on every call, so that must be the small one.
+        wanted = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         if (new := np.flatnonzero(places < 0)).size:
             places[new] = len(self._pieces) + np.arange(new.size)
             unmet = distinct.take(new)

@@ -2,7 +2,7 @@
 
 Nothing is shuffled. Each task reduces its texts to their distinct words, encodes those it has not met by a walk
 over their trie, and lays the ids out again in the order of the texts. The tokenizer file's own normalizer and
-splitter prepare the words; its merges are applied by ``TrieEncoder`` alone.
+splitter prepare all but the plainest words; its merges are applied by the walk alone.
 """
 
 from __future__ import annotations
@@ -18,7 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from changefold.llm.batches import PieceCache, as_lists, bounded, bounded_ranges, offsets_of, split_words
+from changefold.llm.batches import (
+    PieceCache,
+    as_lists,
+    bounded,
+    bounded_ranges,
+    by_cases,
+    offsets_of,
+    split_words,
+    utf8_bytes,
+)
+from changefold.llm.bpe_lockstep import LockstepEncoder
 from changefold.llm.bpe_trie import TrieEncoder
 from changefold.llm.corpus import Batches, map_texts, texts_of
 from changefold.llm.vocabularies import broadcast_vocabulary
@@ -27,6 +37,13 @@ _TEXT_BYTES_AT_ONCE = 4 << 20
 _TOKENS_AT_ONCE = 1 << 19
 # The split pattern of word-level tokenizers. It drops all white space, so words can be prepared one by one.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# A plain piece holds only Latin-1 letters and visible ASCII characters other than the apostrophe.
+_PLAIN_PIECE = "^[!-&(-~À-ÖØ-öø-ÿ]+$"
+# A byte-level vocabulary spells visible Latin-1 characters as themselves, and all other bytes from U+0100 on.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLINGS = np.array(
+    [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)], "<u2"
+)
 
 
 def bpe_encode(
@@ -77,12 +94,13 @@ class BpeCodec:
         parsed = json.loads(definition)
         model = parsed["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._trie = TrieEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._trie = LockstepEncoder(TrieEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or ""))
         self._steps = Tokenizer.from_str(json.dumps(parsed | {"model": model | {"vocab": {}, "merges": []}}))
         self._special_ids = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._by_word = _ignores_white_space(parsed)
+        self._has_plain_pieces = self._by_word and _only_lowers_plain_pieces(parsed)
         self._pieces = PieceCache(self._encode_pieces)
         self._words = PieceCache(self._encode_words)
         spellings = {token: spelling for spelling, token in (model["vocab"] | self._special_ids).items()}
@@ -105,6 +123,13 @@ class BpeCodec:
         return pa.array([decoder.decode(some.as_py()) for some in tokens], pa.string())
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        is_plain = pc.and_(pc.match_substring_regex(pieces, _PLAIN_PIECE), self._has_plain_pieces)
+        for special in self._special_ids:
+            is_plain = pc.and_not(is_plain, pc.match_substring(pieces, special))
+        words = by_cases(pieces, is_plain, _split_plain_pieces, self._split_pieces)
+        return self._words.ids(words.flatten(), offsets_of(words.value_lengths()))
+
+    def _split_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Normalize and split pieces of raw text. A special token becomes a word that opens with a space, which no
         other word does once it is spelled in byte-level characters.
         """
@@ -118,13 +143,13 @@ class BpeCodec:
                     normal = normalizer.normalize_str(part) if normalizer is not None else part
                     words += [word for word, _ in splitter.pre_tokenize_str(normal)]
             offsets.append(len(words))
-        return self._words.ids(pa.array(words, pa.string()), np.array(offsets))
+        return as_lists(pa.array(words, pa.string()), np.array(offsets))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encodings = self._trie.encode(words.to_numpy(zero_copy_only=False))
-        for place in pc.indices_nonzero(pc.starts_with(words, " ")).to_pylist():
-            encodings[place] = [self._special_ids[words[place].as_py()[1:]]]
-        return pa.array(encodings, pa.list_(pa.int32()))
+        return by_cases(words, pc.starts_with(words, " "), self._encode_specials, self._trie.encode)
+
+    def _encode_specials(self, words: pa.Array) -> pa.ListArray:
+        return pa.array([[self._special_ids[word[1:]]] for word in words.to_pylist()], pa.list_(pa.int32()))
 
 
 def _broadcast_supported(spark: SparkSession, tokenizer_path: str) -> Broadcast[str]:
@@ -133,6 +158,22 @@ def _broadcast_supported(spark: SparkSession, tokenizer_path: str) -> Broadcast[
     return definition
 
 
+def _split_plain_pieces(pieces: pa.Array) -> pa.ListArray:
+    """Lower-case plain pieces, and cut them as the word pattern does: into letters, single digits and the rest."""
+    data, offsets = utf8_bytes(pc.utf8_lower(pieces))
+    is_letter = (data >= ord("a")) & (data <= ord("z")) | (data >= 0x80)
+    is_digit = (data >= ord("0")) & (data <= ord("9"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (is_letter[1:] != is_letter[:-1]) | is_digit[1:] | is_digit[:-1]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    spelled = _BYTE_SPELLINGS[data].tobytes().decode("utf-16-le").encode()
+    # Every byte beyond ASCII is spelled with two.
+    spelled_cuts = cuts + np.searchsorted(np.flatnonzero(data >= 0x80), cuts)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(spelled_cuts), pa.py_buffer(spelled))
+    return as_lists(words.cast(pa.string()), np.searchsorted(cuts, offsets))
+
+
 def _few_tokens(batch: pa.RecordBatch) -> Batches:
     for first, stop in bounded_ranges(offsets_of(batch["ids"].value_lengths()), _TOKENS_AT_ONCE):
         yield batch.slice(first, stop - first)
@@ -169,3 +210,11 @@ def _ignores_white_space(definition: dict) -> bool:
         and _steps_of(definition["pre_tokenizer"], "pretokenizers")[0] == keep_words
         and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
     )
+
+
+def _only_lowers_plain_pieces(definition: dict) -> bool:
+    """Whether a tokenizer that ignores white space just lower-cases a plain piece, splits it and spells its bytes."""
+    normalizers = {step["type"] for step in _steps_of(definition["normalizer"], "normalizers")}
+    _, *others, byte_level = _steps_of(definition["pre_tokenizer"], "pretokenizers")
+    changes_words = others or byte_level.get("use_regex", True) or byte_level.get("add_prefix_space", True)
+    return "Lowercase" in normalizers and "NFD" not in normalizers and not changes_words

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-_NO_TOKEN = -1
+NO_TOKEN = -1
 _MOST_REMEMBERED_PAIRS = 500_000
 
 
@@ -23,33 +23,33 @@ class TrieEncoder:
     """
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], end_of_word: str = "") -> None:
-        self._end_of_word = end_of_word
-        self._tokens = {
+        self.end_of_word = end_of_word
+        self.tokens = {
             spelling: token
             for spelling, token in vocabulary.items()
             if len(spelling) == 1 or len(spelling.removesuffix(end_of_word)) == 1
         }
-        self._lengths = dict.fromkeys(self._tokens.values(), 1)
-        self._made_at = dict.fromkeys(self._tokens.values(), -1)
-        self._parts: dict[int, tuple[int, int]] = {}
-        self._ranks: dict[tuple[int, int], int] = {}
+        self.lengths = dict.fromkeys(self.tokens.values(), 1)
+        self.made_at = dict.fromkeys(self.tokens.values(), -1)
+        self.parts: dict[int, tuple[int, int]] = {}
+        self.ranks: dict[tuple[int, int], int] = {}
         self._verdicts: dict[int, bool] = {}
         for rank, (left, right) in enumerate(merges):
             token, pair = vocabulary[left + right], (vocabulary[left], vocabulary[right])
-            if token in self._made_at or not all(part in self._made_at for part in pair):
+            if token in self.made_at or not all(part in self.made_at for part in pair):
                 raise ValueError(f"merge {rank} makes {left + right!r} again or from a token that is made later")
-            self._lengths[token] = self._lengths[pair[0]] + self._lengths[pair[1]]
-            self._made_at[token], self._parts[token] = rank, pair
+            self.lengths[token] = self.lengths[pair[0]] + self.lengths[pair[1]]
+            self.made_at[token], self.parts[token] = rank, pair
             # If an earlier merge always gets in between its parts, a token occurs in no encoding.
-            if left in self._tokens and right in self._tokens and self._stay_apart(*pair):
-                self._tokens[left + right] = token
-            self._ranks[pair] = rank
+            if left in self.tokens and right in self.tokens and self._stay_apart(*pair):
+                self.tokens[left + right] = token
+            self.ranks[pair] = rank
 
     def encode(self, words: Sequence[str]) -> list[list[int]]:
         """The ids of each of the distinct words. A character that the vocabulary lacks is skipped."""
         encodings: list[list[int]] = [[]] * len(words)
         # The last token of each prefix of the path from the root, by the prefix's length.
-        last_tokens = [_NO_TOKEN]
+        last_tokens = [NO_TOKEN]
         path: list[str] = []
         pending = [(0, *edge) for edge in self._build_trie(words).items()]
         while pending:
@@ -70,9 +70,9 @@ class TrieEncoder:
         root: dict = {}
         for number, word in enumerate(words):
             node = root
-            for symbol in (*word[:-1], word[-1:] + self._end_of_word):
+            for symbol in (*word[:-1], word[-1:] + self.end_of_word):
                 if (child := node.get(symbol)) is None:
-                    if symbol not in self._tokens:
+                    if symbol not in self.tokens:
                         continue
                     child = node[symbol] = {}
                 node = child
@@ -86,19 +86,19 @@ class TrieEncoder:
         suffix = ""
         for start in range(len(path) - 1, 0, -1):
             suffix = path[start] + suffix
-            if (token := self._tokens.get(suffix)) is not None:
+            if (token := self.tokens.get(suffix)) is not None:
                 pair = last_tokens[start] << 32 | token
                 if (verdict := self._verdicts.get(pair)) is None:
                     verdict = self._verdicts[pair] = self._stay_apart(last_tokens[start], token)
                 if verdict:
                     return token
-        return self._tokens[path[0] + suffix]
+        return self.tokens[path[0] + suffix]
 
     def _read_back(self, last_tokens: list[int]) -> list[int]:
         ids, length = [], len(last_tokens) - 1
         while length:
             ids.append(last_tokens[length])
-            length -= self._lengths[last_tokens[length]]
+            length -= self.lengths[last_tokens[length]]
         return ids[::-1]
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -109,12 +109,12 @@ class TrieEncoder:
         is merged first.
         """
         deadline = math.inf
-        while self._ranks.get((left, right), math.inf) >= deadline:
-            left_at, right_at = self._made_at[left], self._made_at[right]
+        while self.ranks.get((left, right), math.inf) >= deadline:
+            left_at, right_at = self.made_at[left], self.made_at[right]
             if left_at > right_at:
-                deadline, left = left_at, self._parts[left][1]
+                deadline, left = left_at, self.parts[left][1]
             elif right_at >= 0:
-                deadline, right = right_at + 1, self._parts[right][0]
+                deadline, right = right_at + 1, self.parts[right][0]
             else:
                 return True
         return False

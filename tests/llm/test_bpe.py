@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
+from changefold.llm import bpe_lockstep
 from changefold.llm.bpe import BpeCodec, bpe_decode, bpe_encode
 from changefold.llm.bpe_trie import TrieEncoder
 from changefold.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -25,7 +27,7 @@ def merge_by_rank(word, merges):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_random_merges_give_the_textbook_encoding(seed):
+def test_random_merges_give_the_textbook_encoding(monkeypatch, seed):
     rng = random.Random(seed)
     spellings, merges = ["a", "b"], []
     while len(merges) < 25:
@@ -34,8 +36,12 @@ def test_random_merges_give_the_textbook_encoding(seed):
             merges.append(pair)
             spellings.append("".join(pair))
     words = sorted({"".join(rng.choices("aaaabbb?", k=rng.randrange(14))) for _ in range(400)})
-    encoded = TrieEncoder({spelling: token for token, spelling in enumerate(spellings)}, merges).encode(words)
+    words += ["".join(rng.choices("aab", k=length)) for length in range(40)]
+    model = TrieEncoder({spelling: token for token, spelling in enumerate(spellings)}, merges)
+    encoded = model.encode(words)
     assert [[spellings[token] for token in ids] for ids in encoded] == [merge_by_rank(word, merges) for word in words]
+    monkeypatch.setattr(bpe_lockstep, "_WORDS_AT_ONCE", 100)
+    assert bpe_lockstep.LockstepEncoder(model).encode(pa.array(words)).to_pylist() == encoded
 
 
 def test_a_shared_prefix_is_encoded_once(monkeypatch):
@@ -51,6 +57,12 @@ def test_a_shared_prefix_is_encoded_once(monkeypatch):
     assert sorted(prefixes) == ["a", "ab", "aba", "abab", "abb"]
 
 
+def test_a_walker_visits_each_prefix_of_its_subtree_once_and_depth_first():
+    encoder = bpe_lockstep.LockstepEncoder(TrieEncoder({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    trie = encoder._build_trie(pa.array(["ab", "abab", "abb"]))
+    assert bpe_lockstep._turns(trie)[trie.paths].tolist() == [[1, 2, 0, 0], [1, 2, 3, 4], [1, 2, 5, 0]]
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_texts_encode_and_decode_as_in_the_library(name):
     codec, texts = BpeCodec(Path(vocabulary_path(name)).read_text()), scrambled_texts(3)
@@ -60,6 +72,15 @@ def test_odd_texts_encode_and_decode_as_in_the_library(name):
     assert codec.decode(ids).to_pylist() == tokenizer(name).decode_batch(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("normalizers", [("NFC", "Lowercase"), ("NFD", "Lowercase"), ("NFC",)])
+def test_every_pair_of_latin_1_characters_encodes_as_in_the_library(normalizers):
+    steps = {"type": "Sequence", "normalizers": [{"type": name} for name in normalizers]}
+    definition = json.dumps(json.loads(Path(vocabulary_path(WORD_TOKENIZER)).read_text()) | {"normalizer": steps})
+    texts = [" ".join(chr(one) + chr(other) for other in range(256)) for one in range(256)]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert BpeCodec(definition).encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in expected]
+
+
 def test_byte_level_ids_decode_to_the_exact_text(spark):
     path = vocabulary_path(BYTE_TOKENIZER)
     decoded = bpe_decode(bpe_encode(documents(spark, enumerate(ODD_TEXTS)), path), path)
