@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from changefold.llm import substring_dedup
+from changefold.llm import packed_shuffle, substring_dedup
 from changefold.llm.packed_shuffle import Dealer
 from changefold.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups
 from changefold.llm.substring_dedup import remove_repeats, rolling_hashes
@@ -44,6 +44,20 @@ def test_blocks_stay_large_and_spread_out_with_the_buckets_of_a_hundred_terabyte
     assert len(set(stops)) > 0.99 * len(stops)
 
 
+@pytest.mark.parametrize("bytes_at_once", [1, 1 << 30])
+def test_a_stop_passes_every_entry_on_to_its_bucket_under_its_kind(monkeypatch, bytes_at_once):
+    monkeypatch.setattr(packed_shuffle, "_RELAYED_BYTES_AT_ONCE", bytes_at_once)
+    dealer, numbers = Dealer(buckets=30, fan_out=6), np.arange(200)
+    sent = [np.stack([numbers % 30, np.full(200, kind), -numbers]) for kind in (0, 1)]
+    relayed = packed_shuffle._relay((dealer.deal(entries, entries[0], kind) for kind, entries in enumerate(sent)), 1)
+    received = []
+    for block in (batch.slice(row, 1) for batch in relayed for row in range(len(batch))):
+        entries = packed_shuffle.entries_of(block).T.tolist()
+        assert all(entry[:2] == [block[label][0].as_py() for label in ("bucket", "kind")] for entry in entries)
+        received += entries
+    assert sorted(received) == sorted(np.hstack(sent).T.tolist())
+
+
 def test_texts_that_share_an_id_each_lose_only_their_own_repeats(spark):
     rows = [(1, "a b c one"), (1, "all of this stays"), (None, "two a b c"), (None, "and so does this")]
     cut = remove_repeats(documents(spark, rows), window=3).select("doc_id", "text")
