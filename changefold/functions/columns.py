@@ -27,6 +27,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def identifier(name: str) -> str:
+    """A column's name as SQL needs it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unused_name(name: str, taken: Iterable[str]) -> str:
     """The name, behind as many underscores as it takes to differ from the taken ones in any case of letters."""
     folded = {other.lower() for other in taken}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
-from changefold.functions.columns import listed
+from changefold.functions.columns import identifier, listed
 from changefold.operators.relational import aggregate
 from changefold.session import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 
@@ -63,7 +63,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size, text included, is within the broadcast limit."""
-    row_bytes = " + ".join([f"{_BYTES_PER_ROW}L", *(_bytes(field.name, field.dataType) for field in table.schema)])
+    columns = (_bytes(identifier(field.name), field.dataType) for field in table.schema)
+    row_bytes = " + ".join([f"{_BYTES_PER_ROW}L", *columns])
     size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return size <= MAX_BROADCAST_BYTES.of(table.sparkSession)
 
@@ -93,7 +94,7 @@ def lookup_join(
 
 def _bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
-        return " + ".join(_bytes(f"{value}.{field.name}", field.dataType) for field in data_type)
+        return " + ".join(_bytes(f"{value}.{identifier(field.name)}", field.dataType) for field in data_type)
     if isinstance(data_type, (StringType, BinaryType)):
         return f"{_BYTES_PER_VALUE} + coalesce(octet_length({value}), 0)"
     if data_type.typeName() in ("array", "map", "variant"):

@@ -51,16 +51,21 @@ def standing_rows(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def repeat_rows(counted: DataFrame, count: str = "copies") -> DataFrame:
-    """Each row as many times as its ``count`` column says, without that column.
+    """Each row as many times as its ``count`` column says, without that column."""
+    return numbered_copies(counted, count, "_copy").drop("_copy")
+
+
+def numbered_copies(counted: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row as many times as its ``count`` column says, with the copy's ``number`` from 1 in place of that column.
 
     Large counts are cut into chunks that are shuffled first, so no task has to produce all of them.
     """
     columns = [column for column in counted.columns if column != count]
-    few = counted.where(f"{count} BETWEEN 1 AND {COPIES_PER_CHUNK}").selectExpr(*columns, f"{count} AS _times")
+    few = counted.where(f"{count} BETWEEN 1 AND {COPIES_PER_CHUNK}").selectExpr(*columns, f"{count} AS _last")
     many = (
         counted.where(f"{count} > {COPIES_PER_CHUNK}")
-        .selectExpr(*columns, f"explode(sequence({count}, 1, -{COPIES_PER_CHUNK})) AS _left")
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *columns, "_left")
-        .selectExpr(*columns, f"least(_left, {COPIES_PER_CHUNK}) AS _times")
+        .selectExpr(*columns, f"explode(sequence({count}, 1, -{COPIES_PER_CHUNK})) AS _last")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *columns, "_last")
     )
-    return few.union(many).selectExpr(*columns, "explode(sequence(1, _times)) AS _copy").drop("_copy")
+    numbers = f"sequence(greatest(_last - {COPIES_PER_CHUNK}, 0) + 1, _last)"
+    return few.union(many).selectExpr(*columns, f"explode({numbers}) AS {number}")

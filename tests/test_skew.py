@@ -8,7 +8,7 @@ import pytest
 from changefold.operators.as_of import as_of_join
 from changefold.operators.running import running
 from changefold.operators.skew import find_hot_keys, fits_broadcast, lookup_join
-from changefold.operators.snapshots import COPIES_PER_CHUNK, latest, repeat_rows
+from changefold.operators.snapshots import COPIES_PER_CHUNK, latest, numbered_copies, repeat_rows
 from changefold.session import MAX_BROADCAST_BYTES
 from tests.support import bag, frame, settings
 
@@ -105,6 +105,19 @@ def test_many_copies_of_a_row_come_from_several_tasks(spark):
     assert largest_task(repeated) < 20 * COPIES_PER_CHUNK
 
 
+def test_copies_are_numbered_without_gaps_across_chunks(spark):
+    counts = [0, 2, COPIES_PER_CHUNK, 2 * COPIES_PER_CHUNK + 1]
+    copies = numbered_copies(frame(spark, [(count, count) for count in counts], "id int, times bigint"), "times", "no")
+    assert bag(copies) == Counter((count, number + 1) for count in counts for number in range(count))
+
+
+def test_a_table_is_measured_whatever_its_columns_are_called(spark):
+    table = spark.sql("SELECT named_struct('a. `b', repeat('x', 500)) AS `c d`")
+    for limit, fits in ((500, False), (600, True)):
+        with settings(spark, {MAX_BROADCAST_BYTES.name: str(limit)}):
+            assert fits_broadcast(table) == fits
+
+
 def test_the_latest_row_is_taken_whole(spark):
     rows = frame(spark, [(1, 1, "old", "old"), (1, 2, None, "new")], "key int, seq int, a string, b string")
     assert latest(rows, ["key"]).collect() == [(1, 2, None, "new")]
