@@ -60,8 +60,8 @@ def write_token_files(
     the tokens in all shards ahead. ``output_dir`` must not hold a manifest yet, and must lie on a file system
     that both Spark and PyArrow reach, such as HDFS, S3 or a shared mount.
 
-    A null or empty text is stored as the end id alone. Every row is stored: those with equal ids in order of
-    their text, and those without an id last. An empty table gives an empty manifest.
+    A null or empty text is stored as the end id alone. Every row is stored: those with equal ids in the order of
+    their texts' hashes, and those without an id last. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     folder = Location(spark, output_dir)
@@ -81,8 +81,14 @@ def write_token_files(
             yield pa.record_batch({"shard_no": [shard_no], "name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     texts = texts_of(docs)
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = texts.repartitionByRange(tasks_for(texts, text_bytes_per_task), by_id).sortWithinPartitions(by_id, "text")
+    order = F.asc_nulls_last("doc_id"), "digest"
+    # A range can end among the rows of one id, and among identical rows where their input partition changes.
+    ordered = (
+        texts.selectExpr("*", "xxhash64(text) AS digest", "spark_partition_id() AS origin")
+        .repartitionByRange(tasks_for(texts, text_bytes_per_task), *order, "origin")
+        .sortWithinPartitions(*order)
+        .select(texts.columns)
+    )
     with staged(map_texts(ordered, write, "shard_no bigint, name string, n_docs bigint, n_tokens bigint")) as shards:
         placed = running(shards.selectExpr("*", "'all' AS corpus"), ["corpus"], ["shard_no"], {"n_tokens": "sum"})
         manifest = placed.selectExpr(*shards.columns, "coalesce(previous_n_tokens, 0) AS start")

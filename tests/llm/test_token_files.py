@@ -70,3 +70,11 @@ def test_shards_hold_every_row_in_order_and_failed_attempts_do_not_show(spark, t
     assert TokenShard(f"file:{tmp_path}/shards/{manifest[0].name}").ids(2, 3).tolist() == expected[2]
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, rows), str(tmp_path), path, end_id)
+
+
+@pytest.mark.parametrize("doc_id, text", [("NULL", "'text ' || id"), ("7", "'the same'")])
+def test_rows_that_share_an_id_are_spread_over_the_shards(spark, tmp_path, doc_id, text):
+    docs = spark.range(400, numPartitions=8).selectExpr(f"{doc_id} AS doc_id", f"{text} AS text")
+    manifest = write_token_files(docs, str(tmp_path), vocabulary_path(BYTE_TOKENIZER), 0, text_bytes_per_task=400)
+    sizes = [shard.n_docs for shard in manifest.collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 100
