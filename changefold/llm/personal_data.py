@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from changefold.functions.arrays import let, running_totals
 from changefold.functions.columns import listed, quoted
-from changefold.llm.corpus import ROW_KEY, texts_of
-from changefold.llm.spans import SPANS_TYPE, each_match
+from changefold.llm.corpus import ROW_KEY, texts_of, with_verdicts
+from changefold.llm.spans import SPANS_TYPE, each_match, masked
 from changefold.operators.relational import aggregate
 from changefold.operators.skew import lookup_join
 from changefold.scratch import Passes, stage, staged
@@ -130,6 +130,18 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     )
 
 
+def redact_personal_data(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """All rows and columns of ``docs``, with a tag such as ``[EMAIL]`` in ``text`` for each span that was ``found``.
+
+    ``found`` is what ``find_personal_data`` gave for these documents. Overlapping spans share the tag of the first.
+    Rows without a span stay exactly as they are, nulls too, and repeated rows stay repeated.
+    """
+    affected = stage(found.where("size(spans) > 0").select("row_key", "spans").distinct())
+    text = F.expr(f"IF(spans IS NULL, doc.text, {masked('doc.text', 'spans')})")
+    redacted = with_verdicts(docs, affected, "left").select(F.col("doc").withField("text", text).alias("doc"))
+    return redacted.select("doc.*")
+
+
 def bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> DataFrame:
     """Every seed or discovered ``identifier`` with its ``confidence``, from stored ``pattern``-``identifier`` edges.
 

@@ -30,6 +30,23 @@ def of_kinds(spans: str, kinds: Sequence[str]) -> str:
     return f"filter({spans}, span -> span.kind IN ({listed(map(quoted, kinds))}))"
 
 
+def masked(text: str, spans: str) -> str:
+    """The text with a tag such as ``[EMAIL]`` in place of each of the spans, which are ordered by start.
+
+    Overlapping spans share the tag of the first. With the ends sorted on their own, a span opens a new stretch if
+    as many spans have ended by its start as lie ahead of it.
+    """
+
+    # Cutting text at a code point reads it from its beginning, which many spans would make quadratic.
+    def between(start: str, end: str) -> str:
+        return f"IF({start} < {end}, array_join(transform(sequence({start}, {end} - 1), no -> chars[no]), ''), '')"
+
+    tagged = f"{between('ends[at]', 'span.start')} || '[' || upper(span.kind) || ']'"
+    stretches = f"array_join(transform({spans}, (span, at) -> IF(ends[at] <= span.start, {tagged}, '')), '')"
+    whole = f"{stretches} || {between('array_max(ends)', 'size(chars)')}"
+    return let("chars", f"split({text}, '')", let("ends", f"sort_array(array(0) || {spans}.end)", whole))
+
+
 def spelled(spans: str) -> str:
     """The spans as text, such as ``email:4:20,ip:31:38``."""
     return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"

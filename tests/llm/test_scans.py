@@ -2,11 +2,12 @@
 
 import random
 import string
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from changefold.llm.personal_data import Bootstrapping, find_personal_data
+from changefold.llm.personal_data import Bootstrapping, find_personal_data, redact_personal_data
 from changefold.llm.secret_scan import EfficiencyTest, SecretScanner, find_secrets, redact_secrets
 from changefold.llm.tables import BYTE_RANKS
 from changefold.llm.vocabularies import vocabulary_path
@@ -59,6 +60,21 @@ def test_common_words_and_copies_make_no_pattern_but_given_seeds_do(spark):
     assert discovered(spark, texts, seeds) == [f"B-000{n}" for n in range(5)]
 
 
+def test_personal_data_gives_way_to_tags_and_all_else_stays(spark):
+    cases = [
+        ("😀 a@b.co, é 1.2.3.4 𝒳", "😀 [EMAIL], é [IP] 𝒳"),
+        ("x4111111111111111y1.2.3.4z@b.co!", "[EMAIL]!"),
+        ("1.2.3.4+1 202 555 0143", "[IP][PHONE]"),
+        ("a@b.c " * 20_000, "[EMAIL] " * 20_000),
+        *[("a@b.co", "[EMAIL]")] * 2,
+        *((text, text) for text in (None, "", prose(1))),
+    ]
+    docs = documents(spark, [(None, text, "mine", 1) for text, _ in cases], "spans string, doc int")
+    redacted = redact_personal_data(docs, find_personal_data(docs))
+    assert redacted.dtypes == docs.dtypes
+    assert Counter(map(tuple, redacted.collect())) == Counter((None, text, "mine", 1) for _, text in cases)
+
+
 def test_secret_formats_match_as_their_plain_patterns_do(spark, efficiency_test):
     texts = jumbles([*" :='\"é", "ToKen", "api_key", "ſecret", "passwd=", "AKIA", "EXAMPLE0", "0123abcd", "😀"])
     found = find_secrets(documents(spark, enumerate(texts)), efficiency_test).collect()
