@@ -48,6 +48,10 @@ class LanguageReference(NamedTuple):
 class QualityRules(NamedTuple):
     """A text fails outright below ``min_words``, or if over ``max_repeat_percent`` of its words are in repeated
     triples. It diverges if a distance exceeds its maximum and the text has the least length for that comparison.
+
+    The less of a language its common words cover, the nearer lies a text that has none of them. So the word distance
+    must also stay within ``max_relative_word_distance`` times that of such a text, from the length on at which
+    ``min_expected_common_words`` are due. In a shorter text they may be missing by chance.
     """
 
     min_words: int = 50
@@ -56,6 +60,8 @@ class QualityRules(NamedTuple):
     min_chars_to_compare: int = 200
     max_word_distance: float = 0.33
     min_words_to_compare: int = 100
+    max_relative_word_distance: float = 0.8
+    min_expected_common_words: int = 16
 
 
 _USUAL = QualityRules()
@@ -206,13 +212,18 @@ def _best_comparison(references: str, rules: QualityRules) -> str:
         return let("listed", shares, "listed || array(greatest(aggregate(listed, 1D, (left, s) -> left - s), 0D))")
 
     word_shares = with_others(f"transform(reference.words, common -> ({uses}) / size(words))")
+    usual_shares = with_others("reference.shares")
+    without_any = jensen_shannon_distance(with_others("transform(reference.shares, share -> 0D)"), usual_shares)
+    expected = "size(words) * aggregate(reference.shares, 0D, (covered, share) -> covered + share)"
+    relative = f"{rules.max_relative_word_distance}D * {without_any}"
+    limit = f"least({rules.max_word_distance}D, IF({expected} >= {rules.min_expected_common_words}, {relative}, 1D))"
     diverges = f"""
         n_chars >= {rules.min_chars_to_compare} AND by_characters > {rules.max_character_distance}D
-        OR size(words) >= {rules.min_words_to_compare} AND by_words > {rules.max_word_distance}D"""
+        OR size(words) >= {rules.min_words_to_compare} AND by_words > {limit}"""
     compared = f"""
         named_struct('diverges', {diverges}, 'total', by_characters + by_words, 'reference', reference.lang,
                      'character_distance', by_characters, 'word_distance', by_words)"""
-    compared = let("by_words", jensen_shannon_distance(word_shares, with_others("reference.shares")), compared)
+    compared = let("by_words", jensen_shannon_distance(word_shares, usual_shares), compared)
     compared = let("by_characters", jensen_shannon_distance("character_shares", "reference.characters"), compared)
 
     def nearest(candidates: str) -> str:

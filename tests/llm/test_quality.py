@@ -1,6 +1,7 @@
 """The classifier learns from trusted documents alone, and the rules tell prose from junk without any."""
 
 import math
+import random
 
 import pyarrow as pa
 import pytest
@@ -16,6 +17,12 @@ def is_prose(doc_id):
     return doc_id % 5 > 1
 
 
+def gibberish(seed, n_words):
+    """Made up for the tests: prose whose lower-case letters are replaced by random consonants."""
+    rng = random.Random(seed)
+    return "".join(rng.choice("bcdfghklmnprstvwz") if char.islower() else char for char in prose(seed, n_words))
+
+
 @pytest.fixture(scope="module")
 def mixed(spark):
     rows = [(n, (prose if is_prose(n) else junk)(n, 60 + n % 300), "kept") for n in range(1_000)]
@@ -83,6 +90,17 @@ def test_the_rules_compare_a_text_with_its_language_once_it_is_long_enough(spark
         assert lenient.where("kept = base_failed").isEmpty()
 
 
+@pytest.mark.parametrize("common_share, covered, telling_length", [(0.22, 0.18, 100), (0.06, 0.05, 400)])
+def test_a_text_without_common_words_fails_however_little_they_cover(spark, common_share, covered, telling_length):
+    good = [prose(n, 120 + 10 * n, common_share=common_share) for n in range(60)]
+    references = language_references(documents(spark, [(0, text, "en") for text in good], "lang string"))
+    assert sum(references[0].shares) == pytest.approx(covered, abs=0.01)
+    bad = [gibberish(n, n * telling_length) for n in (1, 2, 20)]
+    docs = documents(spark, [(n, text, "en") for n, text in enumerate(good + bad)], "lang string")
+    verdicts = apply_quality_rules(docs, references).select("base_failed", "kept")
+    assert verdicts.collect() == [(False, True)] * len(good) + [(False, False)] * len(bad)
+
+
 def test_statistics_of_odd_and_repetitive_texts(spark):
     texts = scrambled_texts(5, 300) + [" ".join(f"{number:b}") for number in range(300)]
     docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)], "lang string")
