@@ -5,7 +5,8 @@ frequencies of its commonest words. A document is compared with it by the Jensen
 from 0 for equal distributions to 1 for disjoint ones. Short texts have noisy histograms, so each comparison
 counts only from a minimum length on.
 
-Everything here runs in Spark's own expressions, and only word counts are shuffled.
+Everything here runs in Spark's own expressions, and only word counts are shuffled. The references are broadcast, at
+about a kilobyte per language.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from changefold.functions.arrays import let
 from changefold.functions.columns import listed, quoted
 from changefold.llm.corpus import WORD, WORDS, texts_of
 from changefold.operators.relational import aggregate
+from changefold.scratch import stage
 
 # Classes of characters, besides spaces, other letters, and symbols, which are whatever is left.
 _CLASSES = {
@@ -34,6 +36,8 @@ _OTHER_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Java tests a list of Latin-1 characters with one table lookup, several times faster than Unicode properties.
 _LATIN_LOWER_CASE = "".join(filter(str.islower, map(chr, range(256))))
 _REFERENCES_TYPE = "array<struct<lang: string, characters: array<double>, words: array<string>, shares: array<double>>>"
+# In joins, nulls inside a struct are equal.
+_LANGUAGE_KEY = "struct(lang) AS language"
 
 
 class LanguageReference(NamedTuple):
@@ -67,50 +71,58 @@ class QualityRules(NamedTuple):
 _USUAL = QualityRules()
 
 
-def language_references(
-    docs: DataFrame, *, common_words: int = 16, max_languages: int = 200
-) -> list[LanguageReference]:
-    """References for the values of ``lang``, from all their documents.
+def reference_table(
+    docs: DataFrame, *, common_words: int = 16, min_documents: int = 10, min_words: int = 2_000
+) -> DataFrame:
+    """A stored table with a ``LanguageReference`` for every value of ``lang`` that has enough text, null included.
 
-    Medians keep junk from shaping a reference while it is a minority. A language needs a thousandth of the
-    documents with any text, and only the ``max_languages`` largest are collected; documents of all others are
-    judged by the nearest reference. Null counts as a language only if there is no other.
+    Enough is ``min_documents`` with any text and ``min_words`` in all, however large or many the other languages are.
+    A reference comes from all its documents. Medians keep junk from shaping it while it is a minority.
     """
     texts = texts_of(docs, "STRING(lang) AS lang").where("text != ''")
     # Rounded shares take at most 1,001 values, so that exact medians need bounded memory.
     shares = texts.selectExpr("lang", f"{_with_rest(_character_shares())} AS shares")
     medians = listed(f"median(round(shares[{place}], 3))" for place in range(len(_CLASSES) + 3))
+    characters = let("total", _sum("medians"), "transform(medians, share -> share / IF(total > 0, total, 1D))")
     languages = (
         aggregate(shares, ["lang"], "count(*) AS size", f"array({medians}) AS medians")
-        .orderBy(F.isnull("lang"), F.desc("size"), "lang")
-        .take(max_languages)
+        .where(f"size >= {min_documents}")
+        .selectExpr(_LANGUAGE_KEY, "lang", f"{characters} AS characters")
     )
-    total = sum(found.size for found in languages)
-    named = [found for found in languages if found.lang is not None and 1000 * found.size >= total]
-    chosen = {found.lang: found.medians for found in named or languages}
-    common = _commonest_words(texts, list(chosen), common_words)
-    return [
-        LanguageReference(lang, [share / (sum(medians) or 1) for share in medians], [*top], [*top.values()])
-        for lang, medians in chosen.items()
-        for top in [common.get(lang, {})]
-    ]
+    common = _commonest_words(texts, common_words).where(f"total >= {min_words}")
+    joined = languages.join(common.selectExpr(_LANGUAGE_KEY, "words", "shares"), "language")
+    return stage(joined.select(*LanguageReference._fields))
+
+
+def language_references(docs: DataFrame, **sizes: int) -> list[LanguageReference]:
+    """All rows of ``reference_table`` as a list, to inspect or edit them."""
+    return [LanguageReference(*row) for row in reference_table(docs, **sizes).sort("lang").collect()]
 
 
 def apply_quality_rules(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = _USUAL
+    docs: DataFrame, references: DataFrame | Sequence[LanguageReference], rules: QualityRules = _USUAL
 ) -> DataFrame:
     """One row per row: ``doc_id``, the statistics of its text, ``base_failed``, both distances, and ``kept``.
 
     The statistics are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier one) and ``n_repeat_words`` (words in triples that occur more than once). The distances are those to
-    the reference of the row's ``lang``. If that is null, has no reference or does not fit, they are those to the
-    nearest reference, so that a wrong label costs no document. ``reference`` names the one used.
+    the reference of the row's ``lang``. If there is none or it does not fit, the nearest named language may take its
+    place, so that a wrong or missing label costs no document. ``reference`` names the one used.
 
+    In a named language without a reference only the base rules decide, because good text may be far from all others.
     A null or empty text has zero counts and null distances, and fails. Without references only the base rules
     apply. Repeated rows and null ids pass through.
     """
-    listing = quoted(json.dumps([reference._asdict() for reference in references]))
-    all_common = listed(map(quoted, sorted({"", *(word for reference in references for word in reference.words)})))
+    if not isinstance(references, DataFrame):
+        listing = quoted(json.dumps([reference._asdict() for reference in references]))
+        references = docs.sparkSession.range(1).selectExpr(f"inline(from_json({listing}, '{_REFERENCES_TYPE}'))")
+    reference = f"struct({listed(LanguageReference._fields)})"
+    own_references = references.selectExpr(_LANGUAGE_KEY, f"{reference} AS own_reference")
+    named_references = (
+        references.where("lang IS NOT NULL")
+        .selectExpr(f"collect_list({reference}) AS candidates")
+        .selectExpr("candidates", "array_distinct(flatten(candidates.words)) AS candidate_words")
+    )
     lines = f"filter(split(text, '\\n'), line -> line RLIKE r'{WORD}')"
     statistics = {
         "n_words": "size(words)",
@@ -119,21 +131,29 @@ def apply_quality_rules(
         "n_dup_lines": let("lines", lines, "size(lines) - size(array_distinct(lines))"),
         "n_repeat_words": _words_in_repeated_triples(),
     }
-    comparison = _best_comparison(f"from_json({listing}, '{_REFERENCES_TYPE}')", rules)
-    comparison = let("common_words", f"filter(words, word -> word IN ({all_common}))", comparison)
-    comparison = let("character_shares", _character_shares(), comparison)
     fields = listed(f"'{name}', BIGINT({value})" for name, value in statistics.items())
-    measured = _with_rest(f"named_struct({fields}, 'nearest', IF(size(words) > 0, {comparison}, NULL))")
+    # Only a text that has yet to find its language carries its words on.
+    measured = f"""
+        named_struct({fields}, 'own', own, 'n_chars', n_chars, 'character_shares', character_shares,
+                     'words', IF(size(words) > 0 AND own.diverges IS NOT FALSE, words, NULL))"""
+    own = f"IF(size(words) > 0 AND own_reference IS NOT NULL, {_own_comparison(rules)}, NULL)"
+    measured = let("own", own, measured)
+    measured = _with_rest(let("character_shares", f"IF(size(words) > 0, {_character_shares()}, NULL)", measured))
+    nearest = f"IF(words IS NULL, own, {_nearest_comparison(rules)})"
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return (
         texts_of(docs, "STRING(lang) AS lang")
-        # A generator keeps the caller's filters from repeating the measurements.
-        .selectExpr("doc_id", f"inline(transform(array({WORDS}), words -> {measured}))")
+        .selectExpr("*", _LANGUAGE_KEY)
+        .join(F.broadcast(own_references), "language", "left")
+        # Generators keep the caller's filters from repeating the measurements.
+        .selectExpr("doc_id", "lang", f"inline(transform(array({WORDS}), words -> {measured}))")
+        .join(F.broadcast(named_references), F.expr("words IS NOT NULL"), "left")
+        .selectExpr("*", f"explode(array({nearest})) AS nearest")
         .selectExpr(
             "doc_id",
             *statistics,
             f"{base_failed} AS base_failed",
-            f"NOT ({base_failed}) AND nearest.diverges IS NOT TRUE AS kept",
+            f"NOT ({base_failed}) AND (nearest.diverges IS NOT TRUE OR lang IS NOT NULL AND own IS NULL) AS kept",
             *(f"nearest.{name}" for name in ("reference", "character_distance", "word_distance")),
         )
     )
@@ -146,6 +166,10 @@ def jensen_shannon_distance(one: str, other: str) -> str:
     return f"sqrt(greatest({divergence}, 0D))"
 
 
+def _sum(shares: str) -> str:
+    return f"aggregate({shares}, 0D, (so_far, share) -> so_far + share)"
+
+
 def _with_rest(body: str) -> str:
     """``body`` with the ``n_chars`` of ``text``, and with its ``rest``, the little that is no space or other letter."""
     rest = f"regexp_replace(regexp_replace(text, '[ {_LATIN_LOWER_CASE}]+', ''), r'[{_OTHER_LETTERS}]+', '')"
@@ -163,10 +187,9 @@ def _character_shares() -> str:
     return f"transform({let('spaces', spaces, counts)}, count -> count / n_chars)"
 
 
-def _commonest_words(texts: DataFrame, languages: list[str | None], most: int) -> dict[str | None, dict[str, float]]:
-    """For each of the languages, its commonest words of letters with their shares of all its words."""
-    wanted = F.col("lang").isin(languages) | (F.isnull("lang") & F.lit(None in languages))
-    words = texts.where(wanted).selectExpr("lang", f"explode({WORDS}) AS word")
+def _commonest_words(texts: DataFrame, most: int) -> DataFrame:
+    """For each ``lang``, its commonest ``words`` of letters with their ``shares`` of its ``total`` of words."""
+    words = texts.selectExpr("lang", f"explode({WORDS}) AS word")
     counts = aggregate(words, ["lang", "word"], "count(*) AS uses")
     # A second row per word adds to its language's total, which as the largest count then comes first.
     entry = r"explode(IF(word RLIKE r'\A\pL+\z', array(word, ''), array(''))) AS word"
@@ -174,12 +197,10 @@ def _commonest_words(texts: DataFrame, languages: list[str | None], most: int) -
     ranked = aggregate(entries, ["lang", "word"], "sum(uses) AS uses").selectExpr(
         "*", "row_number() OVER (PARTITION BY lang ORDER BY uses DESC, word) AS rank"
     )
-    top = sorted(ranked.where(f"rank <= {most + 1}").collect(), key=lambda row: row.rank)
-    totals = {row.lang: row.uses for row in top if not row.word}
-    return {
-        lang: {row.word: row.uses / total for row in top if row.lang == lang and row.word}
-        for lang, total in totals.items()
-    }
+    top = f"slice(sort_array(collect_list(struct(rank, word, uses))), 2, {most}) AS top"
+    return aggregate(ranked.where(f"rank <= {most + 1}"), ["lang"], "max(uses) AS total", top).selectExpr(
+        "lang", "total", "top.word AS words", "transform(top.uses, uses -> uses / total) AS shares"
+    )
 
 
 def _words_in_repeated_triples() -> str:
@@ -204,8 +225,29 @@ def _words_in_repeated_triples() -> str:
     return f"IF(size(words) < 4, 0, {covered})"
 
 
-def _best_comparison(references: str, rules: QualityRules) -> str:
-    """The comparison with the language's own reference if the text fits that, and else with the nearest."""
+def _own_comparison(rules: QualityRules) -> str:
+    """The comparison of ``words`` with ``own_reference``."""
+    compared = let("common_words", _words_among("reference.words"), _comparison(rules, must_match="false"))
+    return let("reference", "own_reference", compared)
+
+
+def _nearest_comparison(rules: QualityRules) -> str:
+    """The best of ``own`` and the comparisons with all ``candidates``.
+
+    A text that lacks only the words of its own language must show those of another. Otherwise any language whose
+    common words are too rare to be missed would take in the gibberish of all others.
+    """
+    compared = _comparison(rules, must_match=f"own.character_distance <= {rules.max_character_distance}D")
+    nearest = f"array_min(array(own) || transform(candidates, reference -> {compared}))"
+    return let("common_words", _words_among("array_intersect(candidate_words, words)"), nearest)
+
+
+def _words_among(wanted: str) -> str:
+    return let("wanted", wanted, "filter(words, word -> array_contains(wanted, word))")
+
+
+def _comparison(rules: QualityRules, must_match: str) -> str:
+    """The comparison with ``reference``. Where ``must_match`` holds, its words are wanted however few are due."""
     uses = "size(common_words) - size(array_remove(common_words, common))"
 
     def with_others(shares: str) -> str:
@@ -214,9 +256,9 @@ def _best_comparison(references: str, rules: QualityRules) -> str:
     word_shares = with_others(f"transform(reference.words, common -> ({uses}) / size(words))")
     usual_shares = with_others("reference.shares")
     without_any = jensen_shannon_distance(with_others("transform(reference.shares, share -> 0D)"), usual_shares)
-    expected = "size(words) * aggregate(reference.shares, 0D, (covered, share) -> covered + share)"
+    telling = f"size(words) * {_sum('reference.shares')} >= {rules.min_expected_common_words}"
     relative = f"{rules.max_relative_word_distance}D * {without_any}"
-    limit = f"least({rules.max_word_distance}D, IF({expected} >= {rules.min_expected_common_words}, {relative}, 1D))"
+    limit = f"least({rules.max_word_distance}D, IF({telling} OR {must_match}, {relative}, 1D))"
     diverges = f"""
         n_chars >= {rules.min_chars_to_compare} AND by_characters > {rules.max_character_distance}D
         OR size(words) >= {rules.min_words_to_compare} AND by_words > {limit}"""
@@ -224,10 +266,4 @@ def _best_comparison(references: str, rules: QualityRules) -> str:
         named_struct('diverges', {diverges}, 'total', by_characters + by_words, 'reference', reference.lang,
                      'character_distance', by_characters, 'word_distance', by_words)"""
     compared = let("by_words", jensen_shannon_distance(word_shares, usual_shares), compared)
-    compared = let("by_characters", jensen_shannon_distance("character_shares", "reference.characters"), compared)
-
-    def nearest(candidates: str) -> str:
-        return f"array_min(transform({candidates}, reference -> {compared}))"
-
-    own = nearest("filter(all_references, reference -> reference.lang <=> lang)")
-    return let("all_references", references, let("own", own, f"IF(NOT own.diverges, own, {nearest('all_references')})"))
+    return let("by_characters", jensen_shannon_distance("character_shares", "reference.characters"), compared)

@@ -101,6 +101,27 @@ def test_a_text_without_common_words_fails_however_little_they_cover(spark, comm
     assert verdicts.collect() == [(False, True)] * len(good) + [(False, False)] * len(bad)
 
 
+def test_every_language_with_enough_text_has_a_reference_however_many_and_large_the_others(spark):
+    rows = [(n, prose(n % 10), f"lang{n // 10}") for n in range(2_100)]
+    small = documents(spark, [(n, prose(n, 300, "de"), "small") for n in range(10)], "lang string")
+    large = spark.range(20_000).selectExpr("id", "'the end'", "'large'")
+    references = language_references(documents(spark, rows, "lang string").union(small).union(large))
+    assert {reference.lang for reference in references} == {"small", "large", *(lang for *_, lang in rows)}
+    assert apply_quality_rules(small, references).select("kept", "reference").collect() == [(True, "small")] * 10
+
+
+def test_other_languages_neither_reject_good_text_nor_take_in_gibberish(spark):
+    cases = [(prose(n, 300), "en", True) for n in range(20)]
+    cases += [(prose(n, 300, "de"), None, True) for n in range(20)]
+    cases += [(prose(n, 300, "de", common_share=0), "sparse", True) for n in range(20)]
+    cases += [(prose(50, 900, "de"), "scarce", True), (prose(51, 49, "de"), "scarce", False)]
+    cases += [(prose(52), None, True), (junk(0), None, False), (gibberish(53, 120), "en", False)]
+    docs = documents(spark, [(n, text, lang) for n, (text, lang, _) in enumerate(cases)], "lang string")
+    references = language_references(docs)
+    assert [row.kept for row in apply_quality_rules(docs, references).collect()] == [kept for *_, kept in cases]
+    assert {reference.lang for reference in references} == {"en", "sparse", None}
+
+
 def test_statistics_of_odd_and_repetitive_texts(spark):
     texts = scrambled_texts(5, 300) + [" ".join(f"{number:b}") for number in range(300)]
     docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)], "lang string")
