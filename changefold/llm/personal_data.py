@@ -84,7 +84,7 @@ class Bootstrapping(NamedTuple):
     """How readily patterns are believed.
 
     A pattern counts if at least ``min_support`` different known identifiers fill it, and if identifier-like strings
-    stand beside its words in at least ``min_specificity`` of all their occurrences in the corpus, which rules out
+    stand beside its words in at least ``min_specificity`` of their occurrences in distinct texts, which rules out
     words such as ``the``. Its confidence is e / (e + ``doubt`` * u + 1), where e adds up the confidence of its known
     fillers and u counts the others. From ``min_confidence`` on it vouches for those, up to ``iterations`` times over.
     """
@@ -106,8 +106,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     mention of a discovered identifier, in whatever context, unless it begins in a base span. ``seeds`` may add known
     identifiers of other forms, in a column ``identifier``; their mentions are marked likewise.
 
-    A null or empty text has no spans. Copies of a document do not strengthen a pattern's support, because
-    identifiers are counted once each. Rows with repeated or null ids each get the spans of their own text.
+    A null or empty text has no spans. Copies of a document weigh neither for nor against a pattern, because
+    identifiers and texts are counted once each. Rows with repeated or null ids each get the spans of their own text.
     """
     scanned = stage(
         texts_of(docs).selectExpr(
@@ -120,7 +120,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     known = mentions.select("identifier").distinct().where(_has_valid_format("identifier"))
     if seeds is not None:
         known = known.union(seeds.select("identifier").dropna()).distinct()
-    with staged(_pattern_graph(docs, mentions, settings)) as graph:
+    copied = aggregate(scanned, ["row_key.digest AS digest"], "count(*) AS copies").where("copies > 1")
+    with staged(_pattern_graph(docs, copied, mentions, settings)) as graph:
         identifiers = bootstrap(graph, known, settings).select("identifier")
 
     marked = lookup_join(mentions, identifiers, ["identifier"], "left_semi", spread_by=["row_key", "start"])
@@ -210,34 +211,38 @@ def _mentions() -> str:
     return f"filter({mentions}, mention -> mention IS NOT NULL)"
 
 
-def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
+def _pattern_graph(docs: DataFrame, copied: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     """The distinct pairs of ``pattern`` and ``identifier``, for patterns that are specific and have enough fillers."""
-    uses = mentions.selectExpr("identifier", "explode(patterns) AS pattern")
-    edges = stage(aggregate(uses, ["pattern", "identifier"], "count(*) AS uses"))
+    uses = mentions.selectExpr("row_key.digest", "start", "identifier", "explode(patterns) AS pattern")
+    edges = stage(aggregate(uses, ["pattern", "identifier"], "count(DISTINCT digest, start) AS uses"))
     filled = aggregate(edges, ["pattern"], "count(*) AS fillers", "sum(uses) AS uses")
     with staged(filled.where(f"fillers >= {settings.min_support}").selectExpr("*", "pattern.cue")) as patterns:
         if patterns.isEmpty():
             return edges.limit(0)
-        compared = patterns.join(_count_cues(docs, patterns.select("cue")), "cue")
-        # Each identifier counts once, so that copies of one document cannot make a common word look specific.
+        compared = patterns.join(_count_cues(docs, stage(copied), patterns.select("cue")), "cue")
+        # Each identifier counts once, so that repeating one of them cannot make a common word look specific.
         is_specific = f"fillers >= {settings.min_specificity}D * (occurrences - uses + fillers)"
         specific = stage(compared.where(is_specific).select("pattern"))
     return lookup_join(edges, specific, ["pattern"], "left_semi", spread_by=["identifier"])
 
 
-def _count_cues(docs: DataFrame, cues: DataFrame) -> DataFrame:
-    """The ``occurrences`` in the whole corpus of each ``cue``, a word or a pair of words, and of a few others.
+def _count_cues(docs: DataFrame, copied: DataFrame, cues: DataFrame) -> DataFrame:
+    """The ``occurrences`` in all distinct texts of each ``cue``, a word or a pair of words, and of a few others.
 
     The cues grow with the corpus, so what is broadcast is a bit set of their hashes, which has a fixed size.
+    ``copied`` holds the ``digest`` and the number of ``copies`` of every repeated text. Dividing by that number counts
+    the text once, and no text is shuffled while that table can be broadcast.
     """
     slot = f"pmod(shiftright(xxhash64(cue), 6), {_SIEVE_SLOTS}) AS slot"
     bit = "shiftleft(1L, INT(xxhash64(cue) & 63))"
     sieve = aggregate(cues, [slot], f"bit_or({bit}) AS bits")
     pairs = "zip_with(words, slice(words, 2, size(words)), (one, other) -> one || ' ' || other)"
     all_cues = let("words", _cue_words("text"), f"words || {pairs}")
-    occurring = texts_of(docs).selectExpr(f"explode_outer({all_cues}) AS cue").selectExpr("cue", slot)
-    sifted = occurring.join(F.broadcast(sieve), "slot").where(f"bits & {bit} != 0")
-    return aggregate(sifted, ["cue"], "count(*) AS occurrences")
+    texts = lookup_join(texts_of(docs, f"{ROW_KEY}.digest AS digest"), copied, ["digest"], "left", spread_by=["doc_id"])
+    occurring = texts.selectExpr("coalesce(copies, 1) AS copies", f"explode_outer({all_cues}) AS cue")
+    sifted = occurring.selectExpr("*", slot).join(F.broadcast(sieve), "slot").where(f"bits & {bit} != 0")
+    counted = aggregate(sifted, ["cue", "copies"], "count(*) AS in_all_copies")
+    return aggregate(counted, ["cue"], "sum(in_all_copies DIV copies) AS occurrences")
 
 
 def _united(base: str, discovered: str) -> str:

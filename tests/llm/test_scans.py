@@ -60,6 +60,14 @@ def test_common_words_and_copies_make_no_pattern_but_given_seeds_do(spark):
     assert discovered(spark, texts, seeds) == [f"B-000{n}" for n in range(5)]
 
 
+def test_copies_do_not_weigh_against_a_pattern_but_distinct_texts_do(spark):
+    texts = [f"{cue} user{n}@example.org" for cue in ("write to", "look at") for n in range(20)]
+    texts += ["write to made_up_1", "look at made_up_2"]
+    texts += ["write to us"] * 1_000 + ["write to user0@example.org or write to us"] * 500
+    texts += [f"look at page {n}" for n in range(300)] + ["look at user0@example.org"] * 500
+    assert discovered(spark, texts) == ["made_up_1"]
+
+
 def test_personal_data_gives_way_to_tags_and_all_else_stays(spark):
     cases = [
         ("😀 a@b.co, é 1.2.3.4 𝒳", "😀 [EMAIL], é [IP] 𝒳"),
