@@ -23,7 +23,7 @@ from changefold.functions.columns import listed
 from changefold.llm.corpus import ROW_KEY, Batches, map_texts, texts_of, with_verdicts
 from changefold.operators.graphs import connected_components, spanning_stars
 from changefold.operators.relational import aggregate, union_all
-from changefold.operators.skew import lookup_join
+from changefold.operators.skew import lookup_join, shuffle_join
 from changefold.scratch import stage, staged
 
 _SEED = 42
@@ -117,7 +117,7 @@ def hamming_components(fingerprints: DataFrame, max_distance: int, bucket_size:
             table = aggregate(roomy, _BUCKET, "collect_list(fingerprint) AS fetched")
             # Probes can crowd on a key only if they come from a crowded bucket.
             is_even = is_last and width == 32
-            fetched = probes.join(table, _BUCKET) if is_even else _by_bucket(probes, stored(table), "inner")
+            fetched = shuffle_join(probes, table, _BUCKET) if is_even else _by_bucket(probes, stored(table), "inner")
             # Stored, because two Python steps in one task would each keep a worker process alive.
             forests.append(stored(_verify(fetched.where("fetched != array(fingerprint)"), max_distance)))
             if is_last:
@@ -170,7 +170,7 @@ def _verify(fetched: DataFrame, max_distance: int) -> DataFrame:
 def _first_of_components(distinct: DataFrame, roots: DataFrame) -> DataFrame:
     """``fingerprint`` and its component's ``first`` row, for the components of several rows."""
     linked = roots.union(roots.selectExpr("root", "root").distinct()).toDF("fingerprint", "root")
-    shared = distinct.join(linked, "fingerprint", "left").where("copies > 1 OR root IS NOT NULL")
+    shared = shuffle_join(distinct, linked, ["fingerprint"], "left").where("copies > 1 OR root IS NOT NULL")
     with (
         staged(shared.selectExpr("fingerprint", "first", "coalesce(root, fingerprint) AS root")) as members,
         staged(aggregate(members, ["root"], "min(first) AS first")) as firsts,

@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from changefold.functions.columns import identifier, listed
 from changefold.operators.relational import aggregate
-from changefold.session import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
+from changefold.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, MIN_HOT_ROWS
 
 _SLICES_PER_TASK = 4
 _BYTES_PER_ROW = 32
@@ -62,11 +62,19 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size, text included, is within the broadcast limit."""
+    """Whether the table's measured size, text included, and its number of rows are within the broadcast limits."""
     columns = (_bytes(identifier(field.name), field.dataType) for field in table.schema)
     row_bytes = " + ".join([f"{_BYTES_PER_ROW}L", *columns])
-    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return size <= MAX_BROADCAST_BYTES.of(table.sparkSession)
+    size, rows = table.selectExpr(f"coalesce(sum({row_bytes}), 0)", "count(*)").first()
+    return size <= MAX_BROADCAST_BYTES.of(table.sparkSession) and rows <= MAX_BROADCAST_ROWS.of(table.sparkSession)
+
+
+def shuffle_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join of which neither side is broadcast.
+
+    Left to itself, Spark goes by the size of compressed files, and a hash table of their rows can be many times that.
+    """
+    return rows.join(table.hint("merge"), list(key), how)
 
 
 def lookup_join(
@@ -85,11 +93,11 @@ def lookup_join(
         return rows.join(F.broadcast(table), list(key), how)
     hot = find_hot_keys(rows, key) if spread_by else None
     if hot is None:
-        return rows.join(table, list(key), how)
+        return shuffle_join(rows, table, key, how)
     salt = f"pmod(hash({listed(spread_by)}), {hot.salts})"
     salted = rows.selectExpr("*", f"IF({hot.condition}, {salt}, 0) AS _salt")
     copied = table.selectExpr("*", f"explode(IF({hot.condition}, sequence(0, {hot.salts - 1}), array(0))) AS _salt")
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    return shuffle_join(salted, copied, [*key, "_salt"], how).drop("_salt")
 
 
 def _bytes(value: str, data_type: DataType) -> str:

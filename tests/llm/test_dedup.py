@@ -11,7 +11,7 @@ from changefold.llm.simhash import drop_near_duplicates, hamming_components, nea
 from changefold.llm.substring_dedup import remove_repeats, rolling_hashes
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
-from tests.support import frame
+from tests.support import frame, settings, watching_broadcasts
 
 
 def test_rolling_hashes_are_polynomials_of_their_windows():
@@ -92,6 +92,14 @@ def test_crowded_buckets_lose_no_link(spark, max_distance, bucket_size):
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def test_no_table_that_grows_with_the_corpus_is_broadcast_to_group_it(spark):
+    texts = {n: f"{prose(n // 3, 300)} ending {n % 3 // 2}" for n in range(180)}
+    with settings(spark, {"spark.changefold.maxBroadcastRows": "20"}), watching_broadcasts(spark) as sizes:
+        found = near_duplicate_groups(documents(spark, texts.items())).select("doc_id", "component_id").collect()
+    assert dict(found) == brute_force.components({n: brute_force.simhash(text) for n, text in texts.items()}, 3)
+    assert max(sizes, default=0) <= 20
+
+
 def test_one_row_of_each_group_stays(spark, as_if_huge):
     long, other, alone = prose(1, 3_000), prose(2), prose(3)
     rows = [(5, long), (4, f"{long} edited"), (None, long.upper()), (7, other), (7, other), (None, alone), (9, None)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -93,6 +94,27 @@ def assert_as_stated(result: DataFrame, source_dir: str, name: str) -> None:
     assert bag(found) == bag(expected)
 
 
+@contextmanager
+def watching_broadcasts(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block ends, the list has the number of rows of every table that was broadcast meanwhile."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def newest_query() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    sizes, last = [], newest_query()
+    yield sizes
+    for query in range(last + 1, newest_query() + 1):
+        if store.execution(query).isEmpty():
+            continue
+        for node in as_java(store.planGraph(query).allNodes()):
+            if node.name() == "BroadcastExchange":
+                counts = re.findall(r"number of output rows: ([\d,]+)", node.makeDotNode(store.executionMetrics(query)))
+                sizes += [int(count.replace(",", "")) for count in counts]
+
+
 @contextmanager
 def counting_reads(spark: SparkSession) -> Iterator[Counter]:
     """Once the block ends, the counter has the ``rows`` that Spark's tasks read from files meanwhile."""

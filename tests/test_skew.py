@@ -10,7 +10,7 @@ from changefold.operators.running import running
 from changefold.operators.skew import find_hot_keys, fits_broadcast, lookup_join
 from changefold.operators.snapshots import COPIES_PER_CHUNK, latest, numbered_copies, repeat_rows
 from changefold.session import MAX_BROADCAST_BYTES
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, settings, watching_broadcasts
 
 SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
 
@@ -78,6 +78,13 @@ def test_long_text_counts_against_the_broadcast_limit(spark):
         assert not fits_broadcast(spark.range(10).selectExpr("struct(id, repeat('x', 1000) AS text) AS nested"))
 
 
+@pytest.mark.parametrize("keys, broadcast", [(1_000, [1_000]), (200_000, [])])
+def test_many_narrow_rows_are_not_broadcast_however_small_they_look(spark, keys, broadcast):
+    with watching_broadcasts(spark) as sizes:
+        assert lookup_join(spark.range(300_000), spark.range(keys), ["id"], spread_by=()).count() == keys
+    assert sizes == broadcast
+
+
 def test_an_as_of_join_equals_a_search(spark, as_if_huge):
     rng = random.Random(5)
     times = [-(2**63), -1, 0, 1, 2, 2**53, 2**53 + 1, 2**53 + 2, 2**63 - 1]
