@@ -11,7 +11,6 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.files import Location
-from changefold.session import session_defaults
 
 _staged_here: list[str] = []
 
@@ -76,19 +75,6 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
         Location(rows.sparkSession, path).remove_if_own()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold rows on the executors until the block ends, for those that are cheap to compute again if lost."""
-    # Without this, adaptive execution leaves the cached partitions, and the files written from them, tiny.
-    with session_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @cache
 def _local_folder() -> str:
     return f"file://{tempfile.mkdtemp(prefix='changefold-')}"

@@ -29,7 +29,7 @@ from changefold.operators.key_joins import (
     slots_schema,
     to_slots,
 )
-from changefold.scratch import cached, staged
+from changefold.scratch import staged
 from changefold.sources.batches import BatchFolder, StoredTable
 from changefold.streaming.jobs import BatchHandler, StreamJob
 
@@ -86,7 +86,8 @@ def key_join_step(job: StreamJob, join: KeyJoin, outputs: Mapping[BatchFolder, E
                 start = held.enter_context(staged(state.read(batch - 1, matching=touched)))
             replayed = replay(slots, join, start)
             if len(outputs) > 1:
-                held.enter_context(cached(replayed))
+                # As files, the wide rows are read in splits of bounded size, and only in the fields an output needs.
+                replayed = held.enter_context(staged(replayed))
             side_by_side(job.spark, *(partial(out.write, batch, emitter(replayed)) for out, emitter in outputs.items()))
 
     def handle(batch: int, changes: DataFrame) -> None:

@@ -10,7 +10,7 @@ from changefold.model import CLIENTS, COMPANIES, PAYMENTS
 from changefold.operators.encoding import as_inserts, encode
 from changefold.plans.expected import with_definitions
 from tests.brute_force import alerts_in, upgraded_changelog
-from tests.feeds import START, add_records, company, envelope, in_order, payment, rough_records, write_source
+from tests.feeds import START, add_records, client, company, envelope, in_order, payment, rough_records, write_source
 from tests.support import JOBS, bag, counting_reads, duck
 
 COPIES_PER_CLIENT = "SELECT client_id, count(*) AS copies FROM payments GROUP BY client_id"
@@ -25,6 +25,16 @@ def unused_records(source_dir, topics, used):
     return bag(duck(source_dir, with_definitions(sql)))
 
 
+def largest_scan_over_input(spark, folder, name):
+    messages = [(CLIENTS.topic, envelope("c", after=client(n))) for n in range(500)]
+    messages += [(COMPANIES.topic, envelope("c", after=company(n, n % 7))) for n in range(500)]
+    messages += [(PAYMENTS.topic, envelope("c", after=payment(n % 500, n))) for n in range(20_000)]
+    source = write_source(folder, in_order(messages))
+    with counting_reads(spark) as read:
+        assert JOBS[name](spark, source).first()
+    return read["most_bytes"] / sum(file.stat().st_size for file in folder.glob("*_topic.parquet/*"))
+
+
 def quarantined(spark, output):
     return bag(spark.read.parquet(str(output / "quarantine")).select("topic", "seq", "msg_value", "reason"))
 
@@ -96,6 +106,11 @@ def test_ten_records_read_under_a_tenth_of_the_state(spark, tmp_path, name, opti
     assert read["rows"] < keys / 10
 
 
+@pytest.mark.parametrize("name", ["portfolio_table_job"])
+def test_no_output_of_a_join_scans_much_more_than_the_topics_hold(spark, tmp_path, name):
+    assert largest_scan_over_input(spark, tmp_path, name) < 3
+
+
 @pytest.mark.parametrize("source", ["sample_dir", "empty_dir"])
 @pytest.mark.parametrize(
     "name, plainly", [("user_state_alerts_stream", alerts_in), ("schema_upgrade_stream", upgraded_changelog)]
