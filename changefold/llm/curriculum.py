@@ -3,7 +3,7 @@
 A source's weight schedule, integrated, is its demand: how many of its words training has used by a given
 time. The source's documents queue up in a seeded random order, once per epoch. Inverting the demand at a
 document's place in the queue gives the time at which it is due, and the demand of all sources together at
-that time is its position in the training stream.
+that time is its position in the training stream. A range sort of all uses by position gives that stream.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from changefold.functions.columns import listed
 from changefold.llm.corpus import WORDS, shuffle_tasks, texts_of, with_verdicts
 from changefold.operators.relational import aggregate
 from changefold.operators.running import running
-from changefold.operators.skew import lookup_join
+from changefold.operators.skew import lookup_join, shuffle_join
 from changefold.operators.snapshots import numbered_copies
 from changefold.scratch import stage, staged
 
@@ -95,21 +95,54 @@ def plan_curriculum(
     )
 
 
-def arrange(docs: DataFrame, plan: DataFrame, *, words_per_task: int = 12_000_000) -> DataFrame:
+def arrange(
+    docs: DataFrame, plan: DataFrame, *, words_per_task: int = 12_000_000, use_column: str | None = None
+) -> DataFrame:
     """The training stream: each row of ``docs`` once for every position in its plan, range-sorted by position.
 
     Positions count words, so ranges of equal width hold about equally much text. They are cut at ``words_per_task``
     or less, without the pass over the texts by which a plain sort would sample its ranges.
 
-    Of rows that agree in id, source and text, any one stands for all in the other columns.
+    Of rows that agree in id, source and text, any one stands for all in the other columns. ``use_column`` names
+    one more column, with the ``row_key``, ``twin`` and ``position`` of the use that a row of the stream is.
     """
     # A second twin shows that its row repeats, so it is kept even if the mix leaves it out.
     chosen = stage(plan.where("size(positions) > 0 OR twin = 2").select("row_key", "twin", "positions"))
-    uses = _with_documents(chosen, docs).selectExpr("doc", "row_key", "explode(positions) AS position")
+    uses = _with_documents(chosen, docs).selectExpr("doc", "row_key", "twin", "explode(positions) AS position")
     words = chosen.selectExpr("coalesce(max(array_max(positions)), 0D) + 1").first()[0]
     tasks = max(math.ceil(words / words_per_task), docs.sparkSession.sparkContext.defaultParallelism)
     ranges = uses.repartitionById(tasks, F.expr(f"least(INT(position / {words / tasks}D), {tasks - 1})"))
-    return ranges.sortWithinPartitions("position", "row_key").select("doc.*")
+    use = [F.struct("row_key", "twin", "position").alias(use_column)] if use_column else []
+    return ranges.sortWithinPartitions("position", "row_key", "twin").select("doc.*", *use)
+
+
+def tally_stream(stream: DataFrame, plan: DataFrame, use_column: str) -> DataFrame:
+    """The plan's rows with what a stream, as ``arrange`` returns it, really holds of each.
+
+    ``taken`` counts the words of the row's texts in the stream. ``places`` are their numbers in it, from 0, and
+    ``positions`` are in the same order. A row that the stream lacks has 0 and empty lists.
+    """
+    met = stream.select("text", F.col(use_column).alias("use")).selectExpr(
+        "use.*", f"size({WORDS}) AS words", "spark_partition_id() AS task", "monotonically_increasing_id() AS serial"
+    )
+    uses = stage(met)
+    by_task = aggregate(uses, ["task"], "count(*) AS rows", "min(serial) AS lowest")
+    with staged(by_task.selectExpr("*", "'all' AS stream")) as tasks:
+        counted = running(tasks, ["stream"], ["task"], {"rows": "sum"})
+        shifts = stage(counted.selectExpr("task", "running_rows - rows - lowest AS shift"))
+    found = aggregate(
+        lookup_join(uses, shifts, ["task"], spread_by=["serial"]),
+        ["row_key", "twin"],
+        "sum(words) AS words",
+        "sort_array(collect_list(struct(serial + shift AS place, position))) AS uses",
+    )
+    return shuffle_join(plan, found, ["row_key", "twin"], "left").selectExpr(
+        *("doc_id", "source", "size", "source_size", "target"),
+        "coalesce(words, 0L) AS taken",
+        "coalesce(uses.position, array()) AS positions",
+        "coalesce(uses.place, array()) AS places",
+        *("row_key", "twin"),
+    )
 
 
 def with_stream_places(stream: DataFrame) -> DataFrame:

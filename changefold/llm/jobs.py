@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.llm import personal_data, secret_scan, tables
 from changefold.llm.bpe import bpe_encode
 from changefold.llm.corpus import WORDS
-from changefold.llm.curriculum import plan_curriculum
+from changefold.llm.curriculum import arrange, plan_curriculum, tally_stream
 from changefold.llm.quality_classifier import fit_quality_model, quality_examples, score_quality
 from changefold.llm.quality_rules import apply_quality_rules, reference_table
 from changefold.llm.simhash import near_duplicate_groups
@@ -22,6 +22,7 @@ from changefold.llm.tables import read_corpus_table
 from changefold.llm.token_files import read_token_files, write_token_files
 from changefold.llm.top_k_search import quantize, top_k_inner_products
 from changefold.llm.vocabularies import vocabulary_path
+from changefold.scratch import stage
 from changefold.sources.tables import output_folder
 
 
@@ -40,11 +41,14 @@ def token_files(spark: SparkSession, corpus_dir: str, output_dir: str | None = N
 def curriculum_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Mix as many words as the corpus has, by rotating source weights and in at most three epochs.
 
-    Reports each document's ``size``, its source's size and ``target``, the words ``taken`` from it, and the
-    ``positions`` at which training meets it.
+    The documents are repeated and sorted into the training stream. Reports each one's ``size``, its source's size
+    and ``target``, and from the stream the words ``taken`` from it and where training meets it: ``positions`` in
+    words and ``places`` in rows.
     """
-    plan = plan_curriculum(read_corpus_table(spark, corpus_dir), tables.rotating_schedule)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    docs = read_corpus_table(spark, corpus_dir).select("doc_id", "text", "source")
+    plan = stage(plan_curriculum(docs, tables.rotating_schedule))
+    mixed = tally_stream(arrange(docs, plan, use_column="use"), plan, "use")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions", "places")
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
