@@ -106,7 +106,7 @@ def test_ten_records_read_under_a_tenth_of_the_state(spark, tmp_path, name, opti
     assert read["rows"] < keys / 10
 
 
-@pytest.mark.parametrize("name", ["portfolio_table_job"])
+@pytest.mark.parametrize("name", ["table_print_sink", "portfolio_table_job"])
 def test_no_output_of_a_join_scans_much_more_than_the_topics_hold(spark, tmp_path, name):
     assert largest_scan_over_input(spark, tmp_path, name) < 3
 
