@@ -23,7 +23,8 @@ from changefold.llm.batches import bounded
 from changefold.llm.corpus import Batches, map_texts, texts_of
 from changefold.llm.text_features import FEATURES, text_features
 from changefold.operators.relational import aggregate
-from changefold.scratch import stage
+from changefold.operators.skew import lookup_join
+from changefold.scratch import stage, staged
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WIDTH = len(FEATURES) + 1
@@ -73,8 +74,8 @@ def quality_examples(docs: DataFrame, trusted_ids: DataFrame | None = None) -> D
     examples = map_texts(texts_of(docs), describe, listed(["doc_id bigint", *(f"{name} float" for name in FEATURES)]))
     if trusted_ids is None:
         return stage(examples.selectExpr("*", "false AS trusted"))
-    marks = trusted_ids.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "true AS trusted").distinct()
-    return stage(examples.join(marks, "doc_id", "left").fillna({"trusted": False}))
+    with staged(trusted_ids.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "true AS trusted").distinct()) as marks:
+        return stage(lookup_join(examples, marks, ["doc_id"], "left", spread_by=()).fillna({"trusted": False}))
 
 
 def fit_quality_model(
