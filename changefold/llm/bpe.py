@@ -33,7 +33,9 @@ from changefold.llm.bpe_trie import TrieEncoder
 from changefold.llm.corpus import Batches, map_texts, texts_of
 from changefold.llm.vocabularies import broadcast_vocabulary
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
+# Room for the frequent words. Rare ones would fill any cache, which is copied whenever it grows.
+_CACHE_BYTES = 6 << 20
 _TOKENS_AT_ONCE = 1 << 19
 # The split pattern of word-level tokenizers. It drops all white space, so words can be prepared one by one.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -101,8 +103,8 @@ class BpeCodec:
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._by_word = _ignores_white_space(parsed)
         self._has_plain_pieces = self._by_word and _only_lowers_plain_pieces(parsed)
-        self._pieces = PieceCache(self._encode_pieces)
-        self._words = PieceCache(self._encode_words)
+        self._pieces = PieceCache(self._encode_pieces, _CACHE_BYTES)
+        self._words = PieceCache(self._encode_words, _CACHE_BYTES)
         spellings = {token: spelling for spelling, token in (model["vocab"] | self._special_ids).items()}
         self._spellings = pa.array([spellings.get(token) for token in range(max(spellings) + 2)], pa.string())
 

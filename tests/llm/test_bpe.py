@@ -97,3 +97,15 @@ def test_an_unsupported_tokenizer_is_refused_before_any_task_runs(spark, tmp_pat
     (tmp_path / "dropout.json").write_text(json.dumps(definition | {"model": {"type": "BPE", "dropout": 0.1}}))
     with pytest.raises(ValueError, match="dropout"):
         bpe_encode(documents(spark, []), str(tmp_path / "dropout.json"))
+
+
+def test_a_task_holds_little_memory_however_many_different_words_it_meets():
+    codec = BpeCodec(Path(vocabulary_path(WORD_TOKENIZER)).read_text(encoding="utf-8"))
+    rng, at_first, most = random.Random(0), pa.total_allocated_bytes(), 0
+    for _ in range(16):
+        # The words are made up, so that hardly any comes twice.
+        texts = [" ".join("".join(rng.choices("aeioulnrst", k=12)) for _ in range(250)) for _ in range(100)]
+        ids = codec.encode(pa.array(texts))[0].as_py()
+        assert ids == list(library_ids(WORD_TOKENIZER, texts[0]))
+        most = max(most, pa.total_allocated_bytes() - at_first)
+    assert most < 20 << 20
