@@ -22,7 +22,7 @@ from changefold.functions.columns import listed
 from changefold.llm.corpus import WORDS, shuffle_tasks, texts_of, with_verdicts
 from changefold.operators.relational import aggregate
 from changefold.operators.running import running
-from changefold.operators.skew import lookup_join, shuffle_join
+from changefold.operators.skew import fits_broadcast, lookup_join, shuffle_join
 from changefold.operators.snapshots import numbered_copies
 from changefold.scratch import stage, staged
 
@@ -33,6 +33,9 @@ Schedule = Callable[[int, str | None], Sequence[float]]
 _ROW_KEY = "named_struct('doc_id', BIGINT(doc_id), 'source', STRING(source), 'digest', xxhash64(coalesce(text, '')))"
 _SLICES_PER_TASK = 8
 _DRAWS = 1 << 40
+# A source's documents queue up in the order of this number.
+_DRAW = f"pmod(xxhash64(row_key, twin, seed), {_DRAWS})"
+_RANGES_PER_CELL = 16
 
 
 def plan_curriculum(
@@ -51,7 +54,7 @@ def plan_curriculum(
     whole, so a source misses its target by at most half a document. Reruns with one seed agree.
 
     Returns per row ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``taken`` (words,
-    repeats counted), ``positions`` (where the middle of each use falls, in words), ``row_key`` and ``twin``.
+    repeats counted), ``positions`` (where the middle of each use falls, in words), ``row_key``, ``twin`` and ``seed``.
 
     A null source is a source of its own, a null text has size 0, and a null id is an id like any other.
     Rows that agree in id, source and text are numbered by ``twin``, from 1, and each is placed on its own. One row
@@ -90,7 +93,7 @@ def plan_curriculum(
             "row_key.doc_id",
             *("source", "size", "source_size", "target"),
             "size * size(positions) AS taken",
-            *("positions", "row_key", "twin"),
+            *("positions", "row_key", "twin", "seed"),
         )
     )
 
@@ -101,17 +104,20 @@ def arrange(
     """The training stream: each row of ``docs`` once for every position in its plan, range-sorted by position.
 
     Positions count words, so ranges of equal width hold about equally much text. They are cut at ``words_per_task``
-    or less, without the pass over the texts by which a plain sort would sample its ranges.
+    or less, without the pass over the texts by which a plain sort would sample its ranges. Texts are shuffled once,
+    straight to their ranges, as long as a table of about one row per source and range may be broadcast; else twice.
 
     Of rows that agree in id, source and text, any one stands for all in the other columns. ``use_column`` names
     one more column, with the ``row_key``, ``twin`` and ``position`` of the use that a row of the stream is.
     """
     # A second twin shows that its row repeats, so it is kept even if the mix leaves it out.
-    chosen = stage(plan.where("size(positions) > 0 OR twin = 2").select("row_key", "twin", "positions"))
-    uses = _with_documents(chosen, docs).selectExpr("doc", "row_key", "twin", "explode(positions) AS position")
-    words = chosen.selectExpr("coalesce(max(array_max(positions)), 0D) + 1").first()[0]
+    chosen = stage(plan.where("size(positions) > 0 OR twin = 2").select("row_key", "twin", "seed", "positions"))
+    words, seed = chosen.selectExpr("coalesce(max(array_max(positions)), 0D) + 1", "coalesce(max(seed), 0L)").first()
     tasks = max(math.ceil(words / words_per_task), docs.sparkSession.sparkContext.defaultParallelism)
-    ranges = uses.repartitionById(tasks, F.expr(f"least(INT(position / {words / tasks}D), {tasks - 1})"))
+    uses = chosen.selectExpr("row_key", "twin", "posexplode(positions) AS (epoch, position)").selectExpr(
+        "*", f"least(INT(position / {words / tasks}D), {tasks - 1}) AS task"
+    )
+    ranges = _meet_in_ranges(_numbered_documents(docs, chosen), uses, tasks, seed)
     use = [F.struct("row_key", "twin", "position").alias(use_column)] if use_column else []
     return ranges.sortWithinPartitions("position", "row_key", "twin").select("doc.*", *use)
 
@@ -174,15 +180,35 @@ def share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarr
         full |= shares > limits
 
 
-def _with_documents(chosen: DataFrame, docs: DataFrame) -> DataFrame:
-    """Rows of a plan with their ``doc``. All twins share one copy of theirs, so that they never meet in pairs."""
+def _numbered_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One ``doc`` per ``row_key`` and ``twin``. All twins share one copy of theirs, so they never meet in pairs."""
     repeated = chosen.where("twin = 2").select("row_key")
     if repeated.isEmpty():
-        return with_verdicts(docs, chosen, "inner", _ROW_KEY)
-    single = stage(lookup_join(chosen, repeated, ["row_key"], "left_anti", spread_by=["twin"]))
+        return docs.selectExpr("struct(*) AS doc", f"{_ROW_KEY} AS row_key", "1L AS twin")
     shared = stage(with_verdicts(docs, repeated, "left_semi", _ROW_KEY).dropDuplicates(["row_key"]))
-    twins = lookup_join(chosen, shared, ["row_key"], spread_by=["twin"])
-    return with_verdicts(docs, single, "inner", _ROW_KEY).unionByName(twins)
+    twins = lookup_join(chosen.select("row_key", "twin"), shared, ["row_key"], spread_by=["twin"])
+    return with_verdicts(docs, repeated, "left_anti", _ROW_KEY).selectExpr("*", "1L AS twin").unionByName(twins)
+
+
+def _meet_in_ranges(numbered: DataFrame, uses: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Every use with its ``doc``, in the partition that its ``task`` names.
+
+    Of each source and epoch, a range takes one stretch of the queue. A document can work out its own draw, so the
+    first and last draws of the stretches tell it where to go, and it meets its exact position there. Stretches are
+    cut into cells of draws, so that a document is compared with few of them however long the stream is.
+    """
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        cell = f"struct(row_key.source, draw * {math.ceil(tasks / _RANGES_PER_CELL)} DIV {_DRAWS} AS part) AS cell"
+        return rows.selectExpr("*", f"{seed}L AS seed").selectExpr("*", f"{_DRAW} AS draw").selectExpr("*", cell)
+
+    stretches = stage(aggregate(drawn(uses), ["cell", "epoch", "task"], "min(draw) AS lowest", "max(draw) AS highest"))
+    if not fits_broadcast(stretches):
+        return shuffle_join(numbered, uses, ["row_key", "twin"]).repartitionById(tasks, "task")
+    routed = drawn(numbered).join(F.broadcast(stretches), "cell").where("draw BETWEEN lowest AND highest")
+    key = ["task", "epoch", "row_key", "twin"]
+    # Both sides are dealt alike by a part of the key, so the join adds no shuffle of its own.
+    return shuffle_join(*(side.repartitionById(tasks, "task") for side in (routed.select(*key, "doc"), uses)), key)
 
 
 def _measure_sources(sized: DataFrame, max_sources: int) -> list[Row]:
@@ -213,9 +239,8 @@ def _queue_up(planned: DataFrame, seed: int) -> DataFrame:
     Sources are cut into slices of that order in proportion to their rows, so no task sorts a whole source.
     What is collected and broadcast is one total per slice: eight per task, and one more per source.
     """
-    sliced = planned.selectExpr("*", f"pmod(xxhash64(row_key, twin, {seed}L), {_DRAWS}) AS draw").selectExpr(
-        "*", f"draw * slices DIV {_DRAWS} AS slice"
-    )
+    drawn = planned.selectExpr("*", f"{seed}L AS seed").selectExpr("*", f"{_DRAW} AS draw")
+    sliced = drawn.selectExpr("*", f"draw * slices DIV {_DRAWS} AS slice")
     key = ["source_no", "slice"]
     totals = aggregate(sliced, key, "sum(size) AS words").toArrow().to_pandas().sort_values(key)
     totals["opening"] = totals.groupby("source_no")["words"].cumsum() - totals.pop("words")

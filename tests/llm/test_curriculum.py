@@ -1,5 +1,6 @@
 """Sources appear in the training stream as their schedules say."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,8 +8,9 @@ import pytest
 
 from changefold.llm.curriculum import arrange, plan_curriculum, share_out, with_stream_places
 from changefold.operators import snapshots
+from changefold.scratch import stage
 from tests.llm.corpora import documents
-from tests.support import settings
+from tests.support import counting_reads, settings
 
 SCHEDULES = {"rising": [0, 2], "falling": [2, 1, 0], "unused": [0], None: [1]}
 
@@ -70,6 +72,18 @@ def test_every_task_sorts_about_equally_many_words_whatever_the_lengths_of_the_t
     assert words.total() == 4_000 and max(words.values()) <= 200 + 21
 
 
+@pytest.mark.parametrize("repeated_rows", [0, 3])
+def test_texts_are_shuffled_once_even_if_their_plan_is_too_long_to_broadcast(spark, repeated_rows):
+    rows = [(n, random.Random(n).randbytes(2_000).hex(" ", 400), "rising" if n % 9 else None) for n in range(600)]
+    docs = stage(documents(spark, rows + rows[:repeated_rows], "source string"))
+    plan = stage(plan_curriculum(docs, by_name, seed=-7))
+    with settings(spark, {"spark.changefold.maxBroadcastRows": "200"}), counting_reads(spark) as read:
+        stream = arrange(docs, plan, words_per_task=75).collect()
+    uses = sorted((position, row.doc_id) for row in plan.collect() for position in row.positions)
+    assert stream == [rows[doc_id] for _, doc_id in uses]
+    assert read["shuffled_bytes"] < 1.4 * sum(len(row.text) for row in stream)
+
+
 def test_faulty_schedules_and_too_many_sources_are_refused(spark):
     docs = documents(spark, [(1, "a", "rising"), (2, "b", "falling")], "source string")
     with pytest.raises(ValueError, match="not negative"):

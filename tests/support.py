@@ -117,21 +117,22 @@ def watching_broadcasts(spark: SparkSession) -> Iterator[list[int]]:
 
 @contextmanager
 def counting_reads(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends, the counter has the ``rows`` that Spark's tasks read from files meanwhile, and
-    the ``most_bytes`` that one stage read from files or from the cache.
+    """Once the block ends, the counter has the ``rows`` that Spark's tasks read from files meanwhile, the
+    ``most_bytes`` that one stage read from files or from the cache, and the ``shuffled_bytes`` that all stages read.
     """
     context = spark.sparkContext._jsc.sc()
 
-    def by_stage() -> dict[int, tuple[int, int]]:
+    def by_stage() -> dict[int, tuple[int, int, int]]:
         context.listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         newest = context.statusStore().stageList(None, False, False, no_quantiles, None).take(_MOST_COUNTED_STAGES)
         stages = map(newest.apply, range(newest.size()))
-        return {stage.stageId(): (stage.inputRecords(), stage.inputBytes()) for stage in stages}
+        return {one.stageId(): (one.inputRecords(), one.inputBytes(), one.shuffleReadBytes()) for one in stages}
 
     counted, last = Counter(), max(by_stage(), default=-1)
     yield counted
     new = [read for stage, read in by_stage().items() if stage > last]
     assert 0 < len(new) < _MOST_COUNTED_STAGES
-    counted["rows"] = sum(rows for rows, _ in new)
-    counted["most_bytes"] = max(size for _, size in new)
+    counted["rows"] = sum(rows for rows, _, _ in new)
+    counted["most_bytes"] = max(size for _, size, _ in new)
+    counted["shuffled_bytes"] = sum(size for _, _, size in new)
