@@ -15,15 +15,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.concurrency import side_by_side
 from changefold.entity import Entity
 from changefold.files import Location
+from changefold.functions.columns import listed, quoted
 from changefold.operators.relational import aggregate
+from changefold.scratch import staged
 from changefold.sources.batches import BatchFolder
 from changefold.sources.tables import empty_table
 from changefold.sources.topics import file_starts
 from changefold.streaming.pace import DRAIN, Pace
 
+# Per topic, so many files are ruled out as read by their names. Any further ones are recognised by their records.
+_MOST_NAMED_FILES = 10_000
+
 
 class _Held(NamedTuple):
     """A batch with records that have not been passed on: its number, its highest ``seq``, and when it came."""
@@ -61,6 +65,7 @@ class ArrivalOrder:
         pace: Pace,
         until: int | None = None,
     ) -> None:
+        records = records.selectExpr("*", "input_file_name() AS _file")
         schema = records.schema.toNullable().toDDL()
         self._spark = spark
         self._source_dir = source_dir
@@ -92,7 +97,7 @@ class ArrivalOrder:
         self._last_batch = batch
         if any(held.batch == batch for held in decision.held):
             self._held.write(batch, records.where(f"seq > {decision.mark}"))
-        return pending.where(f"seq <= {decision.mark}")
+        return pending.where(f"seq <= {decision.mark}").drop("_file")
 
     def wake_if_due(self) -> bool:
         """Ask for another micro-batch if held records have waited long enough, and say whether they have."""
@@ -104,15 +109,18 @@ class ArrivalOrder:
         return True
 
     def _decide(self, batch: int, pending: DataFrame, before: _Decision, not_passed: str) -> _Decision:
-        starts = file_starts(self._spark, self._source_dir, self._topics, not_passed)
-        ranges, first_unread = side_by_side(
-            self._spark,
-            aggregate(pending.where(not_passed), ["topic"], "min(seq) AS lowest", "max(seq) AS highest").collect,
-            lambda: starts.join(pending, starts.columns, "left_anti").selectExpr("min(seq)").first()[0],
-        )
+        ranges = aggregate(
+            pending.where(not_passed),
+            ["topic"],
+            "min(seq) AS lowest",
+            "max(seq) AS highest",
+            f"slice(collect_set(_file), 1, {_MOST_NAMED_FILES}) AS files",
+        ).collect()
         if not ranges:
             return before
         lowest, highest = min(found.lowest for found in ranges), max(found.highest for found in ranges)
+        read_files = [file for found in ranges for file in found.files]
+        first_unread = self._first_unread(pending, f"{not_passed} AND seq <= {highest}", read_files)
         waiting = [*before.held, _Held(batch, highest, time.time())]
 
         reached_by_all = min(found.highest for found in ranges) if len(ranges) == len(self._topics) else before.mark
@@ -125,6 +133,17 @@ class ArrivalOrder:
         mark = max(min(limits), before.mark)
         return _Decision(mark, [held for held in waiting if held.highest > mark])
 
+    def _first_unread(self, pending: DataFrame, wanted: str, read_files: Sequence[str]) -> int | None:
+        """The lowest ``seq`` that meets ``wanted`` in a file that has yet to come. ``read_files`` are not opened."""
+        if read_files:
+            # The metadata column leaves out the empty host of a URL such as file:///data.
+            names = listed(quoted(file.replace(":///", ":/", 1)) for file in read_files)
+            wanted = f"{wanted} AND _metadata.file_path NOT IN ({names})"
+        with staged(file_starts(self._spark, self._source_dir, self._topics, wanted)) as starts:
+            if starts.isEmpty():
+                return None
+            return starts.join(pending, starts.columns, "left_anti").selectExpr("min(seq)").first()[0]
+
     def _overdue(self, waiting: Sequence[_Held]) -> list[_Held]:
         return [held for held in waiting if not self._patience or held.since + self._patience <= time.time()]
 

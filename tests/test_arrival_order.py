@@ -8,10 +8,10 @@ import pytest
 
 from changefold.model import CLIENTS, COMPANIES, PAYMENTS
 from changefold.plans.tables.maintenance import superseded_state
-from changefold.streaming import Pace
+from changefold.streaming import Pace, StreamJob, ordering
 from changefold.streaming.ordering import ArrivalOrder
-from tests.feeds import add_records, rough_exports, rough_records, write_source
-from tests.support import JOBS, assert_as_stated, started_together
+from tests.feeds import add_records, envelope, in_order, payment, rough_exports, rough_records, write_source
+from tests.support import JOBS, assert_as_stated, counting_reads, started_together
 
 ORDERED_JOBS = [
     "portfolio_table_job",
@@ -115,3 +115,32 @@ def test_one_file_can_be_cut_into_several_batches(spark, rough_dir, tmp_path):
     assert_as_stated(JOBS[name](spark, rough_dir, str(tmp_path), pace=Pace(min_batches=3)), rough_dir, name)
     assert {row.batch for row in spark.read.parquet(str(tmp_path / "Alerts")).collect()} == {0, 1, 2}
     assert superseded_state(spark, str(tmp_path / "_state")).isEmpty()
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_keeping_order_rereads_neither_received_files_nor_the_later_backlog(spark, tmp_path, max_files):
+    source = tmp_path / "the sender's 100% feed"
+    records = in_order((PAYMENTS.topic, envelope("c", after=payment(n, n))) for n in range(3_000))
+    for first in range(0, len(records), 1_000):
+        add_records(source, records[first : first + 1_000], [PAYMENTS])
+        time.sleep(0.01)
+    job = StreamJob(spark, str(source), str(tmp_path / "output"), pace=Pace(max_files=max_files))
+    with counting_reads(spark) as read:
+        job.run_in_order(job.records(PAYMENTS), lambda *_: None, [PAYMENTS])
+    assert read["rows"] == 2 * len(records)
+
+
+@pytest.mark.parametrize("most_named_files", [0, 1, 10])
+def test_repeated_records_tombstones_and_empty_files_keep_their_order(spark, tmp_path, monkeypatch, most_named_files):
+    monkeypatch.setattr(ordering, "_MOST_NAMED_FILES", most_named_files, raising=False)
+    records = in_order((PAYMENTS.topic, envelope("c", after=payment(1, n)) if n % 3 else None) for n in range(12))
+    files = [records[8:] * 2, [], records[:8:2], records[1:8:2]]
+    for stored in files:
+        add_records(tmp_path / "source", stored, [PAYMENTS])
+        time.sleep(0.01)
+    job = StreamJob(spark, str(tmp_path / "source"), str(tmp_path / "output"), pace=Pace(max_files=1))
+    stream, passed = job.records(PAYMENTS), []
+    job.run_in_order(stream, lambda _, rows: passed.append(rows.sort("seq").collect()), [PAYMENTS])
+    seqs = sorted(record.seq for stored in files for record in stored)
+    assert [[row.seq for row in batch] for batch in passed] == [[], [], seqs[:1], seqs[1:]]
+    assert list(passed[-1][0].asDict()) == stream.columns
