@@ -8,7 +8,7 @@ that takes one shuffle and never pairs one version with another.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -60,9 +60,13 @@ def slots_schema(join: KeyJoin) -> str:
     return listed(key + slots)
 
 
-def latest_slots(slots: DataFrame, join: KeyJoin, *by: str) -> DataFrame:
-    """One row per key, and per value of ``by``, with each table's latest slot. Also runs on a stream."""
-    return aggregate(slots, [*join.key, *by], *(f"max({entity.slot}) AS {entity.slot}" for entity in join.entities))
+def latest_slots(slots: DataFrame, join: KeyJoin, *by: str, counters: Sequence[str] = ()) -> DataFrame:
+    """One row per key, and per value of ``by``, with each table's latest slot. Also runs on a stream.
+
+    The columns in ``counters`` are summed beside the slots.
+    """
+    latest = [f"max({entity.slot}) AS {entity.slot}" for entity in join.entities]
+    return aggregate(slots, [*join.key, *by], *latest, *(f"sum({column}) AS {column}" for column in counters))
 
 
 def is_complete(join: KeyJoin, prefix: str = "") -> str:
@@ -88,17 +92,19 @@ def join_current(changes: DataFrame, join: KeyJoin) -> DataFrame:
     return complete.selectExpr(f"{joined_row(join)} AS _row").select("_row.*")
 
 
-def replay(slots: DataFrame, join: KeyJoin, start: DataFrame | None = None) -> DataFrame:
+def replay(
+    slots: DataFrame, join: KeyJoin, start: DataFrame | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
     """Apply the changes in arrival order and show each with the state on both sides of it.
 
     Every row gains ``previous_`` and ``running_`` versions of each slot, and the join's ``old_row``
     and ``new_row``. ``start`` holds the ``latest_slots`` of earlier changes. A change older than the
-    slot found there does not replace it. Pass stored frames.
+    slot found there does not replace it. For ``sizes``, see ``running``. Pass stored frames.
     """
     if start is not None:
         slots = slots.unionByName(start, allowMissingColumns=True)
     return (
-        running(slots, join.key, ARRIVAL_ORDER, {entity.slot: "max" for entity in join.entities})
+        running(slots, join.key, ARRIVAL_ORDER, {entity.slot: "max" for entity in join.entities}, sizes)
         .where("seq IS NOT NULL")
         .selectExpr("*", f"{joined_row(join, 'previous_')} AS old_row", f"{joined_row(join, 'running_')} AS new_row")
     )

@@ -17,12 +17,16 @@ from changefold.functions.columns import listed
 from changefold.operators.relational import aggregate
 from changefold.operators.skew import HotKeys, find_hot_keys
 
+KEY_SIZE = "_key_size"
+
 _MOST_QUANTILES = 512
 # How each aggregate takes in one more value. Like the aggregates themselves, these skip nulls.
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
 
 
-def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Mapping[str, str]) -> DataFrame:
+def running(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Mapping[str, str], sizes: DataFrame | None = None
+) -> DataFrame:
     """Fold columns along each key's rows in ascending ``order``, nulls first.
 
     ``folds`` maps a column to ``sum``, ``max`` or ``min``. Each gains ``previous_<column>``, the
@@ -30,9 +34,10 @@ def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Ma
     maximum of a struct that starts with ``seq`` carries the latest such struct forward.
 
     The first order column must be numeric and rarely tie within a key, because slices are ranges of
-    it. The rows are read several times, so pass a stored frame.
+    it. The rows are read several times, so pass a stored frame. If ``sizes`` has each key's number of
+    rows in the column ``KEY_SIZE``, hot keys are looked for there. It has no effect on the result.
     """
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(rows, key) if sizes is None else find_hot_keys(sizes, key, f"sum({KEY_SIZE})")
     if hot is None:
         return _fold(rows, key, order, folds)
     sliced = _slice(rows, hot, order[0])

@@ -30,10 +30,11 @@ class HotKeys(NamedTuple):
     salts: int  # for the largest key alone
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], size: str = "count(*)") -> HotKeys | None:
     """The keys with more than a quarter of one task's share of the rows, or None if there are none.
 
     At most four keys per shuffle task can be that large, which bounds what is collected here.
+    Where each row stands for several, ``size`` is the aggregate that adds them up.
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -43,14 +44,14 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({listed(f'TRY_CAST({column} AS {types[column]})' for column in key)})"
     largest = (
-        aggregate(rows, [f"{key_hash} AS key_hash"], "count(*) AS size")
+        aggregate(rows, [f"{key_hash} AS key_hash"], f"{size} AS size")
         .where(f"size > {fewest_rows}")
         .orderBy("size", ascending=False)
         .take(most_slices)
     )
     if not largest:
         return None
-    slice_rows = max(fewest_rows, rows.count() // most_slices)
+    slice_rows = max(fewest_rows, rows.selectExpr(size).first()[0] // most_slices)
     hot = [found for found in largest if found.size > slice_rows]
     if not hot:
         return None

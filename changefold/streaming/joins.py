@@ -10,7 +10,7 @@ be stored only after newer ones were handled, it applies then, and the final tab
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefold.concurrency import side_by_side
 from changefold.entity import KeyJoin
+from changefold.functions.columns import listed
 from changefold.operators.changes import AFTER_FIRST, Reading, used
 from changefold.operators.key_joins import (
     ARRIVAL_ORDER,
@@ -29,6 +30,7 @@ from changefold.operators.key_joins import (
     slots_schema,
     to_slots,
 )
+from changefold.operators.running import KEY_SIZE
 from changefold.scratch import staged
 from changefold.sources.batches import BatchFolder, StoredTable
 from changefold.streaming.jobs import BatchHandler, StreamJob
@@ -41,9 +43,14 @@ def changelog_schema(join: KeyJoin) -> str:
     return f"seq bigint, topic string, row_kind string, {join.schema}"
 
 
-def saved_slots(spark: SparkSession, state_dir: str, join: KeyJoin) -> StoredTable:
-    """A live join's state: one row per key ever seen, with each table's latest slot."""
-    return StoredTable(spark, f"{state_dir}/slots", slots_schema(join), partial(latest_slots, join=join), join.key)
+def saved_slots(spark: SparkSession, state_dir: str, join: KeyJoin, counters: Sequence[str] = ()) -> StoredTable:
+    """A live join's state: one row per key ever seen, with each table's latest slot.
+
+    The columns in ``counters`` are summed beside the slots. They are null in rows that were saved without them.
+    """
+    schema = listed([slots_schema(join), *(f"{column} bigint" for column in counters)])
+    merge = partial(latest_slots, join=join, counters=counters)
+    return StoredTable(spark, f"{state_dir}/slots", schema, merge, join.key)
 
 
 def whole_slots(changes: DataFrame, join: KeyJoin) -> DataFrame:
@@ -75,16 +82,20 @@ def run_key_join(
 
 
 def key_join_step(job: StreamJob, join: KeyJoin, outputs: Mapping[BatchFolder, Emitter]) -> BatchHandler:
-    """What ``run_key_join`` does with one micro-batch of change rows."""
-    state = saved_slots(job.spark, job.state_dir, join)
+    """What ``run_key_join`` does with one micro-batch of change rows.
+
+    The batch goes into the state first. Its one row per key there tells which keys it touches and which are hot.
+    """
+    state = saved_slots(job.spark, job.state_dir, join, counters=[KEY_SIZE])
 
     def emit(batch: int, slots: DataFrame) -> None:
+        sizes = state.changes_of(batch).select(*join.key, KEY_SIZE)
         with ExitStack() as held:
             start = None
             if not state.is_empty(batch - 1):
-                touched = slots.select(*join.key).distinct()
-                start = held.enter_context(staged(state.read(batch - 1, matching=touched)))
-            replayed = replay(slots, join, start)
+                touched = sizes.select(*join.key)
+                start = held.enter_context(staged(state.read(batch - 1, matching=touched).drop(KEY_SIZE)))
+            replayed = replay(slots, join, start, sizes)
             if len(outputs) > 1:
                 # As files, the wide rows are read in splits of bounded size, and only in the fields an output needs.
                 replayed = held.enter_context(staged(replayed))
@@ -92,6 +103,7 @@ def key_join_step(job: StreamJob, join: KeyJoin, outputs: Mapping[BatchFolder, E
 
     def handle(batch: int, changes: DataFrame) -> None:
         slots = whole_slots(changes, join)
-        side_by_side(job.spark, lambda: emit(batch, slots), lambda: state.apply(batch, slots))
+        state.apply(batch, slots.selectExpr("*", f"1L AS {KEY_SIZE}"))
+        emit(batch, slots)
 
     return handle

@@ -6,12 +6,27 @@ from datetime import timedelta
 
 import pytest
 
-from changefold.model import CLIENTS, COMPANIES, PAYMENTS
+from changefold.model import CLIENTS, COMPANIES, ENTITIES, PAYMENTS, PORTFOLIO
+from changefold.operators.changes import EVERY_IMAGE
 from changefold.operators.encoding import as_inserts, encode
 from changefold.plans.expected import with_definitions
+from changefold.session import MIN_HOT_ROWS
+from changefold.sources.feeds import read_changes
+from changefold.streaming.joins import saved_slots, whole_slots
 from tests.brute_force import alerts_in, upgraded_changelog
-from tests.feeds import START, add_records, client, company, envelope, in_order, payment, rough_records, write_source
-from tests.support import JOBS, bag, counting_reads, duck
+from tests.feeds import (
+    START,
+    add_records,
+    client,
+    company,
+    envelope,
+    in_order,
+    payment,
+    rough_exports,
+    rough_records,
+    write_source,
+)
+from tests.support import JOBS, assert_as_stated, bag, counting_reads, duck, settings
 
 COPIES_PER_CLIENT = "SELECT client_id, count(*) AS copies FROM payments GROUP BY client_id"
 SIGNED_SEQS = "SELECT topic, seq FROM signed_rows WHERE topic != 'clients'"
@@ -111,6 +126,38 @@ def test_no_output_of_a_join_scans_much_more_than_the_topics_hold(spark, tmp_pat
     assert largest_scan_over_input(spark, tmp_path, name) < 3
 
 
+def test_a_warm_start_finds_touched_and_hot_keys_without_rereading_the_batch(spark, tmp_path):
+    name = "portfolio_warm_start_stream"
+    messages = [(PAYMENTS.topic, envelope("c", after=payment(max(n % 40, 20), n))) for n in range(5_000)]
+    source = write_source(tmp_path, in_order(messages), rough_exports())
+    with settings(spark, {MIN_HOT_ROWS.name: "1000"}), counting_reads(spark) as read:
+        changelog = JOBS[name](spark, source)
+    assert read["rows"] < 7 * len(messages)
+    assert_as_stated(changelog, source, name)
+
+
+def test_a_warm_start_takes_null_keys_and_texts_repeats_and_a_batch_without_changes(spark, tmp_path, as_if_huge):
+    dumps = {
+        "client_dump": [(1, None, "Lee", None, "f")] * 2 + [(None, "Ann", "Lee", None, "f")],
+        "company_dump": [(1, 5, ""), (None, 6, "Six")],
+        "payment_dump": [(1, 10, 0), (None, 20, 0)],
+    }
+    source, output = tmp_path / "source", str(tmp_path / "output")
+    write_source(source, in_order([(PAYMENTS.topic, None)]), dumps)
+    assert JOBS["portfolio_warm_start_stream"](spark, str(source), output).isEmpty()
+    paid = [(PAYMENTS.topic, envelope("c", after=payment(client_id, 30, 7))) for client_id in (1, 2, None)]
+    add_records(source, in_order(paid, first_seq=2) * 4)
+    changelog = JOBS["portfolio_warm_start_stream"](spark, str(source), output)
+    assert changelog.collect() == [(2, "payments", "+U", 1, None, "Lee", 5, "", 30, 7)]
+
+
+def test_a_batch_whose_state_was_saved_without_key_sizes_can_be_repeated(spark, rough_dir, tmp_path, as_if_huge):
+    name, state_dir = "portfolio_state_job", str(tmp_path / "state")
+    slots = whole_slots(read_changes(spark, rough_dir, *ENTITIES, reading=EVERY_IMAGE), PORTFOLIO)
+    saved_slots(spark, state_dir, PORTFOLIO).apply(0, slots)
+    assert_as_stated(JOBS[name](spark, rough_dir, str(tmp_path / "output"), state_dir), rough_dir, name)
+
+
 @pytest.mark.parametrize("source", ["sample_dir", "empty_dir"])
 @pytest.mark.parametrize(
     "name, plainly", [("user_state_alerts_stream", alerts_in), ("schema_upgrade_stream", upgraded_changelog)]

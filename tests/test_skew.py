@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from changefold.operators.as_of import as_of_join
-from changefold.operators.running import running
+from changefold.operators.running import KEY_SIZE, running
 from changefold.operators.skew import find_hot_keys, fits_broadcast, lookup_join
 from changefold.operators.snapshots import COPIES_PER_CHUNK, latest, numbered_copies, repeat_rows
 from changefold.session import MAX_BROADCAST_BYTES
@@ -47,6 +47,14 @@ def test_a_running_fold_spreads_a_hot_key_despite_uneven_positions(spark, as_if_
         assert largest_task(running(half_on_one_key(spark), ["key"], ["seq"], {"v": "sum"})) < 3_000
 
 
+def test_a_running_fold_spreads_a_key_that_given_sizes_show_to_be_hot(spark, as_if_huge):
+    rows = half_on_one_key(spark)
+    sizes = rows.groupBy("key").count().toDF("key", KEY_SIZE)
+    with settings(spark, SIXTEEN_TASKS):
+        assert find_hot_keys(sizes, ["key"], f"sum({KEY_SIZE})") == find_hot_keys(rows, ["key"])
+        assert largest_task(running(rows, ["key"], ["seq"], {"v": "sum"}, sizes)) < 3_000
+
+
 def test_a_lookup_spreads_a_hot_key(spark, as_if_huge):
     table = spark.range(-1, 20_000).selectExpr("id AS key", "id * 2 AS looked_up")
     with settings(spark, SIXTEEN_TASKS):
