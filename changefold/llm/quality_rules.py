Find common words without shuffling the whole vocabulary

Symptom: quality_rule_verdicts shuffled a count for every distinct word of every task, and the merged counts once more, to keep 16 words per language.
Evidence: on 0.51 GB those two shuffles wrote 329 and 56 of the job's 386 MB, the first as 17,352,627 rows.
Fix: short words are counted one by one and long ones by hash bucket; a bucket that could hold a common word is recounted word by word in one more scan, so the references stay exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 738 -> 583 s, shuffle 0.31 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 134 -> 69 MB; at 6 GB of input CPU 4871 -> 4640 s, shuffle 2.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 74 -> 76 s, peak JVM execution memory of a task 235 -> 70 MB; with hot keys, at 0.6 GB of input CPU 381 -> 381 s, shuffle 0.14 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 84 -> 71 MB.

@@ -23,6 +23,7 @@ from changefold.functions.arrays import let
 from changefold.functions.columns import listed, quoted
 from changefold.llm.corpus import WORD, WORDS, texts_of
 from changefold.operators.relational import aggregate
+from changefold.operators.skew import lookup_join
 from changefold.scratch import stage
 
 # Classes of characters, besides spaces, other letters, and symbols, which are whatever is left.
@@ -38,6 +39,11 @@ _LATIN_LOWER_CASE = "".join(filter(str.islower, map(chr, range(256))))
 _REFERENCES_TYPE = "array<struct<lang: string, characters: array<double>, words: array<string>, shares: array<double>>>"
 # In joins, nulls inside a struct are equal.
 _LANGUAGE_KEY = "struct(lang) AS language"
+# A row for every word of a text. Words that are not all letters come as empty strings.
+_EACH_WORD = rf"explode(regexp_extract_all(text, r'(\pL++)(?!\S)|{WORD}', 1)) AS word"
+# Common words tend to be short, while most distinct words are long. Neither number changes a result.
+_SHORT_WORD_LETTERS = 5
+_LONG_WORD_BUCKETS = 1024
 
 
 class LanguageReference(NamedTuple):
@@ -89,7 +95,7 @@ def reference_table(
         .where(f"size >= {min_documents}")
         .selectExpr(_LANGUAGE_KEY, "lang", f"{characters} AS characters")
     )
-    common = _commonest_words(texts, common_words).where(f"total >= {min_words}")
+    common = _commonest_words(texts, common_words, min_words)
     joined = languages.join(common.selectExpr(_LANGUAGE_KEY, "words", "shares"), "language")
     return stage(joined.select(*LanguageReference._fields))
 
@@ -187,14 +193,10 @@ def _character_shares() -> str:
     return f"transform({let('spaces', spaces, counts)}, count -> count / n_chars)"
 
 
-def _commonest_words(texts: DataFrame, most: int) -> DataFrame:
-    """For each ``lang``, its commonest ``words`` of letters with their ``shares`` of its ``total`` of words."""
-    words = texts.selectExpr("lang", f"explode({WORDS}) AS word")
-    counts = aggregate(words, ["lang", "word"], "count(*) AS uses")
-    # A second row per word adds to its language's total, which as the largest count then comes first.
-    entry = r"explode(IF(word RLIKE r'\A\pL+\z', array(word, ''), array(''))) AS word"
-    entries = counts.selectExpr("lang", "uses", entry)
-    ranked = aggregate(entries, ["lang", "word"], "sum(uses) AS uses").selectExpr(
+def _commonest_words(texts: DataFrame, most: int, min_words: int) -> DataFrame:
+    """For each ``lang`` with ``min_words``, its commonest ``words`` of letters and their ``shares`` of all words."""
+    # As the largest count, a language's total comes first.
+    ranked = _contending_words(texts, most, min_words).selectExpr(
         "*", "row_number() OVER (PARTITION BY lang ORDER BY uses DESC, word) AS rank"
     )
     top = f"slice(sort_array(collect_list(struct(rank, word, uses))), 2, {most}) AS top"
@@ -203,6 +205,43 @@ def _commonest_words(texts: DataFrame, most: int) -> DataFrame:
     )
 
 
+def _contending_words(texts: DataFrame, most: int, min_words: int) -> DataFrame:
+    """The ``uses`` of every ``word`` that can be among a ``lang``'s ``most`` commonest, and under null those of all.
+
+    The long tail of the vocabulary is not shuffled. Short words are counted one by one, and long ones together in
+    buckets of their hash. No word has more uses than its bucket, so only buckets that reach the last of the ``most``
+    commonest short words are counted again word by word, in the texts of their languages.
+    """
+    is_long = f"length(word) > {_SHORT_WORD_LETTERS}"
+    bucket = f"IF({is_long}, pmod(hash(word), {_LONG_WORD_BUCKETS}), NULL)"
+    words = texts.selectExpr("lang", _EACH_WORD)
+    entries = words.selectExpr("lang", f"IF({is_long}, NULL, word) AS word", f"{bucket} AS bucket")
+    # Buckets and the total have no word. They share the first rank, and so all pass the limit on it.
+    rank = "dense_rank() OVER (PARTITION BY lang ORDER BY IF(word IS NULL, NULL, uses) DESC NULLS FIRST, word) AS rank"
+    needed = f"max(IF(rank = {most + 1}, uses, 0)) OVER (PARTITION BY lang) AS needed"
+    counts = stage(
+        aggregate(entries, entries.columns, "count(*) AS uses")
+        .groupingSets([entries.columns, ["lang"]], *entries.columns)
+        .agg(F.sum("uses").alias("uses"))
+        .where("word IS DISTINCT FROM ''")
+        .selectExpr("*", rank)
+        .where(f"rank <= {most + 1}")
+        .selectExpr("*", needed, "max(uses) OVER (PARTITION BY lang) AS total")
+        .where(f"total >= {min_words}")
+    )
+    settled = counts.where("bucket IS NULL").select("lang", "word", "uses")
+    full_buckets = counts.where("bucket IS NOT NULL AND uses >= needed")
+    unsettled = stage(aggregate(full_buckets, [_LANGUAGE_KEY], "collect_list(bucket) AS buckets"))
+    if unsettled.isEmpty():
+        return settled
+    long_words = (
+        lookup_join(texts.selectExpr("*", _LANGUAGE_KEY), unsettled, ["language"], spread_by=["doc_id", "text"])
+        .selectExpr("lang", "buckets", _EACH_WORD)
+        .where(f"array_contains(buckets, {bucket})")
+    )
+    return settled.union(aggregate(long_words, ["lang", "word"], "count(*) AS uses"))
+
+
 def _words_in_repeated_triples() -> str:
     """How many of ``words`` lie in a run of three that occurs more than once.
 

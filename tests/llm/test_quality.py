@@ -2,6 +2,9 @@
 
 import math
 import random
+import re
+from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -11,6 +14,7 @@ from changefold.llm.quality_rules import QualityRules, apply_quality_rules, jens
 from changefold.llm.text_features import FEATURES, text_features
 from tests.llm.brute_force import text_statistics
 from tests.llm.corpora import COMMON_WORDS, ODD_TEXTS, documents, junk, prose, scrambled_texts
+from tests.support import counting_reads
 
 
 def is_prose(doc_id):
@@ -23,6 +27,19 @@ def gibberish(seed, n_words):
     return "".join(rng.choice("bcdfghklmnprstvwz") if char.islower() else char for char in prose(seed, n_words))
 
 
+def commonest_words(rows, most):
+    counts = defaultdict(Counter)
+    for _, text, lang in rows:
+        for word in re.findall(r"\S+", text or "", re.ASCII):
+            counts[lang][word] += 1
+    ranked = {lang: sorted((-n, word) for word, n in uses.items() if word.isalpha()) for lang, uses in counts.items()}
+    return {lang: [(word, -n / counts[lang].total()) for n, word in top[:most]] for lang, top in ranked.items()}
+
+
+def listed_words(references):
+    return {reference.lang: list(zip(reference.words, reference.shares, strict=True)) for reference in references}
+
+
 @pytest.fixture(scope="module")
 def mixed(spark):
     rows = [(n, (prose if is_prose(n) else junk)(n, 60 + n % 300), "kept") for n in range(1_000)]
@@ -122,6 +139,33 @@ def test_other_languages_neither_reject_good_text_nor_take_in_gibberish(spark):
     assert {reference.lang for reference in references} == {"en", "sparse", None}
 
 
+@pytest.mark.parametrize("common", ["so", "nevertheless"])
+def test_rare_words_are_not_shuffled_whatever_the_length_of_the_common_ones(spark, common):
+    rng = random.Random(8)
+    # Made up for the test: prose with many words that occur only once.
+    rare = [" ".join("".join(rng.choices(ascii_lowercase, k=12)) for _ in range(2_000)) for _ in range(100)]
+    rows = [(n, f"{prose(n, 3_000)} {words}" + f" {common}" * 50, "en") for n, words in enumerate(rare)]
+    with counting_reads(spark) as read:
+        references = language_references(documents(spark, rows, "lang string").coalesce(2))
+    assert listed_words(references) == commonest_words(rows, 16)
+    assert common in references[0].words
+    assert read["shuffled_bytes"] < sum(map(len, rare)) / 4
+
+
+@pytest.mark.parametrize("most, huge", [(0, False), (2, False), (16, False), (2, True)])
+def test_common_words_equal_a_plain_count_on_ties_nulls_and_repeated_rows(spark, request, most, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    texts = [*ODD_TEXTS, *scrambled_texts(6, 60)]
+    rows = [(n % 7 or None, text, ["en", None][n % 2]) for n, text in enumerate(texts)] * 2
+    rows += [(1, "to to to of of nevertheless nevertheless a", "tie"), (2, "Übermäßig " * 999 + "of, of,", None)]
+    rows += [(3, "considerable considerable vocabulary", "long"), (4, "12 3.5 a1", "digits"), (5, "one", "single")]
+    rows += [(6, None, "none"), (7, "", "none"), (8, " \n", "blank")]
+    docs = documents(spark, rows, "lang string")
+    references = language_references(docs, common_words=most, min_documents=1, min_words=0)
+    assert listed_words(references) == commonest_words(rows, most)
+
+
 def test_statistics_of_odd_and_repetitive_texts(spark):
     texts = scrambled_texts(5, 300) + [" ".join(f"{number:b}") for number in range(300)]
     docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)], "lang string")
